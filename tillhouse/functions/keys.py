@@ -16,7 +16,8 @@ def hash_key(*columns: str) -> Column:
     """A key from the MD5 of the columns' values: never null, never negative, and the same in every run."""
     texts = ", ".join(f"coalesce(cast({name} AS string), '{KEY_NULL_TEXT}')" for name in columns)
     digest = f"md5(concat_ws('{KEY_SEPARATOR}', {texts}))"
-    return F.expr(f"cast(conv(left({digest}, {KEY_HEX_DIGITS}), 16, 10) AS bigint)")
+    # Were the key nullable in Spark's eyes, joins would hash every row once more just to test it for null.
+    return F.expr(f"coalesce(cast(conv(left({digest}, {KEY_HEX_DIGITS}), 16, 10) AS bigint), 0)")
 
 
 def whole_number(text: Column) -> Column:

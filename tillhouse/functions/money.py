@@ -45,9 +45,9 @@ def rounded_ratio(numerator: str, denominator: str, times: int = 1) -> Column:
 
     Rounding Spark's own quotient would round twice, which now and then gives the wrong cent.
     """
-    divisor = f"nullif(abs({_billionths(denominator)}), 0)"
+    divisor = f"abs({_billionths(denominator)})"
     dividend = f"try_add(try_multiply(abs({_billionths(numerator)}), {200 * times}), {divisor})"
-    hundredths = f"try_divide({dividend} - {dividend} % (2 * {divisor}), 2 * {divisor})"
+    hundredths = f"try_divide({dividend} - try_mod({dividend}, 2 * {divisor}), 2 * {divisor})"
     sign = f"cast(signum({numerator}) * signum({denominator}) AS int)"
     # Only amounts beyond 22 digits have no room for their billionths and fall back on the plain quotient.
     plain = f"try_divide({numerator}, {denominator}) * {times}"

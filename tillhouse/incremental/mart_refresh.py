@@ -40,7 +40,8 @@ def refresh_mart(warehouse: Warehouse, events: DataFrame, load: str) -> None:
         before = materialize(matching(known, lines, "user_id"))
         after = materialize(_updated_customers(before, lines, stored))
 
-        log.append(_changes_per_day(stored, facts, before, after).withColumn("load", F.lit(load)), label=load)
+        new_rows = mart.sales(facts, {"dim_location": warehouse["dim_location"]})
+        log.append(_changes_per_day(stored, new_rows, before, after).withColumn("load", F.lit(load)), label=load)
         warehouse.publish("dim_customer", known.join(after, "user_id", "left_anti").unionByName(after), load)
         trading = warehouse["dim_store"].select("store_id").union(lines.select("store_id"))
         warehouse.publish("dim_store", dimensions.stores(trading, warehouse["store_directory"]), load)
@@ -67,11 +68,11 @@ def _updated_customers(customers: DataFrame, lines: DataFrame, stored: DataFrame
     return dimensions.summarize_customers(sightings, F.sum("orders"))
 
 
-def _changes_per_day(stored: DataFrame, facts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def _changes_per_day(stored: DataFrame, new_rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     changed = mart.customer_attributes(before).subtract(mart.customer_attributes(after))
     restated = matching(stored, changed, "user_id").selectExpr("order_date", "false AS is_new")
     return (
-        restated.union(facts.selectExpr("order_date", "true AS is_new"))
+        restated.union(new_rows.selectExpr("order_date", "true AS is_new"))
         .groupBy("order_date")
         .agg(F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("restated_rows"))
     )

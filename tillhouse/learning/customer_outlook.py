@@ -32,10 +32,11 @@ _LOG_PACE = "log((orders_last_year + 0.5) / (least(days_known, 365) + 60))"
 _ORDERS_TO_TRUST = 8
 
 
-def order_days(sales: DataFrame, amount: Column) -> DataFrame:
-    """Order lines or fact rows reduced to one row per customer, order and day, with the sum of ``amount``."""
+def order_days(sales: DataFrame) -> DataFrame:
+    """One row per customer, order and day. Fact rows give its ``amount`` in dollars; order lines leave that 0."""
+    amount = F.sum("line_total_usd") if "line_total_usd" in sales.columns else F.lit(0)
     dated = sales.dropna(subset=["user_id", "order_date"])
-    return materialize(dated.groupBy("user_id", "order_id", "order_date").agg(F.sum(amount).alias("amount")))
+    return materialize(dated.groupBy("user_id", "order_id", "order_date").agg(amount.alias("amount")))
 
 
 def snapshot(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:

@@ -28,7 +28,7 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """Each customer's chance of ordering again within the horizon."""
     warehouse = open_warehouse(spark, source_dir, target)
-    orders = customer_outlook.order_days(warehouse["stg_sales_orders"], F.col("quantity"))
+    orders = customer_outlook.order_days(warehouse["stg_sales_orders"])
     model = customer_outlook.fit_repeat_model(orders, cutoff, horizon_days)
     model.save(warehouse.table("repeat_purchase_model", LAYER))
 
@@ -53,8 +53,7 @@ def predict_customer_value(
 ) -> DataFrame:
     """Each customer's expected revenue within the horizon."""
     warehouse = open_warehouse(spark, source_dir, target)
-    fact = open_models(spark, source_dir, target)["fact_sales_order"]
-    orders = customer_outlook.order_days(fact, F.col("line_total_usd"))
+    orders = customer_outlook.order_days(open_models(spark, source_dir, target)["fact_sales_order"])
     model = customer_outlook.fit_order_model(orders, cutoff, horizon_days)
     model.save(warehouse.table("customer_value_model", LAYER))
 

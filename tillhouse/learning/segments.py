@@ -96,7 +96,10 @@ def _cluster_grid(customers: DataFrame, point: list[Column], clusters: int) -> l
     cells = customers.groupBy(cell).count().repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
     grid = cells.select(array_to_vector(F.col("cell")).alias("features"), "count").cache()
     try:
-        model = KMeans(k=clusters, weightCol="count", maxIter=100, tol=0.05, seed=1).fit(grid)
+        if grid.count() <= clusters:
+            centres = [row.features.toArray() for row in grid.collect()]
+        else:
+            centres = KMeans(k=clusters, weightCol="count", maxIter=100, tol=0.05, seed=1).fit(grid).clusterCenters()
     finally:
         grid.unpersist()
-    return [(centre / _CELLS_PER_DEVIATION).tolist() for centre in model.clusterCenters()]
+    return [(centre / _CELLS_PER_DEVIATION).tolist() for centre in centres]

@@ -1,10 +1,13 @@
 """Choices that change what the models compute."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from tillhouse.functions.prices import PriceRules
 
+_PRICE_REPAIRS = ("free_as_zero", "strip_suffix")
+REPAIRS = (*_PRICE_REPAIRS, "accept_iso_codes", "one_place_per_address", "link_unknown_product")
+
 
 @dataclass(frozen=True)
 class ModelOptions:
@@ -24,3 +27,8 @@ class ModelOptions:
     calendar_start: date = date(2020, 1, 1)
     calendar_end: date = date(2030, 12, 31)
     """The first day that is no longer in the calendar."""
+
+    def repairing(self, *repairs: str) -> "ModelOptions":
+        """These options with some of the switches named in :data:`REPAIRS` turned on."""
+        prices = replace(self.prices, **{name: True for name in repairs if name in _PRICE_REPAIRS})
+        return replace(self, prices=prices, **{name: True for name in repairs if name not in _PRICE_REPAIRS})

@@ -146,9 +146,10 @@ class Models:
         model = MODELS[name]
         return model.derive(self, *(inputs[given] if given in inputs else self[given] for given in model.inputs))
 
-    def share_order_lines(self) -> None:
-        """Flatten and parse the events once, now, for a job that is about to read several models made from them."""
-        self._planned = {"stg_sales_orders": materialize(self["stg_sales_orders"].drop(*staging.URLS))}
+    def share_order_lines(self, readers: Iterable[str]) -> None:
+        """Flatten and parse the events once, now, if several of the models that a job will read are made from them."""
+        if len(set(readers).intersection(select_models(["stg_sales_orders"], downstream=True))) > 1:
+            self._planned = {"stg_sales_orders": materialize(self["stg_sales_orders"].drop(*staging.URLS))}
 
     def mart(self, *needed: str) -> DataFrame:
         """All rows of the mart, with at least the columns of the fact, the location and the dimensions named.

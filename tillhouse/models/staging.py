@@ -58,13 +58,13 @@ def cart_items(events: DataFrame, prices: PriceRules = PriceRules()) -> DataFram
 
 
 def with_currency_code(
-    rows: DataFrame, label: Column, labels: DataFrame, accept_iso_codes: bool = False
+    rows: DataFrame, label: Column, labels: DataFrame, options: ModelOptions = ModelOptions()
 ) -> DataFrame:
     """Add the ``currency_code`` that a displayed label stands for, and whether the label ``is_listed``.
 
     An unlisted label means dollars. A listed one keeps its code even if that is null, as it is for "free".
     """
-    if accept_iso_codes:
+    if options.accept_iso_codes:
         codes = labels.selectExpr("currency_code AS currency_label", "currency_code").dropna().distinct()
         labels = labels.unionByName(codes.join(labels, "currency_label", "left_anti"))
     listed = labels.selectExpr("currency_label AS listed_label", "currency_code AS listed_code")
@@ -80,7 +80,7 @@ def with_currency_code(
 def order_lines(events: DataFrame, labels: DataFrame, options: ModelOptions = ModelOptions()) -> DataFrame:
     """One clean line for each usable cart item of an order. Events that were delivered twice stay twice."""
     usable = cart_items(events, options.prices).where("rejection IS NULL")
-    lines = with_currency_code(usable, F.col("item.currency"), labels, options.accept_iso_codes)
+    lines = with_currency_code(usable, F.col("item.currency"), labels, options)
     return lines.withColumns({url: web_url(F.col(url)) for url in URLS}).selectExpr(
         "mongo_id",
         "order_id",

@@ -19,18 +19,14 @@ from tillhouse.functions.money import MONEY
 from tillhouse.models.registry import LAYERS, MODELS, select_models
 from tillhouse.models.staging import URLS
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.plans.journal import BuildRequest, Journal
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN, Check
+from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN, Check, ChecksFailed
 from tillhouse.quality.runner import OUTCOME_SCHEMA, describe, run_checks
-from tillhouse.storage.files import Files
 
 BUILT, KEPT = "built", "kept"
 
 
-class BuildFailed(Exception):
-    """A check of severity ``error`` failed."""
-
-
 @dataclass(frozen=True)
 class ModelResult:
     """What a build did to a model. ``checks`` holds rows of the check runner's outcome table."""
@@ -61,7 +57,7 @@ class BuildResult:
 
     def raise_if_failed(self) -> None:
         if self.failed_models:
-            raise BuildFailed(f"Checks failed on {', '.join(self.failed_models)}")
+            raise ChecksFailed(self.failed_models)
 
 
 def build(
@@ -83,7 +79,9 @@ def build(
     """
     names = select_models(models)
     warehouse.sources.verify(_sources_read_by(names))
-    build_id = _last_build(warehouse, names) if resume else _new_build(warehouse, names)
+    journal = Journal(warehouse.spark, warehouse.target)
+    request = BuildRequest(warehouse.sources.folder, warehouse.options, names)
+    build_id = journal.resume(request) if resume else journal.start(request)
     kept = {name for name in names if resume and build_id in warehouse.table(name).labels()}
     results: dict[str, ModelResult] = {}
 
@@ -138,25 +136,3 @@ def _shared_order_lines(warehouse: Warehouse, names: set[str]) -> Iterator[dict[
         yield {"stg_sales_orders": lines}
     finally:
         lines.unpersist()
-
-
-def _request(warehouse: Warehouse, names: list[str]) -> dict:
-    return {"source": warehouse.sources.folder, "options": repr(warehouse.options), "models": names}
-
-
-def _new_build(warehouse: Warehouse, names: list[str]) -> str:
-    files, journal = Files(warehouse.spark), f"{warehouse.target}/_builds"
-    build_id = f"build-{len(files.names(journal)) + 1:06d}"
-    files.create_record(f"{journal}/{build_id}.json", _request(warehouse, names))
-    return build_id
-
-
-def _last_build(warehouse: Warehouse, names: list[str]) -> str:
-    files, journal = Files(warehouse.spark), f"{warehouse.target}/_builds"
-    records = files.names(journal)
-    if not records:
-        return _new_build(warehouse, names)
-    started = files.read_record(f"{journal}/{records[-1]}")
-    if started != _request(warehouse, names):
-        raise ValueError(f"Cannot resume with another source, options or models than the last build had: {started}")
-    return records[-1].removesuffix(".json")

@@ -39,7 +39,7 @@ def build_with_quality_gate(
 ) -> DataFrame:
     """Build and check model by model, so that an error keeps bad data out of everything downstream.
 
-    A failed run shows as rows of status ``error``, or raises ``BuildFailed`` if ``raise_on_error`` is set.
+    A failed run shows as rows of status ``error``, or raises ``ChecksFailed`` if ``raise_on_error`` is set.
     """
     warehouse = open_warehouse(spark, source_dir, target)
     result = build(warehouse, gate=CHECKS)

@@ -1,10 +1,13 @@
 """A warehouse: the models, published in a target folder with one folder per layer."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.mart import DIMENSIONS
 from tillhouse.models.options import ModelOptions
 from tillhouse.models.registry import MODELS, Models, sources_of
+from tillhouse.plans.journal import Journal
 from tillhouse.sources.raw import Sources
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
@@ -25,7 +28,7 @@ class Warehouse(Models):
             return self.table(name).read()
         return super().__getitem__(name)
 
-    def share_order_lines(self) -> None:
+    def share_order_lines(self, readers: Iterable[str]) -> None:
         """The models made from the order lines are stored, so there is nothing to share."""
 
     def mart(self, *needed: str) -> DataFrame:
@@ -77,13 +80,18 @@ class Warehouse(Models):
 
 
 def open_warehouse(
-    spark: SparkSession, source_dir: str, target: str | None = None, options: ModelOptions = ModelOptions()
+    spark: SparkSession, source_dir: str, target: str | None = None, options: ModelOptions | None = None
 ) -> Warehouse:
-    """The warehouse that a job writes to: the one in ``target``, or else a new one in the shared folder."""
+    """The warehouse that a job writes to: the one in ``target``, or else a new one in the shared folder.
+
+    Unless ``options`` are given, those of its last build apply, so that later loads follow the same rules.
+    """
+    if options is None:
+        last_build = Journal(spark, target).last_request() if target else None
+        options = last_build.options if last_build else ModelOptions()
     return Warehouse(Sources(spark, source_dir), target or new_folder(spark, "warehouse"), options)
 
 
 def open_models(spark: SparkSession, source_dir: str, target: str | None = None) -> Models:
     """The models that a job reads: those published in ``target``, or else derived from the sources."""
-    sources = Sources(spark, source_dir)
-    return Warehouse(sources, target) if target else Models(sources)
+    return open_warehouse(spark, source_dir, target) if target else Models(Sources(spark, source_dir))

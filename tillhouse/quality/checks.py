@@ -1,6 +1,6 @@
 """The kinds of data-quality check. Only ``not_null`` objects to nulls; they pass every other kind."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 PASS, WARN, ERROR, SKIPPED = "pass", "warn", "error", "skipped"
@@ -13,6 +13,13 @@ RELATIONSHIPS = "relationships"
 CHECK_TYPES = (NOT_NULL, UNIQUE, ACCEPTED_VALUES, EXPRESSION, RELATIONSHIPS)
 
 
+class ChecksFailed(Exception):
+    """Checks of severity ``error`` failed on these models."""
+
+    def __init__(self, models: Iterable[str]):
+        super().__init__(f"Checks failed on {', '.join(sorted(models))}")
+
+
 @dataclass(frozen=True)
 class Check:
     """One assertion about one column of a model. Make one with the functions below."""
@@ -26,6 +33,11 @@ class Check:
     parent: str | None = None
     parent_column: str | None = None
 
+    @property
+    def tables(self) -> list[str]:
+        """The models that the check reads."""
+        return [self.model, self.parent] if self.parent else [self.model]
+
 
 def not_null(model: str, *columns: str, severity: str = ERROR) -> list[Check]:
     """Each row with a null is a failure."""

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import staging
 from tillhouse.models.registry import LAYERS
 from tillhouse.plans.warehouse import open_models, open_warehouse
-from tillhouse.quality import fact_audits, monitors, source_audits
+from tillhouse.quality import fact_audits, impact, monitors, source_audits
 from tillhouse.quality.checks import CHECK_TYPES, RELATIONSHIPS
-from tillhouse.quality.runner import run_checks, summarize
+from tillhouse.quality.recording import raise_on_errors, run_and_record
+from tillhouse.quality.runner import describe, failing_rows_as_json, run_checks, summarize
 from tillhouse.quality.suite import select_checks
 
 
@@ -22,36 +23,53 @@ def quality_suite_summary(
     target: str | None = None,
     select: Sequence[str] = LAYERS,
     check_types: Sequence[str] = CHECK_TYPES,
+    raise_on_error: bool = False,
 ) -> DataFrame:
-    """Run the declared checks of the selected models or layers, and count their outcomes per layer and type."""
-    models = open_models(spark, source_dir, target)
-    models.share_order_lines()
-    return summarize(run_checks(models, select_checks(select, check_types)))
+    """Run and record the checks of the selected models or layers, and count their outcomes per layer and type.
+
+    A failed run shows in the column ``errored``, or raises ``ChecksFailed`` if ``raise_on_error`` is set.
+    """
+    outcomes = run_and_record(spark, source_dir, target, select_checks(select, check_types))
+    if raise_on_error:
+        raise_on_errors(outcomes)
+    return summarize(outcomes)
 
 
 def staging_quality_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The outcome of each check on the staging models."""
-    return run_checks(open_models(spark, source_dir, target), select_checks(["staging"])).drop("layer")
+    """The outcome of each check on the staging models. :func:`failed_check_rows` has the rows behind them."""
+    return run_and_record(spark, source_dir, target, select_checks(["staging"])).drop("layer")
 
 
 def dimension_quality_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The outcome of each check on the dimensions."""
-    models = open_models(spark, source_dir, target)
-    models.share_order_lines()
-    return run_checks(models, select_checks(["dimensions"])).drop("layer")
+    """The outcome of each check on the dimensions. :func:`failed_check_rows` has the rows behind them."""
+    return run_and_record(spark, source_dir, target, select_checks(["dimensions"])).drop("layer")
 
 
 def fact_quality_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The outcome of each check on the fact, its foreign keys included."""
-    models = open_models(spark, source_dir, target)
-    models.share_order_lines()
-    return run_checks(models, select_checks(["facts"])).drop("layer")
+    """The outcome of each check on the fact. :func:`failed_check_rows` has the rows behind them."""
+    return run_and_record(spark, source_dir, target, select_checks(["facts"])).drop("layer")
+
+
+def failed_check_rows(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    select: Sequence[str] = LAYERS,
+    check_types: Sequence[str] = CHECK_TYPES,
+) -> DataFrame:
+    """Store every row that fails one of the selected checks, so that someone can look into it."""
+    models, checks = open_models(spark, source_dir, target), select_checks(select, check_types)
+    models.share_order_lines(name for check in checks for name in check.tables)
+    failed = set(run_checks(models, checks).where("failures > 0").drop("failures", "status").collect())
+    rows = failing_rows_as_json(models, [check for check in checks if describe(check) in failed])
+    return open_warehouse(spark, source_dir, target).save("quality", "failed_rows", rows)
 
 
 def source_completeness(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Nulls and empty values in every column of the three raw sources, to see gaps before they break a build."""
     models = open_models(spark, source_dir, target)
-    return source_audits.completeness({name: models[name] for name in ("raw_events", "raw_ip_locations", "raw_products")})
+    names = ("raw_events", "raw_ip_locations", "raw_products")
+    return source_audits.completeness({name: models[name] for name in names})
 
 
 def parse_cart_prices(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -89,9 +107,9 @@ def orphaned_order_lines(spark: SparkSession, source_dir: str, target: str | Non
 
 def fact_broken_references(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The foreign-key values that no dimension holds, with the rows and revenue at stake."""
-    models = open_models(spark, source_dir, target)
-    models.share_order_lines()
-    parents = {check.column: models[check.parent] for check in select_checks(["facts"], [RELATIONSHIPS])}
+    models, checks = open_models(spark, source_dir, target), select_checks(["facts"], [RELATIONSHIPS])
+    models.share_order_lines(name for check in checks for name in check.tables)
+    parents = {check.column: models[check.parent] for check in checks}
     return fact_audits.broken_references(models["fact_sales_order"], parents)
 
 
@@ -104,10 +122,20 @@ def duplicate_fact_keys(spark: SparkSession, source_dir: str, target: str | None
 def revenue_reconciliation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Items and revenue traced from the carts through staging and the fact to the mart, month by month."""
     models = open_models(spark, source_dir, target)
-    models.share_order_lines()
+    models.share_order_lines(["stg_sales_orders", "fact_sales_order", "mart_sales"])
     return fact_audits.reconciliation(models)
 
 
+def revenue_overstatement(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Monthly revenue net of reloaded checkouts, repeated deliveries and repeated addresses, and what each adds."""
+    return impact.overstatement(open_models(spark, source_dir, target))
+
+
+def cleaning_repair_impact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """How each optional repair of the cleaning rules would move the fact's rows and revenue, before turning it on."""
+    return impact.repair_effects(open_models(spark, source_dir, target).sources)
+
+
 def unknown_product_monitor(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """How many orders, and how much revenue, involve products missing from the catalog."""
     return monitors.unknown_products(open_models(spark, source_dir, target).mart())

@@ -1,0 +1,29 @@
+"""A run of checks that leaves a record."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.plans.warehouse import open_models, open_warehouse
+from tillhouse.quality.checks import ERROR, PASS, Check, ChecksFailed
+from tillhouse.quality.runner import run_checks
+
+_log = logging.getLogger(__name__)
+
+
+def run_and_record(spark: SparkSession, source_dir: str, target: str | None, checks: Sequence[Check]) -> DataFrame:
+    """Run checks, store the outcome of each in ``quality/check_outcomes``, log those that failed and return all."""
+    models = open_models(spark, source_dir, target)
+    models.share_order_lines(name for check in checks for name in check.tables)
+    outcomes = open_warehouse(spark, source_dir, target).save("quality", "check_outcomes", run_checks(models, checks))
+    for failed in outcomes.where(F.col("status") != PASS).collect():
+        _log.info("%(status)s: %(failures)d fail %(check_type)s on %(model)s.%(column_name)s", failed.asDict())
+    return outcomes
+
+
+def raise_on_errors(outcomes: DataFrame) -> None:
+    """Fail the run if a check ended in ``error``. Warnings do not fail it."""
+    if failed := outcomes.where(F.col("status") == ERROR).select("model").distinct().collect():
+        raise ChecksFailed(row.model for row in failed)

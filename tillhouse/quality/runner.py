@@ -27,7 +27,7 @@ def describe(check: Check) -> tuple[str, ...]:
 
 def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its ``failures`` and its ``status``: ``pass`` without any, else its severity."""
-    tables = {name: models[name] for name in {name for c in checks for name in (c.model, c.parent) if name}}
+    tables = {name: models[name] for name in {name for check in checks for name in check.tables}}
     declared = literal_rows(
         models.spark,
         [(number, *describe(check), 0) for number, check in enumerate(checks)],
@@ -81,6 +81,14 @@ def failing_rows(models: Models, check: Check) -> DataFrame:
     return filled.join(known, check.column, "left_anti").select(*rows.columns)
 
 
+def failing_rows_as_json(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """The failing rows of several checks in one table: the check, and the ``record`` as JSON with times in UTC."""
+    nothing = literal_rows(models.spark, [], f"{_CHECK_SCHEMA}, record string")
+    record = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    found = (failing_rows(models, check).select(*map(F.lit, describe(check)), record) for check in checks)
+    return union_all([nothing, *(rows.toDF(*nothing.columns) for rows in found)])
+
+
 def _count_failing_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     counters = ", ".join(
         f"struct({number} AS number, count_if(NOT ({check.condition})) AS failures)"

@@ -53,9 +53,9 @@ def overview(mart: DataFrame, selection: Selection, top_products: int = 10) -> D
     return panels.where("panel != 'product'").union(best_sellers).withColumn("aov", ratio("revenue_usd", "orders"))
 
 
-def daily_trend(mart: DataFrame, selection: Selection) -> DataFrame:
-    """Sales per day and country."""
-    return selection.of(mart).groupBy("order_date", "customer_country").agg(orders(), units(), revenue())
+def daily_trend(mart: DataFrame, selection: Selection, *split_by: str) -> DataFrame:
+    """Sales per day that has any, optionally split by further columns."""
+    return selection.of(mart).groupBy("order_date", *split_by).agg(orders(), units(), revenue())
 
 
 def scorecards(mart: DataFrame, selection: Selection) -> DataFrame:

@@ -1,18 +1,21 @@
 """Estimates from sketches: summaries of bounded size that merge, whatever the amount or the order of the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
 from tillhouse.reports.measures import paid, revenue
+from tillhouse.storage.scratch import materialize
 
 # 2**14 registers: at most 16 KB for a sketch, and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A count from a sketch of this many addresses is off by less than 0.04% of all events.
-_TRACKED_ADDRESSES = 10_000
+# Tracking this many addresses for each that can be heavy keeps the error of a share below a tenth of the limit.
+_TRACKED_PER_HEAVY_ADDRESS = 60
 _SKETCH_GROUPS = 512
 
 
@@ -51,21 +54,20 @@ def order_value_percentiles(fact: DataFrame) -> DataFrame:
 def heavy_addresses(events: DataFrame, min_share: float) -> DataFrame:
     """The addresses with at least ``min_share`` of all events, and perhaps some within a fifth of that below.
 
-    One pass fills frequent-items sketches, so only those are shuffled and not the addresses. They merge in two
-    steps, which keeps the last task small however many files there are.
+    One pass fills frequent-items sketches, so only those are shuffled and not the addresses. They are merged in
+    groups, and the leaders of the groups added up, so no task has to merge the sketches of all files.
     """
-    if min_share * _TRACKED_ADDRESSES < 35:
-        raise ValueError(f"A share of {min_share} is too small to tell from the error of the sketch")
-    addresses = events.select("ip").where("ip IS NOT NULL")
-    # Spark cannot estimate from no sketch at all; a row without an address makes an empty one.
-    addresses = addresses.union(events.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL)"))
-    sketches = addresses.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(ip, {_TRACKED_ADDRESSES}) AS sketch"), F.count("ip").alias("events")
+    tracked = math.ceil(_TRACKED_PER_HEAVY_ADDRESS / min_share)
+    groups = materialize(
+        events.where("ip IS NOT NULL")
+        .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(F.expr(f"approx_top_k(ip, {tracked}, {tracked}) AS leaders"), F.count("*").alias("events"))
     )
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES})"
     return (
-        sketches.selectExpr(f"approx_top_k_estimate({merged}, {int(2 / min_share)}) AS top", "sum(events) AS total_events")
-        .selectExpr("inline(top) AS (ip, events)", "total_events")
+        groups.selectExpr("inline(leaders) AS (ip, events)")
+        .groupBy("ip")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("total_events", groups.agg(F.sum("events")).scalar())
         .withColumn("share", ratio("events", "total_events"))
-        .where(F.isnotnull("ip") & (F.col("share") >= 0.9 * min_share))
+        .where(F.col("share") >= 0.9 * min_share)
     )

@@ -26,6 +26,11 @@ def revenue_by_month(spark: SparkSession, source_dir: str, target: str | None =
     return revenue.by_month(open_models(spark, source_dir, target).mart("dim_date"))
 
 
+def revenue_by_weekday(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Orders and revenue per day of the week, to compare weekends with working days."""
+    return revenue.by_weekday(open_models(spark, source_dir, target).mart("dim_date"))
+
+
 def quarterly_revenue_growth(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Revenue per quarter with its growth year on year."""
     return revenue.quarterly_growth(open_models(spark, source_dir, target).mart("dim_date"))
@@ -223,6 +228,36 @@ def period_scorecards(
     return dashboard.scorecards(mart, Selection(first_day, last_day, category, country))
 
 
+def dashboard_revenue_trend(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    first_day: date = date(2023, 1, 1),
+    last_day: date = date(2023, 12, 31),
+    category: str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """The dashboard's time series: orders, units and revenue per day of a period."""
+    models = open_models(spark, source_dir, target)
+    mart = models.mart() if category is None else models.mart("dim_product")
+    return dashboard.daily_trend(mart, Selection(first_day, last_day, category, country)).orderBy("order_date")
+
+
+def dashboard_product_table(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    first_day: date = date(2023, 1, 1),
+    last_day: date = date(2023, 12, 31),
+    category: str | None = None,
+    country: str | None = None,
+    count: int = 20,
+) -> DataFrame:
+    """The dashboard's table of the best-selling products of a period."""
+    mart = open_models(spark, source_dir, target).mart("dim_product")
+    return products.top_by_revenue(Selection(first_day, last_day, category, country).of(mart), count)
+
+
 def revenue_dashboard_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -251,4 +286,5 @@ def clustered_mart_trend(
     """Daily sales per country, served from the stored mart, which is clustered for just these filters."""
     warehouse = open_warehouse(spark, source_dir, target)
     warehouse.ensure("mart_sales")
-    return dashboard.daily_trend(warehouse.mart(), Selection(first_day, last_day, category, country))
+    selection = Selection(first_day, last_day, category, country)
+    return dashboard.daily_trend(warehouse.mart(), selection, "customer_country")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import difference, in_dollars, percentage, ratio
+from tillhouse.functions.money import difference, in_dollars, percentage, ratio, rounded_ratio
 from tillhouse.functions.times import month_start
 from tillhouse.models.rates import with_dated_rate
 from tillhouse.reports.measures import orders, paid, revenue, units
@@ -27,6 +27,13 @@ def by_month(mart: DataFrame) -> DataFrame:
     )
 
 
+def by_weekday(mart: DataFrame) -> DataFrame:
+    """Paid sales within the calendar per day of the week, with the mean revenue of such a day that had sales."""
+    days = paid(mart).where("day_of_week IS NOT NULL").groupBy("day_of_week", "day_name", "is_weekend")
+    sums = days.agg(F.count_distinct("order_date").alias("trading_days"), orders(), revenue())
+    return sums.withColumn("revenue_per_day", rounded_ratio("revenue_usd", "trading_days")).orderBy("day_of_week")
+
+
 def quarterly_growth(mart: DataFrame) -> DataFrame:
     """Revenue per quarter against the same quarter of the nearest earlier year that had sales in it."""
     quarters = paid(mart).groupBy("order_year", "order_quarter").agg(revenue("revenue"))

@@ -18,6 +18,14 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SQL_DEFAULTS = {
+    # Split a hot join key early, and even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike INT96, this encoding carries statistics, so filters on time skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -31,19 +39,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> None:
     """Tune any session for the jobs. A setting that its owner has chosen is left alone."""
-    defaults = {
-        # Split a hot join key even where that costs the next step a shuffle of its own.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Unlike INT96, this encoding carries statistics, so filters on time skip whole files.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # List the day folders of a table in one wave of tasks instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(8, spark.sparkContext.defaultParallelism),
-    }
+    defaults = dict(_SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults |= _single_machine_defaults(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def _single_machine_defaults(cores: int) -> dict[str, str]:
+    """With the sizes meant for a cluster, a machine would run hundreds of idle tasks yet never split a hot key."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+    }
+
+
 @contextmanager
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``defaults`` that the session leaves unset, for the duration of the block."""

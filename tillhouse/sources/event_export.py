@@ -11,7 +11,8 @@ from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.table import Table
 
 _LINE = ["file_name", "line_id"]
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+_MISFIT = "_misfit"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -32,27 +33,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A good line is exactly one JSON object with a ``mongo_id``, whose known fields are null or of their declared
     types. An integer passes for text. Unknown fields are ignored.
     """
-    # Spark stops reading after the first value of a text. A seal behind the line, which the line cannot contain,
-    # is reached only if nothing else follows that value.
-    seal = F.md5("json_text")
-    sealed = F.concat(F.lit('{"event":'), "json_text", F.lit(',"seal":"'), seal, F.lit('"}'))
-
-    def read_as(event: DataType) -> Column:
-        envelope = StructType().add("event", event).add("seal", "string").add("bad", "string")
-        return F.from_json(sealed, envelope, _STANDARD_JSON)
-
-    # Spark also turns any JSON value into text, so a second reading keeps the JSON types of the text fields.
-    readings = F.struct(read_as(TRACKER_EVENT).alias("typed"), read_as(_with_variant_values(TRACKER_EVENT)).alias("raw"))
-    typed, raw = F.col("typed"), F.col("raw")
-    items_hold_text = F.forall(raw.event.cart_products, lambda item: _holds_text(item, CART_ITEM))
+    text, typed, raw = F.col("json_text"), F.col("typed"), F.col("raw")
+    # Spark turns any JSON value into text, so a second reading keeps the JSON types of the text fields.
+    readings = F.struct(
+        F.from_json(text, StructType([*TRACKER_EVENT]).add(_MISFIT, "string"), _JSON_OPTIONS).alias("typed"),
+        F.from_json(text, _with_variant_values(TRACKER_EVENT)).alias("raw"),
+    )
+    holds_text = _holds_text(raw, TRACKER_EVENT) & F.forall(raw.cart_products, lambda item: _holds_text(item, CART_ITEM))
     reason = (
-        F.when(~F.coalesce(F.col("json_text").rlike(r"\S"), F.lit(False)), "empty line")
-        .when(~F.col("json_text").rlike(r"\A\s*\{") | ~raw.seal.eqNullSafe(seal), "not one JSON object")
-        .when(typed.bad.isNotNull() | ~(_holds_text(raw.event, TRACKER_EVENT) & items_hold_text), "wrong type")
-        .when(typed.event.mongo_id.isNull(), "no mongo_id")
+        F.when(text.isNull() | ~text.rlike(r"\S"), "empty line")
+        .when(~_is_one_object(text), "not one JSON object")
+        .when(typed[_MISFIT].isNotNull() | ~holds_text, "wrong type")
+        .when(typed.mongo_id.isNull(), "no mongo_id")
     )
     judged = lines.select("*", F.inline(F.array(readings))).withColumn("reason", reason)
-    return judged.select(*lines.columns, F.when(F.isnull("reason"), typed.event).alias("event"), "reason")
+    event = F.when(F.isnull("reason"), typed.dropFields(_MISFIT))
+    return judged.select(*lines.columns, event.alias("event"), "reason")
 
 
 def ingest(lines: DataFrame, events: Table, quarantine: Table) -> None:
@@ -74,6 +70,16 @@ def _append_new_lines(table: Table, rows: DataFrame) -> None:
     table.append(rows)
 
 
+def _is_one_object(text: Column) -> Column:
+    """Spark ignores whatever follows the first value in a text, so the text is read as the head of a list.
+
+    The list's second element is a seal that the text cannot contain. It is found only if nothing comes between.
+    """
+    seal = F.concat(F.lit("#"), F.md5(text))
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "$[1]")
+    return text.rlike(r'\A\s*\{\s*["}]') & second.eqNullSafe(seal)
+
+
 def _with_variant_values(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(field.name, _with_variant_values(field.dataType)) for field in kind])

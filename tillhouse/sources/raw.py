@@ -42,6 +42,9 @@ class Sources:
             return self.spark.read.schema(schema).json(path, mode="FAILFAST")
         return self.spark.read.schema(schema).parquet(path)
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._overrides or any(f"{name}.{extension}" in self._entries for extension in _FORMATS)
+
     def replacing(self, **tables: DataFrame) -> "Sources":
         """The same sources with some tables swapped, such as one load of events or a revised rate sheet."""
         return Sources(self.spark, self.folder, {**self._overrides, **tables})

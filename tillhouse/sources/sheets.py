@@ -4,6 +4,7 @@ A field with nothing in it is null, and ``""`` is empty text. White space is par
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -20,9 +21,10 @@ _UNUSED_NULL_MARKER = "
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a sheet. A header or a line that does not fit ``schema`` fails the job that reads it."""
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
-    reader = spark.read.schema(schema).options(**_DIALECT, **strict)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    reader = spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    rows = reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    # Spark checks only the values that a job uses. This condition always holds, but it uses them all.
+    return rows.where(F.xxhash64(*schema.names) >= -(2**63))
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:

@@ -48,7 +48,7 @@ class Files:
         draft = self._hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(json.dumps(record, default=str).encode())
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):

@@ -191,7 +191,7 @@ class KeyedTable:
     """A table with one row per key, for frequent small upserts.
 
     An upsert writes only the rows it changes, and reading picks the newest row of each key. Filters on key
-    columns reach the files. Every ``compact_every`` writes, the outdated rows are folded away.
+    columns reach the files. Every ``compact_every`` writes, the outdated rows are folded away and the rest sorted.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 100):
@@ -220,4 +220,5 @@ class KeyedTable:
             changes = changes.unionByName(removed, allowMissingColumns=True)
         self._changes.append(changes, label=label)
         if self._changes.version() % self._compact_every == 0:
-            self._changes.replace(self.read().withColumn(_DELETED, F.lit(False)))
+            current = self.read().withColumn(_DELETED, F.lit(False))
+            self._changes.replace(current.repartitionByRange(*self.key), cluster_by=self.key)

@@ -12,6 +12,19 @@ from tillhouse.streaming.sales import HourlyRevenueStream, QualityAlertStream, S
 from tillhouse.streaming.sessions import SessionStream
 from tillhouse.streaming.upserts import CustomerStream, OrderStream
 
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        SalesFactStream,
+        HourlyRevenueStream,
+        QualityAlertStream,
+        OrderStream,
+        CustomerStream,
+        SessionStream,
+        CartStream,
+    )
+}
+
 
 def stream_sales_fact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Turn arriving checkouts into fact rows."""

@@ -77,7 +77,7 @@ class QualityAlertStream(EventStream):
             "unrated_lines": "is_kept AND exchange_rate_to_usd IS NULL",
         }
         increments = (
-            with_currency_code(kinds, F.col("currency"), warehouse["currency_labels"], warehouse.options.accept_iso_codes)
+            with_currency_code(kinds, F.col("currency"), warehouse["currency_labels"], warehouse.options)
             .join(warehouse["dim_currency_rate"], "currency_code", "left")
             .join(warehouse["dim_product"], "product_id", "left")
             .groupBy("received_day")

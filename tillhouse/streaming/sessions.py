@@ -52,7 +52,7 @@ class SessionStream(EventStream):
 
     def _sessions(self) -> KeyedTable:
         # With the end in the key, looking for recent sessions skips the files of all older batches.
-        return self.keyed_table("device_id", "session_end")
+        return self.keyed_table("session_end", "device_id")
 
 
 def _stitch(pieces: DataFrame) -> DataFrame:
