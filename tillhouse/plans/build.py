@@ -6,7 +6,6 @@ can be resumed from what the target holds.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -23,6 +22,7 @@ from tillhouse.plans.journal import BuildRequest, Journal
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN, Check, ChecksFailed
 from tillhouse.quality.runner import OUTCOME_SCHEMA, describe, run_checks
+from tillhouse.session import concurrently
 
 BUILT, KEPT = "built", "kept"
 
@@ -95,12 +95,13 @@ def build(
         outcomes = run_checks(warehouse, checks).collect() if checks else []
         return ModelResult(KEPT if name in kept else BUILT, [tuple(outcome) for outcome in outcomes])
 
-    with _shared_order_lines(warehouse, set(names) - kept) as shared, ThreadPoolExecutor() as pool:
+    with _shared_order_lines(warehouse, set(names) - kept) as shared:
         for layer in LAYERS:
             if stop_before(layer):
                 break
             in_layer = [name for name in names if MODELS[name].layer == layer]
-            results.update(zip(in_layer, list(pool.map(partial(build_model, shared=shared), in_layer)), strict=True))
+            built = concurrently(warehouse.spark, partial(build_model, shared=shared), in_layer)
+            results.update(zip(in_layer, built, strict=True))
 
     if gate:
         outcomes = [outcome for result in results.values() for outcome in result.checks]

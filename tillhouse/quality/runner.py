@@ -15,7 +15,8 @@ from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import splittable
 from tillhouse.quality.checks import ACCEPTED_VALUES, ERROR, PASS, RELATIONSHIPS, UNIQUE, WARN, Check
 
-_CHECK_SCHEMA = "layer string, model string, column_name string, check_type string, severity string"
+_CHECK_COLUMNS = ("layer", "model", "column_name", "check_type", "severity")
+_CHECK_SCHEMA = ", ".join(f"{name} string" for name in _CHECK_COLUMNS)
 OUTCOME_SCHEMA = f"{_CHECK_SCHEMA}, failures bigint, status string"
 
 
@@ -41,14 +42,13 @@ def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
         if on_values := {number: check for number, check in own.items() if not check.condition}:
             counts.append(_count_failing_values(tables[name], on_values, tables))
 
-    labels = [name for name in declared.columns if name not in ("number", "failures")]
     outcomes = (
         union_all([declared, *counts])
         .groupBy("number")
-        .agg(*(F.max(name).alias(name) for name in labels), F.sum("failures").alias("failures"))
+        .agg(*(F.max(name).alias(name) for name in _CHECK_COLUMNS), F.sum("failures").alias("failures"))
     )
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return outcomes.select(*labels, "failures", status.alias("status"))
+    return outcomes.select(*_CHECK_COLUMNS, "failures", status.alias("status"))
 
 
 def summarize(outcomes: DataFrame) -> DataFrame:
@@ -83,10 +83,20 @@ def failing_rows(models: Models, check: Check) -> DataFrame:
 
 def failing_rows_as_json(models: Models, checks: Sequence[Check]) -> DataFrame:
     """The failing rows of several checks in one table: the check, and the ``record`` as JSON with times in UTC."""
-    nothing = literal_rows(models.spark, [], f"{_CHECK_SCHEMA}, record string")
-    record = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
-    found = (failing_rows(models, check).select(*map(F.lit, describe(check)), record) for check in checks)
-    return union_all([nothing, *(rows.toDF(*nothing.columns) for rows in found)])
+
+    def tag(check: Check) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(_CHECK_COLUMNS, describe(check), strict=True)))
+
+    def tagged(rows: DataFrame, *tags: Column) -> DataFrame:
+        record = F.to_json(F.struct(*rows.columns), {"timeZone": "UTC", "ignoreNullFields": "false"})
+        return rows.select(F.inline(F.array_compact(F.array(*tags))), record.alias("record"))
+
+    found = [literal_rows(models.spark, [], f"{_CHECK_SCHEMA}, record string")]
+    found += [tagged(failing_rows(models, check), tag(check)) for check in checks if not check.condition]
+    for name in dict.fromkeys(check.model for check in checks if check.condition):
+        on_rows = [check for check in checks if check.condition and check.model == name]
+        found.append(tagged(models[name], *(F.when(~F.expr(check.condition), tag(check)) for check in on_rows)))
+    return union_all(found)
 
 
 def _count_failing_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:

@@ -3,9 +3,11 @@
 Results do not depend on any of these settings, nor on the session's time zone or ANSI mode.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
@@ -16,6 +18,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SQL_DEFAULTS = {
@@ -51,7 +55,7 @@ def _single_machine_defaults(cores: int) -> dict[str, str]:
     """With the sizes meant for a cluster, a machine would run hundreds of idle tasks yet never split a hot key."""
     return {
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
     }
@@ -68,3 +72,10 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterato
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, action: Callable, subjects: Iterable) -> list:
+    """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), subject) for subject in subjects]
+    return [future.result() for future in running]

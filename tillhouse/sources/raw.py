@@ -1,13 +1,12 @@
 """Reading the raw inputs from a source folder."""
 
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tillhouse.session import apply_defaults
+from tillhouse.session import apply_defaults, concurrently
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.sheets import read_sheet
 from tillhouse.storage.files import Files
@@ -57,8 +56,7 @@ class Sources:
 
     def verify(self, names: Iterable[str]) -> None:
         """Fail if a source or a declared column is missing; Spark would read such a Parquet column as nulls."""
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(self._verify_one, sorted(set(names) - set(self._overrides))))
+        concurrently(self.spark, self._verify_one, sorted(set(names) - set(self._overrides)))
 
     def _verify_one(self, name: str) -> None:
         path = self.path(name)

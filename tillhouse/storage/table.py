@@ -40,6 +40,7 @@ class _Version:
     day_column: str | None
     cluster_by: list[str]
     folders: list[str]
+    """Whole writes or, where some days of a write have since been replaced, its remaining days."""
 
 
 def _day_of(folder: str) -> date | None:
@@ -47,6 +48,16 @@ def _day_of(folder: str) -> date | None:
     return None if value == _NULL_DAY else date.fromisoformat(value)
 
 
+def _write_files(rows: DataFrame, layout: _Version, path: str) -> None:
+    days = [layout.day_column] if layout.day_column else []
+    if days:
+        # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
+        rows = rows.hint("rebalance", *days)
+    if layout.cluster_by:
+        rows = rows.sortWithinPartitions(*days, *layout.cluster_by)
+    rows.write.partitionBy(*days).parquet(path, mode="errorifexists")
+
+
 class Table:
     """A table in ``path``, optionally partitioned by one date column."""
 
@@ -73,7 +84,7 @@ class Table:
     def day_folders(self) -> dict[date | None, list[str]]:
         """The folders behind each day of a partitioned table; ``None`` stands for the undated rows."""
         days = {}
-        for folder in self._current().folders:
+        for folder in self._by_day(self._current().folders):
             days.setdefault(_day_of(folder), []).append(folder)
         return days
 
@@ -112,9 +123,13 @@ class Table:
         if current.day_column is None:
             raise ValueError(f"{self.path} is not partitioned by day")
 
-        def other_days(written: list[str]) -> list[str]:
-            replaced = {_day_of(folder) for folder in written}
-            return [folder for folder in current.folders if _day_of(folder) not in replaced]
+        def other_days(written: str) -> list[str]:
+            replaced, kept = set(map(_day_of, self._by_day([written]))), []
+            for folder in current.folders:
+                days = self._by_day([folder])
+                remaining = [day for day in days if _day_of(day) not in replaced]
+                kept += [folder] if remaining == days else remaining
+            return kept
 
         self._commit(rows, current, label, kept=other_days)
 
@@ -134,7 +149,7 @@ class Table:
             if write in live or write.startswith(running):
                 continue
             if write in live_writes:
-                unused += sorted({f"{write}/{day}" for day in self._files.names(f"{self.path}/{write}")} - live)
+                unused += [day for day in self._by_day([write]) if day not in live]
             else:
                 unused.append(write)
         return [f"{self.path}/{folder}" for folder in unused]
@@ -148,19 +163,28 @@ class Table:
             raise TableNotPublished(f"No table has been published in {self.path}")
         return _Version(**self._files.read_record(f"{self.path}/_versions/{records[-1]}"))
 
+    def _by_day(self, folders: Iterable[str]) -> list[str]:
+        """These folders of a partitioned table, with every whole write spelled out as its days."""
+        days = []
+        for folder in folders:
+            if "/" in folder:
+                days.append(folder)
+            else:
+                days += [f"{folder}/{day}" for day in self._files.names(f"{self.path}/{folder}")]
+        return days
+
     def _scan(self, days: Iterable[date | None] | None = None) -> DataFrame:
         current = self._current()
         folders = current.folders
         if days is not None:
             wanted = set(days)
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
+            folders = [folder for folder in self._by_day(folders) if _day_of(folder) in wanted]
         schema = StructType.fromJson(current.schema).add(_WRITE, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
-    def _commit(
-        self, rows: DataFrame, layout: _Version, label: str, kept: Callable[[list[str]], list[str]]
-    ) -> None:
+    def _commit(self, rows: DataFrame, layout: _Version, label: str, kept: Callable[[str], list[str]]) -> None:
+        """Write ``rows`` and publish them, along with the older folders that ``kept`` names given the new one."""
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
         if label and label in self.labels():
@@ -170,22 +194,13 @@ class Table:
             raise ValueError(f"{self.path} holds {expected.simpleString()}, not {rows.schema.simpleString()}")
 
         number = self.version() + 1
-        written = self._write(rows, layout, f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}")
+        folder = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
+        _write_files(rows, layout, f"{self.path}/{folder}")
         if self.version() >= number:
             raise RuntimeError(f"Another run changed {self.path} during this write, which is discarded")
-        record = {**asdict(layout), "folders": kept(written) + written}
+        record = {**asdict(layout), "folders": [*kept(folder), folder]}
         self._files.create_record(f"{self.path}/_versions/{number:08d}.{label}.json", record)
 
-    def _write(self, rows: DataFrame, layout: _Version, folder: str) -> list[str]:
-        days = [layout.day_column] if layout.day_column else []
-        if days:
-            # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
-            rows = rows.hint("rebalance", *days)
-        if layout.cluster_by:
-            rows = rows.sortWithinPartitions(*days, *layout.cluster_by)
-        rows.write.partitionBy(*days).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{day}" for day in self._files.names(f"{self.path}/{folder}")] if days else [folder]
-
 
 class KeyedTable:
     """A table with one row per key, for frequent small upserts.
