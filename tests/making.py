@@ -1,7 +1,7 @@
 """Small source tables for tests. All people, addresses and products in them are made up."""
 
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path

@@ -32,8 +32,9 @@ def test_customer_reach(spark, source):
 
 
 def test_order_value_percentiles(spark, source):
-    each_order = f"SELECT store_id, sum(line_total_usd)::DOUBLE AS v FROM ({definition('sales_fact')}) WHERE price_usd > 0"
-    exact = run_sql(source, f"SELECT store_id, list(v ORDER BY v) FROM ({each_order} GROUP BY 1, order_id) GROUP BY 1")
+    paid = f"FROM ({definition('sales_fact')}) WHERE price_usd > 0"
+    each_order = f"SELECT store_id, sum(line_total_usd)::DOUBLE AS v {paid} GROUP BY store_id, order_id"
+    exact = run_sql(source, f"SELECT store_id, list(v ORDER BY v) FROM ({each_order}) GROUP BY store_id")
     truth, estimated = dict(rows_of(exact)), rows_of(jobs.approx_order_value_percentiles(spark, source))
     assert len(estimated) == len(truth)
     for store, orders, lowest, *quantiles, highest in estimated:

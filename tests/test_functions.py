@@ -114,7 +114,8 @@ def test_date_keys(applied):
 
 
 def test_urls_and_addresses(applied):
-    assert applied(web_url, ["http://a", "HTTP://a", "app://a"]) == {"http://a": "http://a", "HTTP://a": None, "app://a": None}
+    urls = {"http://a": "http://a", "HTTP://a": None, "app://a": None}
+    assert applied(web_url, urls) == urls
     hosts = {"https://Seek.Example:8/x": "seek.example", "http://Ärzte.example#a": "Ärzte.example", "https:///x": None}
     assert applied(url_host, hosts) == hosts
     assert applied(normal_email, [" ÄDA@Mail.example "]) == {" ÄDA@Mail.example ": "Äda@mail.example"}

@@ -165,10 +165,11 @@ def test_segments(spark, large):
 
 
 def test_equal_customers_share_a_segment_also_after_storing_the_model(spark, target):
-    customers = frame(spark, [(3, 1, 10.0)] * 3 + [(3, 1, 900.0)] * 2, "recency_days int, orders int, revenue_usd double")
+    rows = [(3, 1, 10.0)] * 3 + [(3, 1, 900.0)] * 2
+    customers = frame(spark, rows, "recency_days int, orders int, revenue_usd double")
     Segmentation.fit(customers, segments=5).save(Table(spark, target))
     assigned = Segmentation.load(Table(spark, target)).assign(customers)
-    assert_same_rows(assigned.selectExpr("revenue_usd", "segment", "round(distance, 6)").distinct(), [(10.0, 1, 0.0), (900.0, 2, 0.0)])
+    assert_same_rows(assigned.selectExpr("segment", "distance < 1e-6"), [(1, True)] * 3 + [(2, True)] * 2)
 
 
 def test_planted_anomalies_stand_out_in_their_own_store_only(spark, tmp_path):
@@ -190,7 +191,8 @@ def test_uplift_recovers_a_planted_effect_that_the_plain_comparison_overstates(s
         got_gift = draw.random() < 1 / (1 + np.exp(1 - size - store))
         spent = 500 + 100 * size + 200 * store + 50 * got_gift + draw.gauss(0, 50)
         rows.append((got_gift, str(store), CUTOFF, size, 1.0, spent))
-    schema = "got_gift boolean, store string, month date, log_first_value double, log_first_units double, later_revenue double"
+    amounts = "log_first_value double, log_first_units double, later_revenue double"
+    schema = f"got_gift boolean, store string, month date, {amounts}"
     estimates = {row.method: row for row in uplift.estimate(frame(spark, rows, schema)).collect()}
     assert estimates["unadjusted"].low_usd > 150
     for method in ("propensity_weighted", "doubly_robust"):
@@ -198,13 +200,16 @@ def test_uplift_recovers_a_planted_effect_that_the_plain_comparison_overstates(s
     assert estimates["doubly_robust"].standard_error < 3
 
 
-def test_uplift_follows_each_customer_for_the_same_time(warehouse_of):
-    first = event(time_stamp=at("2023-03-01"), cart_products=[item(), item(price="0")])
-    later = [event(time_stamp=at(day), cart_products=[item(price="7")]) for day in ("2023-03-11", "2023-03-12")]
-    too_recent = event(user_id_db="bo", time_stamp=at("2023-03-22"))
-    mart = warehouse_of(raw_events=[first, *later, too_recent]).from_sources().mart()
-    customers = uplift.first_orders(mart, date(2023, 1, 1), as_of=date(2023, 4, 1), follow_up_days=10)
-    assert_same_rows(customers.select("got_gift", "later_revenue"), [(True, 7.0)])
+def test_uplift_follows_each_customer_for_the_same_time(spark, tmp_path):
+    def order(user: str, day: int, *prices: str) -> dict:
+        cart = [item(price=price) for price in prices]
+        return event(user_id_db=user, time_stamp=at(f"2023-03-{day:02d}"), cart_products=cart)
+
+    gifted = [order("ada", 1, "10", "0"), order("ada", 11, "7"), order("ada", 12, "1000")]
+    others = [order("bo", 21, "10"), order("bo", 31, "2"), order("too recent", 22, "10")]
+    source = write_sources(tmp_path, clean_tables(raw_events=gifted + others))
+    estimates = jobs.promotion_uplift_estimate(spark, source, as_of=date(2023, 4, 1), follow_up_days=10)
+    assert_same_rows(estimates.select("customers", "gifted_customers", "uplift_usd"), [(2, 1, 5.0)] * 3)
 
 
 @pytest.mark.parametrize(

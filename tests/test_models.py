@@ -57,7 +57,8 @@ def test_a_sale_outside_the_calendar_keeps_only_its_date(models_of):
     mart = models_of(raw_events=[event(time_stamp=at(day)) for day in ("2030-12-30", "2030-12-31")])["mart_sales"]
     assert mart.columns == COLUMNS
     days = mart.select("order_date", "date_key", "day_name", "is_first_order", "days_since_first_order")
-    assert_same_rows(days, [(date(2030, 12, 30), "20301230", "Monday", True, 0), (date(2030, 12, 31), None, None, False, 1)])
+    inside, outside = date(2030, 12, 30), date(2030, 12, 31)
+    assert_same_rows(days, [(inside, "20301230", "Monday", True, 0), (outside, None, None, False, 1)])
 
 
 def test_the_calendar_takes_its_range_as_parameters(spark, warehouse_of):
@@ -70,7 +71,8 @@ def test_the_calendar_takes_its_range_as_parameters(spark, warehouse_of):
 
 def test_unknown_products_can_be_linked_to_the_stand_in(models_of):
     def shown(*repairs):
-        return models_of(*repairs, raw_products=[])["mart_sales"].select("product_name", "is_unknown_product").distinct()
+        mart = models_of(*repairs, raw_products=[])["mart_sales"]
+        return mart.select("product_name", "is_unknown_product").distinct()
 
     assert_same_rows(shown(), [(None, True)])
     assert_same_rows(shown("link_unknown_product"), [("Unknown / Discontinued Product", True)])

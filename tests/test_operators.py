@@ -7,8 +7,9 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.making import frame, instant
+from tillhouse.definitions import definition
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
@@ -16,6 +17,7 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.operators.versions import versions
 from tillhouse.reports.baskets import copurchase_rank
+from tillhouse.reports.jobs import product_copurchase_rank
 
 
 @pytest.fixture
@@ -128,23 +130,40 @@ def test_frequent_itemsets(baskets, contents):
     assert_same_rows(frequent_itemsets(baskets, min_baskets=3, max_size=4), expected)
 
 
-def test_copurchase_rank(baskets, contents):
+def ranks_by_hand(contents, iterations: int) -> list[tuple]:
     links = defaultdict(dict)
     for (a, b), weight in subsets(contents, 2).items():
         links[a][b] = links[b][a] = weight
     totals = {node: sum(weights.values()) for node, weights in links.items()}
     scores = dict.fromkeys(links, 1 / len(links))
-    for _ in range(7):
+    for _ in range(iterations):
         inflows = {a: sum(scores[b] * weight / totals[b] for b, weight in links[a].items()) for a in links}
         scores = {node: 0.15 / len(links) + 0.85 * inflow for node, inflow in inflows.items()}
-    expected = [(node, len(links[node]), totals[node], scores[node]) for node in links]
-    assert_same_rows(copurchase_rank(baskets, iterations=7, damping=0.85), expected)
+    return [(node, len(links[node]), totals[node], scores[node]) for node in links]
+
+
+def test_copurchase_rank(baskets, contents):
+    assert_same_rows(copurchase_rank(baskets, iterations=7, damping=0.85), ranks_by_hand(contents, 7))
+
+
+def test_copurchase_rank_of_the_sample_orders(spark, sample):
+    paid = f"SELECT list(DISTINCT product_id) FROM ({definition('order_lines')}) WHERE price_original > 0"
+    orders = [products for (products,) in rows_of(run_sql(sample, f"{paid} GROUP BY order_id"))]
+    assert_same_rows(product_copurchase_rank(spark, sample), ranks_by_hand(orders, 20))
 
 
 def test_two_huge_baskets_are_never_paired_up(spark):
     """Listing their pairs would take ten billion rows."""
-    huge = spark.range(100_000).selectExpr("inline(array(struct('a' AS b, id AS i), struct('b' AS b, id + 50000 AS i)))")
+    huge = spark.range(100_000).selectExpr("stack(2, 'a', id, 'b', id + 50000)")
     baskets = Baskets(huge.union(frame(spark, [("c", 60_000), ("c", 60_001), ("c", -1)], "b string, i bigint")))
     assert_same_rows(baskets.frequent_pairs(3), [(60_000, 60_001, 3)])
     partners = baskets.partner_counts(baskets.ordinary_pairs()).groupBy("partners").count()
     assert_same_rows(partners, [(2, 1), (99_999, 100_000), (149_999, 49_998), (150_000, 2)])
+
+
+def test_a_huge_basket_is_not_paired_up_even_if_no_two_of_its_items_are_alike(spark):
+    """Each item is also in one row and one column of a 3 by 3 square, and these count as oversized too."""
+    places = "array('huge', concat('row ', id div 3), concat('column ', id div 9, ' ', id % 3))"
+    baskets = Baskets(spark.range(90_000).selectExpr(f"explode({places})", "id"), largest_ordinary=2)
+    assert_same_rows(baskets.frequent_pairs(2).groupBy("baskets").count(), [(2, 180_000)])
+    assert_same_rows(baskets.partner_counts(baskets.ordinary_pairs()).groupBy("partners").count(), [(89_999, 90_000)])

@@ -107,7 +107,7 @@ def test_events_may_come_as_json(spark, tmp_path):
 
 
 def test_a_sheet_survives_the_trip_through_csv(spark, tmp_path):
-    names = [None, "", " padded ", 'a "b", c', '"', '""', "two\nlines", "dos\r\nline", "\\", "\\N", "null", "#1", "złoty"]
+    names = [None, "", " pad ", 'a "b", c', '"', '""', "a\nb", "dos\r\nline", "\\", "\\N", "null", "#1", "złoty"]
     rows = [rate(f"#{n}", "0.000000001", currency_name=name) for n, name in enumerate(names)]
     rows.append(rate("", "12345678901234567890123456789.123456789", effective_date=date(2023, 12, 1)))
     write_sheet(source_frame(spark, "currency_rates", rows), str(tmp_path / "sheet"))
@@ -121,7 +121,8 @@ def test_a_sheet_saved_on_windows_is_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text", [f"{HEADER}\nEUR,euro,much,\n", f"{HEADER}\nEUR,1.1\n", f"{HEADER}\nEUR,euro,1,,extra\n", "a,b,c,d\nEUR,,1,\n"]
+    "text",
+    [f"{HEADER}\nEUR,euro,much,\n", f"{HEADER}\nEUR,1.1\n", f"{HEADER}\nEUR,euro,1,,extra\n", "a,b,c,d\nEUR,,1,\n"],
 )
 def test_a_sheet_that_does_not_fit_fails(spark, tmp_path, text):
     (tmp_path / "rates.csv").write_text(text)

@@ -16,6 +16,8 @@ from tillhouse.operators.ordered import scan_in_order
 from tillhouse.reports.measures import top
 from tillhouse.storage.scratch import materialize
 
+_PURCHASE = ["user_id", "product_id"]
+
 _GROUPS = 12
 _PASSES = 3
 # Every group is credited with this many buyers of every product, so that a rare product decides little.
@@ -31,7 +33,7 @@ _EVERYONE = -1
 def purchases(lines: DataFrame) -> DataFrame:
     """The distinct products that each customer paid for."""
     bought = lines.where("price_original > 0 AND user_id IS NOT NULL")
-    return materialize(bought.select("user_id", "product_id").distinct())
+    return materialize(bought.select(_PURCHASE).distinct())
 
 
 class Recommender:
@@ -52,17 +54,16 @@ class Recommender:
 
         The baseline offers everyone the overall best sellers that they lack.
         """
-        pair = ["user_id", "product_id"]
         wanted = (
             later.join(self._customers, "user_id", "left_semi")
             .join(self._buyers, "product_id", "left_semi")
-            .join(self._history, pair, "left_anti")
+            .join(self._history, _PURCHASE, "left_anti")
         )
         judged = self._customers.join(wanted, "user_id", "left_semi")
         best_sellers = self._offers(judged.withColumn("taste", F.lit(_EVERYONE)), count)
         hits = (
-            wanted.join(offers.selectExpr(*pair, "1 AS model"), pair, "left")
-            .join(best_sellers.selectExpr(*pair, "1 AS baseline"), pair, "left")
+            wanted.join(offers.selectExpr(*_PURCHASE, "1 AS model"), _PURCHASE, "left")
+            .join(best_sellers.selectExpr(*_PURCHASE, "1 AS baseline"), _PURCHASE, "left")
             .groupBy("user_id")
             .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("model", "baseline")))
         )
@@ -117,7 +118,7 @@ class Recommender:
         places = blocks.repartition("user_id", "block").selectExpr(
             "user_id", "taste", f"explode(sequence(block, least(block + {_RANKS_PER_ROW - 1}, {last_place}))) AS place"
         )
-        new = places.join(self._rankings, ["taste", "place"]).join(self._history, ["user_id", "product_id"], "left_anti")
+        new = places.join(self._rankings, ["taste", "place"]).join(self._history, _PURCHASE, "left_anti")
         # Spark applies the limit of such a window before the shuffle too.
         rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
         return new.select("user_id", rank.alias("rank"), "product_id", "score").where(F.col("rank") <= count)

@@ -57,7 +57,8 @@ class Segmentation:
         return cls(*table.read().first())
 
     def save(self, table: Table) -> None:
-        schema = "means array<double>, deviations array<double>, anchors array<array<double>>, centres array<array<double>>"
+        point = "array<double>"
+        schema = f"means {point}, deviations {point}, anchors array<{point}>, centres array<{point}>"
         table.replace(literal_rows(table.spark, [(self.means, self.deviations, self.anchors, self.centres)], schema))
 
     def assign(self, customers: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def estimate(customers: DataFrame) -> DataFrame:
     unlikely their group was for them. ``doubly_robust`` also predicts spending with and without a gift, and is
     right if either that model or the one of the propensity is. Effects are null unless both groups have customers.
     """
+    # Each method is a modelled effect plus the gap between the groups' means of the rest, weighted by w.
     methods = """
         stack(3,
             'unadjusted', 1D, 0D, later_revenue,
@@ -76,8 +77,8 @@ def estimate(customers: DataFrame) -> DataFrame:
             F.expr("array(sum(w * w * rest * rest), sum(w * w * rest), sum(w * w)) AS squares"),
             F.expr("sum(w) AS total_weight"),
         )
-        .selectExpr("*", "(squares[0] - 2 * mean * squares[1] + mean * mean * squares[2]) / pow(total_weight, 2) AS variance")
     )
+    variance = "(squares[0] - 2 * mean * squares[1] + mean * mean * squares[2]) / pow(total_weight, 2)"
     effect = "sum(modelled) / sum(customers) + sum(if(got_gift, mean, -mean))"
     margin = _NORMAL_95 * F.col("standard_error")
     return (
@@ -86,7 +87,7 @@ def estimate(customers: DataFrame) -> DataFrame:
             F.expr("sum(customers) AS customers"),
             F.expr("sum(if(got_gift, customers, 0)) AS gifted_customers"),
             F.expr(f"round(if(count(*) = 2, {effect}, NULL), 4) AS uplift_usd"),
-            F.expr("round(if(count(*) = 2, sqrt(greatest(sum(variance), 0)), NULL), 4) AS standard_error"),
+            F.expr(f"round(if(count(*) = 2, sqrt(greatest(sum({variance}), 0)), NULL), 4) AS standard_error"),
         )
         .withColumns({"low_usd": F.col("uplift_usd") - margin, "high_usd": F.col("uplift_usd") + margin})
     )

@@ -1,8 +1,7 @@
 """Which items occur together, exactly, in baskets of any size.
 
 Pairs are listed only for baskets no larger than a cart can be. A larger basket, such as everything ever sold under
-an empty order number, is never collected or paired up. Instead, the items that lie in exactly the same oversized
-baskets form a class, and those baskets are counted once per two classes, however many items the classes hold.
+an empty order number, is never collected or paired up; :class:`OversizedBaskets` accounts for those.
 """
 
 from functools import cached_property
@@ -24,24 +23,21 @@ class Baskets:
         self.contents = materialize(contents.toDF("basket", "item").distinct())
         sizes = materialize(self.contents.groupBy("basket").agg(F.count("*").alias("size")))
         self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
-        self.has_oversized = (largest or 0) > largest_ordinary
-        self._oversized = sizes.where(F.col("size") > largest_ordinary)
+        self.oversized = None
+        self._ordinary = self.contents
+        if (largest or 0) > largest_ordinary:
+            large = sizes.where(F.col("size") > largest_ordinary)
+            self.oversized = OversizedBaskets(self.contents.join(large, "basket"))
+            self._ordinary = self.contents.join(large, "basket", "left_anti")
 
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return materialize(self.contents.groupBy("item").agg(F.count("*").alias("baskets")))
 
-    @cached_property
-    def oversized_contents(self) -> DataFrame:
-        """The ``basket`` and ``item`` rows of oversized baskets, with the basket's ``size``."""
-        return materialize(self.contents.join(self._oversized, "basket"))
-
     def ordinary_pairs(self, min_item_baskets: int = 1) -> DataFrame:
         """Items ``a < b`` with the number of ordinary ``baskets`` that hold both, leaving out rare items."""
-        contents = self.contents
-        if self.has_oversized:
-            contents = contents.join(self._oversized, "basket", "left_anti")
+        contents = self._ordinary
         if min_item_baskets > 1:
             common = self.item_counts.where(F.col("baskets") >= min_item_baskets)
             contents = contents.join(common, "item", "left_semi")
@@ -56,51 +52,85 @@ class Baskets:
         )
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Items ``a < b`` that share at least ``min_baskets`` baskets of any size, with that number."""
+        """Items ``a < b`` that share at least ``min_baskets`` ``baskets`` of any size."""
         pairs = self.ordinary_pairs(min_baskets)
-        if self.has_oversized:
-            topped_up = self._with_shared_oversized(pairs).selectExpr("a", "b", "baskets + shared AS baskets")
-            # Every pair made here is frequent, so this step is no larger than its result.
-            oversized_only = (
-                self._class_overlaps.where(F.col("shared") >= min_baskets)
-                .join(self._classes.toDF("a", "class_a"), "class_a")
-                .repartition("a")
-                .join(self._classes.toDF("b", "class_b"), "class_b")
-                .where("a < b")
-                .selectExpr("a", "b", "shared AS baskets")
-            )
-            pairs = topped_up.union(oversized_only).groupBy("a", "b").agg(F.max("baskets").alias("baskets"))
+        if self.oversized:
+            topped_up = self.oversized.with_shared(pairs).selectExpr("a", "b", "baskets + shared AS baskets")
+            counted = topped_up.union(self.oversized.frequent_pairs(min_baskets))
+            pairs = counted.groupBy("a", "b").agg(F.max("baskets").alias("baskets"))
         return pairs.where(F.col("baskets") >= min_baskets)
 
     def partner_counts(self, ordinary_pairs: DataFrame) -> DataFrame:
         """Each ``item`` with its number of distinct ``partners``, given all of :meth:`ordinary_pairs`."""
         counts = []
-        if self.has_oversized:
-            ordinary_pairs = self._with_shared_oversized(ordinary_pairs).where("shared = 0")
-            class_sizes = self._classes.groupBy(F.col("class").alias("class_b")).count()
-            reach = self._class_overlaps.join(class_sizes, "class_b").groupBy(F.col("class_a").alias("class"))
-            others = reach.agg((F.sum("count") - 1).alias("partners"))
-            counts.append(self._classes.join(splittable(others), "class").select("item", "partners"))
+        if self.oversized:
+            ordinary_pairs = self.oversized.with_shared(ordinary_pairs).where("shared = 0")
+            counts.append(self.oversized.partner_counts())
         counts.append(ordinary_pairs.selectExpr("explode(array(a, b)) AS item", "1L AS partners"))
         return union_all(counts).groupBy("item").agg(F.sum("partners").alias("partners"))
 
-    @cached_property
-    def _classes(self) -> DataFrame:
-        """Each item of an oversized basket with its ``class``: a 128-bit fingerprint of all such baskets it is in."""
-        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
-        return materialize(self.oversized_contents.groupBy("item").agg(F.array(*halves).alias("class")))
 
-    @cached_property
-    def _class_overlaps(self) -> DataFrame:
-        """The number of oversized baskets ``shared`` by two classes, or by a class with itself."""
-        held = self.oversized_contents.join(self._classes, "item").select("basket", "class").distinct()
-        both = held.toDF("basket", "class_a").join(held.toDF("basket", "class_b"), "basket")
-        return materialize(both.groupBy("class_a", "class_b").agg(F.count("*").alias("shared")))
+class OversizedBaskets:
+    """Answers about the pairs in a few very large baskets, from rows of ``basket``, ``item`` and basket ``size``.
+
+    Items that lie in exactly the same of these baskets form a class and are handled as one. The largest basket of
+    a class is its anchor, and is only ever looked into: the search for classes that it meets goes through its other
+    baskets. So the largest basket of all costs no more than reading it.
+    """
+
+    def __init__(self, contents: DataFrame):
+        self.contents = materialize(contents)
+        fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
+        self._items = materialize(
+            self.contents.groupBy("item").agg(
+                fingerprint.alias("class"),
+                F.max_by("basket", F.struct("size", "basket")).alias("anchor"),
+                F.max("size").alias("anchor_size"),
+            )
+        )
+        self._held = materialize(self.contents.join(self._items, "item").select("basket", "class", "anchor").distinct())
+        self._meetings = materialize(
+            self._held.where("basket != anchor")
+            .join(self._classes_in("basket"), "basket")
+            .groupBy("class", "anchor", "other_class")
+            .count()
+            .join(self._classes_in("anchor").withColumn("in_anchor", F.lit(1)), ["anchor", "other_class"], "left")
+            .selectExpr("class", "other_class", "count + zeroifnull(in_anchor) AS shared", "in_anchor")
+        )
+
+    def with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add the number of these baskets that are ``shared`` by the items ``a`` and ``b`` of each row."""
+        return (
+            pairs.join(self._items.selectExpr("item AS a", "class", "anchor"), "a", "left")
+            .join(self._items.selectExpr("item AS b", "class AS other_class"), "b", "left")
+            .join(self._classes_in("anchor").withColumn("in_anchor", F.lit(1)), ["anchor", "other_class"], "left")
+            .join(self._meetings.drop("in_anchor"), ["class", "other_class"], "left")
+            .selectExpr(*pairs.columns, "coalesce(shared, in_anchor, 0) AS shared")
+        )
 
-    def _with_shared_oversized(self, pairs: DataFrame) -> DataFrame:
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Items ``a < b`` that these baskets alone make frequent. No pair is formed that is not in the result."""
+        meetings = self._meetings.drop("in_anchor")
+        if min_baskets <= 1:
+            in_anchor = self._held.where("basket = anchor").join(self._classes_in("anchor"), "anchor")
+            once = in_anchor.join(meetings, ["class", "other_class"], "left_anti")
+            meetings = meetings.union(once.selectExpr("class", "other_class", "1L"))
         return (
-            pairs.join(self._classes.toDF("a", "class_a"), "a", "left")
-            .join(self._classes.toDF("b", "class_b"), "b", "left")
-            .join(self._class_overlaps, ["class_a", "class_b"], "left")
-            .select(*pairs.columns, F.zeroifnull("shared").alias("shared"))
+            meetings.where(F.col("shared") >= min_baskets)
+            .join(self._items.selectExpr("item AS a", "class"), "class")
+            .repartition("a")
+            .join(self._items.selectExpr("item AS b", "class AS other_class"), "other_class")
+            .where("a < b")
+            .select("a", "b", "shared")
         )
+
+    def partner_counts(self) -> DataFrame:
+        """Each ``item`` with its distinct ``partners``: the rest of its anchor, and the classes it meets elsewhere."""
+        class_sizes = self._items.groupBy(F.col("class").alias("other_class")).count()
+        elsewhere = self._meetings.where("in_anchor IS NULL").join(splittable(class_sizes), "other_class")
+        met = elsewhere.groupBy("class").agg(F.sum("count").alias("met"))
+        partners = "anchor_size - 1 + zeroifnull(met) AS partners"
+        return self._items.join(splittable(met), "class", "left").selectExpr("item", partners)
+
+    def _classes_in(self, basket_column: str) -> DataFrame:
+        return self._held.selectExpr(f"basket AS {basket_column}", "class AS other_class")

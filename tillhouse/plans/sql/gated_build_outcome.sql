@@ -5,7 +5,8 @@ WITH lineage AS (
         ('dim_customer', ['stg_sales_orders']),
         ('dim_store', ['stg_sales_orders']),
         ('dim_location', ['stg_ip_locations']),
-        ('fact_sales_order', ['stg_sales_orders', 'stg_products', 'stg_ip_locations', 'dim_product', 'dim_currency_rate'])
+        ('fact_sales_order',
+         ['stg_sales_orders', 'stg_products', 'stg_ip_locations', 'dim_product', 'dim_currency_rate'])
     ) AS needs (model, ancestors)
     UNION ALL
     SELECT 'mart_sales', model FROM warehouse_measures WHERE model <> 'mart_sales'

@@ -55,9 +55,9 @@ def overstatement(models: Models) -> DataFrame:
         .join(splittable(listings), "ip", "left")
         .withColumn("booked", F.expr("cast(delivered AS decimal(27,9)) * int(coalesce(listings, 1))"))
     )
-    orders = first_per_key(events, ["order_id"], ["received_at", "mongo_id"]).selectExpr("order_date", "submitted AS net")
+    first_events = first_per_key(events, ["order_id"], ["received_at", "mongo_id"])
     months = (
-        union_all([events, orders])
+        union_all([events, first_events.selectExpr("order_date", "submitted AS net")])
         .groupBy(month_start("order_date").alias("month"))
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("net", "submitted", "delivered", "booked")))
     )

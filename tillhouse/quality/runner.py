@@ -85,7 +85,7 @@ def failing_rows_as_json(models: Models, checks: Sequence[Check]) -> DataFrame:
     """The failing rows of several checks in one table: the check, and the ``record`` as JSON with times in UTC."""
 
     def tag(check: Check) -> Column:
-        return F.struct(*(F.lit(value).alias(name) for name, value in zip(_CHECK_COLUMNS, describe(check), strict=True)))
+        return F.struct(*map(F.lit, describe(check))).cast(f"struct<{_CHECK_SCHEMA}>")
 
     def tagged(rows: DataFrame, *tags: Column) -> DataFrame:
         record = F.to_json(F.struct(*rows.columns), {"timeZone": "UTC", "ignoreNullFields": "false"})

@@ -1,5 +1,6 @@
 WITH places AS (SELECT *, count(*) AS listings FROM address_places GROUP BY ALL)
-SELECT * EXCLUDE (listings), (sum(listings) OVER address)::BIGINT AS source_rows, count(*) OVER address AS distinct_places
+SELECT * EXCLUDE (listings),
+       (sum(listings) OVER address)::BIGINT AS source_rows, count(*) OVER address AS distinct_places
 FROM places
 WINDOW address AS (PARTITION BY ip_address)
 QUALIFY row_number() OVER (

@@ -2,7 +2,8 @@
 WITH counts AS (
     UNPIVOT (
         SELECT 'dim_product' AS model,
-               count(*) - count(COLUMNS('^(product_key|product_id|product_name|min_price|max_price)$')) AS "not_null:\0",
+               count(*) - count(COLUMNS('^(product_key|product_id|product_name|min_price|max_price)$'))
+                   AS "not_null:\0",
                count(DISTINCT product_key) FILTER (key_copies > 1) AS "unique:product_key",
                count(DISTINCT product_id) FILTER (id_copies > 1) AS "unique:product_id",
                count(*) FILTER (min_price < 0) AS "expression:min_price",

@@ -1,7 +1,8 @@
 WITH counts AS (
     UNPIVOT (
         SELECT 'raw_events' AS source_table,
-               [count(*), count(COLUMNS(* EXCLUDE cart_products)), count_if(COLUMNS(* EXCLUDE cart_products)::TEXT = '')],
+               [count(*), count(COLUMNS(* EXCLUDE cart_products)),
+                count_if(COLUMNS(* EXCLUDE cart_products)::TEXT = '')],
                [count(*), count(cart_products), count_if(len(cart_products) = 0)] AS cart_products
         FROM raw_events
     ) ON COLUMNS(* EXCLUDE source_table)

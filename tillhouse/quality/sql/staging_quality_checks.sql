@@ -11,7 +11,8 @@ WITH counts AS (
     UNION ALL
     UNPIVOT (
         SELECT 'stg_products' AS model,
-               count(*) - count(COLUMNS('^(product_id|product_name|.*_price_original|price_currency)$')) AS "not_null:\0",
+               count(*) - count(COLUMNS('^(product_id|product_name|.*_price_original|price_currency)$'))
+                   AS "not_null:\0",
                count(DISTINCT product_id) FILTER (copies > 1) AS "unique:product_id",
                count(*) FILTER (min_price_original < 0) AS "expression:min_price_original",
                count(*) FILTER (max_price_original < 0) AS "expression:max_price_original",

@@ -108,6 +108,6 @@ def frequent_sets(baskets: Baskets, min_orders: int, min_support: float, max_siz
 def copurchase_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """PageRank of the products, where two are linked as strongly as the number of orders that hold both."""
     pairs = materialize(baskets.ordinary_pairs())
-    ranks = pagerank(pairs, baskets.oversized_contents if baskets.has_oversized else None, iterations, damping)
+    ranks = pagerank(pairs, baskets.oversized.contents if baskets.oversized else None, iterations, damping)
     neighbours = baskets.partner_counts(pairs).toDF("product_id", "neighbours")
     return neighbours.join(ranks.withColumnRenamed("node", "product_id"), "product_id")

@@ -112,8 +112,9 @@ def households(lines: DataFrame) -> DataFrame:
         .unpivot("user_id", ["device_id", "email"], "kind", "trace")
         .distinct()
     )
-    shared = traces.where("trace != ''").groupBy("kind", "trace").agg(F.min("user_id").alias("hub"), F.count("*").alias("ids"))
-    links = traces.join(splittable(shared.where("ids > 1")), ["kind", "trace"]).select("user_id", "hub")
+    users = traces.where("trace != ''").groupBy("kind", "trace")
+    shared = users.agg(F.min("user_id").alias("hub"), F.count("*").alias("ids")).where("ids > 1")
+    links = traces.join(splittable(shared), ["kind", "trace"]).select("user_id", "hub")
 
     linked = connected_components(links).toDF("user_id", "component")
     groups = linked.groupBy("component").agg(F.min("user_id").alias("smallest"), F.count("*").alias("size"))

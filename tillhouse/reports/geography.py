@@ -46,7 +46,10 @@ def market_penetration(mart: DataFrame, addresses: DataFrame) -> DataFrame:
         .agg(F.max("is_known").alias("is_known"), F.max("has_bought").alias("has_bought"), *sums)
         .withColumn("has_bought", F.max("has_bought").over(Window.partitionBy("ip_address")))
     )
-    counts = [F.expr("count_if(is_known) AS known_addresses"), F.expr("count_if(is_known AND has_bought) AS buying_addresses")]
+    counts = [
+        F.count_if("is_known").alias("known_addresses"),
+        F.count_if(F.col("is_known") & F.col("has_bought")).alias("buying_addresses"),
+    ]
     countries = listings.where("country_name IS NOT NULL").groupBy("country_name").agg(*counts, *sums)
     penetration = ratio("buying_addresses", "known_addresses").alias("penetration")
     return countries.select("country_name", "known_addresses", "buying_addresses", penetration, *amounts)

@@ -52,10 +52,11 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def _single_machine_defaults(cores: int) -> dict[str, str]:
-    """With the sizes meant for a cluster, a machine would run hundreds of idle tasks yet never split a hot key."""
+    """With the sizes meant for a cluster, one machine's data would leave cores idle and never split a hot key."""
     return {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
     }

@@ -39,11 +39,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.from_json(text, StructType([*TRACKER_EVENT]).add(_MISFIT, "string"), _JSON_OPTIONS).alias("typed"),
         F.from_json(text, _with_variant_values(TRACKER_EVENT)).alias("raw"),
     )
-    holds_text = _holds_text(raw, TRACKER_EVENT) & F.forall(raw.cart_products, lambda item: _holds_text(item, CART_ITEM))
+    items_hold_text = F.forall(raw.cart_products, lambda item: _holds_text(item, CART_ITEM))
     reason = (
         F.when(text.isNull() | ~text.rlike(r"\S"), "empty line")
         .when(~_is_one_object(text), "not one JSON object")
-        .when(typed[_MISFIT].isNotNull() | ~holds_text, "wrong type")
+        .when(typed[_MISFIT].isNotNull() | ~_holds_text(raw, TRACKER_EVENT) | ~items_hold_text, "wrong type")
         .when(typed.mongo_id.isNull(), "no mongo_id")
     )
     judged = lines.select("*", F.inline(F.array(readings))).withColumn("reason", reason)

@@ -38,7 +38,9 @@ class SessionStream(EventStream):
         checkouts.append(batch.select("device_id", "slot", "order_id").dropna().distinct(), label=label)
 
         pieces = batch.groupBy("device_id", "slot").agg(
-            F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"), F.count("*").alias("events")
+            F.min("event_ts").alias("session_start"),
+            F.max("event_ts").alias("session_end"),
+            F.count("*").alias("events"),
         )
         reopened = None
         if stored.exists():
