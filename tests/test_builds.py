@@ -11,7 +11,7 @@ from tillhouse.models.registry import TABLES
 from tillhouse.plans.build import build
 from tillhouse.plans.jobs import reload_rates_and_rebuild
 from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.quality.checks import ChecksFailed
+from tillhouse.quality.outcomes import ChecksFailed
 from tillhouse.quality.suite import CHECKS
 from tillhouse.sources.raw import SourceError
 from tillhouse.storage.table import TableNotPublished

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.making import NOON, event, source_frame
+from tillhouse.incremental.fact_loads import LOOKUP_TABLES, fact_rows, stage
 from tillhouse.models.mart import DIMENSIONS
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.reports import dashboard, jobs
@@ -17,6 +18,13 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def split_keys(sales) -> set[str]:
+    """Compute all of the skewed sales, and name the keys of the joins in which Spark split a hot partition."""
+    checksum = sales.agg(F.count("*"), F.max(F.xxhash64("*")))
+    assert checksum.collect()[0][0] == 60_000
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(checksum)))
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
@@ -84,12 +92,15 @@ def test_the_dashboard_prunes_days_and_pushes_its_filters(warehouse_of):
 
 
 def test_hot_keys_are_split_when_dimensions_are_too_large_to_broadcast(skewed):
-    checksum = skewed.from_sources().mart(*DIMENSIONS).agg(F.count("*"), F.max(F.xxhash64("*")))
-    assert checksum.collect()[0][0] == 60_000
-    split = set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(checksum)))
+    split = split_keys(skewed.from_sources().mart(*DIMENSIONS))
     assert {"product_id", "ip_address", "product_key", "user_id", "location_key"} <= split
 
 
+def test_a_hot_address_is_split_in_a_load_too(skewed):
+    skewed.ensure(*LOOKUP_TABLES)
+    assert "ip_address" in split_keys(fact_rows(skewed, stage(skewed, skewed["raw_events"])))
+
+
 def test_a_hot_day_is_written_by_several_tasks(skewed):
     table = skewed.table("fact_sales_order")
     table.replace(skewed.from_sources()["fact_sales_order"], day_column="order_date")

@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import event, item, product
 from tillhouse.quality import checks, jobs
+from tillhouse.quality.outcomes import ChecksFailed
 from tillhouse.quality.runner import failing_rows, run_checks
 from tillhouse.quality.suite import CHECKS, select_checks
 
@@ -35,8 +36,8 @@ CATALOG = [
 )
 def test_failures_and_their_rows(warehouse_of, declared, failures, failing_ids):
     models, (check,) = warehouse_of(raw_products=CATALOG), declared
-    outcome = run_checks(models, [check]).select("failures", "status")
-    assert_same_rows(outcome, [(failures, check.severity if failures else "pass")])
+    (outcome,) = run_checks(models, [check])
+    assert (outcome.failures, outcome.status) == (failures, check.severity if failures else "pass")
     assert_same_rows(failing_rows(models, check).select("product_id"), [(digit,) for digit in failing_ids])
 
 
@@ -52,7 +53,7 @@ def test_a_selected_run_fails_on_errors_but_not_on_warnings(spark, warehouse_of)
     source = warehouse_of(raw_events=[event(cart_products=[item("404")], store_id=None)]).sources.folder
     warned = jobs.quality_suite_summary(spark, source, check_types=["relationships"], raise_on_error=True)
     assert_same_rows(warned, [("facts", "relationships", 6, 5, 1, 0, 1)])
-    with pytest.raises(checks.ChecksFailed, match="fact_sales_order"):
+    with pytest.raises(ChecksFailed, match="fact_sales_order"):
         jobs.quality_suite_summary(spark, source, select=["facts"], check_types=["not_null"], raise_on_error=True)
 
 

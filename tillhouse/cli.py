@@ -14,9 +14,10 @@ from tillhouse.incremental.mart_refresh import refresh_mart
 from tillhouse.models.options import REPAIRS, ModelOptions
 from tillhouse.models.registry import LAYERS, select_models
 from tillhouse.plans.build import build
-from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.quality.checks import CHECK_TYPES, ERROR, PASS, WARN, ChecksFailed
-from tillhouse.quality.recording import raise_on_errors, run_and_record
+from tillhouse.plans.warehouse import open_models, open_warehouse
+from tillhouse.quality.checks import CHECK_TYPES, ERROR, PASS, WARN
+from tillhouse.quality.outcomes import ChecksFailed, raise_on_errors, record
+from tillhouse.quality.runner import run_checks
 from tillhouse.quality.suite import CHECKS, select_checks
 from tillhouse.session import build_session
 from tillhouse.sources.raw import SourceError
@@ -57,9 +58,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the declared data-quality checks."""
-    outcomes = run_and_record(spark, args.source, args.target, select_checks(args.select, args.type))
-    outcomes.orderBy("model", "column_name", "check_type").show(len(CHECKS), truncate=False)
-    counts = Counter(outcome.status for outcome in outcomes.collect())
+    outcomes = run_checks(open_models(spark, args.source, args.target), select_checks(args.select, args.type))
+    if args.target:
+        record(open_warehouse(spark, args.source, args.target), outcomes)
+    counts = Counter(outcome.status for outcome in outcomes)
+    print(*outcomes, sep="\n")
     print(", ".join(f"{counts[status]} {status}" for status in (PASS, WARN, ERROR)))
     raise_on_errors(outcomes)
 

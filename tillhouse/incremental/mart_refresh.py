@@ -55,7 +55,8 @@ def refresh_mart(warehouse: Warehouse, events: DataFrame, load: str) -> None:
 def _updated_customers(customers: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Merge new lines into their customers' rows. An order that the mart already holds is not counted again."""
     order = ["user_id", "order_id"]
-    new_orders = lines.select(*order).subtract(matching(stored.select(*order), lines, *order).distinct())
+    known_orders = matching(stored.select(*order), lines, *order).distinct()
+    new_orders = lines.select(*order).distinct().join(known_orders, order, "left_anti")
     so_far = customers.selectExpr(
         "user_id",
         *CONTACT,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning.evaluation import Comparison
 from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.joins import matching
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.reports.measures import top
 from tillhouse.storage.scratch import materialize
@@ -59,7 +60,7 @@ class Recommender:
             .join(self._buyers, "product_id", "left_semi")
             .join(self._history, _PURCHASE, "left_anti")
         )
-        judged = self._customers.join(wanted, "user_id", "left_semi")
+        judged = matching(self._customers, wanted, "user_id")
         best_sellers = self._offers(judged.withColumn("taste", F.lit(_EVERYONE)), count)
         hits = (
             wanted.join(offers.selectExpr(*_PURCHASE, "1 AS model"), _PURCHASE, "left")

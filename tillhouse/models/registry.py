@@ -95,7 +95,7 @@ MODELS = {model.name: model for model in _IN_BUILD_ORDER}
 TABLES = tuple(name for name, model in MODELS.items() if not model.is_view)
 
 # Models that end in a groupBy on the key on which sales are joined to them.
-_GROUPED_BY_JOIN_KEY = ("stg_products", "dim_customer")
+_GROUPED_BY_JOIN_KEY = ("stg_products", "dim_customer", "dim_store")
 
 
 def select_models(names: Iterable[str], *, upstream: bool = False, downstream: bool = False) -> list[str]:

@@ -10,9 +10,9 @@ from tillhouse.storage.scratch import materialize
 
 
 def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare the result of a ``groupBy`` to be joined, on its own key, to rows in which that key may be hot.
+    """Prepare the result of a ``groupBy`` or join to be joined, on the same key, to rows in which it may be hot.
 
-    Spark would reuse the partitioning of the aggregate for the join, and it splits a hot partition only where both
+    Spark would reuse the existing partitioning for the join, and it splits a hot partition only where both
     sides come straight from a shuffle. One more shuffle of the summary keeps the hot key off a single task.
     """
     return summary.hint("rebalance")

@@ -7,7 +7,7 @@ can be resumed from what the target holds.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import StorageLevel
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import MONEY
 from tillhouse.models.registry import LAYERS, MODELS, select_models
 from tillhouse.models.staging import URLS
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.journal import BuildRequest, Journal
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN, Check, ChecksFailed
-from tillhouse.quality.runner import OUTCOME_SCHEMA, describe, run_checks
+from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN, Check
+from tillhouse.quality.outcomes import Outcome, raise_on_errors, record
+from tillhouse.quality.runner import run_checks
 from tillhouse.session import concurrently
 
 BUILT, KEPT = "built", "kept"
@@ -29,20 +30,20 @@ BUILT, KEPT = "built", "kept"
 
 @dataclass(frozen=True)
 class ModelResult:
-    """What a build did to a model. ``checks`` holds rows of the check runner's outcome table."""
+    """Whether a model was ``built``, ``kept`` or ``skipped``, and what came of its checks."""
 
     action: str
-    checks: list[tuple] = field(default_factory=list)
+    outcomes: list[Outcome]
 
     def count(self, *statuses: str) -> int:
         """The number of its checks that ended in one of these statuses."""
-        return sum(status in statuses for *_, status in self.checks)
+        return sum(outcome.status in statuses for outcome in self.outcomes)
 
     @property
     def status(self) -> str:
         if self.action == SKIPPED:
             return SKIPPED
-        return ERROR if self.count(ERROR) else WARN if self.count(WARN) else PASS
+        return next((status for status in (ERROR, WARN) if self.count(status)), PASS)
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,11 @@ class BuildResult:
     """False if the build was told to stop before its last layer."""
 
     @property
-    def failed_models(self) -> list[str]:
-        return [name for name, result in self.models.items() if result.status == ERROR]
+    def outcomes(self) -> list[Outcome]:
+        return [outcome for result in self.models.values() for outcome in result.outcomes]
 
     def raise_if_failed(self) -> None:
-        if self.failed_models:
-            raise ChecksFailed(self.failed_models)
+        raise_on_errors(self.outcomes)
 
 
 def build(
@@ -88,12 +88,11 @@ def build(
     def build_model(name: str, shared: dict[str, DataFrame]) -> ModelResult:
         checks = [check for check in gate if check.model == name]
         if any(results[need].status in (ERROR, SKIPPED) for need in MODELS[name].needs if need in results):
-            return ModelResult(SKIPPED, [(*describe(check), None, SKIPPED) for check in checks])
+            return ModelResult(SKIPPED, [Outcome(check, None) for check in checks])
         if name not in kept:
             rows = warehouse[name] if MODELS[name].is_view else warehouse.derive(name, **shared)
             warehouse.publish(name, rows, build_id)
-        outcomes = run_checks(warehouse, checks).collect() if checks else []
-        return ModelResult(KEPT if name in kept else BUILT, [tuple(outcome) for outcome in outcomes])
+        return ModelResult(KEPT if name in kept else BUILT, run_checks(warehouse, checks))
 
     with _shared_order_lines(warehouse, set(names) - kept) as shared:
         for layer in LAYERS:
@@ -103,10 +102,10 @@ def build(
             built = concurrently(warehouse.spark, partial(build_model, shared=shared), in_layer)
             results.update(zip(in_layer, built, strict=True))
 
+    result = BuildResult(results, finished=len(results) == len(names))
     if gate:
-        outcomes = [outcome for result in results.values() for outcome in result.checks]
-        warehouse.save("quality", "check_outcomes", literal_rows(warehouse.spark, outcomes, OUTCOME_SCHEMA))
-    return BuildResult(results, finished=len(results) == len(names))
+        record(warehouse, result.outcomes)
+    return result
 
 
 def measure(warehouse: Warehouse, models: Iterable[str]) -> DataFrame:

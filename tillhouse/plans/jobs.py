@@ -10,7 +10,8 @@ from tillhouse.plans.build import build, measure
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.quality import monitors
 from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN
-from tillhouse.quality.runner import count_status, run_checks
+from tillhouse.quality.outcomes import count_status, record
+from tillhouse.quality.runner import run_checks
 from tillhouse.quality.suite import CHECKS
 
 
@@ -95,7 +96,7 @@ def weekly_maintenance_run(spark: SparkSession, source_dir: str, target: str | N
     """Rebuild everything, run and record all checks, and sum up the health of the mart in one row."""
     warehouse = open_warehouse(spark, source_dir, target)
     build(warehouse)
-    checks = warehouse.save("quality", "check_outcomes", run_checks(warehouse, CHECKS)).agg(
+    checks = record(warehouse, run_checks(warehouse, CHECKS)).agg(
         count_status(PASS).alias("checks_passed"),
         count_status(WARN).alias("checks_warned"),
         count_status(ERROR).alias("checks_errored"),

@@ -12,8 +12,8 @@ from tillhouse.models.registry import LAYERS
 from tillhouse.plans.warehouse import open_models, open_warehouse
 from tillhouse.quality import fact_audits, impact, monitors, source_audits
 from tillhouse.quality.checks import CHECK_TYPES, RELATIONSHIPS
-from tillhouse.quality.recording import raise_on_errors, run_and_record
-from tillhouse.quality.runner import describe, failing_rows_as_json, run_checks, summarize
+from tillhouse.quality.outcomes import raise_on_errors, record, summarize
+from tillhouse.quality.runner import failing_rows_as_json, run_checks
 from tillhouse.quality.suite import select_checks
 
 
@@ -29,25 +29,31 @@ def quality_suite_summary(
 
     A failed run shows in the column ``errored``, or raises ``ChecksFailed`` if ``raise_on_error`` is set.
     """
-    outcomes = run_and_record(spark, source_dir, target, select_checks(select, check_types))
+    outcomes = run_checks(open_models(spark, source_dir, target), select_checks(select, check_types))
+    recorded = record(open_warehouse(spark, source_dir, target), outcomes)
     if raise_on_error:
         raise_on_errors(outcomes)
-    return summarize(outcomes)
+    return summarize(recorded)
+
+
+def _check_layer(spark: SparkSession, source_dir: str, target: str | None, layer: str) -> DataFrame:
+    outcomes = run_checks(open_models(spark, source_dir, target), select_checks([layer]))
+    return record(open_warehouse(spark, source_dir, target), outcomes).drop("layer")
 
 
 def staging_quality_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The outcome of each check on the staging models. :func:`failed_check_rows` has the rows behind them."""
-    return run_and_record(spark, source_dir, target, select_checks(["staging"])).drop("layer")
+    return _check_layer(spark, source_dir, target, "staging")
 
 
 def dimension_quality_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The outcome of each check on the dimensions. :func:`failed_check_rows` has the rows behind them."""
-    return run_and_record(spark, source_dir, target, select_checks(["dimensions"])).drop("layer")
+    return _check_layer(spark, source_dir, target, "dimensions")
 
 
 def fact_quality_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The outcome of each check on the fact. :func:`failed_check_rows` has the rows behind them."""
-    return run_and_record(spark, source_dir, target, select_checks(["facts"])).drop("layer")
+    return _check_layer(spark, source_dir, target, "facts")
 
 
 def failed_check_rows(
@@ -58,10 +64,9 @@ def failed_check_rows(
     check_types: Sequence[str] = CHECK_TYPES,
 ) -> DataFrame:
     """Store every row that fails one of the selected checks, so that someone can look into it."""
-    models, checks = open_models(spark, source_dir, target), select_checks(select, check_types)
-    models.share_order_lines(name for check in checks for name in check.tables)
-    failed = set(run_checks(models, checks).where("failures > 0").drop("failures", "status").collect())
-    rows = failing_rows_as_json(models, [check for check in checks if describe(check) in failed])
+    models = open_models(spark, source_dir, target)
+    outcomes = run_checks(models, select_checks(select, check_types))
+    rows = failing_rows_as_json(models, [outcome.check for outcome in outcomes if outcome.failures])
     return open_warehouse(spark, source_dir, target).save("quality", "failed_rows", rows)
 
 

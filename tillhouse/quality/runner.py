@@ -10,67 +10,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.registry import MODELS, Models
+from tillhouse.models.registry import Models
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import splittable
-from tillhouse.quality.checks import ACCEPTED_VALUES, ERROR, PASS, RELATIONSHIPS, UNIQUE, WARN, Check
-
-_CHECK_COLUMNS = ("layer", "model", "column_name", "check_type", "severity")
-_CHECK_SCHEMA = ", ".join(f"{name} string" for name in _CHECK_COLUMNS)
-OUTCOME_SCHEMA = f"{_CHECK_SCHEMA}, failures bigint, status string"
-
-
-def describe(check: Check) -> tuple[str, ...]:
-    """The columns that identify a check in a table of outcomes."""
-    layer = MODELS[check.model].layer if check.model in MODELS else "sources"
-    return layer, check.model, check.column, check.check_type, check.severity
-
-
-def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its ``failures`` and its ``status``: ``pass`` without any, else its severity."""
-    tables = {name: models[name] for name in {name for check in checks for name in check.tables}}
-    declared = literal_rows(
-        models.spark,
-        [(number, *describe(check), 0) for number, check in enumerate(checks)],
-        f"number int, {_CHECK_SCHEMA}, failures bigint",
-    )
-    counts = []
-    for name in dict.fromkeys(check.model for check in checks):
-        own = {number: check for number, check in enumerate(checks) if check.model == name}
-        if on_rows := {number: check for number, check in own.items() if check.condition}:
-            counts.append(_count_failing_rows(tables[name], on_rows))
-        if on_values := {number: check for number, check in own.items() if not check.condition}:
-            counts.append(_count_failing_values(tables[name], on_values, tables))
-
-    outcomes = (
-        union_all([declared, *counts])
-        .groupBy("number")
-        .agg(*(F.max(name).alias(name) for name in _CHECK_COLUMNS), F.sum("failures").alias("failures"))
-    )
-    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return outcomes.select(*_CHECK_COLUMNS, "failures", status.alias("status"))
-
-
-def summarize(outcomes: DataFrame) -> DataFrame:
-    """Count outcomes by status, per layer and type of check."""
-    return outcomes.groupBy("layer", "check_type").agg(
-        F.count("*").alias("checks"),
-        count_status(PASS).alias("passed"),
-        count_status(WARN).alias("warned"),
-        count_status(ERROR).alias("errored"),
-        F.sum("failures").alias("failures"),
-    )
-
-
-def count_status(status: str) -> Column:
-    return F.count_if(F.col("status") == status)
+from tillhouse.quality.checks import ACCEPTED_VALUES, RELATIONSHIPS, UNIQUE, Check
+from tillhouse.quality.outcomes import CHECK_SCHEMA, Outcome, describe
+from tillhouse.session import concurrently
+
+# The failures that one suspect value stands for, given the count of its rows.
+_FAILURES_PER_VALUE = {UNIQUE: "int(count > 1)", ACCEPTED_VALUES: "1", RELATIONSHIPS: "count"}
+
+
+def run_checks(models: Models, checks: Sequence[Check]) -> list[Outcome]:
+    """The outcome of each check. The scans run side by side."""
+    names = {name for check in checks for name in check.tables}
+    models.share_order_lines(names)
+    tables = {name: models[name] for name in names}
+
+    def count_failures(scan: list[Check]) -> dict[Check, int]:
+        count = _count_failing_rows if scan[0].condition else _count_failing_values
+        return dict(zip(scan, count(tables, scan).collect()[0], strict=True))
+
+    failures = {}
+    for counted in concurrently(models.spark, count_failures, _scans(checks)):
+        failures |= counted
+    return [Outcome(check, failures[check]) for check in checks]
 
 
 def failing_rows(models: Models, check: Check) -> DataFrame:
     """The rows of the model that make the check fail, with all their columns."""
     rows = models[check.model]
     if check.condition:
-        return rows.where(f"NOT ({check.condition})")
+        return rows.where(~F.expr(check.condition))
     filled = rows.where(F.isnotnull(check.column))
     if check.check_type == ACCEPTED_VALUES:
         return filled.where(~F.col(check.column).isin(*check.values))
@@ -78,36 +49,44 @@ def failing_rows(models: Models, check: Check) -> DataFrame:
         repeated = filled.groupBy(check.column).count().where("count > 1")
         return filled.join(splittable(repeated), check.column, "left_semi").select(*rows.columns)
     known = models[check.parent].select(F.col(check.parent_column).alias(check.column))
-    return filled.join(known, check.column, "left_anti").select(*rows.columns)
+    return filled.join(splittable(known), check.column, "left_anti").select(*rows.columns)
 
 
 def failing_rows_as_json(models: Models, checks: Sequence[Check]) -> DataFrame:
     """The failing rows of several checks in one table: the check, and the ``record`` as JSON with times in UTC."""
 
     def tag(check: Check) -> Column:
-        return F.struct(*map(F.lit, describe(check))).cast(f"struct<{_CHECK_SCHEMA}>")
+        return F.struct(*map(F.lit, describe(check))).cast(f"struct<{CHECK_SCHEMA}>")
 
     def tagged(rows: DataFrame, *tags: Column) -> DataFrame:
         record = F.to_json(F.struct(*rows.columns), {"timeZone": "UTC", "ignoreNullFields": "false"})
         return rows.select(F.inline(F.array_compact(F.array(*tags))), record.alias("record"))
 
-    found = [literal_rows(models.spark, [], f"{_CHECK_SCHEMA}, record string")]
-    found += [tagged(failing_rows(models, check), tag(check)) for check in checks if not check.condition]
-    for name in dict.fromkeys(check.model for check in checks if check.condition):
-        on_rows = [check for check in checks if check.condition and check.model == name]
-        found.append(tagged(models[name], *(F.when(~F.expr(check.condition), tag(check)) for check in on_rows)))
+    found = [literal_rows(models.spark, [], f"{CHECK_SCHEMA}, record string")]
+    for scan in _scans(checks):
+        if scan[0].condition:
+            tags = (F.when(~F.expr(check.condition), tag(check)) for check in scan)
+            found.append(tagged(models[scan[0].model], *tags))
+        else:
+            found += [tagged(failing_rows(models, check), tag(check)) for check in scan]
     return union_all(found)
 
 
-def _count_failing_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    counters = ", ".join(
-        f"struct({number} AS number, count_if(NOT ({check.condition})) AS failures)"
-        for number, check in checks.items()
-    )
-    return rows.selectExpr(f"array({counters}) AS counters").selectExpr("inline(counters)")
+def _scans(checks: Sequence[Check]) -> list[list[Check]]:
+    """Group the checks that can share one pass over a model."""
+    scans = {}
+    for check in checks:
+        scans.setdefault((check.model, bool(check.condition)), []).append(check)
+    return list(scans.values())
 
 
-def _count_failing_values(rows: DataFrame, checks: Mapping[int, Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _count_failing_rows(tables: Mapping[str, DataFrame], scan: list[Check]) -> DataFrame:
+    return tables[scan[0].model].selectExpr(*(f"count_if(NOT ({check.condition}))" for check in scan))
+
+
+def _count_failing_values(tables: Mapping[str, DataFrame], scan: list[Check]) -> DataFrame:
+    """The values of all checked columns are stacked, each tagged with the number of its check."""
+
     def tagged(number: int, value: Column) -> list[Column]:
         return [F.lit(number).alias("number"), value.cast("string").alias("value")]
 
@@ -115,17 +94,11 @@ def _count_failing_values(rows: DataFrame, checks: Mapping[int, Check], tables:
         value = F.col(check.column)
         return F.when(~value.isin(*check.values), value) if check.check_type == ACCEPTED_VALUES else value
 
-    def is_of_type(check_type: str) -> Column:
-        return F.col("number").isin([number for number, check in checks.items() if check.check_type == check_type])
-
-    values = rows.select(F.inline(F.array(*(F.struct(*tagged(n, suspect(check))) for n, check in checks.items()))))
-    occurrences = values.where("value IS NOT NULL").groupBy("number", "value").count()
-    known = [tables[c.parent].select(*tagged(n, F.col(c.parent_column))) for n, c in checks.items() if c.parent]
+    numbered = list(enumerate(scan))
+    stacked = F.inline(F.array(*(F.struct(*tagged(n, suspect(check))) for n, check in numbered)))
+    values = tables[scan[0].model].select(stacked).where("value IS NOT NULL").groupBy("number", "value").count()
+    known = [tables[c.parent].select(*tagged(n, F.col(c.parent_column))) for n, c in numbered if c.parent]
     if known:
-        occurrences = occurrences.join(union_all(known), ["number", "value"], "left_anti")
-    failures = (
-        F.when(is_of_type(RELATIONSHIPS), F.col("count"))
-        .when(is_of_type(UNIQUE), (F.col("count") > 1).cast("bigint"))
-        .otherwise(1)
-    )
-    return occurrences.groupBy("number").agg(F.sum(failures).alias("failures"))
+        values = values.join(union_all(known), ["number", "value"], "left_anti")
+    sums = (f"sum({_FAILURES_PER_VALUE[check.check_type]}) FILTER (WHERE number = {n})" for n, check in numbered)
+    return values.selectExpr(*(f"zeroifnull({total})" for total in sums))

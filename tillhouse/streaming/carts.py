@@ -31,7 +31,7 @@ class CartStream(EventStream):
 
     def store(self, batch: DataFrame, label: str) -> None:
         seen = self.table("cart_events")
-        seen.append(batch, label=label)
+        seen.append(batch.distinct(), label=label)
         recent = seen.read().where(F.col("event_ts") >= earliest(batch, "event_ts", PATIENCE_SECONDS))
         self.keyed_table("mongo_id").upsert(_outcomes(matching(recent, batch, "device_id")), label=label)
 
