@@ -10,7 +10,7 @@ from tillhouse.models.options import REPAIRS, ModelOptions
 from tillhouse.models.registry import Models
 from tillhouse.models.staging import cart_items, with_currency_code
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import splittable, with_totals
+from tillhouse.operators.joins import with_totals
 from tillhouse.operators.picks import first_per_key
 from tillhouse.reports.measures import revenue
 from tillhouse.sources.raw import Sources
@@ -44,7 +44,6 @@ def overstatement(models: Models) -> DataFrame:
     usable = cart_items(models["raw_events"], models.options.prices).where("rejection IS NULL")
     coded = with_currency_code(usable, F.col("item.currency"), models["currency_labels"], models.options)
     lines = with_dollar_amounts(coded.withColumn("quantity", F.col("item.amount")), models["dim_currency_rate"])
-    listings = models["stg_ip_locations"].groupBy(F.col("ip_address").alias("ip")).agg(F.count("*").alias("listings"))
 
     event = ("mongo_id", "order_id", "received_at", "order_date", "ip")
     events = materialize(
@@ -52,12 +51,13 @@ def overstatement(models: Models) -> DataFrame:
         .agg(revenue("delivered"))
         .groupBy(*event)
         .agg(revenue("submitted"), F.sum("delivered").alias("delivered"))
-        .join(splittable(listings), "ip", "left")
-        .withColumn("booked", F.expr("cast(delivered AS decimal(27,9)) * int(coalesce(listings, 1))"))
     )
     first_events = first_per_key(events, ["order_id"], ["received_at", "mongo_id"])
+    placed = events.join(models["stg_ip_locations"], F.col("ip") == F.col("ip_address"), "left")
+    net = first_events.selectExpr("order_date", "submitted AS net")
+    booked = placed.selectExpr("order_date", "delivered AS booked")
     months = (
-        union_all([events, first_events.selectExpr("order_date", "submitted AS net")])
+        union_all([events, net, booked])
         .groupBy(month_start("order_date").alias("month"))
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("net", "submitted", "delivered", "booked")))
     )
