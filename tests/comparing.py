@@ -31,10 +31,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(map(plain, row.values())) for row in table.to_pylist()]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """The same rows equally often, in any order. Only floating-point values may differ, in their last digits."""
     if not isinstance(expected, list):
-        assert actual.columns == list(expected.schema.names)
+        assert actual.schema.names == expected.schema.names
         expected = rows_of(expected)
     got, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for one, other in zip(got, wanted):

@@ -27,7 +27,8 @@ def test_a_second_build_leaves_no_row_of_the_first(spark, warehouse_of):
     build(warehouse)
     warehouse.register_views()
     assert_same_rows(spark.sql("SELECT user_id, order_date FROM mart_sales"), [("cy", None)])
-    assert_same_rows(spark.sql("SELECT user_id FROM dim_customer JOIN stg_sales_orders USING (user_id)"), [("cy",)])
+    for model in ("dim_customer", "stg_sales_orders", "staging.stg_sales_orders"):
+        assert_same_rows(spark.table(model).select("user_id"), [("cy",)])
 
 
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path, target):

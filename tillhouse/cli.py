@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a check of severity ``error`` failed, and with 2 if it could not start."""
+"""The command line. It exits with 1 if a check of severity ``error`` failed, and with 2 on a faulty request."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_jobs, parameters, parse_arguments
@@ -39,8 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailed as failure:
         print(failure, file=sys.stderr)
         return 1
-    except (SourceError, TableNotPublished, ValueError) as mistake:
-        print(f"error: {mistake}", file=sys.stderr)
+    except (AnalysisException, SourceError, TableNotPublished, ValueError) as mistake:
+        print("error:", str(mistake).strip().partition("\n")[0], file=sys.stderr)
         return 2
     return 0
 

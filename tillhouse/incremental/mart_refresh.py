@@ -25,7 +25,8 @@ def refresh_log(warehouse: Warehouse) -> Table:
 def refresh_mart(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     """Apply new events to the customers, the stores, the fact and those days of the mart that they change.
 
-    Every table takes a load once, and the mart comes last. After a stop, run the same load again before the next.
+    Every table takes a load once, and the mart comes last. After a stop, run the same load again before any other
+    load or build.
     """
     table, log = warehouse.table("mart_sales"), refresh_log(warehouse)
     if load in table.labels():
@@ -47,6 +48,7 @@ def refresh_mart(warehouse: Warehouse, events: DataFrame, load: str) -> None:
         warehouse.publish("dim_store", dimensions.stores(trading, warehouse["store_directory"]), load)
         warehouse.table("fact_sales_order").append(facts, label=load)
 
+        # The log has one row per day, so the calendar bounds this list.
         days = [row.order_date for row in log.read().where(F.col("load") == load).collect()]
         restated = mart.with_customer(table.read(days), warehouse["dim_customer"])
         table.replace_days(warehouse.derive("mart_sales", fact_sales_order=facts).unionByName(restated), label=load)

@@ -21,6 +21,7 @@ _ORDERS_TO_TRUST = 30
 
 def describe_orders(mart: DataFrame) -> DataFrame:
     """One row per store and paid order, with its revenue, its units and the logarithm of each trait."""
+    # Catalog prices are in euros or dollars, which differ far less than the smallest spread.
     catalog_price = "(product_min_price + greatest(product_min_price, product_max_price)) / 2"
     has_range = "product_min_price > 0 AND product_min_price + product_max_price < double('inf')"
     lines = paid(mart).selectExpr("*", f"if({has_range}, log(price_usd / ({catalog_price})), NULL) AS markup")

@@ -80,6 +80,7 @@ class OversizedBaskets:
 
     def __init__(self, contents: DataFrame):
         self.contents = materialize(contents)
+        # A class is named by a 128-bit fingerprint of its baskets, so no item's baskets are ever collected.
         fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
         self._items = materialize(
             self.contents.groupBy("item").agg(

@@ -47,9 +47,14 @@ class Warehouse(Models):
         return Models(self.sources, self.options)
 
     def publish(self, name: str, rows: DataFrame, label: str = "") -> None:
-        """Replace a model in full: a staging model as the session's view of that name, any other as a table."""
+        """Replace a model in full, as a table in the folder of its layer or else as a view.
+
+        The staging layer is the application's schema of shared views, which ``build_session`` calls ``staging``.
+        In this session, a view also goes by its bare name.
+        """
         model = MODELS[name]
         if model.is_view:
+            rows.createOrReplaceGlobalTempView(name)
             rows.createOrReplaceTempView(name)
         else:
             self.table(name).replace(rows, day_column=model.day_column, cluster_by=model.cluster_by, label=label)

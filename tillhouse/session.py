@@ -14,6 +14,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The schema in which the staging models are published as views.
+    "spark.sql.globalTempDatabase": "staging",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression dominates the planning time of wide tables.
