@@ -60,8 +60,10 @@ def test_repeat_purchase(spark, large, target):
     assert_same_rows(rescored, result.select("user_id", "probability"))
 
 
-def test_customer_value(spark, large):
-    result = jobs.predict_customer_value(spark, large)
+def test_customer_value(spark, large, target):
+    warehouse = open_warehouse(spark, large, target)
+    warehouse.ensure("fact_sales_order")
+    result = jobs.predict_customer_value(spark, large, target)
     sums = f"sum(line_total_usd) FILTER ({IS_PAST}) AS past, sum(if({IS_LATER}, line_total_usd, 0))"
     truth = select(large, f"user_id, {sums}", "sales_fact", "WHERE user_id IS NOT NULL GROUP BY 1 HAVING past >= 0")
     assert_same_rows(result.drop("predicted_revenue_usd"), truth)
@@ -73,6 +75,12 @@ def test_customer_value(spark, large):
 
     assert top_tenth(3) > top_tenth(1)
     assert sum(row[3] for row in rows) == pytest.approx(float(sum(row[2] for row in rows)), rel=0.3)
+    reported = quality(warehouse, "customer_value")["top_tenth_revenue_usd"]
+    assert reported == pytest.approx((float(top_tenth(3)), float(top_tenth(1))))
+
+    stored = customer_outlook.ValueModel.load(warehouse.table("customer_value_model", LAYER))
+    customers = customer_outlook.snapshot(customer_outlook.order_days(warehouse["fact_sales_order"]), CUTOFF, 184)
+    assert_same_rows(customers.select("user_id", stored.prediction()), [(row[0], row[3]) for row in rows])
 
 
 def test_recommendations(spark, large, target):
@@ -120,6 +128,17 @@ def test_store_forecast(spark, large):
     assert ((forecast - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
 
 
+def test_a_flood_of_events_throws_neither_forecast_nor_value(spark, tmp_path):
+    days = range(at("2022-01-01"), at("2023-10-01"), 86_400)
+    steady = [event(user_id_db=str((day // 86_400 * 3 + n) % 200), time_stamp=day) for day in days for n in range(3)]
+    burst = [event(user_id_db=None, device_id=None, time_stamp=at("2023-08-01")) for _ in range(1_000)]
+    copies = [event(user_id_db="0")] * 20_000
+    source = write_sources(tmp_path, clean_tables(raw_events=steady + burst + copies))
+    assert [row[4] for row in rows_of(jobs.forecast_store_orders(spark, source))] == pytest.approx([3] * 28, rel=0.05)
+    predicted = sum(row[3] for row in rows_of(jobs.predict_customer_value(spark, source)))
+    assert predicted == pytest.approx(184 * 3 * 10, rel=0.3)
+
+
 def test_missing_categories(spark, large, target):
     result = jobs.fill_missing_categories(spark, large, target)
     held_out = "WHERE product_id <> -1 AND (category IS NULL OR product_id % 5 = 0)"

@@ -4,10 +4,11 @@ Both models learn from the past alone: they go back one and two horizons, descri
 then, and see what they did in the horizon that followed.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -16,6 +17,7 @@ from tillhouse.learning.linear import LinearModel
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Table
 
 # All features level off, so neither a reseller's thousands of orders nor a clock reset to 1970 can run away.
 _FEATURES = {
@@ -30,6 +32,8 @@ _FEATURES = {
 _LOG_PACE = "log((orders_last_year + 0.5) / (least(days_known, 365) + 60))"
 # A customer's own order value counts as much as the typical one once they have placed this many orders.
 _ORDERS_TO_TRUST = 8
+# Their single largest order counts as at most this many typical ones.
+_FREAK_ORDER_FACTOR = 10
 
 
 def order_days(sales: DataFrame) -> DataFrame:
@@ -57,6 +61,7 @@ def snapshot(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
             F.expr("min(latest) FILTER (WHERE is_past) AS days_quiet"),
             F.expr("max(earliest) AS days_known"),
             or_zero(F.expr("sum(amount) FILTER (WHERE is_past)")).alias("amount"),
+            F.expr("zeroifnull(double(max(amount) FILTER (WHERE is_past))) AS largest_order"),
             F.expr("count_if(NOT is_past) AS later_orders"),
             or_zero(F.expr("sum(amount) FILTER (WHERE NOT is_past)")).alias("later_amount"),
         )
@@ -75,21 +80,40 @@ def fit_repeat_model(orders: DataFrame, cutoff: date, horizon_days: int) -> Line
     return LinearModel.fit(_examples(orders, cutoff, horizon_days), "binomial", "bought_again", list(_FEATURES))
 
 
-def fit_order_model(orders: DataFrame, cutoff: date, horizon_days: int) -> LinearModel:
-    """Poisson regression for the number of orders within the horizon, as a multiple of the customer's own pace."""
-    examples = _examples(orders, cutoff, horizon_days)
-    return LinearModel.fit(examples, "poisson", "later_orders", list(_FEATURES), offset="log_pace")
+@dataclass(frozen=True)
+class ValueModel:
+    """Revenue within the horizon, as the expected number of orders times the expected value of one.
 
-
-def with_expected_revenue(customers: DataFrame, order_model: LinearModel) -> DataFrame:
-    """Add ``predicted_revenue_usd`` to a snapshot: the expected orders times the expected value of one.
-
-    That value lies between the customer's own average and the typical one, so one misread price moves it little.
+    The number is a Poisson regression on top of the customer's own pace. The value lies between their own average
+    and the typical customer's, so one misread price or endlessly repeated event moves it little.
     """
-    customers = materialize(customers)
-    typical = customers.agg(F.avg(F.col("amount") / F.col("orders")).cast("double")).scalar()
-    order_value = (F.col("amount").cast("double") + typical * _ORDERS_TO_TRUST) / (F.col("orders") + _ORDERS_TO_TRUST)
-    return customers.withColumn("predicted_revenue_usd", order_model.prediction() * F.greatest(order_value, F.lit(0.0)))
+
+    order_count: LinearModel
+    typical_order_value: float
+
+    @classmethod
+    def fit(cls, orders: DataFrame, cutoff: date, horizon_days: int) -> "ValueModel":
+        examples = _examples(orders, cutoff, horizon_days)
+        order_count = LinearModel.fit(examples, "poisson", "later_orders", list(_FEATURES), offset="log_pace")
+        # The mean of a log-normal distribution, which unlike the plain mean shrugs off a few absurd orders.
+        values = snapshot(orders, cutoff, horizon_days=0).selectExpr("log(amount / orders) AS value")
+        (typical,) = values.selectExpr("exp(avg(value) + least(var_pop(value), 4) / 2)").first()
+        return cls(order_count, round(typical or 0.0, 2))
+
+    @classmethod
+    def load(cls, table: Table) -> "ValueModel":
+        return cls(LinearModel.load(table), table.read().first().typical_order_value)
+
+    def save(self, table: Table) -> None:
+        weights = self.order_count.as_rows(table.spark)
+        table.replace(weights.withColumn("typical_order_value", F.lit(self.typical_order_value)))
+
+    def prediction(self) -> Column:
+        """The expected revenue of a row of a :func:`snapshot`."""
+        excess = F.greatest(F.col("largest_order") - self.typical_order_value * _FREAK_ORDER_FACTOR, F.lit(0.0))
+        steadied_amount = F.col("amount") - excess + self.typical_order_value * _ORDERS_TO_TRUST
+        order_value = F.greatest(steadied_amount / (F.col("orders") + _ORDERS_TO_TRUST), F.lit(0.0))
+        return self.order_count.prediction() * order_value
 
 
 def judge_repeat_model(scored: DataFrame) -> list[Comparison]:

@@ -18,6 +18,9 @@ from tillhouse.storage.scratch import materialize
 _YEAR_DAYS = 365.25
 _BASELINE_DAYS = 28
 _HALF_LIFE_DAYS = 270
+# A day this many times above or below those around it is an outage or a flood of events, not demand.
+_FREAK_DAY_FACTOR = 3
+_FREAK_DAY_TRUST = 1e-9
 # The relative noise of a day's total, and how much an ordinary week of the year differs from the others.
 _DAILY_NOISE = 0.15
 _ORDINARY_WEEK = 0.02
@@ -37,20 +40,20 @@ def daily_orders(lines: DataFrame, first_day: date, last_day: date) -> DataFrame
 def forecast(history: DataFrame, first_day: date, cutoff: date, horizon_days: int) -> DataFrame:
     """For each store in a history of :func:`daily_orders`, the forecast and the recent mean from ``cutoff`` on."""
     known_days = (cutoff - first_day).days
-    curve = _chain_curve(history, first_day, known_days, known_days + horizon_days)
+    totals = np.zeros(known_days)
+    for day, total in history.groupBy("day").sum("orders").collect():
+        totals[(day - first_day).days] = total
+    trust = _trust_in_days(totals)
+    curve = _chain_curve(totals, trust, first_day, horizon_days)
+    weights = np.pad(trust * 0.5 ** (np.arange(known_days, 0, -1) / _HALF_LIFE_DAYS), (0, horizon_days))
+
     sold = history.selectExpr("store_id", f"datediff(day, DATE '{first_day}') AS n", "orders")
     timeline = sold.groupBy("store_id").agg(F.sequence(F.min("n"), F.lit(len(curve) - 1)).alias("days"))
-    is_known = F.col("n") < known_days
     days = (
         timeline.select("store_id", F.explode("days").alias("n"))
         .join(sold, ["store_id", "n"], "left")
         .fillna({"orders": 0})
-        .withColumns(
-            {
-                "expected": F.lit(curve)[F.col("n")],
-                "weight": F.when(is_known, F.pow(0.5, (known_days - F.col("n")) / _HALF_LIFE_DAYS)).otherwise(0.0),
-            }
-        )
+        .withColumns({"expected": F.lit(curve)[F.col("n")], "weight": F.lit(weights)[F.col("n")]})
     )
     recent_orders = F.when(F.col("n") >= known_days - _BASELINE_DAYS, F.col("orders"))
     return (
@@ -71,26 +74,31 @@ def judge(forecasts: DataFrame) -> Comparison:
     return Comparison("squared_error", *forecasts.agg(*errors).first())
 
 
-def _chain_curve(history: DataFrame, first_day: date, known_days: int, all_days: int) -> np.ndarray:
-    """The chain's expected orders per day, by ridge regression on the logarithm of one total per day.
+def _trust_in_days(totals: np.ndarray) -> np.ndarray:
+    """1 for an ordinary day, and next to nothing for a freak day or one before the first sale."""
+    around = np.array([np.median(totals[max(n - 14, 0) : n + 15]) for n in range(len(totals))])
+    # A few orders more on both sides keep the chance swings of a small shop from counting as freaks.
+    is_ordinary = np.abs(np.log((totals + 5) / (around + 5))) < np.log(_FREAK_DAY_FACTOR)
+    return np.where(is_ordinary & (totals.cumsum() > 0), 1.0, _FREAK_DAY_TRUST)
+
+
+def _chain_curve(totals: np.ndarray, trust: np.ndarray, first_day: date, horizon_days: int) -> np.ndarray:
+    """The chain's expected orders on past and coming days, by ridge regression on the logarithm of its totals.
 
     Each refit eases the penalty on the weeks that stand out, so that holidays keep their full size while the
     chance ups and downs of other weeks are smoothed away.
     """
-    totals = np.zeros(known_days)
-    for day, total in history.groupBy("day").sum("orders").collect():
-        totals[(day - first_day).days] = total
-    dates = [first_day + timedelta(n) for n in range(all_days)]
+    dates = [first_day + timedelta(n) for n in range(len(totals) + horizon_days)]
     weekdays = np.eye(7)[[day.weekday() for day in dates]]
     weeks = np.eye(53)[[(day.timetuple().tm_yday - 1) // 7 for day in dates]]
-    design = np.column_stack([np.ones(all_days), np.arange(all_days) / _YEAR_DAYS, weekdays, weeks])
-    trading = slice(int(np.argmax(totals > 0)), known_days)
-    known, observed = design[trading], np.log(totals[trading] + 0.5)
+    design = np.column_stack([np.ones(len(dates)), np.arange(len(dates)) / _YEAR_DAYS, weekdays, weeks])
+    known = design[: len(totals)]
+    products, moments = (known.T * trust) @ known, (known.T * trust) @ np.log(totals + 0.5)
 
     seasons = np.ones(53)
     for _ in range(_SEASON_REFITS):
         penalties = [1e-9, 0.1, *[0.1] * 7, *_DAILY_NOISE**2 / (seasons**2 + _ORDINARY_WEEK**2)]
-        effects = np.linalg.solve(known.T @ known + np.diag(penalties), known.T @ observed)
+        effects = np.linalg.solve(products + np.diag(penalties), moments)
         seasons = effects[-53:]
     return np.exp(design @ effects)
 

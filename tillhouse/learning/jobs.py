@@ -54,12 +54,14 @@ def predict_customer_value(
     """Each customer's expected revenue within the horizon."""
     warehouse = open_warehouse(spark, source_dir, target)
     orders = customer_outlook.order_days(open_models(spark, source_dir, target)["fact_sales_order"])
-    model = customer_outlook.fit_order_model(orders, cutoff, horizon_days)
+    model = customer_outlook.ValueModel.fit(orders, cutoff, horizon_days)
     model.save(warehouse.table("customer_value_model", LAYER))
 
-    customers = customer_outlook.snapshot(orders, cutoff, horizon_days)
-    values = customer_outlook.with_expected_revenue(customers, model).selectExpr(
-        "user_id", "amount AS past_revenue_usd", "later_amount AS actual_revenue_usd", "predicted_revenue_usd"
+    values = customer_outlook.snapshot(orders, cutoff, horizon_days).select(
+        "user_id",
+        F.col("amount").alias("past_revenue_usd"),
+        F.col("later_amount").alias("actual_revenue_usd"),
+        model.prediction().alias("predicted_revenue_usd"),
     )
     values = warehouse.save(LAYER, "customer_value", values)
     report(warehouse, "customer_value", *customer_outlook.judge_value_model(values))

@@ -6,7 +6,7 @@ from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows
@@ -56,8 +56,11 @@ class LinearModel:
         return cls(rows[0].family, weights.pop(_INTERCEPT), weights)
 
     def save(self, table: Table) -> None:
+        table.replace(self.as_rows(table.spark))
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
         rows = [(self.family, *term) for term in {_INTERCEPT: self.intercept, **self.weights}.items()]
-        table.replace(literal_rows(table.spark, rows, "family string, feature string, weight double"))
+        return literal_rows(spark, rows, "family string, feature string, weight double")
 
     def prediction(self) -> Column:
         """The expected label of a row that has the feature columns."""

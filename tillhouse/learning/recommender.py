@@ -5,9 +5,9 @@ group then ranks the whole catalog, and a customer is offered the best products
 have. Unlike scoring every customer against every product, all of this grows only with the number of purchases.
 """
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning.evaluation import Comparison
@@ -78,24 +78,19 @@ class Recommender:
         odds = F.array(*(F.count_if(F.col("product_id") == seed) for seed in seeds))
         members = _memberships(self._history.groupBy("user_id").agg(F.count("*").alias("products"), odds.alias("odds")))
         for _ in range(_PASSES):
-            members = _memberships(self._odds(members, range(len(seeds))))
+            members = _memberships(self._odds(members, len(seeds)))
         return members.selectExpr("user_id", "products", "int(array_position(weights, array_max(weights))) AS taste")
 
-    def _odds(self, members: DataFrame, groups: Sequence[int]) -> DataFrame:
+    def _odds(self, members: DataFrame, groups: int) -> DataFrame:
         """How well each group explains each customer's products, judged by the other buyers of those products."""
         weighted = self._history.join(members, "user_id")
-        demand = materialize(weighted.groupBy("product_id").agg(F.expr(_sums("weights[{g}]", groups) + " AS demand")))
-        sizes = [size + 1 for size in demand.selectExpr(_sums("demand[{g}]", groups)).first()[0]]
-        shares = [size / sum(sizes) for size in sizes]
-        evidence = ", ".join(
-            f"log({share}) + sum(bigint({_UNIT} * log((demand[{g}] - weights[{g}]) / {_UNIT * share}D"
-            f" + {_PRIOR_BUYERS}))) / {_UNIT}"
-            for g, share in enumerate(shares)
-        )
+        demand = materialize(weighted.groupBy("product_id").agg(_sum_per_group("weights", groups).alias("demand")))
+        sizes = [size + 1 for size in demand.agg(_sum_per_group("demand", groups)).first()[0]]
+        evidence = F.array(*(_log_likelihood(group, size / sum(sizes)) for group, size in enumerate(sizes)))
         return (
             weighted.join(demand, "product_id")
             .groupBy("user_id", "products")
-            .agg(F.expr(f"array({evidence}) AS evidence"))
+            .agg(evidence.alias("evidence"))
             .selectExpr("user_id", "products", "transform(evidence, e -> exp(e - array_max(evidence))) AS odds")
         )
 
@@ -125,8 +120,15 @@ class Recommender:
         return new.select("user_id", rank.alias("rank"), "product_id", "score").where(F.col("rank") <= count)
 
 
-def _sums(term: str, groups: Sequence[int]) -> str:
-    return f"array({', '.join(f'sum({term.format(g=g)})' for g in groups)})"
+def _sum_per_group(array: str, groups: int) -> Column:
+    return F.array(*(F.expr(f"sum({array}[{group}])") for group in range(groups)))
+
+
+def _log_likelihood(group: int, share: float) -> Column:
+    """Of a customer's products in a group that makes ``share`` of all purchases, up to a term common to all groups."""
+    other_buyers = F.expr(f"demand[{group}] - weights[{group}]") / _UNIT
+    per_product = F.log(other_buyers / share + _PRIOR_BUYERS)
+    return F.sum(F.floor(per_product * _UNIT)) / _UNIT + math.log(share)
 
 
 def _memberships(customers: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ spending in their own right. The estimates allow for these, but cannot allow for
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
 from tillhouse.learning.linear import LinearModel
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import splittable
 from tillhouse.reports.measures import revenue
 from tillhouse.storage.scratch import materialize
@@ -58,39 +59,38 @@ def estimate(customers: DataFrame) -> DataFrame:
     unlikely their group was for them. ``doubly_robust`` also predicts spending with and without a gift, and is
     right if either that model or the one of the propensity is. Effects are null unless both groups have customers.
     """
-    # Each method is a modelled effect plus the gap between the groups' means of the rest, weighted by w.
-    methods = """
-        stack(3,
-            'unadjusted', 1D, 0D, later_revenue,
-            'propensity_weighted', weight, 0D, later_revenue,
-            'doubly_robust', weight, with_gift - without_gift, later_revenue - if(got_gift, with_gift, without_gift)
-        ) AS (method, w, modelled, rest)
-    """
-    groups = (
-        _with_models(materialize(customers))
-        .selectExpr("got_gift", methods)
-        .groupBy("method", "got_gift")
-        .agg(
-            F.expr("count(*) AS customers"),
-            F.expr("sum(modelled) AS modelled"),
-            F.expr("sum(w * rest) / sum(w) AS mean"),
-            F.expr("array(sum(w * w * rest * rest), sum(w * w * rest), sum(w * w)) AS squares"),
-            F.expr("sum(w) AS total_weight"),
-        )
+    modelled = materialize(_with_models(materialize(customers)))
+    spent, weight = F.col("later_revenue"), F.col("weight")
+    surprise = spent - F.when(F.col("got_gift"), F.col("with_gift")).otherwise(F.col("without_gift"))
+    return union_all(
+        [
+            _compare_groups(modelled, "unadjusted", spent, F.lit(1.0), F.lit(0.0)),
+            _compare_groups(modelled, "propensity_weighted", spent, weight, F.lit(0.0)),
+            _compare_groups(modelled, "doubly_robust", surprise, weight, F.col("with_gift") - F.col("without_gift")),
+        ]
     )
-    variance = "(squares[0] - 2 * mean * squares[1] + mean * mean * squares[2]) / pow(total_weight, 2)"
-    effect = "sum(modelled) / sum(customers) + sum(if(got_gift, mean, -mean))"
-    margin = _NORMAL_95 * F.col("standard_error")
-    return (
-        groups.groupBy("method")
-        .agg(
-            F.expr("sum(customers) AS customers"),
-            F.expr("sum(if(got_gift, customers, 0)) AS gifted_customers"),
-            F.expr(f"round(if(count(*) = 2, {effect}, NULL), 4) AS uplift_usd"),
-            F.expr(f"round(if(count(*) = 2, sqrt(greatest(sum({variance}), 0)), NULL), 4) AS standard_error"),
-        )
-        .withColumns({"low_usd": F.col("uplift_usd") - margin, "high_usd": F.col("uplift_usd") + margin})
+
+
+def _compare_groups(customers: DataFrame, method: str, value: Column, weight: Column, predicted: Column) -> DataFrame:
+    """The mean ``predicted`` effect, plus the gap in the weighted mean of ``value`` between gifted and others."""
+    mean = F.sum(weight * value) / F.sum(weight)
+    scatter = F.sum((weight * value) ** 2) - 2 * mean * F.sum(weight**2 * value) + mean**2 * F.sum(weight**2)
+    groups = customers.groupBy("got_gift").agg(
+        F.count("*").alias("size"),
+        F.sum(predicted).alias("predicted"),
+        mean.alias("mean"),
+        F.greatest(scatter / F.sum(weight) ** 2, F.lit(0.0)).alias("variance"),
     )
+    has_both = F.count("*") == 2
+    effect = F.expr("sum(predicted) / sum(size) + sum(if(got_gift, mean, -mean))")
+    margin = _NORMAL_95 * F.col("standard_error")
+    return groups.agg(
+        F.lit(method).alias("method"),
+        F.expr("zeroifnull(sum(size)) AS customers"),
+        F.expr("zeroifnull(sum(size) FILTER (WHERE got_gift)) AS gifted_customers"),
+        F.when(has_both, F.round(effect, 4)).alias("uplift_usd"),
+        F.when(has_both, F.round(F.sqrt(F.sum("variance")), 4)).alias("standard_error"),
+    ).withColumns({"low_usd": F.col("uplift_usd") - margin, "high_usd": F.col("uplift_usd") + margin})
 
 
 def _with_models(customers: DataFrame) -> DataFrame:
