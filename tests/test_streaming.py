@@ -75,7 +75,16 @@ def test_a_fast_clock_makes_nobody_late_and_old_state_expires(warehouse_of, deli
 
     assert_same_rows(stream.result().select("checkouts", "revenue_usd"), [(2, 20), (1, 10)])
     assert_same_rows(stream.table("late_checkouts").read().select("order_id"), [("late",)])
-    assert min(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_delivery_older_than_the_landing_delay_is_no_new_submission(warehouse_of, deliver):
+    stream, first = OrderStream(warehouse_of(), landing_delay="1 day"), event(order_id="same")
+    reloaded = event(order_id="same", time_stamp=NOON + 30 * DAY)
+    for delivery in ([first] * 25_000 + [reloaded], [reloaded], [first]):
+        deliver(stream, delivery)
+    counts = stream.result().select("mongo_id", "submissions", "deliveries")
+    assert_same_rows(counts, [(first["mongo_id"], 2, 25_003)])
 
 
 def test_a_replay_that_died_between_two_tables_is_run_again(warehouse_of, dying_at):

@@ -1,12 +1,15 @@
 """Events that arrive twice, or late."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DAY_SECONDS
 
 ALLOWED_LATENESS_SECONDS = DAY_SECONDS
-_SPREAD = 256
 
 
 def is_timely() -> Column:
@@ -19,18 +22,30 @@ def is_timely() -> Column:
     return F.coalesce(delay <= ALLOWED_LATENESS_SECONDS * 1_000_000, F.lit(False))
 
 
-def first_of_each(rows: DataFrame, *keys: str) -> DataFrame:
-    """Of a stream read from files, only the first row with each value of ``keys``.
-
-    Spark shuffles all copies of a key to one task before it drops any. A first pass, salted by position in the
-    file, spreads a flood of copies over many tasks and leaves the second at most a few hundred of them.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), F.lit(_SPREAD)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+def first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of a stream, only the first row with each value of ``keys``, however much later another comes."""
+    return _thinned_out(rows, keys).dropDuplicates(keys)
 
 
 def first_deliveries(events: DataFrame, landing_delay: str | None) -> DataFrame:
     """Each event once. Copies agree in ``received_at``, the tracker's own clock, so that can expire the state."""
+    keys = ["mongo_id", "received_at"]
+    events = _thinned_out(events, keys)
     if landing_delay:
         events = events.withWatermark("received_at", landing_delay)
-    return first_of_each(events, "mongo_id", "received_at")
+    return events.dropDuplicates(keys)
+
+
+def _thinned_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, which needs no state and leaves one in ten thousand of a flood.
+
+    Unlike a batch job, a stream would otherwise shuffle all copies of a key to one task before it drops any.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema)

@@ -26,7 +26,8 @@ class OrderStream(EventStream):
         cart_size = F.zeroifnull(F.array_size("cart_products")).alias("cart_items")
         event = F.struct("received_at", "mongo_id", "event_ts", "user_id", "store_id", cart_size)
         deliveries = identify(checkouts).select("order_id", event.alias("event"))
-        submissions = first_deliveries(checkouts, self.landing_delay).select("order_id", "mongo_id")
+        ids = checkouts.select("order_id", "mongo_id", "received_at")
+        submissions = first_deliveries(ids, self.landing_delay).drop("received_at")
         return (
             union_all([deliveries, submissions])
             .groupBy("order_id")
@@ -64,7 +65,8 @@ class CustomerStream(EventStream):
 
     def transform(self, events: DataFrame) -> DataFrame:
         lines = cart_items(events, self.warehouse.options.prices).where("rejection IS NULL AND user_id IS NOT NULL")
-        new_orders = first_of_each(lines, "user_id", "order_id").selectExpr("user_id", "order_id AS new_order")
+        order = ["user_id", "order_id"]
+        new_orders = first_of_each(lines.select(order), order).selectExpr("user_id", "order_id AS new_order")
         sightings = union_all([lines.withColumnRenamed("email_address", "email"), new_orders])
         return summarize_customers(sightings, F.count("new_order")).drop("last_mongo_id")
 
