@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import arrow_table, clean_tables, event, rate, source_frame, write_sources
+from tillhouse.models.jobs import dim_currency_rate
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.sources.event_export import parse_lines, read_export_files
 from tillhouse.sources.jobs import ingest_event_export
@@ -130,6 +131,16 @@ def test_a_sheet_that_does_not_fit_fails(spark, tmp_path, text):
         read_sheet(spark, str(tmp_path / "rates.csv"), RATES).select("currency_code").collect()
 
 
+def test_a_bad_sheet_leaves_the_loaded_rates_in_place(spark, tmp_path, target):
+    for name, value in (("good", "1.1"), ("bad", "much")):
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER}\nEUR,,{value},\n")
+    dim_currency_rate(spark, str(tmp_path), target, sheet=str(tmp_path / "good.csv"))
+    with pytest.raises(Exception, match="bad.csv"):
+        dim_currency_rate(spark, str(tmp_path), target, sheet=str(tmp_path / "bad.csv"))
+    loaded = open_warehouse(spark, str(tmp_path), target)["dim_currency_rate"]
+    assert_same_rows(loaded, [("EUR", None, Decimal("1.1"), None)])
+
+
 def test_seeds_are_written_only_where_a_sheet_is_missing(spark, tmp_path):
     assert write_missing_sheets(spark, str(tmp_path)) == ["currency_labels", "store_directory"]
     assert write_missing_sheets(spark, str(tmp_path)) == []
@@ -168,3 +179,9 @@ def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path, settings, m
         (tmp_path / name).write_text("".join(f"line {n}\n" for n in range(1, 201)))
     expected = [(n, name, f"line {n}") for name in ("a.jsonl", "b.jsonl") for n in range(1, 201)]
     assert_same_rows(read_export_files(spark, str(tmp_path)), expected)
+
+
+def test_export_files_are_ingested_from_a_folder(spark, tmp_path):
+    (tmp_path / "events.jsonl").write_bytes(b'{"mongo_id": "a"}\r\n\r\n{"mongo_id": "b"}')
+    lines = ingest_event_export(spark, str(tmp_path), export_dir=str(tmp_path)).select("line_id", "status", "mongo_id")
+    assert_same_rows(lines, [(1, "loaded", "a"), (2, "quarantined", None), (3, "loaded", "b")])

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.making import frame
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize, scratch_scope, shared_folder
-from tillhouse.storage.table import KeyedTable, Table, TableNotPublished
+from tillhouse.storage.table import Table, TableNotPublished
 
 MONDAY, TUESDAY = date(2023, 1, 2), date(2023, 1, 3)
 
@@ -102,7 +103,7 @@ def test_compaction_merges_files_and_names_what_it_superseded(table, days):
 
 
 def test_keyed_table_keeps_the_newest_row_across_compactions(spark, target, days):
-    table = KeyedTable(spark, target, ["day"], compact_every=2)
+    table = KeyedTable(Table(spark, target), ["day"], compact_every=2)
     table.upsert(days((MONDAY, 1), (TUESDAY, 1), (None, 1)), label="a")
     table.upsert(days((MONDAY, 2)), delete=days((MONDAY, 1), (TUESDAY, 1)), label="b")
     table.upsert(days((None, None)), label="c")

@@ -93,3 +93,10 @@ def test_a_replay_that_died_between_two_tables_is_run_again(warehouse_of, dying_
         replay(stream)
     assert replay(stream).count() == 1
     assert_same_rows(stream.table("rejected_order_lines").read().select("price", "reason"), [("Free", "price")])
+
+
+def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, warehouse_of, deliver):
+    stream = QualityAlertStream(warehouse_of())
+    stream.table(stream.name).replace(spark.range(1))
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        deliver(stream, [event()])

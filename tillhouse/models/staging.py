@@ -146,6 +146,8 @@ def products(catalog: DataFrame) -> DataFrame:
     Of several scrapes of a product, one with a price range wins, then the dearest. The remaining columns settle
     ties, so the choice does not depend on the order of the rows.
     """
+    # The stand-in enters as one more page, priced in dollars. Spark then still knows that product_id is unique in
+    # the result, and drops joins to it whose columns a report does not use.
     stand_in = catalog.sparkSession.range(1, numPartitions=1).selectExpr(
         f"{UNKNOWN_PRODUCT}L AS product_id", f"'{UNKNOWN_MEMBER_NAME}' AS product_name", "'$0' AS min_price_format"
     )

@@ -26,7 +26,6 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.storage.files import Files
 
 _WRITE = "write"
-_DELETED = "is_deleted"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -200,40 +199,3 @@ class Table:
             raise RuntimeError(f"Another run changed {self.path} during this write, which is discarded")
         record = {**asdict(layout), "folders": [*kept(folder), folder]}
         self._files.create_record(f"{self.path}/_versions/{number:08d}.{label}.json", record)
-
-
-class KeyedTable:
-    """A table with one row per key, for frequent small upserts.
-
-    An upsert writes only the rows it changes, and reading picks the newest row of each key. Filters on key
-    columns reach the files. Every ``compact_every`` writes, the outdated rows are folded away and the rest sorted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 100):
-        self.key = list(key)
-        self._changes = Table(spark, path)
-        self._compact_every = compact_every
-
-    def exists(self) -> bool:
-        return self._changes.exists()
-
-    def labels(self) -> list[str]:
-        return self._changes.labels()
-
-    def read(self) -> DataFrame:
-        changes = self._changes._scan()
-        columns = [name for name in changes.columns if name not in (_WRITE, _DELETED)]
-        values = F.struct(_DELETED, *(name for name in columns if name not in self.key))
-        newest = changes.groupBy(*self.key).agg(F.max_by(values, F.struct(_WRITE, ~F.col(_DELETED))).alias("row"))
-        return newest.select(*self.key, "row.*").where(~F.col(_DELETED)).select(*columns)
-
-    def upsert(self, rows: DataFrame, *, delete: DataFrame | None = None, label: str = "") -> None:
-        """Remove the keys in ``delete``, then insert or replace ``rows``, as one change."""
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if delete is not None:
-            removed = delete.select(*self.key, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._changes.append(changes, label=label)
-        if self._changes.version() % self._compact_every == 0:
-            current = self.read().withColumn(_DELETED, F.lit(False))
-            self._changes.replace(current.repartitionByRange(*self.key), cluster_by=self.key)

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import scoped_defaults
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
+from tillhouse.storage.files import Files
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.table import KeyedTable, Table
+from tillhouse.storage.table import Table
 
 LIVE_LAYER = "live"
 
@@ -58,6 +60,9 @@ class EventStream(ABC):
 
     def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Process the new Parquet files in ``inbox`` and stop or, given an interval such as ``"1 minute"``, go on."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.table(self.name).exists() and not Files(self.spark).exists(checkpoint):
+            raise ValueError(f"{checkpoint} is gone, so new batches would be taken for stored ones; use a new target")
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS["raw_events"]).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -65,7 +70,7 @@ class EventStream(ABC):
             return (
                 self.transform(reader.parquet(inbox))
                 .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .option("checkpointLocation", checkpoint)
                 .trigger(**({"processingTime": every} if every else {"availableNow": True}))
                 .foreachBatch(self._handle)
                 .start()
@@ -75,7 +80,7 @@ class EventStream(ABC):
         return self.warehouse.table(name, LIVE_LAYER)
 
     def keyed_table(self, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.table(self.name).path, key)
+        return KeyedTable(self.table(self.name), key)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         # Settling the batch advances the state exactly once. It also hands the rows to the main session: the

@@ -12,8 +12,8 @@ from tillhouse.functions.times import period_number
 from tillhouse.models.staging import identify, is_order
 from tillhouse.operators.frames import earliest, union_all
 from tillhouse.operators.joins import matching
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import KeyedTable
 from tillhouse.streaming.arrivals import first_deliveries, is_timely
 from tillhouse.streaming.base import EventStream
 
