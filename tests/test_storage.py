@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -118,3 +119,11 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         assert all(file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists() for file in inside)
     assert inside and not any(file.exists() for file in inside)
     assert all(file.exists() for file in outside)
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

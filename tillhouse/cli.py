@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import all_jobs, parameters, parse_arguments
 from tillhouse.incremental.mart_refresh import refresh_mart
+from tillhouse.job_index import all_jobs, parameters, parse_arguments
 from tillhouse.models.options import REPAIRS, ModelOptions
 from tillhouse.models.registry import LAYERS, select_models
 from tillhouse.plans.build import build
