@@ -24,7 +24,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.raw import SourceError
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.seeds import write_missing_sheets
-from tillhouse.storage.table import TableNotPublished
+from tillhouse.storage.table import Table, TableNotPublished
 from tillhouse.streaming.jobs import STREAMS
 
 
@@ -97,6 +97,15 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
     print("Written:", ", ".join(write_missing_sheets(spark, args.source)) or "nothing")
 
 
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a table no longer uses, for a retention policy to expire."""
+    table = Table(spark, args.table.rstrip("/"))
+    if args.compact:
+        table.compact()
+    for folder in table.superseded_folders():
+        print(folder)
+
+
 def _list_jobs() -> None:
     for name, job in all_jobs().items():
         print(f"{name}{''.join(f' [{parameter}]' for parameter in parameters(job))}")
@@ -115,12 +124,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs and their parameters.")
 
-    def command(action: Callable, needs_target: bool) -> argparse.ArgumentParser:
+    def bare_command(action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        added.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        return added
+
+    def command(action: Callable, needs_target: bool) -> argparse.ArgumentParser:
+        added = bare_command(action)
         added.add_argument("--source", required=True, help="folder of the raw tables")
         added.add_argument("--target", required=needs_target, help="folder of the warehouse")
-        added.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return added
 
     building, testing = command(_build, needs_target=True), command(_test, needs_target=False)
@@ -152,5 +165,9 @@ def _parser() -> argparse.ArgumentParser:
         delivering.add_argument("--output", help="write the whole result as Parquet to this new folder")
         delivering.add_argument("--show", type=int, default=50, help="rows to print if there is no output folder")
 
+    tidying = bare_command(_tidy)
+    tidying.add_argument("table", help="folder of the table, such as /data/warehouse/marts/mart_sales")
+    tidying.add_argument("--compact", action="store_true", help="first merge the small files of many appends")
+
     command(_seed, needs_target=False)
     return parser
