@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import distill, materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,19 +13,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours. The graph shrinks by a constant factor per step, so even a long chain takes only a
     logarithmic number of them.
     """
-    edges = _simple_graph(edges.toDF("a", "b"))
+    return distill(lambda: _contract(_simple_graph(edges.toDF("a", "b"))))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     steps = []
     while not edges.isEmpty():
         leaders = _choose_leaders(edges, len(steps))
         steps.append(leaders)
         merged = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-        edges = _simple_graph(merged.select("leader_a", "leader_b").toDF("a", "b"))
+        contracted = _simple_graph(merged.select("leader_a", "leader_b").toDF("a", "b"))
+        release(edges)
+        edges = contracted
 
     labels = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         later = labels.toDF("leader", "component")
         labels = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
-    return materialize(labels)
+    return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding carries statistics, so filters on time skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Python workers hold several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
 }
 
 
@@ -46,13 +48,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def apply_defaults(spark: SparkSession) -> None:
     """Tune any session for the jobs. A setting that its owner has chosen is left alone."""
     defaults = dict(_SQL_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_machine(spark):
         defaults |= _single_machine_defaults(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _single_machine_defaults(cores: int) -> dict[str, str]:
     """With the sizes meant for a cluster, one machine's data would leave cores idle and never split a hot key."""
     return {

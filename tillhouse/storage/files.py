@@ -18,6 +18,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host spelled out, for programs that do not know the session's defaults."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toUri().toString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         system, location = self._open(path)

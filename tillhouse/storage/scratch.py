@@ -5,22 +5,33 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-_removals: ContextVar[list[Callable[[], object]] | None] = ContextVar("scratch_removals", default=None)
+from tillhouse.session import is_single_machine, scoped_defaults
+
+# Once a step's rows are stored, its shuffle files are of no more use. Spark would keep them until it collects garbage.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[list[Callable[[], object]] | None] = ContextVar("scratch_scope", default=None)
+_removals: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tillhouse-')}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,35 +39,52 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, read by ``spark`` if given.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, a Parquet table lets
-    later steps prune columns and plan joins from its true size. It is removed when the enclosing
-    :func:`scratch_scope` ends, or else when the application does.
+    later steps prune columns and plan joins from its true size. It is removed by :func:`release`, when the
+    enclosing :func:`scratch_scope` ends, or else when the application does.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(path)
+    with scoped_defaults(rows.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+        rows.write.parquet(path, mode="errorifexists", compression=compression)
 
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    removals = _removals.get()
-    if removals is None:
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removals[table] = partial(system.delete, location, True)
+    if (scope := _scope.get()) is None:
         system.deleteOnExit(location)
     else:
-        removals.append(lambda: system.delete(location, True))
-    return spark.read.schema(rows.schema).parquet(path)
+        scope.append(_removals[table])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once everything that needs them has been stored."""
+    for table in tables:
+        _removals.pop(table)()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, so that long runs do not pile them up."""
     removals = []
-    token = _removals.set(removals)
+    token = _scope.set(removals)
     try:
         yield
     finally:
-        _removals.reset(token)
+        _scope.reset(token)
         for remove in removals:
             remove()
+
+
+def distill(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation of many steps, and remove the scratch tables of those steps."""
+    outer = _scope.get()
+    with scratch_scope():
+        rows = compute()
+        _scope.set(outer)
+        return materialize(rows)
