@@ -9,15 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.schemas import SOURCE_SCHEMAS
-
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     """Run a query in DuckDB, inside this process, over the raw tables of a source folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SOURCE_SCHEMAS:
-            connection.read_parquet(str(Path(source_dir, f"{name}.parquet"))).create_view(name)
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
