@@ -23,6 +23,8 @@ from tillhouse.storage.scratch import materialize, scratch_scope
 
 # A word, or a run of signs. Case and signs stay, since shouting and clutter are what marks junk.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+")
+# Stands for any word that repeats the one before it, so that stuttering is learned once and not word by word.
+_DITTO = 1
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -41,6 +43,7 @@ class NgramHasher:
         """Distinct indices and their values. Counts are damped and scaled, so the length of a text hardly matters."""
         blocks = [np.fromiter(map(crc32, _TOKEN.findall(block)), np.uint64) for block in word_blocks(text)]
         words = np.concatenate(blocks)
+        words[1:][words[1:] == words[:-1]] = _DITTO
         grams = [words * _GOLDEN_RATIO]
         for length in range(1, self.order):
             grams.append((grams[-1][:-1] + words[length:]) * _GOLDEN_RATIO)
