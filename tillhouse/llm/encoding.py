@@ -23,6 +23,8 @@ _CHUNKS_PER_CALL = 2048
 _REMEMBERED_CHUNKS = 690_000
 _LONGEST_REMEMBERED = 32
 _ID_BYTES = 4
+# The protocol buffer "normalizer_spec { add_dummy_prefix: false }". Appended to a model, it overrides that field.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
 # Every kind of boundary in many surroundings, to find out whether a tokenizer respects them.
 _PROBE = "".join(map("".join, product(["The", "it's", "7", "é", "語", "?", " "], [" ", "\n", ".", ", ", "\n\n"], "aB3 ")))
@@ -137,8 +139,7 @@ def _load_sentencepiece(model: bytes) -> _Loaded:
     from sentencepiece import SentencePieceProcessor
 
     # Such a model may put a space in front of every input, which only a text's first chunk should get.
-    whole, bare = SentencePieceProcessor(model_proto=model), SentencePieceProcessor(model_proto=model)
-    bare.override_normalizer_spec(add_dummy_prefix=False)
+    whole, bare = (SentencePieceProcessor(model_proto=model + setting) for setting in (b"", _NO_DUMMY_PREFIX))
     processor, prefix = (bare, b" ") if bare.encode(" " + _PROBE) == whole.encode(_PROBE) else (whole, b"")
     return lambda texts: processor.encode(texts, num_threads=1), processor.vocab_size(), prefix
 
