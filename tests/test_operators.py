@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.making import frame, instant
 from tillhouse.definitions import definition
 from tillhouse.operators.asof import asof_join
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, listed_pairs
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.ordered import scan_in_order
@@ -107,10 +107,10 @@ def contents() -> list[set[int]]:
     return [*small, set(range(20, 45)), set(range(30, 70)), set(range(36, 50)), {*range(5), *range(38, 46)}]
 
 
-@pytest.fixture(scope="module", params=[8, 100], ids=["with oversized baskets", "all ordinary"])
+@pytest.fixture(scope="module", params=[8, 100], ids=["several blocks", "one block each"])
 def baskets(request, spark, contents):
     rows = [(f"order-{n}", item) for n, basket in enumerate(contents) for item in basket]
-    return Baskets(frame(spark, rows + rows[:50], "basket string, item bigint"), largest_ordinary=request.param)
+    return Baskets(frame(spark, rows + rows[:50], "basket string, item bigint"), block_size=request.param)
 
 
 def subsets(contents, size: int) -> Counter:
@@ -157,13 +157,27 @@ def test_two_huge_baskets_are_never_paired_up(spark):
     huge = spark.range(100_000).selectExpr("stack(2, 'a', id, 'b', id + 50000)")
     baskets = Baskets(huge.union(frame(spark, [("c", 60_000), ("c", 60_001), ("c", -1)], "b string, i bigint")))
     assert_same_rows(baskets.frequent_pairs(3), [(60_000, 60_001, 3)])
-    partners = baskets.partner_counts(baskets.ordinary_pairs()).groupBy("partners").count()
+    partners = baskets.partner_counts().groupBy("partners").count()
     assert_same_rows(partners, [(2, 1), (99_999, 100_000), (149_999, 49_998), (150_000, 2)])
 
 
 def test_a_huge_basket_is_not_paired_up_even_if_no_two_of_its_items_are_alike(spark):
     """Each item is also in one row and one column of a 3 by 3 square, and these count as oversized too."""
     places = "array('huge', concat('row ', id div 3), concat('column ', id div 9, ' ', id % 3))"
-    baskets = Baskets(spark.range(90_000).selectExpr(f"explode({places})", "id"), largest_ordinary=2)
+    baskets = Baskets(spark.range(90_000).selectExpr(f"explode({places})", "id"), block_size=2)
     assert_same_rows(baskets.frequent_pairs(2).groupBy("baskets").count(), [(2, 180_000)])
-    assert_same_rows(baskets.partner_counts(baskets.ordinary_pairs()).groupBy("partners").count(), [(89_999, 90_000)])
+    assert_same_rows(baskets.partner_counts().groupBy("partners").count(), [(89_999, 90_000)])
+
+
+def test_large_overlapping_baskets_form_few_more_pairs_than_are_frequent(spark):
+    """Nearly all items are in one to three of 24 baskets, which together hold some twelve million pairs."""
+    draw = random.Random(1)
+    rows = [(basket, item) for item in range(12_000) for basket in draw.sample(range(24), draw.choice([1, 2, 2, 2, 3]))]
+    _, paired = Baskets(frame(spark, rows, "basket int, item int")).set_aside(min_baskets=3, count=2)
+    assert paired.count() < 2_600 and listed_pairs(paired, 320).count() < 300_000
+
+
+def test_the_pairs_of_one_huge_basket_are_spread_over_the_tasks(spark):
+    pairs = listed_pairs(spark.range(1_000).selectExpr("'huge' AS basket", "id AS item"), block_size=50)
+    tasks = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 499_500 and max(tasks) < 499_500 / 4

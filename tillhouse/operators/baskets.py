@@ -1,137 +1,149 @@
 """Which items occur together, exactly, in baskets of any size.
 
-Pairs are listed only for baskets no larger than a cart can be. A larger basket, such as everything ever sold under
-an empty order number, is never collected or paired up; :class:`OversizedBaskets` accounts for those.
+No basket is collected whole or paired up by one task. It is dealt into blocks, and its pairs of blocks are spread over
+the cluster. Pairs go straight into an aggregate, and those that cannot reach a required count are hardly ever formed.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import splittable
 from tillhouse.storage.scratch import materialize
 
-LARGEST_ORDINARY_BASKET = 320
+BLOCK_SIZE = 320
+
+# Each basket that an item leaves out of the pairing costs one look-up per surviving pair.
+_MOST_BASKETS_SET_ASIDE = 8
 
 
 class Baskets:
-    """Statistics of a two-column DataFrame of baskets and their items, in which repeated rows do not matter."""
+    """Statistics of a two-column DataFrame of baskets and their items, in which repeated rows do not matter.
+
+    ``block_size`` sets how the work is divided, and has no effect on any result.
+    """
 
-    def __init__(self, contents: DataFrame, largest_ordinary: int = LARGEST_ORDINARY_BASKET):
+    def __init__(self, contents: DataFrame, block_size: int = BLOCK_SIZE):
         self.contents = materialize(contents.toDF("basket", "item").distinct())
-        sizes = materialize(self.contents.groupBy("basket").agg(F.count("*").alias("size")))
-        self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
-        self.oversized = None
-        self._ordinary = self.contents
-        if (largest or 0) > largest_ordinary:
-            large = sizes.where(F.col("size") > largest_ordinary)
-            self.oversized = OversizedBaskets(self.contents.join(large, "basket"))
-            self._ordinary = self.contents.join(large, "basket", "left_anti")
+        self._sizes = materialize(self.contents.groupBy("basket").agg(F.count("*").alias("size")))
+        self._block_size = block_size
+        self.count = self._sizes.count()
 
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return materialize(self.contents.groupBy("item").agg(F.count("*").alias("baskets")))
 
-    def ordinary_pairs(self, min_item_baskets: int = 1) -> DataFrame:
-        """Items ``a < b`` with the number of ordinary ``baskets`` that hold both, leaving out rare items."""
-        contents = self._ordinary
-        if min_item_baskets > 1:
-            common = self.item_counts.where(F.col("baskets") >= min_item_baskets)
-            contents = contents.join(common, "item", "left_semi")
-        lists = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        # A bundle that is ordered again and again is paired up only once.
-        bundles = lists.where("size(items) > 1").groupBy("items").agg(F.count("*").alias("baskets"))
-        return (
-            bundles.selectExpr("posexplode(items) AS (position, a)", "items", "baskets")
-            .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b", "baskets")
-            .groupBy("a", "b")
-            .agg(F.sum("baskets").alias("baskets"))
-        )
-
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Items ``a < b`` that share at least ``min_baskets`` ``baskets`` of any size."""
-        pairs = self.ordinary_pairs(min_baskets)
-        if self.oversized:
-            topped_up = self.oversized.with_shared(pairs).selectExpr("a", "b", "baskets + shared AS baskets")
-            counted = topped_up.union(self.oversized.frequent_pairs(min_baskets))
-            pairs = counted.groupBy("a", "b").agg(F.max("baskets").alias("baskets"))
+        """Items ``a < b`` that share at least ``min_baskets`` ``baskets``.
+
+        Rare items are dropped first. Every other item sets its largest baskets aside, fewer than ``min_baskets``. Of
+        the baskets that a pair shares, at most that many are set aside by either item, so a frequent pair still meets
+        in the rest (Chaudhuri, Ganti and Kaushik, ICDE 2006). Only for those pairs are the large baskets looked into.
+        """
+        spared = max(0, min(min_baskets - 1, _MOST_BASKETS_SET_ASIDE))
+        aside, paired = self.set_aside(min_baskets, spared)
+        met = materialize(pair_counts(paired, self._block_size).where(F.col("baskets") >= min_baskets - spared))
+        tried = met.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, other)").join(aside, "item")
+        held = tried.join(self.contents.toDF("basket", "other"), ["basket", "other"], "left_semi")
+        elsewhere = held.select("a", "b", "basket").distinct().selectExpr("a", "b", "1L AS baskets")
+        pairs = met.union(elsewhere).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
         return pairs.where(F.col("baskets") >= min_baskets)
 
-    def partner_counts(self, ordinary_pairs: DataFrame) -> DataFrame:
-        """Each ``item`` with its number of distinct ``partners``, given all of :meth:`ordinary_pairs`."""
-        counts = []
-        if self.oversized:
-            ordinary_pairs = self.oversized.with_shared(ordinary_pairs).where("shared = 0")
-            counts.append(self.oversized.partner_counts())
-        counts.append(ordinary_pairs.selectExpr("explode(array(a, b)) AS item", "1L AS partners"))
-        return union_all(counts).groupBy("item").agg(F.sum("partners").alias("partners"))
-
-
-class OversizedBaskets:
-    """Answers about the pairs in a few very large baskets, from rows of ``basket``, ``item`` and basket ``size``.
+    def set_aside(self, min_baskets: int, count: int) -> tuple[DataFrame, DataFrame]:
+        """Of the items in at least ``min_baskets`` baskets, the rows of their ``count`` largest, and the rest."""
+        common = self.contents.join(self.item_counts.where(F.col("baskets") >= min_baskets), "item", "left_semi")
+        # Spark applies the limit of such a window before the shuffle too, so a gift in every basket does no harm.
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        ranked = common.join(self._sizes, "basket").withColumn("place", place)
+        aside = materialize(ranked.where(F.col("place") <= count).select("basket", "item"))
+        return aside, common.join(aside, ["basket", "item"], "left_anti").select("basket", "item")
 
-    Items that lie in exactly the same of these baskets form a class and are handled as one. The largest basket of
-    a class is its anchor, and is only ever looked into: the search for classes that it meets goes through its other
-    baskets. So the largest basket of all costs no more than reading it.
-    """
-
-    def __init__(self, contents: DataFrame):
-        self.contents = materialize(contents)
-        # A class is named by a 128-bit fingerprint of its baskets, so no item's baskets are ever collected.
-        fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-        self._items = materialize(
-            self.contents.groupBy("item").agg(
-                fingerprint.alias("class"),
-                F.max_by("basket", F.struct("size", "basket")).alias("anchor"),
-                F.max("size").alias("anchor_size"),
-            )
-        )
-        self._held = materialize(self.contents.join(self._items, "item").select("basket", "class", "anchor").distinct())
-        self._meetings = materialize(
-            self._held.where("basket != anchor")
-            .join(self._classes_in("basket"), "basket")
-            .groupBy("class", "anchor", "other_class")
-            .count()
-            .join(self._classes_in("anchor").withColumn("in_anchor", F.lit(1)), ["anchor", "other_class"], "left")
-            .selectExpr("class", "other_class", "count + zeroifnull(in_anchor) AS shared", "in_anchor")
-        )
-
-    def with_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add the number of these baskets that are ``shared`` by the items ``a`` and ``b`` of each row."""
-        return (
-            pairs.join(self._items.selectExpr("item AS a", "class", "anchor"), "a", "left")
-            .join(self._items.selectExpr("item AS b", "class AS other_class"), "b", "left")
-            .join(self._classes_in("anchor").withColumn("in_anchor", F.lit(1)), ["anchor", "other_class"], "left")
-            .join(self._meetings.drop("in_anchor"), ["class", "other_class"], "left")
-            .selectExpr(*pairs.columns, "coalesce(shared, in_anchor, 0) AS shared")
-        )
+    @cached_property
+    def cliques(self) -> DataFrame | None:
+        """The ``basket``, ``item`` and ``size`` of the baskets larger than a block, if there are any."""
+        large = self._sizes.where(F.col("size") > self._block_size)
+        return None if large.isEmpty() else materialize(self.contents.join(large, "basket"))
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Items ``a < b`` that these baskets alone make frequent. No pair is formed that is not in the result."""
-        meetings = self._meetings.drop("in_anchor")
-        if min_baskets <= 1:
-            in_anchor = self._held.where("basket = anchor").join(self._classes_in("anchor"), "anchor")
-            once = in_anchor.join(meetings, ["class", "other_class"], "left_anti")
-            meetings = meetings.union(once.selectExpr("class", "other_class", "1L"))
-        return (
-            meetings.where(F.col("shared") >= min_baskets)
-            .join(self._items.selectExpr("item AS a", "class"), "class")
-            .repartition("a")
-            .join(self._items.selectExpr("item AS b", "class AS other_class"), "other_class")
-            .where("a < b")
-            .select("a", "b", "shared")
-        )
+    @cached_property
+    def links(self) -> DataFrame:
+        """The pair counts of all other baskets. With :attr:`cliques`, they describe the whole graph of items."""
+        small = self.contents.join(self._sizes.where(F.col("size") > self._block_size), "basket", "left_anti")
+        return materialize(pair_counts(small, self._block_size))
 
     def partner_counts(self) -> DataFrame:
-        """Each ``item`` with its distinct ``partners``: the rest of its anchor, and the classes it meets elsewhere."""
-        class_sizes = self._items.groupBy(F.col("class").alias("other_class")).count()
-        elsewhere = self._meetings.where("in_anchor IS NULL").join(splittable(class_sizes), "other_class")
-        met = elsewhere.groupBy("class").agg(F.sum("count").alias("met"))
-        partners = "anchor_size - 1 + zeroifnull(met) AS partners"
-        return self._items.join(splittable(met), "class", "left").selectExpr("item", partners)
-
-    def _classes_in(self, basket_column: str) -> DataFrame:
-        return self._held.selectExpr(f"basket AS {basket_column}", "class AS other_class")
+        """Each ``item`` with its number of distinct ``partners``."""
+        arcs = self.links.selectExpr("stack(2, a, b, b, a) AS (item, other)")
+        counts = arcs.selectExpr("item", "1L AS partners")
+        if self.cliques is not None:
+            counts = _partners_with_cliques(arcs, self.cliques, self._block_size)
+        return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def pair_counts(contents: DataFrame, block_size: int) -> DataFrame:
+    """Items ``a < b`` with the number of ``baskets`` that hold both, from distinct rows of ``basket`` and ``item``."""
+    return listed_pairs(contents, block_size).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+
+
+def listed_pairs(contents: DataFrame, block_size: int) -> DataFrame:
+    """The terms that :func:`pair_counts` sums: the pairs within each block, and between two blocks of a basket."""
+    blocks = _in_blocks(contents, block_size)
+    # A bundle that is ordered again and again is paired up only once.
+    bundles = blocks.where("size(items) > 1").groupBy("items").agg(F.count("*").alias("baskets"))
+    within = bundles.selectExpr("posexplode(items) AS (position, a)", "items", "baskets").selectExpr(
+        "a", "explode(slice(items, position + 2, size(items))) AS b", "baskets"
+    )
+    earlier = blocks.where("block < blocks - 1").selectExpr("*", "explode(sequence(block + 1, blocks - 1)) AS partner")
+    between = _across_blocks(earlier, blocks.where("block > 0"))
+    return within.union(between.selectExpr("least(item, other)", "greatest(item, other)", "1L"))
+
+
+def _in_blocks(contents: DataFrame, block_size: int) -> DataFrame:
+    """The sorted ``items`` of each ``basket`` and ``block``, and how many ``blocks`` the basket has."""
+    large = contents.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+    dealt = contents.join(splittable(large), "basket", "left").fillna({"blocks": 1})
+    grouped = dealt.groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+    return materialize(grouped.agg(F.sort_array(F.collect_list("item")).alias("items")))
+
+
+def _across_blocks(visitors: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``item`` of a block of ``visitors`` with each ``other`` in the ``partner`` block of the same basket."""
+    tiles = visitors.join(blocks.selectExpr("basket", "block AS partner", "items AS others"), ["basket", "partner"])
+    # A tile is small but yields many pairs, so the number of tasks must not be left to its size in bytes.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tiles.repartition(tasks, "basket", "block", "partner")
+    return spread.selectExpr("explode(items) AS item", "others").selectExpr("item", "explode(others) AS other")
+
+
+def _partners_with_cliques(arcs: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """Terms of each item's ``partners``: the rest of its largest basket, and whatever it meets only outside that.
+
+    Items in exactly the same large baskets form a class and are handled as one. The largest basket of a class, its
+    anchor, is only ever looked into, so the largest basket of all costs no more than reading it.
+    """
+    # A class is named by a 128-bit fingerprint of its baskets, so no item's baskets are ever collected.
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))).alias("class")
+    anchor = F.max_by("basket", F.struct("size", "basket")).alias("anchor")
+    items = materialize(cliques.groupBy("item").agg(fingerprint, anchor, F.max("size").alias("anchor_size")))
+    held = materialize(cliques.join(items, "item").select("basket", "class", "anchor").distinct())
+
+    def outside_the_anchor(rows: DataFrame) -> DataFrame:
+        inside = held.selectExpr("basket AS anchor", "class AS other_class")
+        return rows.join(inside, ["anchor", "other_class"], "left_anti")
+
+    hosts = _in_blocks(held.selectExpr("basket", "class AS item"), block_size)
+    away = _in_blocks(held.where("basket != anchor").selectExpr("basket", "struct(class, anchor) AS item"), block_size)
+    visitors = away.join(hosts.selectExpr("basket", "block AS partner"), "basket")
+    met = _across_blocks(visitors, hosts).selectExpr("item.*", "other AS other_class").distinct()
+
+    class_sizes = splittable(items.groupBy(F.col("class").alias("other_class")).count())
+    gains = outside_the_anchor(met).join(class_sizes, "other_class").groupBy("class").agg(F.sum("count").alias("gain"))
+    in_cliques = items.join(splittable(gains), "class", "left").selectExpr(
+        "item", "anchor_size - 1 + zeroifnull(gain) AS partners"
+    )
+    others = items.selectExpr("item AS other", "class AS other_class")
+    classed = outside_the_anchor(arcs.join(items, "item", "left").join(others, "other", "left"))
+    only_linked = classed.join(met, ["class", "anchor", "other_class"], "left_anti")
+    return union_all([in_cliques, only_linked.selectExpr("item", "1L AS partners")])

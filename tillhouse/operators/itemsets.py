@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import distill, materialize, release
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """The sorted sets of 2 to ``max_size`` ``items`` that lie in at least ``min_baskets`` ``baskets``."""
-    pairs = materialize(_rarest_first(baskets.frequent_pairs(min_baskets), baskets.item_counts))
-    levels = [pairs]
+    item_counts = baskets.item_counts
+    pairs = distill(lambda: _rarest_first(baskets.frequent_pairs(min_baskets), item_counts))
+    levels, stored = [pairs], []
     holders = _holders(pairs, baskets.contents.select("basket", F.array("item").alias("items")), baskets)
     for _ in range(3, max_size + 1):
         holders = materialize(_holders(_candidates(levels[-1], pairs), holders, baskets))
+        release(*stored)
+        stored = [holders]
         counted = holders.groupBy("items").agg(F.count("*").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+    release(*stored)
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, release
 
 # Iterations in one plan share one shuffle of the edges; storing the scores in between keeps the plans short.
 _ITERATIONS_PER_PLAN = 5
@@ -30,13 +30,18 @@ def pagerank(edges: DataFrame, cliques: DataFrame | None, iterations: int, dampi
     even_share = 1 / max(nodes.count(), 1)
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     new_score = ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score")
+    stored = []
     for iteration in range(1, iterations + 1):
         inflows = shares.join(scores, "node").selectExpr("target AS node", "share * score AS inflow")
         if members is not None:
             inflows = inflows.union(_clique_inflows(members, scores))
         scores = inflows.groupBy("node").agg(new_score)
-        is_stored = members is not None or iteration % _ITERATIONS_PER_PLAN == 0
-        scores = materialize(scores) if is_stored else splittable(scores)
+        if members is not None or iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+            release(*stored)
+            stored = [scores]
+        else:
+            scores = splittable(scores)
     return nodes.join(scores, "node")
 
 

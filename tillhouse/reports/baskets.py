@@ -12,7 +12,6 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.reports.measures import revenue
-from tillhouse.storage.scratch import materialize
 
 
 def _order_sizes(mart: DataFrame) -> DataFrame:
@@ -107,7 +106,6 @@ def frequent_sets(baskets: Baskets, min_orders: int, min_support: float, max_siz
 
 def copurchase_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """PageRank of the products, where two are linked as strongly as the number of orders that hold both."""
-    pairs = materialize(baskets.ordinary_pairs())
-    ranks = pagerank(pairs, baskets.oversized.contents if baskets.oversized else None, iterations, damping)
-    neighbours = baskets.partner_counts(pairs).toDF("product_id", "neighbours")
+    ranks = pagerank(baskets.links, baskets.cliques, iterations, damping)
+    neighbours = baskets.partner_counts().toDF("product_id", "neighbours")
     return neighbours.join(ranks.withColumnRenamed("node", "product_id"), "product_id")
