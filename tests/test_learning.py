@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import islice
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from pyspark.ml import PipelineModel
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.making import at, clean_tables, event, frame, item, product, write_sources
 from tillhouse.definitions import definition
-from tillhouse.learning import categories, customer_outlook, jobs, uplift
+from tillhouse.learning import categories, customer_outlook, forecast, jobs, uplift
 from tillhouse.learning.evaluation import LAYER
 from tillhouse.learning.linear import LinearModel
 from tillhouse.learning.segments import Segmentation
@@ -123,9 +124,9 @@ def test_store_forecast(spark, large):
         result.drop("forecast_orders"),
         [(s, day, sold[s, day], sum(sold[s, d - timedelta(28)] for d in days) / 28) for s in stores for day in days],
     )
-    actual, baseline, forecast = np.array([row[2:] for row in rows_of(result)]).T
-    assert forecast.min() >= 0
-    assert ((forecast - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
+    actual, baseline, expected = np.array([row[2:] for row in rows_of(result)]).T
+    assert expected.min() >= 0
+    assert ((expected - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
 
 
 def test_a_flood_of_events_throws_neither_forecast_nor_value(spark, tmp_path):
@@ -139,6 +140,35 @@ def test_a_flood_of_events_throws_neither_forecast_nor_value(spark, tmp_path):
     assert predicted == pytest.approx(184 * 3 * 10, rel=0.3)
 
 
+@pytest.mark.parametrize("factor", [2.5, 4, 20])
+def test_a_sale_week_of_any_size_returns_a_year_later(factor):
+    totals = np.full(638, 100.0)
+    totals[280:287] *= factor
+    curve, _ = forecast.chain_curve(totals, date(2022, 1, 1), horizon_days=28)
+    assert curve[645:652] == pytest.approx(100 * factor, rel=0.05)
+    assert curve[652:] == pytest.approx(100, rel=0.05)
+
+
+def test_both_customer_models_hold_with_a_third_of_the_events_on_one_day(spark, large, tmp_path, target):
+    for name in SOURCE_SCHEMAS:
+        table = pq.read_table(Path(large, f"{name}.parquet"))
+        if name == "raw_events":
+            ids, seconds = (table[column].to_pylist() for column in ("mongo_id", "time_stamp"))
+            moved = [s if crc32(i.encode()) % 3 else at("2023-03-15") + (s or 0) % 86_400 for i, s in zip(ids, seconds)]
+            table = table.set_column(table.column_names.index("time_stamp"), "time_stamp", [moved])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    warehouse = open_warehouse(spark, str(tmp_path), target)
+    warehouse.ensure("fact_sales_order")
+    ((customers,),) = select(str(tmp_path), "count(DISTINCT user_id)", "order_lines", f"WHERE {IS_PAST}")
+    for job in (jobs.predict_repeat_purchase, jobs.predict_customer_value):
+        assert job(spark, str(tmp_path), target).count() == customers
+
+    judged = quality(warehouse, "repeat_purchase") | quality(warehouse, "customer_value")
+    assert all(judged[metric][0] > judged[metric][1] for metric in ("area_under_roc", "top_tenth_revenue_usd")), judged
+    assert judged["share_buying_again"][0] == pytest.approx(judged["share_buying_again"][1], abs=0.1), judged
+    assert 0.5 < judged["total_revenue_usd"][0] / judged["total_revenue_usd"][1] < 2, judged
+
+
 def test_missing_categories(spark, large, target):
     result = jobs.fill_missing_categories(spark, large, target)
     held_out = "WHERE product_id <> -1 AND (category IS NULL OR product_id % 5 = 0)"

@@ -1,14 +1,15 @@
 """Whether a customer will order again, and for how much.
 
-Both models learn from the past alone: they go back one and two horizons, describe each customer as they looked
-then, and see what they did in the horizon that followed.
+Both models learn from the past alone: they go back to several earlier cutoffs, describe each customer as they looked
+then, and see what they did in the horizon that followed. An order counts by how usual its day's traffic was, so that
+one peak day sets neither the level of the predictions nor anyone's recency.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -19,65 +20,102 @@ from tillhouse.operators.ordered import scan_in_order
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
-# All features level off, so neither a reseller's thousands of orders nor a clock reset to 1970 can run away.
 _FEATURES = {
-    "years_quiet": "least(days_quiet, 730) / 365",
-    "log_days_quiet": "log(30 + least(days_quiet, 730))",
-    "years_known": "least(days_known, 365) / 365",
+    "years_quiet": "felt_quiet / 365",
+    "log_days_quiet": "log(30 + felt_quiet)",
+    "years_known": "felt_known / 365",
     "rarity": "1 / sqrt(orders)",
     "is_one_off": "double(orders = 1)",
-    "one_off_years_quiet": "least(days_quiet, 730) / 365 / orders",
+    "one_off_years_quiet": "felt_quiet / 365 / orders",
 }
-# Orders per day over the last year, steadied by half an order in two months.
-_LOG_PACE = "log((orders_last_year + 0.5) / (least(days_known, 365) + 60))"
+# Recent orders per day, steadied by half an order in two months.
+_LOG_PACE = "log((recent_orders + 0.5) / (felt_known + 60))"
+# An order that counts half is as telling as a usual one this many days earlier.
+_HALVING_DAYS = 10
+# The training cutoffs, in horizons before the real one.
+_HORIZONS_BACK = (1, 1.5, 2)
 # A customer's own order value counts as much as the typical one once they have placed this many orders.
 _ORDERS_TO_TRUST = 8
-# Their single largest order counts as at most this many typical ones.
-_FREAK_ORDER_FACTOR = 10
 
 
-def order_days(sales: DataFrame) -> DataFrame:
-    """One row per customer, order and day. Fact rows give its ``amount`` in dollars; order lines leave that 0."""
+@dataclass(frozen=True)
+class Steadying:
+    """How the models are kept from running away with odd data. None of this drops an order or a customer."""
+
+    peak_factor: float = 3.0
+    """The orders of a day together count as at most about this many usual days' worth."""
+    quiet_days: int = 730
+    """Longer silences look alike, so that a clock reset to 1970 stays in range."""
+    recent_days: int = 365
+    """The span over which a customer's pace is measured, and beyond which all customers are equally well known."""
+    largest_order_factor: float = 10.0
+    """A customer's largest order counts as at most this many typical ones."""
+    value_variance: float = 4.0
+    """The most variance that is assumed in the logarithm of order values."""
+
+
+def order_days(sales: DataFrame, steadying: Steadying = Steadying()) -> DataFrame:
+    """One row per customer, order and day. Fact rows give its ``amount`` in dollars; order lines leave that 0.
+
+    Its ``weight`` is close to 1, and falls smoothly as its day gets busier than the four weeks up to it.
+    """
     amount = F.sum("line_total_usd") if "line_total_usd" in sales.columns else F.lit(0)
     dated = sales.dropna(subset=["user_id", "order_date"])
-    return materialize(dated.groupBy("user_id", "order_id", "order_date").agg(amount.alias("amount")))
+    orders = materialize(dated.groupBy("user_id", "order_id", "order_date").agg(amount.alias("amount")))
+    # The window sees one row per day. Decimal weights give the same sums in any order.
+    usual = F.percentile_approx("count", 0.5).over(Window.orderBy(F.unix_date("order_date")).rangeBetween(-28, 0))
+    weight = F.pow(1 + F.pow(F.col("count") / usual / steadying.peak_factor, 4), -0.25)
+    weights = orders.groupBy("order_date").count().select("order_date", weight.cast("decimal(13,12)").alias("weight"))
+    return orders.join(materialize(weights), "order_date")
 
 
-def snapshot(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def snapshot(orders: DataFrame, cutoff: date, horizon_days: int, steadying: Steadying = Steadying()) -> DataFrame:
     """The customers known before ``cutoff``: features from their orders until then, and what they did next.
 
-    ``later_orders``, ``later_amount`` and ``bought_again`` cover the horizon from the cutoff on.
+    ``later_amount`` and ``bought_again`` cover the horizon from the cutoff on, as do the weighted ``later_orders``.
     """
     days_ago = F.datediff(F.lit(cutoff), "order_date")
     sums = (
         orders.withColumn("days_ago", days_ago)
         .where(F.col("days_ago") > -horizon_days)
         .groupBy("user_id", "order_id", F.expr("days_ago > 0 AS is_past"))
-        .agg(F.min("days_ago").alias("latest"), F.max("days_ago").alias("earliest"), F.sum("amount").alias("amount"))
+        .agg(
+            F.min("days_ago").alias("latest"),
+            F.max("days_ago").alias("earliest"),
+            F.sum("amount").alias("amount"),
+            F.max("weight").alias("weight"),
+        )
         .groupBy("user_id")
         .agg(
             F.expr("count_if(is_past) AS orders"),
-            F.expr("count_if(is_past AND latest <= 365) AS orders_last_year"),
+            F.expr(f"double(sum(if(is_past AND latest <= {steadying.recent_days}, weight, 0))) AS recent_orders"),
+            F.expr(f"min(latest - {_HALVING_DAYS} * log2(weight)) FILTER (WHERE is_past) AS felt_quiet"),
             F.expr("min(latest) FILTER (WHERE is_past) AS days_quiet"),
             F.expr("max(earliest) AS days_known"),
             or_zero(F.expr("sum(amount) FILTER (WHERE is_past)")).alias("amount"),
             F.expr("zeroifnull(double(max(amount) FILTER (WHERE is_past))) AS largest_order"),
-            F.expr("count_if(NOT is_past) AS later_orders"),
+            F.expr("double(sum(if(is_past, 0, weight))) AS later_orders"),
             or_zero(F.expr("sum(amount) FILTER (WHERE NOT is_past)")).alias("later_amount"),
         )
+        .withColumn("felt_quiet", F.least("felt_quiet", F.lit(steadying.quiet_days)))
+        .withColumn("felt_known", F.least("days_known", F.lit(steadying.recent_days)))
     )
     derived = {**_FEATURES, "log_pace": _LOG_PACE, "bought_again": "later_orders > 0"}
     return sums.where("orders > 0").selectExpr("*", *(f"{value} AS {name}" for name, value in derived.items()))
 
 
-def _examples(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _examples(orders: DataFrame, cutoff: date, horizon_days: int, steadying: Steadying) -> DataFrame:
     history = orders.where(F.col("order_date") < cutoff)
-    return union_all(snapshot(history, cutoff - timedelta(back * horizon_days), horizon_days) for back in (1, 2))
+    cutoffs = (cutoff - timedelta(round(back * horizon_days)) for back in _HORIZONS_BACK)
+    return union_all(snapshot(history, earlier, horizon_days, steadying) for earlier in cutoffs)
 
 
-def fit_repeat_model(orders: DataFrame, cutoff: date, horizon_days: int) -> LinearModel:
+def fit_repeat_model(
+    orders: DataFrame, cutoff: date, horizon_days: int, steadying: Steadying = Steadying()
+) -> LinearModel:
     """Logistic regression for the chance of another order within the horizon."""
-    return LinearModel.fit(_examples(orders, cutoff, horizon_days), "binomial", "bought_again", list(_FEATURES))
+    examples = _examples(orders, cutoff, horizon_days, steadying).selectExpr("*", "least(later_orders, 1) AS returned")
+    return LinearModel.fit(examples, "binomial", "returned", list(_FEATURES))
 
 
 @dataclass(frozen=True)
@@ -92,12 +130,15 @@ class ValueModel:
     typical_order_value: float
 
     @classmethod
-    def fit(cls, orders: DataFrame, cutoff: date, horizon_days: int) -> "ValueModel":
-        examples = _examples(orders, cutoff, horizon_days)
+    def fit(
+        cls, orders: DataFrame, cutoff: date, horizon_days: int, steadying: Steadying = Steadying()
+    ) -> "ValueModel":
+        examples = _examples(orders, cutoff, horizon_days, steadying)
         order_count = LinearModel.fit(examples, "poisson", "later_orders", list(_FEATURES), offset="log_pace")
         # The mean of a log-normal distribution, which unlike the plain mean shrugs off a few absurd orders.
         values = snapshot(orders, cutoff, horizon_days=0).selectExpr("log(amount / orders) AS value")
-        (typical,) = values.selectExpr("exp(avg(value) + least(var_pop(value), 4) / 2)").first()
+        variance = F.least(F.var_pop("value"), F.lit(steadying.value_variance))
+        (typical,) = values.agg(F.exp(F.avg("value") + variance / 2)).first()
         return cls(order_count, round(typical or 0.0, 2))
 
     @classmethod
@@ -108,9 +149,10 @@ class ValueModel:
         weights = self.order_count.as_rows(table.spark)
         table.replace(weights.withColumn("typical_order_value", F.lit(self.typical_order_value)))
 
-    def prediction(self) -> Column:
+    def prediction(self, steadying: Steadying = Steadying()) -> Column:
         """The expected revenue of a row of a :func:`snapshot`."""
-        excess = F.greatest(F.col("largest_order") - self.typical_order_value * _FREAK_ORDER_FACTOR, F.lit(0.0))
+        believable = self.typical_order_value * steadying.largest_order_factor
+        excess = F.greatest(F.col("largest_order") - believable, F.lit(0.0))
         steadied_amount = F.col("amount") - excess + self.typical_order_value * _ORDERS_TO_TRUST
         order_value = F.greatest(steadied_amount / (F.col("orders") + _ORDERS_TO_TRUST), F.lit(0.0))
         return self.order_count.prediction() * order_value

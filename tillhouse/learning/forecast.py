@@ -18,9 +18,10 @@ from tillhouse.storage.scratch import materialize
 _YEAR_DAYS = 365.25
 _BASELINE_DAYS = 28
 _HALF_LIFE_DAYS = 270
-# A day this many times above or below those around it is an outage or a flood of events, not demand.
-_FREAK_DAY_FACTOR = 3
-_FREAK_DAY_TRUST = 1e-9
+# The scale of the Cauchy loss on a day's logarithmic error: a day that misses the curve by this much counts half.
+_LOSS_SCALE = 0.5
+# The weight of the days before the chain's first sale, which only keeps the equations solvable.
+_UNOPENED = 1e-9
 # The relative noise of a day's total, and how much an ordinary week of the year differs from the others.
 _DAILY_NOISE = 0.15
 _ORDINARY_WEEK = 0.02
@@ -43,8 +44,7 @@ def forecast(history: DataFrame, first_day: date, cutoff: date, horizon_days: in
     totals = np.zeros(known_days)
     for day, total in history.groupBy("day").sum("orders").collect():
         totals[(day - first_day).days] = total
-    trust = _trust_in_days(totals)
-    curve = _chain_curve(totals, trust, first_day, horizon_days)
+    curve, trust = chain_curve(totals, first_day, horizon_days)
     weights = np.pad(trust * 0.5 ** (np.arange(known_days, 0, -1) / _HALF_LIFE_DAYS), (0, horizon_days))
 
     sold = history.selectExpr("store_id", f"datediff(day, DATE '{first_day}') AS n", "orders")
@@ -74,33 +74,27 @@ def judge(forecasts: DataFrame) -> Comparison:
     return Comparison("squared_error", *forecasts.agg(*errors).first())
 
 
-def _trust_in_days(totals: np.ndarray) -> np.ndarray:
-    """1 for an ordinary day, and next to nothing for a freak day or one before the first sale."""
-    around = np.array([np.median(totals[max(n - 14, 0) : n + 15]) for n in range(len(totals))])
-    # A few orders more on both sides keep the chance swings of a small shop from counting as freaks.
-    is_ordinary = np.abs(np.log((totals + 5) / (around + 5))) < np.log(_FREAK_DAY_FACTOR)
-    return np.where(is_ordinary & (totals.cumsum() > 0), 1.0, _FREAK_DAY_TRUST)
+def chain_curve(totals: np.ndarray, first_day: date, horizon_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chain's expected orders on past and coming days, and the weight that each past day has in them.
 
-
-def _chain_curve(totals: np.ndarray, trust: np.ndarray, first_day: date, horizon_days: int) -> np.ndarray:
-    """The chain's expected orders on past and coming days, by ridge regression on the logarithm of its totals.
-
-    Each refit eases the penalty on the weeks that stand out, so that holidays keep their full size while the
-    chance ups and downs of other weeks are smoothed away.
+    This is a ridge regression on the logarithm of the totals, under a loss that gives every day a say, but less the
+    further it lies from the curve. Each refit also eases the penalty on the weeks that stand out. A sale week of any
+    size thus lifts the curve and keeps its weight, while a single day's flood or outage moves it little.
     """
     dates = [first_day + timedelta(n) for n in range(len(totals) + horizon_days)]
     weekdays = np.eye(7)[[day.weekday() for day in dates]]
     weeks = np.eye(53)[[(day.timetuple().tm_yday - 1) // 7 for day in dates]]
     design = np.column_stack([np.ones(len(dates)), np.arange(len(dates)) / _YEAR_DAYS, weekdays, weeks])
-    known = design[: len(totals)]
-    products, moments = (known.T * trust) @ known, (known.T * trust) @ np.log(totals + 0.5)
+    known, observed = design[: len(totals)], np.log(totals + 0.5)
+    trust = is_open = np.where(totals.cumsum() > 0, 1.0, _UNOPENED)
 
     seasons = np.ones(53)
     for _ in range(_SEASON_REFITS):
         penalties = [1e-9, 0.1, *[0.1] * 7, *_DAILY_NOISE**2 / (seasons**2 + _ORDINARY_WEEK**2)]
-        effects = np.linalg.solve(products + np.diag(penalties), moments)
+        effects = np.linalg.solve((known.T * trust) @ known + np.diag(penalties), (known.T * trust) @ observed)
         seasons = effects[-53:]
-    return np.exp(design @ effects)
+        trust = is_open / (1 + ((observed - known @ effects) / _LOSS_SCALE) ** 2)
+    return np.exp(design @ effects), trust
 
 
 def _fit_stores(days: DataFrame) -> DataFrame:

@@ -10,29 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.learning import anomalies, categories, customer_outlook, forecast, uplift
+from tillhouse.learning.customer_outlook import Steadying
 from tillhouse.learning.evaluation import LAYER, report
 from tillhouse.learning.recommender import Recommender, purchases
-from tillhouse.learning.segments import Segmentation
+from tillhouse.learning.segments import Grid, Segmentation
 from tillhouse.plans.warehouse import open_models, open_warehouse
 from tillhouse.reports.customers import rfm_measures
 from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def predict_repeat_purchase(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
     cutoff: date = date(2023, 7, 1),
     horizon_days: int = 184,
+    steadying: Steadying = Steadying(),
 ) -> DataFrame:
     """Each customer's chance of ordering again within the horizon."""
     warehouse = open_warehouse(spark, source_dir, target)
-    orders = customer_outlook.order_days(warehouse["stg_sales_orders"])
-    model = customer_outlook.fit_repeat_model(orders, cutoff, horizon_days)
+    orders = customer_outlook.order_days(warehouse["stg_sales_orders"], steadying)
+    model = customer_outlook.fit_repeat_model(orders, cutoff, horizon_days, steadying)
     model.save(warehouse.table("repeat_purchase_model", LAYER))
 
-    scores = customer_outlook.snapshot(orders, cutoff, horizon_days).select(
+    scores = customer_outlook.snapshot(orders, cutoff, horizon_days, steadying).select(
         "user_id",
         F.col("orders").alias("history_orders"),
         F.date_sub(F.lit(cutoff), "days_quiet").alias("last_order_date"),
@@ -44,43 +47,55 @@ def predict_repeat_purchase(
     return scores
 
 
+@scratch_scope()
 def predict_customer_value(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
     cutoff: date = date(2023, 7, 1),
     horizon_days: int = 184,
+    steadying: Steadying = Steadying(),
 ) -> DataFrame:
     """Each customer's expected revenue within the horizon."""
     warehouse = open_warehouse(spark, source_dir, target)
-    orders = customer_outlook.order_days(open_models(spark, source_dir, target)["fact_sales_order"])
-    model = customer_outlook.ValueModel.fit(orders, cutoff, horizon_days)
+    orders = customer_outlook.order_days(open_models(spark, source_dir, target)["fact_sales_order"], steadying)
+    model = customer_outlook.ValueModel.fit(orders, cutoff, horizon_days, steadying)
     model.save(warehouse.table("customer_value_model", LAYER))
 
-    values = customer_outlook.snapshot(orders, cutoff, horizon_days).select(
+    values = customer_outlook.snapshot(orders, cutoff, horizon_days, steadying).select(
         "user_id",
         F.col("amount").alias("past_revenue_usd"),
         F.col("later_amount").alias("actual_revenue_usd"),
-        model.prediction().alias("predicted_revenue_usd"),
+        model.prediction(steadying).alias("predicted_revenue_usd"),
     )
     values = warehouse.save(LAYER, "customer_value", values)
     report(warehouse, "customer_value", *customer_outlook.judge_value_model(values))
     return values
 
 
+@scratch_scope()
 def recommend_products(
-    spark: SparkSession, source_dir: str, target: str | None = None, cutoff: date = date(2023, 7, 1), count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    cutoff: date = date(2023, 7, 1),
+    count: int = 10,
+    full_weight_products: int = 20,
 ) -> DataFrame:
-    """The products to offer each customer next."""
+    """The products to offer each customer next.
+
+    A customer with more than ``full_weight_products`` shapes the groups of taste no more than one with that many.
+    """
     warehouse = open_warehouse(spark, source_dir, target)
     lines = warehouse["stg_sales_orders"]
-    recommender = Recommender(purchases(lines.where(F.col("order_date") < cutoff)))
+    recommender = Recommender(purchases(lines.where(F.col("order_date") < cutoff)), full_weight_products)
     offers = warehouse.save(LAYER, "recommendations", recommender.offers(count))
     later = purchases(lines.where(F.col("order_date") >= cutoff))
     report(warehouse, "recommendations", recommender.judge(offers, later, count))
     return offers
 
 
+@scratch_scope()
 def forecast_store_orders(
     spark: SparkSession,
     source_dir: str,
@@ -102,6 +117,7 @@ def forecast_store_orders(
     return days
 
 
+@scratch_scope()
 def fill_missing_categories(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """A category for each product that has none, and for a held-out fifth of the others to show how well that works."""
     warehouse = open_warehouse(spark, source_dir, target)
@@ -116,17 +132,24 @@ def fill_missing_categories(spark: SparkSession, source_dir: str, target: str |
     return guesses.selectExpr("product_id", "role", "category AS actual_category", "predicted_category", "confidence")
 
 
+@scratch_scope()
 def customer_segments(
-    spark: SparkSession, source_dir: str, target: str | None = None, as_of: date = date(2024, 1, 1), segments: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    as_of: date = date(2024, 1, 1),
+    segments: int = 5,
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """Each customer's segment by recency, frequency and spending, numbered by rising mean revenue."""
     warehouse = open_warehouse(spark, source_dir, target)
     customers = materialize(rfm_measures(open_models(spark, source_dir, target).mart(), as_of))
-    segmentation = Segmentation.fit(customers, segments)
+    segmentation = Segmentation.fit(customers, segments, grid)
     segmentation.save(warehouse.table("segment_model", LAYER))
     return warehouse.save(LAYER, "customer_segments", segmentation.assign(customers))
 
 
+@scratch_scope()
 def order_anomaly_scores(
     spark: SparkSession, source_dir: str, target: str | None = None, threshold: float = 6.0
 ) -> DataFrame:
@@ -144,7 +167,8 @@ def promotion_uplift_estimate(
     first_day: date = date(2022, 1, 1),
     as_of: date = date(2024, 1, 1),
     follow_up_days: int = 180,
+    min_propensity: float = uplift.MIN_PROPENSITY,
 ) -> DataFrame:
     """How much more a customer spends later because their first order came with a gift."""
     mart = open_models(spark, source_dir, target).mart()
-    return uplift.estimate(uplift.first_orders(mart, first_day, as_of, follow_up_days))
+    return uplift.estimate(uplift.first_orders(mart, first_day, as_of, follow_up_days), min_propensity)

@@ -15,7 +15,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import matching
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.reports.measures import top
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import distill, materialize, release
 
 _PURCHASE = ["user_id", "product_id"]
 
@@ -23,8 +23,6 @@ _GROUPS = 12
 _PASSES = 3
 # Every group is credited with this many buyers of every product, so that a rare product decides little.
 _PRIOR_BUYERS = 2
-# A customer with more products than this shapes the groups no more than one with this many.
-_FULL_WEIGHT_PRODUCTS = 20
 # Weights and evidence are summed as whole millionths, which gives the same sums in any order.
 _UNIT = 1_000_000
 _RANKS_PER_ROW = 1_000
@@ -38,10 +36,11 @@ def purchases(lines: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """Learns from a ``history`` of :func:`purchases`."""
+    """Learns from a ``history`` of :func:`purchases`. No customer weighs more than ``full_weight_products``."""
 
-    def __init__(self, history: DataFrame):
+    def __init__(self, history: DataFrame, full_weight_products: int):
         self._history = history
+        self._full_weight_products = full_weight_products
         self._buyers = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
         self._customers = self._group_customers()
         self._rankings = self._rank_products()
@@ -76,11 +75,17 @@ class Recommender:
         if not seeds:
             return literal_rows(self._history.sparkSession, [], "user_id string, products bigint, taste int")
         odds = F.array(*(F.count_if(F.col("product_id") == seed) for seed in seeds))
-        members = _memberships(self._history.groupBy("user_id").agg(F.count("*").alias("products"), odds.alias("odds")))
+        customers = self._history.groupBy("user_id").agg(F.count("*").alias("products"), odds.alias("odds"))
+        members = materialize(_memberships(customers, self._full_weight_products))
         for _ in range(_PASSES):
-            members = _memberships(self._odds(members, len(seeds)))
+            members = self._regroup(members, len(seeds))
         return members.selectExpr("user_id", "products", "int(array_position(weights, array_max(weights))) AS taste")
 
+    def _regroup(self, members: DataFrame, groups: int) -> DataFrame:
+        improved = distill(lambda: _memberships(self._odds(members, groups), self._full_weight_products))
+        release(members)
+        return improved
+
     def _odds(self, members: DataFrame, groups: int) -> DataFrame:
         """How well each group explains each customer's products, judged by the other buyers of those products."""
         weighted = self._history.join(members, "user_id")
@@ -131,8 +136,8 @@ def _log_likelihood(group: int, share: float) -> Column:
     return F.sum(F.floor(per_product * _UNIT)) / _UNIT + math.log(share)
 
 
-def _memberships(customers: DataFrame) -> DataFrame:
+def _memberships(customers: DataFrame, full_weight_products: int) -> DataFrame:
     """Turn each customer's ``odds`` into the ``weights`` with which their products count for the groups."""
-    total = f"{_UNIT} * least(1, {_FULL_WEIGHT_PRODUCTS} / products)"
+    total = f"{_UNIT} * least(1, {full_weight_products} / products)"
     scaled = customers.selectExpr("*", f"{total} / greatest(aggregate(odds, 0D, (a, b) -> a + b), 1) AS scale")
-    return materialize(scaled.selectExpr("user_id", "products", "transform(odds, o -> ceil(o * scale)) AS weights"))
+    return scaled.selectExpr("user_id", "products", "transform(odds, o -> ceil(o * scale)) AS weights")

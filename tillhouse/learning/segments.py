@@ -13,15 +13,22 @@ from tillhouse.storage.table import Table
 
 MEASURES = ("recency_days", "orders", "revenue_usd")
 
-# K-means runs on a grid of this many cells per standard deviation, each weighted by its customers. That bounds the
-# work of an iteration, and gives the same start whatever the order and partitioning of the customers.
-_CELLS_PER_DEVIATION = 50
-_GRID_PARTITIONS = 8
 _PLACES = 10
 
 Point = Sequence[float]
 
 
+@dataclass(frozen=True)
+class Grid:
+    """K-means runs on the cells of a grid, each weighted by its customers, who are then assigned by their exact points.
+
+    That bounds the work of an iteration, and gives the same start whatever the order and partitioning of the customers.
+    """
+
+    cells_per_deviation: int = 50
+    partitions: int = 8
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """A customer's point is their logarithmic measures less ``means`` and divided by ``deviations``.
@@ -36,14 +43,14 @@ class Segmentation:
     centres: Sequence[Point]
 
     @classmethod
-    def fit(cls, customers: DataFrame, segments: int) -> "Segmentation":
+    def fit(cls, customers: DataFrame, segments: int, grid: Grid = Grid()) -> "Segmentation":
         moments = [F.array(*(_steady(moment(value)) for value in _logarithms())) for moment in (F.avg, F.stddev_pop)]
         count, means, deviations = customers.agg(F.count("*"), *moments).first()
         if not count:
             return cls(means, deviations, [means], [means])
 
         point = _point(means, deviations)
-        anchors = _cluster_grid(customers, point, segments)
+        anchors = _cluster_grid(customers, point, segments, grid)
         clusters = (
             customers.groupBy(_nearest(point, anchors).alias("cluster"))
             .agg(F.avg("revenue_usd").alias("revenue"), F.array(*(_steady(F.avg(x)) for x in point)).alias("centre"))
@@ -92,9 +99,9 @@ def _nearest(point: list[Column], anchors: Sequence[Point]) -> Column:
     return F.array_min(F.array(*options))["n"]
 
 
-def _cluster_grid(customers: DataFrame, point: list[Column], clusters: int) -> list[Point]:
-    cell = F.array(*(F.rint(value * _CELLS_PER_DEVIATION) for value in point)).alias("cell")
-    cells = customers.groupBy(cell).count().repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
+def _cluster_grid(customers: DataFrame, point: list[Column], clusters: int, layout: Grid) -> list[Point]:
+    cell = F.array(*(F.rint(value * layout.cells_per_deviation) for value in point)).alias("cell")
+    cells = customers.groupBy(cell).count().repartition(layout.partitions, "cell").sortWithinPartitions("cell")
     grid = cells.select(array_to_vector(F.col("cell")).alias("features"), "count").cache()
     try:
         if grid.count() <= clusters:
@@ -103,4 +110,4 @@ def _cluster_grid(customers: DataFrame, point: list[Column], clusters: int) -> l
             centres = KMeans(k=clusters, weightCol="count", maxIter=100, tol=0.05, seed=1).fit(grid).clusterCenters()
     finally:
         grid.unpersist()
-    return [(centre / _CELLS_PER_DEVIATION).tolist() for centre in centres]
+    return [(centre / layout.cells_per_deviation).tolist() for centre in centres]

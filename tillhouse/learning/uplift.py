@@ -18,7 +18,7 @@ from tillhouse.storage.scratch import materialize
 
 _CONFOUNDERS = ("log_first_value", "log_first_units", "store_gift_odds", "month_gift_odds")
 # A chance closer to 0 or 1 than this would let a single customer outweigh hundreds.
-_MIN_PROPENSITY = 0.02
+MIN_PROPENSITY = 0.02
 _NORMAL_95 = 1.96
 
 
@@ -52,14 +52,15 @@ def first_orders(mart: DataFrame, first_day: date, as_of: date, follow_up_days:
     )
 
 
-def estimate(customers: DataFrame) -> DataFrame:
+def estimate(customers: DataFrame, min_propensity: float = MIN_PROPENSITY) -> DataFrame:
     """The mean effect of a gift in dollars, with its standard error and 95% interval, by three methods.
 
     ``unadjusted`` compares the two groups as they are. ``propensity_weighted`` weights each customer by how
     unlikely their group was for them. ``doubly_robust`` also predicts spending with and without a gift, and is
     right if either that model or the one of the propensity is. Effects are null unless both groups have customers.
+    In the weights, a customer's chance of their own group counts as at least ``min_propensity``.
     """
-    modelled = materialize(_with_models(materialize(customers)))
+    modelled = materialize(_with_models(materialize(customers), min_propensity))
     spent, weight = F.col("later_revenue"), F.col("weight")
     surprise = spent - F.when(F.col("got_gift"), F.col("with_gift")).otherwise(F.col("without_gift"))
     return union_all(
@@ -93,7 +94,7 @@ def _compare_groups(customers: DataFrame, method: str, value: Column, weight: Co
     ).withColumns({"low_usd": F.col("uplift_usd") - margin, "high_usd": F.col("uplift_usd") + margin})
 
 
-def _with_models(customers: DataFrame) -> DataFrame:
+def _with_models(customers: DataFrame, min_propensity: float) -> DataFrame:
     """Add each customer's inverse-propensity ``weight`` and their predicted spending with and without a gift."""
     described = customers
     for group in ("store", "month"):
@@ -107,4 +108,4 @@ def _with_models(customers: DataFrame) -> DataFrame:
         name: LinearModel.fit(described.where(group), "gaussian", "later_revenue", _CONFOUNDERS).prediction()
         for name, group in (("with_gift", "got_gift"), ("without_gift", "NOT got_gift"))
     }
-    return described.withColumns({"weight": 1 / F.greatest(chance_of_own_group, F.lit(_MIN_PROPENSITY)), **spending})
+    return described.withColumns({"weight": 1 / F.greatest(chance_of_own_group, F.lit(min_propensity)), **spending})
