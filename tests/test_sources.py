@@ -178,10 +178,26 @@ def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path, settings, m
     for name in ("a.jsonl", "b.jsonl"):
         (tmp_path / name).write_text("".join(f"line {n}\n" for n in range(1, 201)))
     expected = [(n, name, f"line {n}") for name in ("a.jsonl", "b.jsonl") for n in range(1, 201)]
-    assert_same_rows(read_export_files(spark, str(tmp_path)), expected)
+    lines = read_export_files(spark, str(tmp_path))
+    within_folder = f"substring_index(file_name, '{tmp_path}/', -1)"
+    assert_same_rows(lines.selectExpr("line_id", within_folder, "json_text"), expected)
 
 
 def test_export_files_are_ingested_from_a_folder(spark, tmp_path):
     (tmp_path / "events.jsonl").write_bytes(b'{"mongo_id": "a"}\r\n\r\n{"mongo_id": "b"}')
     lines = ingest_event_export(spark, str(tmp_path), export_dir=str(tmp_path)).select("line_id", "status", "mongo_id")
     assert_same_rows(lines, [(1, "loaded", "a"), (2, "quarantined", None), (3, "loaded", "b")])
+
+
+def test_files_of_one_name_both_load_and_a_changed_file_is_refused(spark, tmp_path, target):
+    def ingested(folder: str, *ids: str):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "events.json").write_text("".join(f'{{"mongo_id": "{each}"}}\n' for each in ids))
+        lines = ingest_event_export(spark, str(tmp_path), target, str(tmp_path / folder))
+        return sorted(row.mongo_id for row in lines.collect())
+
+    assert ingested("monday", "a") == ["a"]
+    assert ingested("tuesday", "b") == ["a", "b"]
+    with pytest.raises(SourceError, match="Line 1 of .*monday/events.json has changed"):
+        ingested("monday", "x", "y")
+    assert ingested("monday", "a", "c") == ["a", "b", "c"]

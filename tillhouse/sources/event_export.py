@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import matching
 from tillhouse.operators.ordered import scan_in_order
+from tillhouse.sources.raw import SourceError
 from tillhouse.sources.schemas import CART_ITEM, TRACKER_EVENT
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.table import Table
@@ -16,9 +18,12 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files in ``path``, numbered from 1 in each file. A large file is read in many parts."""
+    """The lines of the files in ``path``, numbered from 1 in each file. A large file is read in many parts.
+
+    ``file_name`` is the whole path, since exports in different folders often share their names.
+    """
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("json_text"),
@@ -55,19 +60,24 @@ def ingest(lines: DataFrame, events: Table, quarantine: Table) -> None:
     """Add the events of good lines to ``events``, and bad lines with their reason to ``quarantine``.
 
     A line is known by its file and number. Each table takes only lines that it does not hold yet, so loading the
-    same files again adds nothing, even after a run that stopped between the two tables.
+    same files again adds nothing, even after a run that stopped between the two tables. A file may grow, but if a
+    line that was loaded has changed, ``SourceError`` is raised and nothing is added.
     """
     with scratch_scope():
-        bad_text = F.when(F.isnotnull("reason"), F.col("json_text"))
-        parsed = materialize(parse_lines(lines).withColumn("json_text", bad_text))
-        _append_new_lines(events, parsed.where("reason IS NULL").select(*_LINE, "event.*"))
-        _append_new_lines(quarantine, parsed.where("reason IS NOT NULL").select(*_LINE, "json_text", "reason"))
-
-
-def _append_new_lines(table: Table, rows: DataFrame) -> None:
-    if table.exists():
-        rows = rows.join(matching(table.read(), rows, "file_name"), _LINE, "left_anti")
-    table.append(rows)
+        kept = {"line_hash": F.xxhash64("json_text"), "json_text": F.when(F.isnotnull("reason"), F.col("json_text"))}
+        parsed = materialize(parse_lines(lines).withColumns(kept))
+        if loaded := [table.read().select(*_LINE, "line_hash") for table in (events, quarantine) if table.exists()]:
+            parsed = _new_lines(parsed, union_all(loaded))
+        events.append(parsed.where("reason IS NULL").select(*_LINE, "line_hash", "event.*"))
+        quarantine.append(parsed.where("reason IS NOT NULL").select(*_LINE, "line_hash", "json_text", "reason"))
+
+
+def _new_lines(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    known = matching(loaded, parsed, "file_name").withColumnRenamed("line_hash", "loaded_hash")
+    unseen = materialize(parsed.join(known, _LINE, "left").where("NOT line_hash <=> loaded_hash"))
+    if changed := unseen.where("loaded_hash IS NOT NULL").select(*_LINE).first():
+        raise SourceError(f"Line {changed.line_id} of {changed.file_name} has changed since it was loaded")
+    return unseen
 
 
 def _is_one_object(text: Column) -> Column:
