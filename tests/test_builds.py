@@ -2,14 +2,21 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.making import event, item, product, rate
+from tests.making import event, frame, item, product, rate
 from tillhouse.models.options import ModelOptions
 from tillhouse.models.registry import TABLES
 from tillhouse.plans.build import build
-from tillhouse.plans.jobs import reload_rates_and_rebuild
+from tillhouse.plans.comparison import differences
+from tillhouse.plans.jobs import (
+    build_with_quarantine,
+    compare_builds,
+    publish_warehouse_catalog,
+    reload_rates_and_rebuild,
+)
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.quality.outcomes import ChecksFailed
 from tillhouse.quality.suite import CHECKS
@@ -29,6 +36,10 @@ def test_a_second_build_leaves_no_row_of_the_first(spark, warehouse_of):
     assert_same_rows(spark.sql("SELECT user_id, order_date FROM mart_sales"), [("cy", None)])
     for model in ("dim_customer", "stg_sales_orders", "staging.stg_sales_orders"):
         assert_same_rows(spark.table(model).select("user_id"), [("cy",)])
+    for name in TABLES:
+        path, rows = warehouse.table(name).path, warehouse[name].toArrow()
+        assert_same_rows(spark.read.parquet(path).select(*rows.column_names), rows)
+        assert duckdb.sql(f"SELECT count(*) FROM '{path}/**/*.parquet'").fetchall() == [(len(rows),)]
 
 
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path, target):
@@ -77,7 +88,9 @@ def test_the_gate_carries_on_after_a_warning_and_stops_only_what_needs_an_error(
     unusual = {name: model.status for name, model in result.models.items() if model.status != "pass"}
     assert unusual == {"dim_product": "error", "fact_sales_order": "skipped", "mart_sales": "skipped"}
     assert versions(warehouse) == dict.fromkeys(TABLES, 2) | {"fact_sales_order": 1, "mart_sales": 1}
-    outcomes = warehouse.table("check_outcomes", "quality").read().groupBy("status").count()
+    recorded = warehouse.table("check_outcomes", "quality").read()
+    assert dict(rows_of(recorded.groupBy("run_id").count())) == {1: 80, 2: 80}
+    outcomes = recorded.where("run_id = 2").groupBy("status").count()
     assert dict(rows_of(outcomes)) == {"pass": 55, "error": 1, "skipped": 24}
     with pytest.raises(ChecksFailed, match="dim_product"):
         result.raise_if_failed()
@@ -90,3 +103,73 @@ def test_new_rates_rewrite_only_what_depends_on_them(spark, warehouse_of):
     rewritten = [name for name, version in versions(warehouse).items() if version > 1]
     assert rewritten == ["dim_currency_rate", "fact_sales_order", "mart_sales"]
     assert_same_rows(warehouse.mart().select("exchange_rate_to_usd", "line_total_usd"), [(1, 10), (2, 20)])
+
+
+def test_quarantined_rows_are_stored_whole_and_the_rest_is_built_without_them(spark, warehouse_of):
+    in_euros = event(order_id="euro", cart_products=[item(currency="€")])
+    events = [event(), event(order_id="bare", time_stamp=None), in_euros]
+    rates = [rate("USD", "1"), rate("EUR", "0")]
+    warehouse = warehouse_of(raw_events=events, raw_products=[product(max_price=1.0)], currency_rates=rates)
+    report = build_with_quarantine(spark, warehouse.sources.folder, warehouse.target)
+    assert_same_rows(
+        report.where("quarantined_rows > 0"),
+        [
+            ("stg_sales_orders", 2, 1, None, None),
+            ("dim_product", 1, 1, None, None),
+            ("dim_currency_rate", 1, 1, None, None),
+            ("fact_sales_order", 1, 1, 10, 10),
+        ],
+    )
+    for model, expected in [
+        ("stg_sales_orders", ("bare", ["not_null:order_date", "not_null:event_ts"])),
+        ("fact_sales_order", ("euro", ["relationships:currency_code"])),
+    ]:
+        assert_same_rows(warehouse.table(model, "quarantine").read().select("order_id", "failed_checks"), [expected])
+    assert_same_rows(warehouse.mart().select("product_key"), [(-1,)])
+
+
+@pytest.mark.parametrize("events", [[event(), event(time_stamp=None, email_address="")], []])
+def test_the_catalog_describes_every_column_as_an_outside_reader_finds_it(spark, warehouse_of, events):
+    warehouse = warehouse_of(raw_events=events)
+    entries = publish_warehouse_catalog(spark, warehouse.sources.folder, warehouse.target).collect()
+    assert len(entries) == 139 and all(entry.model_description and entry.column_description for entry in entries)
+    (day,) = [entry for entry in entries if entry[:2] == ("mart_sales", "order_date")]
+    assert (*day[2:5], *day[7:]) == ("marts", 5, "date", "marts/mart_sales", len(events), len(events) // 2)
+    for published in (spark.read.parquet(f"{warehouse.target}/dimensions/dim_product"), spark.table("stg_products")):
+        assert all(field.metadata["comment"] for field in published.schema)
+
+
+def test_differences_count_repeats_and_compare_sets_of_values(spark):
+    nan, schema = float("nan"), "key int, b string, a double"
+    same = [(1, None, nan), (1, None, nan)]
+    old = [(2, "x", 1.0), (3, "x", 1.0), (4, "x", 1.0), (4, "y", 2.0), (5, "", 1.0), (None, "x", 1.0)]
+    new = [(6, "x", 1.0), (3, "x", 1.0), (3, "x", 1.0), (4, "x", 2.0), (4, "y", 1.0), (5, None, nan), (None, "X", 1.0)]
+    assert_same_rows(
+        differences(frame(spark, same + old, schema), frame(spark, new + same, schema), "key"),
+        [
+            ("2", "removed", 1, 0, []),
+            ("3", "changed", 1, 2, []),
+            ("4", "changed", 2, 2, []),
+            ("5", "changed", 1, 1, ["a", "b"]),
+            ("6", "added", 0, 1, []),
+            (None, "changed", 1, 1, ["b"]),
+        ],
+    )
+
+
+def test_two_builds_are_compared_and_left_untouched(spark, warehouse_of, tmp_path):
+    first, builds = event(), []
+    for name, events in (("old", [first]), ("new", [first, event()])):
+        builds.append(open_warehouse(spark, warehouse_of(raw_events=events).sources.folder, str(tmp_path / name)))
+        build(builds[-1])
+    found = compare_builds(spark, builds[0].sources.folder, old=builds[0].target, new=builds[1].target)
+    assert_same_rows(
+        found.select("model", "change", "changed_columns"),
+        [
+            ("dim_customer", "changed", ["total_orders"]),
+            ("fact_sales_order", "added", []),
+            ("mart_sales", "added", []),
+            ("mart_sales", "changed", ["customer_lifetime_orders"]),
+        ],
+    )
+    assert [set(versions(each).values()) for each in builds] == [{1}, {1}]

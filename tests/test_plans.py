@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.making import NOON, event, source_frame
 from tillhouse.incremental.fact_loads import LOOKUP_TABLES, fact_rows, stage
+from tillhouse.job_index import all_jobs
 from tillhouse.models.mart import DIMENSIONS
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.reports import dashboard, jobs
@@ -18,6 +19,13 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_in(formatted_plan: str, path: str) -> int:
+    """How often a plan that has run scanned the path. Its first draft, which is printed too, does not count."""
+    tree, *nodes = formatted_plan.split("\n\n")
+    final = tree.partition("== Initial Plan ==")[0]
+    return sum(final.count(node.split()[0]) for node in nodes if path in node)
+
+
 def split_keys(sales) -> set[str]:
     """Compute all of the skewed sales, and name the keys of the joins in which Spark split a hot partition."""
     checksum = sales.agg(F.count("*"), F.max(F.xxhash64("*")))
@@ -68,6 +76,19 @@ def test_a_report_reads_the_events_once_and_only_what_it_needs(spark, sample):
     assert "raw_products" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", ["cleaning_repair_impact", "mart_sales", "new_vs_returning_customers", "build_with_quality_gate"]
+)
+def test_a_whole_job_scans_the_events_once(spark, warehouse_of, job):
+    source = warehouse_of().sources.folder
+    history = spark._jsparkSession.sharedState().statusStore()
+    all_jobs()[job](spark, source).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = history.executionsList().takeRight(150)
+    plans = [recent.apply(number).physicalPlanDescription() for number in range(recent.size())]
+    assert sum(scans_in(plan, f"{source}/raw_events.parquet") for plan in plans) == 1
+
+
 def test_a_price_is_parsed_once(spark, sample):
     plan = plan_of(jobs.top_products_by_revenue(spark, sample))
     assert sum("regexp_replace" in line for line in plan.splitlines()) == 1

@@ -7,6 +7,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import event, item, product
+from tillhouse.models.options import REPAIRS, ModelOptions
+from tillhouse.plans.build import build
+from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.quality import checks, jobs
 from tillhouse.quality.outcomes import ChecksFailed
 from tillhouse.quality.runner import failing_rows, run_checks
@@ -64,3 +67,16 @@ def test_failed_rows_are_stored_with_their_check(spark, warehouse_of):
         ("facts", "fact_sales_order", "product_key", "relationships", "warn", "unknown"),
         ("facts", "fact_sales_order", "store_id", "not_null", "error", "no store"),
     ]
+
+
+@pytest.mark.parametrize("repair", REPAIRS)
+def test_audits_follow_the_stored_options(spark, warehouse_of, target, repair):
+    cart = [item(price="Free"), item(price="Free"), item(price="1,234,56 €"), item("2"), item(amount=0)]
+    source = warehouse_of(raw_events=[event(cart_products=cart)]).sources.folder
+    warehouse = open_warehouse(spark, source, target, ModelOptions().repairing(repair))
+    build(warehouse, ["staging"])
+    staged = warehouse["stg_sales_orders"].count()
+    assert staged == {"free_as_zero": 4, "strip_suffix": 1}.get(repair, 2)
+    assert staged + jobs.rejected_order_lines(spark, source, target).count() == len(cart)
+    repeated = jobs.duplicate_fact_keys(spark, source, target).select("fact_rows")
+    assert_same_rows(repeated, [(3,)] if repair == "free_as_zero" else [])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.making import frame
+from tillhouse.storage.files import Files
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.scratch import materialize, scratch_scope, shared_folder
+from tillhouse.storage.scratch import distill, materialize, release, scratch_scope, shared_folder
 from tillhouse.storage.table import Table, TableNotPublished
 
 MONDAY, TUESDAY = date(2023, 1, 2), date(2023, 1, 3)
@@ -50,12 +51,38 @@ def test_replace_days_leaves_the_files_of_other_days(table, days):
     assert local_files(table.read([MONDAY])) == monday
 
 
-def test_a_reader_keeps_the_version_that_it_opened(table, days):
+def test_a_table_is_rewritten_from_itself_and_a_plain_reader_sees_only_the_new_rows(spark, table, days):
     table.replace(days((MONDAY, 1)))
-    opened = table.read()
-    table.replace(opened.withColumn("n", F.col("n") + 1))
-    assert_same_rows(opened, [(MONDAY, 1)])
+    table.replace(table.read().withColumn("n", F.col("n") + 1))
     assert_same_rows(table.read(), [(MONDAY, 2)])
+    assert_same_rows(spark.read.parquet(table.path), [(MONDAY, 2)])
+    assert_same_rows(spark.read.parquet(*table.superseded_folders()), [(MONDAY, 1)])
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_write_that_dies_among_its_renames_is_finished_by_the_next_use(spark, table, days, monkeypatch, renames):
+    table.replace(days((MONDAY, 1), (TUESDAY, 2), (None, 3)), day_column="day")
+    move, allowed = Files.move, iter(range(renames))
+
+    def move_or_die(files, path, destination):
+        if next(allowed, None) is None:
+            raise ConnectionError("the cluster went away")
+        move(files, path, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Files, "move", move_or_die)
+        table.replace_days(days((MONDAY, 4), (TUESDAY, 5)), label="load")
+    assert table.has("load")
+    assert_same_rows(spark.read.parquet(table.path).select("day", "n"), [(MONDAY, 4), (TUESDAY, 5), (None, 3)])
+
+
+def test_an_upsert_rewrites_only_the_files_of_its_keys(table, days):
+    table.append(days((MONDAY, 1)))
+    untouched = local_files(table.read())
+    table.append(days((MONDAY, 2), (MONDAY, 3)).coalesce(1))
+    table.upsert(days((TUESDAY, 3), (TUESDAY, 4)), "n")
+    assert_same_rows(table.read(), [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 3), (TUESDAY, 4)])
+    assert untouched < local_files(table.read())
 
 
 def test_a_write_that_dies_changes_nothing(spark, table):
@@ -71,7 +98,7 @@ def test_a_label_is_applied_once(table, days):
     for label, n in (("first", 1), ("second", 2), ("first", 3)):
         table.append(days((MONDAY, n)), day_column="day", label=label)
     assert table.labels() == ["first", "second"]
-    assert_same_rows(table.read_labelled(), [(MONDAY, 1, "first"), (MONDAY, 2, "second")])
+    assert_same_rows(table.read(), [(MONDAY, 1), (MONDAY, 2)])
 
 
 def test_rows_of_another_shape_are_refused(spark, table, days):
@@ -95,12 +122,16 @@ def test_files_are_sorted_by_the_cluster_columns(table, days):
 def test_compaction_merges_files_and_names_what_it_superseded(table, days):
     for n in (1, 2):
         table.append(days((MONDAY, n)), day_column="day")
-    old = local_files(table.read())
-    assert table.superseded_folders() == []
+    old = {file.name for file in local_files(table.read())}
+
+    def superseded() -> set[str]:
+        return {file.name for folder in table.superseded_folders() for file in Path(folder).rglob("*.parquet")}
+
+    assert superseded() == set()
     table.compact()
     assert_same_rows(table.read(), [(MONDAY, 1), (MONDAY, 2)])
     assert len(local_files(table.read())) == 1
-    assert set(map(Path, table.superseded_folders())) == {file.parent.parent for file in old}
+    assert superseded() == old
 
 
 def test_keyed_table_keeps_the_newest_row_across_compactions(spark, target, days):
@@ -121,6 +152,23 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert all(file.exists() for file in outside)
 
 
+def test_only_the_result_of_a_distilled_computation_stays_until_it_is_released(spark):
+    steps = []
+
+    def compute():
+        step = materialize(spark.range(2))
+        steps.extend(local_files(step))
+        return step.where("id = 1")
+
+    result = distill(compute)
+    files = local_files(result)
+    assert result.collect() == [(1,)] and not any(file.exists() for file in steps)
+    release(result)
+    assert not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(spark.range(1))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

@@ -7,10 +7,10 @@ customer's older rows, and a late one may even move their first order date back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.fact_loads import fact_rows, stage
+from tillhouse.incremental.fact_loads import append_facts, fact_rows, stage
 from tillhouse.models import dimensions, mart
 from tillhouse.models.dimensions import CONTACT
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import days_in, union_all
 from tillhouse.operators.joins import matching
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.storage.scratch import materialize, scratch_scope
@@ -29,31 +29,41 @@ def refresh_mart(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     load or build.
     """
     table, log = warehouse.table("mart_sales"), refresh_log(warehouse)
-    if load in table.labels():
+    if table.has(load):
         return
     if unfinished := set(log.labels()) - {*table.labels(), load}:
         raise RuntimeError(f"Run the stopped load {', '.join(unfinished)} again before {load}")
 
     with scratch_scope():
-        lines, stored = stage(warehouse, events), table.read()
+        index, base = warehouse.table("order_days", "logs"), str(table.base_version())
+        if not index.has(base):
+            index.replace(_order_days(table.read()), label=base)
+        lines, stored = stage(warehouse, events), index.read()
         facts = materialize(fact_rows(warehouse, lines))
-        known = warehouse["dim_customer"]
-        before = materialize(matching(known, lines, "user_id"))
+        before = materialize(matching(warehouse["dim_customer"], lines, "user_id"))
         after = materialize(_updated_customers(before, lines, stored))
 
-        new_rows = mart.sales(facts, {"dim_location": warehouse["dim_location"]})
-        log.append(_changes_per_day(stored, new_rows, before, after).withColumn("load", F.lit(load)), label=load)
-        warehouse.publish("dim_customer", known.join(after, "user_id", "left_anti").unionByName(after), load)
+        added = materialize(_order_days(mart.sales(facts, {"dim_location": warehouse["dim_location"]})))
+        log.append(_changes_per_day(stored, added, before, after).withColumn("load", F.lit(load)), label=load)
+        warehouse.table("dim_customer").upsert(after, "user_id", label=load)
+        index.append(added, label=f"{base}-{load}")
         trading = warehouse["dim_store"].select("store_id").union(lines.select("store_id"))
         warehouse.publish("dim_store", dimensions.stores(trading, warehouse["store_directory"]), load)
-        warehouse.table("fact_sales_order").append(facts, label=load)
+        append_facts(warehouse, lines, facts, load)
 
-        # The log has one row per day, so the calendar bounds this list.
-        days = [row.order_date for row in log.read().where(F.col("load") == load).collect()]
+        days = days_in(log.read().where(F.col("load") == load), "order_date")
         restated = mart.with_customer(table.read(days), warehouse["dim_customer"])
         table.replace_days(warehouse.derive("mart_sales", fact_sales_order=facts).unionByName(restated), label=load)
 
 
+def _order_days(rows: DataFrame) -> DataFrame:
+    """The mart's ``rows`` per customer, order and day. Loads look here, and read of the mart only the days they change.
+
+    The first load after a full build makes this table, and every load adds its own rows.
+    """
+    return rows.groupBy("user_id", "order_id", "order_date").agg(F.count("*").alias("rows"))
+
+
 def _updated_customers(customers: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Merge new lines into their customers' rows. An order that the mart already holds is not counted again."""
     order = ["user_id", "order_id"]
@@ -71,11 +81,8 @@ def _updated_customers(customers: DataFrame, lines: DataFrame, stored: DataFrame
     return dimensions.summarize_customers(sightings, F.sum("orders"))
 
 
-def _changes_per_day(stored: DataFrame, new_rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def _changes_per_day(stored: DataFrame, added: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     changed = mart.customer_attributes(before).subtract(mart.customer_attributes(after))
-    restated = matching(stored, changed, "user_id").selectExpr("order_date", "false AS is_new")
-    return (
-        restated.union(new_rows.selectExpr("order_date", "true AS is_new"))
-        .groupBy("order_date")
-        .agg(F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("restated_rows"))
-    )
+    restated = matching(stored, changed, "user_id").selectExpr("order_date", "rows AS restated_rows")
+    days = union_all([added.selectExpr("order_date", "rows AS new_rows"), restated]).groupBy("order_date")
+    return days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("new_rows", "restated_rows")))

@@ -28,6 +28,9 @@ COLUMNS = (
 
 ITEM_KEY_PARTS = ("mongo_id", "product_id")
 
+# The item key is a 60-bit hash, which billions of lines would now and then share; with the order it is safe.
+LINE = ["sales_order_item_key", "order_id"]
+
 
 def with_dollar_amounts(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``price_usd``, ``line_total_usd`` and ``has_rate``. A currency without a rate counts as dollars."""
@@ -62,3 +65,10 @@ def sales(lines: DataFrame, products: DataFrame, addresses: DataFrame, rates: Da
         "product_key": F.coalesce("product_key", F.lit(UNKNOWN_PRODUCT)),
     }
     return related.withColumns(keys).selectExpr(*COLUMNS, *keep)
+
+
+def unknown_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Once each, the :data:`LINE`, ``product_id`` and day of the staged lines whose product the catalog lacks."""
+    orphans = lines.join(products, "product_id", "left_anti")
+    keyed = orphans.withColumn("sales_order_item_key", hash_key(*ITEM_KEY_PARTS))
+    return keyed.select(*LINE, "product_id", "order_date").distinct()

@@ -29,6 +29,7 @@ COLUMNS = """
 """.split()
 
 CUSTOMER_ATTRIBUTES = (*CONTACT, "customer_first_order_date", "customer_lifetime_orders")
+PRODUCT_ATTRIBUTES = tuple(COLUMNS[COLUMNS.index("product_id") : COLUMNS.index("user_id")])
 
 
 def customer_attributes(customers: DataFrame) -> DataFrame:
@@ -98,11 +99,11 @@ def sales(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     for name, join in _JOINS.items():
         if name in dimensions:
             rows = join(rows, dimensions[name])
-    rows = rows.selectExpr(
-        "*",
-        "try_divide(price_usd, quantity) AS unit_price_usd",
-        f"product_key = {UNKNOWN_PRODUCT} AS is_unknown_product",
-        "price_original <=> 0 AS is_free_item",
-    )
+    derived = {
+        "unit_price_usd": "try_divide(price_usd, quantity)",
+        "is_unknown_product": f"product_key = {UNKNOWN_PRODUCT}",
+        "is_free_item": "price_original <=> 0",
+    }
+    rows = rows.withColumns({name: F.expr(value) for name, value in derived.items()})
     present = set(rows.columns)
     return rows.selectExpr(*(name for name in COLUMNS if name in present))

@@ -80,6 +80,7 @@ _IN_BUILD_ORDER = (
         "facts",
         ("stg_sales_orders", "dim_product", "stg_ip_locations", "dim_currency_rate"),
         lambda run, *inputs: fact.sales(*inputs),
+        day_column=mart.DAY_COLUMN,
     ),
     Model(
         "mart_sales",
@@ -131,6 +132,7 @@ class Models:
         self.sources = sources
         self.options = options
         self._planned: dict[str, DataFrame] = {}
+        self._shares_order_lines = False
 
     def __getitem__(self, name: str) -> DataFrame:
         """A model or a raw source."""
@@ -148,8 +150,16 @@ class Models:
 
     def share_order_lines(self, readers: Iterable[str]) -> None:
         """Flatten and parse the events once, now, if several of the models that a job will read are made from them."""
-        if len(set(readers).intersection(select_models(["stg_sales_orders"], downstream=True))) > 1:
+        if not self._shares_order_lines and len(set(readers) & self._made_from_order_lines()) > 1:
             self._planned = {"stg_sales_orders": materialize(self["stg_sales_orders"].drop(*staging.URLS))}
+            self._shares_order_lines = True
+
+    def _made_from_order_lines(self) -> set[str]:
+        return set(select_models(["stg_sales_orders"], downstream=True))
+
+    def unknown_lines(self) -> DataFrame:
+        """The ``product_id`` behind each fact row of an unknown product; the fact itself lacks that id."""
+        return fact.unknown_lines(self["stg_sales_orders"], self["dim_product"])
 
     def mart(self, *needed: str) -> DataFrame:
         """All rows of the mart, with at least the columns of the fact, the location and the dimensions named.
@@ -157,6 +167,8 @@ class Models:
         Leaving out the other dimensions spares a report their joins. The location is always joined, because
         places that share a key add rows.
         """
+        if "dim_customer" in needed:
+            self.share_order_lines(["dim_customer", "fact_sales_order"])
         # The directory says all that the mart shows of a store, without another pass over the events.
         tables = {name: self["store_directory" if name == "dim_store" else name] for name in needed}
         return mart.sales(self["fact_sales_order"], {"dim_location": self["dim_location"], **tables})

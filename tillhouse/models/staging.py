@@ -103,8 +103,8 @@ def order_lines(events: DataFrame, labels: DataFrame, options: ModelOptions = Mo
     )
 
 
-def rejected_items(events: DataFrame, prices: PriceRules = PriceRules()) -> DataFrame:
-    """The cart items that :func:`order_lines` leaves out, with their raw values and the reason."""
+def rejected_items(events: DataFrame, prices: PriceRules = PriceRules(), *keep: str) -> DataFrame:
+    """The cart items that :func:`order_lines` leaves out, with raw values, the reason and any columns to ``keep``."""
     rejected = cart_items(events, prices).where("rejection IS NOT NULL")
     return rejected.selectExpr(
         "mongo_id",
@@ -114,6 +114,7 @@ def rejected_items(events: DataFrame, prices: PriceRules = PriceRules()) -> Data
         "item.price",
         "item.amount",
         "rejection AS reason",
+        *keep,
     )
 
 

@@ -1,7 +1,8 @@
 """Small helpers for putting DataFrames together."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,3 +41,15 @@ def earliest(rows: DataFrame, time: str, less_seconds: int = 0) -> Column:
     """The rows' first whole second, moved back, as a constant with which a filter can skip files of older data."""
     second = rows.agg(F.min(F.unix_seconds(time)) - less_seconds).first()[0]
     return F.timestamp_seconds(F.lit(second).cast("bigint"))
+
+
+def days_in(rows: DataFrame, day: Column | str) -> list[date | None]:
+    """The distinct values of a date column. The calendar bounds this list, however many rows there are."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
+
+
+def commented(rows: DataFrame, comments: Mapping[str, str | None]) -> DataFrame:
+    """The columns named by ``comments``, in that order, each with its comment if it has one."""
+    return rows.select(
+        *(F.col(name).alias(name, metadata={"comment": text}) if text else name for name, text in comments.items())
+    )

@@ -5,25 +5,23 @@ the tables it publishes. Publishing a table and recording it as finished are thu
 can be resumed from what the target holds.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY
 from tillhouse.models.registry import LAYERS, MODELS, select_models
 from tillhouse.models.staging import URLS
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.journal import BuildRequest, Journal
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN, Check
 from tillhouse.quality.outcomes import Outcome, raise_on_errors, record
 from tillhouse.quality.runner import run_checks
 from tillhouse.session import concurrently
+from tillhouse.storage.scratch import materialize, scratch_scope
 
 BUILT, KEPT = "built", "kept"
 
@@ -51,6 +49,8 @@ class BuildResult:
     models: dict[str, ModelResult]
     finished: bool
     """False if the build was told to stop before its last layer."""
+    view_rows: dict[str, int]
+    """The number of rows of each view that the build computed in full."""
 
     @property
     def outcomes(self) -> list[Outcome]:
@@ -85,33 +85,35 @@ def build(
     kept = {name for name in names if resume and build_id in warehouse.table(name).labels()}
     results: dict[str, ModelResult] = {}
 
-    def build_model(name: str, shared: dict[str, DataFrame]) -> ModelResult:
+    def build_model(name: str) -> ModelResult:
         checks = [check for check in gate if check.model == name]
         if any(results[need].status in (ERROR, SKIPPED) for need in MODELS[name].needs if need in results):
             return ModelResult(SKIPPED, [Outcome(check, None) for check in checks])
         if name not in kept:
-            rows = warehouse[name] if MODELS[name].is_view else warehouse.derive(name, **shared)
-            warehouse.publish(name, rows, build_id)
-        return ModelResult(KEPT if name in kept else BUILT, run_checks(warehouse, checks))
+            sharing.publish(name, warehouse[name] if MODELS[name].is_view else sharing.derive(name), build_id)
+        return ModelResult(KEPT if name in kept else BUILT, run_checks(sharing, checks))
 
-    with _shared_order_lines(warehouse, set(names) - kept) as shared:
+    with scratch_scope():
+        shared = _shared_order_lines(warehouse, set(names) - kept, gate)
+        sharing, view_rows = warehouse.showing(**shared), {name: rows.count() for name, rows in shared.items()}
         for layer in LAYERS:
             if stop_before(layer):
                 break
             in_layer = [name for name in names if MODELS[name].layer == layer]
-            built = concurrently(warehouse.spark, partial(build_model, shared=shared), in_layer)
-            results.update(zip(in_layer, built, strict=True))
+            results.update(zip(in_layer, concurrently(warehouse.spark, build_model, in_layer), strict=True))
 
-    result = BuildResult(results, finished=len(results) == len(names))
+    result = BuildResult(results, len(results) == len(names), view_rows)
     if gate:
         record(warehouse, result.outcomes)
     return result
 
 
-def measure(warehouse: Warehouse, models: Iterable[str]) -> DataFrame:
-    """The rows and, where it has any, the revenue of each model as it is published at this moment."""
+def measure(warehouse: Warehouse, models: Iterable[str], view_rows: Mapping[str, int] | None = None) -> DataFrame:
+    """The rows and, where it has any, the revenue of each published model. ``view_rows`` are not counted again."""
 
     def one_row(name: str) -> DataFrame:
+        if name in (view_rows or {}):
+            return literal_rows(warehouse.spark, [(name, view_rows[name])], "model string, row_count bigint")
         rows = warehouse[name]
         revenue = F.sum("line_total_usd") if "line_total_usd" in rows.columns else F.lit(None).cast(MONEY)
         return rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), revenue.alias("revenue_usd"))
@@ -125,14 +127,9 @@ def _sources_read_by(names: list[str]) -> set[str]:
     return {given for name in names + views for given in MODELS[name].inputs if given not in MODELS}
 
 
-@contextmanager
-def _shared_order_lines(warehouse: Warehouse, names: set[str]) -> Iterator[dict[str, DataFrame]]:
-    """Flatten and parse the events once if several of the models are made from them. None needs the long URLs."""
-    if sum("stg_sales_orders" in MODELS[name].inputs for name in names) < 2:
-        yield {}
-        return
-    lines = warehouse["stg_sales_orders"].drop(*URLS).persist(StorageLevel.DISK_ONLY)
-    try:
-        yield {"stg_sales_orders": lines}
-    finally:
-        lines.unpersist()
+def _shared_order_lines(warehouse: Warehouse, names: set[str], gate: Sequence[Check]) -> dict[str, DataFrame]:
+    """Flatten and parse the events once for all models and checks. The long URLs are kept only if one is checked."""
+    if not any("stg_sales_orders" in MODELS[name].inputs for name in names):
+        return {}
+    unused = set(URLS) - {check.column for check in gate}
+    return {"stg_sales_orders": materialize(warehouse["stg_sales_orders"].drop(*unused))}

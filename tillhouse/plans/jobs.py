@@ -6,31 +6,35 @@ from pyspark.sql import functions as F
 from tillhouse.models.rates import revised_sheet
 from tillhouse.models.registry import MODELS, TABLES, select_models
 from tillhouse.operators.frames import literal_rows, side_by_side
+from tillhouse.plans import quarantine
 from tillhouse.plans.build import build, measure
+from tillhouse.plans.catalog import catalog
+from tillhouse.plans.comparison import build_differences
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.quality import monitors
 from tillhouse.quality.checks import ERROR, PASS, SKIPPED, WARN
-from tillhouse.quality.outcomes import count_status, record
+from tillhouse.quality.outcomes import count_status, raise_on_errors, record
 from tillhouse.quality.runner import run_checks
 from tillhouse.quality.suite import CHECKS
+from tillhouse.storage.scratch import materialize, scratch_scope
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build all eleven models, whatever their quality, and measure each as it was published."""
     warehouse = open_warehouse(spark, source_dir, target)
-    build(warehouse)
+    result = build(warehouse)
     layout = [
         (
             name,
             model.layer,
             "view" if model.is_view else "table",
-            len(warehouse.table(name).day_folders()) if model.day_column else None,
+            len(warehouse.table(name).days()) if name == "mart_sales" else None,
         )
         for name, model in MODELS.items()
     ]
     return (
         literal_rows(spark, layout, "model string, layer string, stored_as string, day_partitions bigint")
-        .join(measure(warehouse, MODELS), "model")
+        .join(measure(warehouse, MODELS, result.view_rows), "model")
         .select("model", "layer", "stored_as", "row_count", "revenue_usd", "day_partitions")
     )
 
@@ -50,11 +54,49 @@ def build_with_quality_gate(
     built = [name for name, model in result.models.items() if model.status != SKIPPED]
     return (
         literal_rows(spark, statuses, "model string, status string, checks_failed bigint, checks_skipped bigint")
-        .join(measure(warehouse, built), "model", "left")
+        .join(measure(warehouse, built, result.view_rows), "model", "left")
         .select("model", "status", "row_count", "checks_failed", "checks_skipped")
     )
 
 
+def build_with_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build every model from just the rows that pass its checks, store the others, and account for both.
+
+    All checks are then run on what was published; an error among them raises ``ChecksFailed``.
+    """
+    published = quarantine.build_from_kept_rows(open_warehouse(spark, source_dir, target), CHECKS)
+    outcomes = run_checks(published, CHECKS)
+    record(published, outcomes)
+    raise_on_errors(outcomes)
+    return quarantine.account(published)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, source_dir: str, target: str | None = None, builds: int = 2
+) -> DataFrame:
+    """Publish the warehouse for outside readers, with a stored catalog of every model and column.
+
+    It is built ``builds`` times first. Twice shows that a rebuild neither moves a table nor doubles its rows; 0
+    describes the warehouse as it is.
+    """
+    warehouse = open_warehouse(spark, source_dir, target)
+    for _ in range(builds):
+        build(warehouse)
+    return warehouse.save("catalog", "columns", catalog(warehouse))
+
+
+def compare_builds(
+    spark: SparkSession, source_dir: str, target: str | None = None, old: str = "", new: str = ""
+) -> DataFrame:
+    """What was added, removed or changed between the builds in ``old`` and ``new``, stored in ``target``."""
+    if not old or not new:
+        raise ValueError("Name the folders of both builds, as old and new")
+    builds = (open_warehouse(spark, source_dir, folder) for folder in (old, new))
+    with scratch_scope():
+        found = build_differences(*builds)
+        return open_warehouse(spark, source_dir, target).save("quality", "build_differences", found)
+
+
 def resume_stopped_build(
     spark: SparkSession, source_dir: str, target: str | None = None, stop_before: str = "facts"
 ) -> DataFrame:
@@ -78,7 +120,7 @@ def reload_rates_and_rebuild(spark: SparkSession, source_dir: str, target: str |
         build(warehouse)
     versions = {name: warehouse.table(name).version() for name in TABLES}
     affected = select_models(["dim_currency_rate"], downstream=True)
-    before = measure(warehouse, affected).selectExpr("model", "revenue_usd AS revenue_before_usd")
+    before = materialize(measure(warehouse, affected).selectExpr("model", "revenue_usd AS revenue_before_usd"))
 
     rates = revised_sheet(warehouse["currency_rates"], warehouse["currency_rate_history"])
     build(warehouse.reading(currency_rates=rates), affected)

@@ -1,15 +1,14 @@
 """A warehouse: the models, published in a target folder with one folder per layer."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.models.descriptions import with_comments
 from tillhouse.models.mart import DIMENSIONS
 from tillhouse.models.options import ModelOptions
 from tillhouse.models.registry import MODELS, Models, sources_of
 from tillhouse.plans.journal import Journal
 from tillhouse.sources.raw import Sources
-from tillhouse.storage.scratch import new_folder
+from tillhouse.storage.scratch import new_folder, scratch_scope
 from tillhouse.storage.table import Table
 
 
@@ -28,8 +27,15 @@ class Warehouse(Models):
             return self.table(name).read()
         return super().__getitem__(name)
 
-    def share_order_lines(self, readers: Iterable[str]) -> None:
-        """The models made from the order lines are stored, so there is nothing to share."""
+    def _made_from_order_lines(self) -> set[str]:
+        return {"stg_sales_orders"}
+
+    def unknown_lines(self) -> DataFrame:
+        return self.unknown_lines_table().read()
+
+    def unknown_lines_table(self) -> Table:
+        """Kept beside the fact, so that neither a repair nor a monitor has to go back to the events."""
+        return self.table("unknown_product_lines", "facts")
 
     def mart(self, *needed: str) -> DataFrame:
         return self["mart_sales"]
@@ -42,28 +48,39 @@ class Warehouse(Models):
         """The same warehouse with some of its sources swapped."""
         return Warehouse(self.sources.replacing(**sources), self.target, self.options)
 
+    def showing(self, **views: DataFrame) -> "Warehouse":
+        """The same warehouse, in which these rows stand for the staging views of their names."""
+        warehouse = self.reading()
+        warehouse._planned = self._planned | views
+        return warehouse
+
     def from_sources(self) -> Models:
         """The models as the sources give them now, whatever is stored."""
         return Models(self.sources, self.options)
 
-    def publish(self, name: str, rows: DataFrame, label: str = "") -> None:
-        """Replace a model in full, as a table in the folder of its layer or else as a view.
+    def publish(self, name: str, rows: DataFrame, label: str = "", origin: Models | None = None) -> None:
+        """Replace a model in full, with its column comments, as a table in the folder of its layer or else as a view.
 
         The staging layer is the application's schema of shared views, which ``build_session`` calls ``staging``.
-        In this session, a view also goes by its bare name.
+        In this session, a view also goes by its bare name. ``origin`` is where the rows were derived, if not here.
         """
-        model = MODELS[name]
+        model, rows = MODELS[name], with_comments(name, rows)
         if model.is_view:
             rows.createOrReplaceGlobalTempView(name)
             rows.createOrReplaceTempView(name)
-        else:
-            self.table(name).replace(rows, day_column=model.day_column, cluster_by=model.cluster_by, label=label)
+            return
+        if name == "fact_sales_order":
+            self.unknown_lines_table().replace((origin or super()).unknown_lines(), label=label)
+        self.table(name).replace(rows, day_column=model.day_column, cluster_by=model.cluster_by, label=label)
 
     def publish_from_sources(self, name: str) -> None:
-        """Publish one model straight from the sources, without reading or writing any other table."""
+        """Publish one model straight from the sources, without reading or writing any other model."""
         self.sources.verify(sources_of(name))
         fresh = self.from_sources()
-        self.publish(name, fresh.mart(*DIMENSIONS) if name == "mart_sales" else fresh.derive(name))
+        with scratch_scope():
+            if name == "fact_sales_order":
+                fresh.share_order_lines(["stg_sales_orders", name])
+            self.publish(name, fresh.mart(*DIMENSIONS) if name == "mart_sales" else fresh.derive(name), origin=fresh)
 
     def ensure(self, *names: str) -> None:
         """Publish those of these tables that the warehouse does not have yet."""

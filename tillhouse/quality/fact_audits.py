@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hash_key
+from tillhouse.functions.prices import PriceRules
 from tillhouse.functions.times import month_start
 from tillhouse.models.fact import ITEM_KEY_PARTS, with_dollar_amounts
 from tillhouse.models.registry import Models
@@ -48,10 +49,10 @@ def broken_references(fact: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     return uses.join(missing, key, "left_semi").groupBy(*key).agg(F.count("*").alias("fact_rows"), orders(), revenue())
 
 
-def duplicate_keys(events: DataFrame, addresses: DataFrame) -> DataFrame:
+def duplicate_keys(events: DataFrame, addresses: DataFrame, prices: PriceRules) -> DataFrame:
     """The fact keys that more than one row holds, with the three factors that multiply to that number of rows."""
     lines = (
-        cart_items(events)
+        cart_items(events, prices)
         .where("rejection IS NULL")
         .groupBy(*ITEM_KEY_PARTS, F.col("ip").alias("ip_address"))
         .agg(F.count("*").alias("lines"), F.count_distinct("index").alias("cart_entries"))

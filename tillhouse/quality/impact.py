@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import difference, or_zero, percentage
+from tillhouse.functions.money import MONEY, difference, in_dollars, or_zero, percentage
+from tillhouse.functions.prices import parse_price
 from tillhouse.functions.times import month_start
 from tillhouse.models.fact import with_dollar_amounts
 from tillhouse.models.options import REPAIRS, ModelOptions
 from tillhouse.models.registry import Models
 from tillhouse.models.staging import cart_items, with_currency_code
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import with_totals
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.picks import first_per_key
 from tillhouse.reports.measures import revenue
 from tillhouse.sources.raw import Sources
@@ -18,23 +19,49 @@ from tillhouse.storage.scratch import materialize
 
 
 def repair_effects(sources: Sources) -> DataFrame:
-    """The fact's rows and revenue under the standard rules, under each repair that moves them, and under all."""
+    """The fact's rows and revenue under the standard rules, under each repair that moves them, and under all.
+
+    The carts are flattened once. Each item carries its price and rate under every scenario into one aggregate.
+    """
     repairs = [name for name in REPAIRS if name != "link_unknown_product"]
-    scenarios = {"none": [], **{name: [name] for name in repairs}, "all": repairs}
-    facts = union_all(
-        Models(sources, ModelOptions().repairing(*chosen))["fact_sales_order"].agg(
-            F.lit(name).alias("repair"), F.count("*").alias("fact_rows"), revenue()
-        )
-        for name, chosen in scenarios.items()
-    )
+    chosen = {"none": [], **{name: [name] for name in repairs}, "all": repairs}
+    scenarios = {name: ModelOptions().repairing(*switches) for name, switches in chosen.items()}
+    prices = {options.prices: f"price_{name}" for name, options in scenarios.items()}
+    readings = F.struct(*(parse_price(F.col("price"), rules).alias(name) for rules, name in prices.items()))
+    rows = _items_per_listing(Models(sources)).select("*", F.inline(F.array(readings)))
+
+    outcomes = []
+    for name, options in scenarios.items():
+        price = prices[options.prices]
+        counts = F.isnotnull(price) & (F.col("listing") == 1) if options.one_place_per_address else F.isnotnull(price)
+        total = in_dollars(f"try_cast({price} AS {MONEY})", _rate_column(options), "amount")
+        sums = F.count_if(counts).alias("fact_rows"), F.sum(F.when(counts, total)).alias("revenue_usd")
+        outcomes.append(F.struct(F.lit(name).alias("repair"), *sums))
     return (
-        with_totals(facts, standard=F.expr("max(revenue_usd) FILTER (WHERE repair = 'none')"))
+        rows.agg(F.array(*outcomes).alias("outcomes"))
+        .selectExpr("inline(outcomes)", "outcomes[0].revenue_usd AS standard")
         .withColumn("change_usd", difference("revenue_usd", "standard"))
         .withColumn("change_pct", percentage("change_usd", "standard"))
         .drop("standard")
     )
 
 
+def _rate_column(options: ModelOptions) -> str:
+    return "rate_by_code" if options.accept_iso_codes else "rate_by_label"
+
+
+def _items_per_listing(models: Models) -> DataFrame:
+    """The items that only their price could reject, with both rates, once for each ``listing`` of their address."""
+    items = cart_items(models["raw_events"]).where("product_id IS NOT NULL AND item.amount > 0")
+    listings = models["stg_ip_locations"].groupBy(F.col("ip_address").alias("ip")).agg(F.count("*").alias("listings"))
+    rows = items.select("ip", "item.price", "item.currency", "item.amount").join(splittable(listings), "ip", "left")
+    for options in (ModelOptions(), ModelOptions(accept_iso_codes=True)):
+        coded = with_currency_code(rows, F.col("currency"), models["currency_labels"], options)
+        rate = F.expr("coalesce(exchange_rate_to_usd, 1)").alias(_rate_column(options))
+        rows = coded.join(models["dim_currency_rate"], "currency_code", "left").select(*rows.columns, rate)
+    return rows.withColumn("listing", F.expr("explode(sequence(1L, coalesce(listings, 1)))"))
+
+
 def overstatement(models: Models) -> DataFrame:
     """The fact's monthly revenue, split into what was sold and the three ways in which sales are counted again.
 

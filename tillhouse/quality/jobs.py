@@ -96,7 +96,8 @@ def currency_label_audit(spark: SparkSession, source_dir: str, target: str | Non
 def rejected_order_lines(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the cart items that staging drops, each with its reason, so that no sale vanishes unseen."""
     warehouse = open_warehouse(spark, source_dir, target)
-    return warehouse.save("quarantine", "rejected_order_lines", staging.rejected_items(warehouse["raw_events"]))
+    rejected = staging.rejected_items(warehouse["raw_events"], warehouse.options.prices)
+    return warehouse.save("quarantine", "rejected_order_lines", rejected)
 
 
 def dedupe_ip_locations(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -121,7 +122,7 @@ def fact_broken_references(spark: SparkSession, source_dir: str, target: str | N
 def duplicate_fact_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Where the fact has several rows for one product of one event, and whether event, cart or address repeats."""
     models = open_models(spark, source_dir, target)
-    return fact_audits.duplicate_keys(models["raw_events"], models["stg_ip_locations"])
+    return fact_audits.duplicate_keys(models["raw_events"], models["stg_ip_locations"], models.options.prices)
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -146,6 +147,15 @@ def unknown_product_monitor(spark: SparkSession, source_dir: str, target: str |
     return monitors.unknown_products(open_models(spark, source_dir, target).mart())
 
 
+def unknown_product_drift(
+    spark: SparkSession, source_dir: str, target: str | None = None, expected_pct: float = 3.3, alert_pct: float = 5.0
+) -> DataFrame:
+    """Week by week, the share of orders with unknown products against its usual level, and how many are new."""
+    models = open_models(spark, source_dir, target)
+    models.share_order_lines(["stg_sales_orders", "fact_sales_order"])
+    return monitors.unknown_product_weeks(models["fact_sales_order"], models.unknown_lines(), expected_pct, alert_pct)
+
+
 def data_freshness(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """When the last sale was recorded, overall and per store."""
     return monitors.freshness(open_models(spark, source_dir, target).mart())

@@ -1,11 +1,13 @@
 """Routine measurements of the mart, for figures that should not drift."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import percentage
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import with_totals
+from tillhouse.functions.keys import UNKNOWN_PRODUCT
+from tillhouse.functions.money import or_zero, percentage
+from tillhouse.operators.frames import literal_rows, union_all
 
 
 def unknown_products(mart: DataFrame) -> DataFrame:
@@ -22,16 +24,40 @@ def unknown_products(mart: DataFrame) -> DataFrame:
     return sums.withColumn("pct_of_total_orders", percentage("orders_with_unknown_products", "orders")).drop("orders")
 
 
+def unknown_product_weeks(
+    fact: DataFrame, unknown_lines: DataFrame, expected_pct: float, alert_pct: float
+) -> DataFrame:
+    """Per week from Monday, the orders with unknown products, and the unknown products that were first sold then."""
+    is_unknown = F.col("product_key") == UNKNOWN_PRODUCT
+    each_order = fact.groupBy(F.trunc("order_date", "week").alias("week_start"), "order_id").agg(
+        F.max(is_unknown).alias("is_affected"), F.sum(F.when(is_unknown, F.col("line_total_usd"))).alias("revenue")
+    )
+    debuts = unknown_lines.groupBy("product_id").agg(F.trunc(F.min("order_date"), "week").alias("week_start"))
+    weeks = union_all([each_order, debuts.dropna()]).groupBy("week_start")
+    share = F.col("unknown_pct")
+    return (
+        weeks.agg(
+            F.count("order_id").alias("orders"),
+            F.count_if("is_affected").alias("unknown_orders"),
+            or_zero(F.sum("revenue")).alias("unknown_revenue_usd"),
+            F.count("product_id").alias("new_unknown_products"),
+        )
+        .withColumn("unknown_pct", percentage("unknown_orders", "orders"))
+        .withColumn("drift_points", (share - Decimal(str(expected_pct))).cast("decimal(38,2)"))
+        .withColumn("alert", share > Decimal(str(alert_pct)))
+    )
+
+
 def freshness(mart: DataFrame) -> DataFrame:
     """The time of the last sale, overall and per store, and how far each store is behind the most recent one."""
     stores = mart.groupBy("store_id").agg(F.max("event_ts").alias("last_transaction"))
-    stores = with_totals(stores, latest=F.max("last_transaction"))
-    behind = "unix_seconds(latest) - unix_seconds(last_transaction) AS seconds_behind"
-    each = stores.selectExpr("'store' AS scope", "store_id", "last_transaction", behind)
-    overall = each.selectExpr(
-        "'all' AS scope", "max(last_transaction) AS last_transaction", "min(seconds_behind) AS seconds_behind"
-    )
-    return union_all([each, overall])
+    # The window sees one row per store. The row of the whole shop is there even if no store has sold.
+    whole_shop = literal_rows(mart.sparkSession, [("all",)], "scope string")
+    scopes = union_all([stores.withColumn("scope", F.lit("store")), whole_shop])
+    latest = F.max("last_transaction").over(Window.partitionBy())
+    last = F.when(F.col("scope") == "all", latest).otherwise(F.col("last_transaction"))
+    behind = F.unix_seconds(latest) - F.unix_seconds(last)
+    return scopes.select("scope", "store_id", last.alias("last_transaction"), behind.alias("seconds_behind"))
 
 
 def price_outliers(mart: DataFrame, rates: DataFrame, factor: float) -> DataFrame:

@@ -42,10 +42,12 @@ def describe(check: Check) -> tuple[str, ...]:
 
 
 def record(warehouse: Warehouse, outcomes: Iterable[Outcome]) -> DataFrame:
-    """Replace the table ``quality/check_outcomes`` by one row per outcome, and return it."""
+    """Add one row per outcome to the table ``quality/check_outcomes``, under a new ``run_id``, and return them."""
     rows = [(*describe(outcome.check), outcome.failures, outcome.status) for outcome in outcomes]
-    table = literal_rows(warehouse.spark, rows, f"{CHECK_SCHEMA}, failures bigint, status string")
-    return warehouse.save("quality", "check_outcomes", table)
+    run = literal_rows(warehouse.spark, rows, f"{CHECK_SCHEMA}, failures bigint, status string")
+    table = warehouse.table("check_outcomes", "quality")
+    table.append(run.withColumns({"run_id": F.lit(table.version() + 1), "checked_at": F.current_timestamp()}))
+    return run
 
 
 def raise_on_errors(outcomes: Iterable[Outcome]) -> None:

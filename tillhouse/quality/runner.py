@@ -16,6 +16,7 @@ from tillhouse.operators.joins import splittable
 from tillhouse.quality.checks import ACCEPTED_VALUES, RELATIONSHIPS, UNIQUE, Check
 from tillhouse.quality.outcomes import CHECK_SCHEMA, Outcome, describe
 from tillhouse.session import concurrently
+from tillhouse.storage.scratch import materialize
 
 # The failures that one suspect value stands for, given the count of its rows.
 _FAILURES_PER_VALUE = {UNIQUE: "int(count > 1)", ACCEPTED_VALUES: "1", RELATIONSHIPS: "count"}
@@ -52,6 +53,29 @@ def failing_rows(models: Models, check: Check) -> DataFrame:
     return filled.join(splittable(known), check.column, "left_anti").select(*rows.columns)
 
 
+def with_failed_checks(models: Models, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add to each row its ``failed_checks``, as ``type:column``. Relationships are looked up in ``models``."""
+    if any(check.check_type == UNIQUE for check in checks):
+        rows = materialize(rows)
+    judged, failures = rows, []
+    for number, check in enumerate(checks):
+        value, match = F.col(check.column), f"_match_{number}"
+        if check.condition:
+            fails = ~F.expr(check.condition)
+        elif check.check_type == ACCEPTED_VALUES:
+            fails = ~value.isin(*check.values)
+        else:
+            if check.check_type == UNIQUE:
+                listed, fails = rows.groupBy(value).count().where("count > 1").drop("count"), F.isnotnull(match)
+            else:
+                listed = models[check.parent].select(check.parent_column).distinct()
+                fails = value.isNotNull() & F.isnull(match)
+            judged = judged.join(splittable(listed.toDF(match)), value == F.col(match), "left")
+        failures.append(F.when(fails, f"{check.check_type}:{check.column}"))
+    failed = F.array_compact(F.array(*failures).cast("array<string>"))
+    return judged.select(*rows.columns, failed.alias("failed_checks"))
+
+
 def failing_rows_as_json(models: Models, checks: Sequence[Check]) -> DataFrame:
     """The failing rows of several checks in one table: the check, and the ``record`` as JSON with times in UTC."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
+from tillhouse.functions.times import month_start
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.reports.measures import orders, paid, revenue, top, units
 from tillhouse.storage.scratch import materialize
@@ -25,6 +26,12 @@ class Selection:
         if self.last_day < self.first_day:
             raise ValueError(f"The period ends on {self.last_day}, before it starts on {self.first_day}")
 
+    @classmethod
+    def last_twelve_months(cls, last_day: date) -> "Selection":
+        """From the day after the same date a year earlier; 28 February stands in for the 29th."""
+        day = min(last_day.day, 28) if last_day.month == 2 else last_day.day
+        return cls(last_day.replace(year=last_day.year - 1, day=day) + timedelta(days=1), last_day)
+
     def of(self, mart: DataFrame) -> DataFrame:
         """The paid sales selected. In the stored mart the days prune folders, and the rest skips parts of files."""
         rows = paid(mart).where(F.col("order_date").between(self.first_day, self.last_day))
@@ -53,6 +60,23 @@ def overview(mart: DataFrame, selection: Selection, top_products: int = 10) -> D
     return panels.where("panel != 'product'").union(best_sellers).withColumn("aov", ratio("revenue_usd", "orders"))
 
 
+def cube(mart: DataFrame, selection: Selection) -> DataFrame:
+    """Sales by month, category and country and totalled over any of the three. Flags tell totals from nulls."""
+    flags = {"all_months": "month", "all_categories": "category", "all_countries": "customer_country"}
+    totalled = ((F.grouping(column) == 1).alias(flag) for flag, column in flags.items())
+    groups = selection.of(mart).withColumn("month", month_start("order_date")).cube(*flags.values())
+    return groups.agg(*totalled, orders(), units(), revenue()).select(
+        *flags,
+        *flags.values(),
+        F.lit(selection.first_day).alias("period_start"),
+        F.lit(selection.last_day).alias("period_end"),
+        "orders",
+        "units",
+        "revenue_usd",
+        ratio("revenue_usd", "orders").alias("aov"),
+    )
+
+
 def daily_trend(mart: DataFrame, selection: Selection, *split_by: str) -> DataFrame:
     """Sales per day that has any, optionally split by further columns."""
     return selection.of(mart).groupBy("order_date", *split_by).agg(orders(), units(), revenue())

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, percentage, ratio, rounded_ratio
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import with_totals
 from tillhouse.reports.measures import customers, orders, paid, revenue, top
 
 _PLACE = ("customer_country", "customer_region", "customer_city")
@@ -14,7 +13,9 @@ _PLACE = ("customer_country", "customer_region", "customer_city")
 def top_countries(mart: DataFrame, count: int) -> DataFrame:
     """The countries with the highest revenue, each with its share of the revenue of all countries."""
     countries = paid(mart).groupBy("customer_country").agg(orders(), customers(), revenue("revenue"))
-    leading = top(with_totals(countries, total=F.sum("revenue")), count, "revenue", "customer_country")
+    # The window sees one row per country.
+    totalled = countries.withColumn("total", F.sum("revenue").over(Window.partitionBy()))
+    leading = top(totalled, count, "revenue", "customer_country")
     ratios = {"aov": rounded_ratio("revenue", "orders"), "revenue_share_pct": percentage("revenue", "total")}
     return leading.withColumns(ratios).drop("total")
 

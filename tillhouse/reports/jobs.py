@@ -7,7 +7,9 @@ tables in ``source_dir``, joining only the dimensions that it shows.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.times import utc_date
 from tillhouse.models import fact
 from tillhouse.models.registry import MODELS
 from tillhouse.operators.baskets import Baskets
@@ -274,6 +276,20 @@ def revenue_dashboard_refresh(
     return warehouse.save("marts", "revenue_dashboard", panels)
 
 
+def rolling_dashboard_cube(
+    spark: SparkSession, source_dir: str, target: str | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Replace the stored figures of the last twelve months, for every choice of month, category and country.
+
+    Unless ``last_day`` is given, the period ends on the day on which the latest event was received.
+    """
+    warehouse = open_warehouse(spark, source_dir, target)
+    warehouse.ensure("mart_sales")
+    last_day = last_day or warehouse["raw_events"].agg(utc_date(F.max("received_at"))).first()[0]
+    figures = dashboard.cube(warehouse.mart(), Selection.last_twelve_months(last_day or warehouse.options.calendar_end))
+    return warehouse.save("marts", "dashboard_cube", figures)
+
+
 def clustered_mart_trend(
     spark: SparkSession,
     source_dir: str,

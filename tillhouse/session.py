@@ -6,6 +6,7 @@ Results do not depend on any of these settings, nor on the session's time zone o
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -87,5 +88,5 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterato
 def concurrently(spark: SparkSession, action: Callable, subjects: Iterable) -> list:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), subject) for subject in subjects]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), one) for one in subjects]
     return [future.result() for future in running]

@@ -28,6 +28,15 @@ class Files:
         system, location = self._open(path)
         return system.getContentSummary(location).getLength()
 
+    def count(self, folder: str) -> int:
+        """The number of files below a folder."""
+        system, location = self._open(folder)
+        return system.getContentSummary(location).getFileCount()
+
+    def is_folder(self, path: str) -> bool:
+        system, location = self._open(path)
+        return system.isDirectory(location)
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of a folder's visible entries; none if the folder does not exist."""
         system, location = self._open(folder)
@@ -59,6 +68,21 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was written by another run")
 
+    def move(self, path: str, destination: str) -> None:
+        """Rename a file or folder, or merge a folder into one that exists. An existing file is never replaced."""
+        system, location = self._open(path)
+        goal = self._hadoop.Path(destination)
+        if not system.exists(goal):
+            if not (system.exists(parent := goal.getParent()) or system.mkdirs(parent)):
+                raise OSError(f"Could not make the folder for {destination}")
+            if not system.rename(location, goal):
+                raise OSError(f"Could not rename {path} to {destination}")
+        elif system.isDirectory(goal):
+            for name in self.names(path):
+                self.move(f"{path}/{name}", f"{destination}/{name}")
+        else:
+            raise FileExistsError(destination)
+
     def _open(self, path: str):
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._configuration), location

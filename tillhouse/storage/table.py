@@ -1,32 +1,35 @@
-"""Parquet tables that change all at once.
+"""Plain Parquet folders whose changes are all or nothing.
 
-Spark's overwrite mode empties a folder before it writes, so a job that dies leaves no table behind. Here each
-write goes to a folder of its own, and a small version record, created last, names the folders that count::
+Spark's overwrite mode empties a folder before it writes, so a job that dies leaves no table behind. Here Spark writes
+beside the table, a small version record commits the write, and only then are the files renamed into place::
 
-    mart_sales/_versions/00000002.december.json
-    mart_sales/write=00000001-5f3a9c1e/order_date=2023-11-30/part-....parquet
-    mart_sales/write=00000002-b07d44aa/order_date=2023-12-01/part-....parquet
+    marts/mart_sales/order_date=2023-12-01/part-....parquet     the present rows and nothing else, for any reader
+    marts/_history/mart_sales/_versions/00000002.json
+    marts/_history/mart_sales/staged/00000003-5f3a9c1e/         a write that is not committed
+    marts/_history/mart_sales/superseded/00000002-b07d44aa/     what version 2 replaced
 
-Readers therefore see the old rows or the new ones, never a mix, and a table can be rewritten from itself. A
-write may carry a label, such as the name of a load; repeating a label changes nothing, which makes jobs safe to
+A job that dies before the record has changed nothing. If it dies after, the next use of the table finishes the renames.
+A write may carry a label, such as the name of a load; repeating a label changes nothing, which makes jobs safe to
 retry. A table has one writer at a time. Nothing is ever deleted: see :meth:`Table.superseded_folders`.
 """
 
 import re
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import commented
 from tillhouse.storage.files import Files
 
-_WRITE = "write"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_renaming: defaultdict[str, Lock] = defaultdict(Lock)
 
 
 class TableNotPublished(LookupError):
@@ -38,8 +41,11 @@ class _Version:
     schema: dict
     day_column: str | None
     cluster_by: list[str]
-    folders: list[str]
-    """Whole writes or, where some days of a write have since been replaced, its remaining days."""
+    base: int
+    label: str = ""
+    write: str = ""
+    retired: Sequence[str] = ()
+    """The days or files that this version replaces; the empty name stands for the whole table."""
 
 
 def _day_of(folder: str) -> date | None:
@@ -64,37 +70,51 @@ class Table:
         self.spark = spark
         self.path = path
         self._files = Files(spark)
+        layer, slash, name = path.rpartition("/")
+        self._history = f"{layer}{slash}_history/{name}"
 
     def version(self) -> int:
-        """The number of finished writes."""
-        records = self._records()
-        return int(records[-1].split(".")[0]) if records else 0
+        """The number of committed writes. It is found by bisection, so a long history costs next to nothing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._record(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, bound // 2 + 1, key=is_missing) - 1
+        if number:
+            self._finish(number)
+        return number
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [label for name in self._records() if (label := name.split(".")[1])]
+    def base_version(self) -> int:
+        """The version that last replaced the whole table."""
+        return self._current().base
 
-    def day_column(self) -> str | None:
-        return self._current().day_column
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has been committed."""
+        return self.exists() and self._files.exists(f"{self._history}/labels/{label}.json")
 
-    def day_folders(self) -> dict[date | None, list[str]]:
-        """The folders behind each day of a partitioned table; ``None`` stands for the undated rows."""
-        days = {}
-        for folder in self._by_day(self._current().folders):
-            days.setdefault(_day_of(folder), []).append(folder)
-        return days
+    def labels(self) -> list[str]:
+        """The labels of all committed writes, sorted."""
+        names = self._files.names(f"{self._history}/labels") if self.exists() else []
+        return [name.removesuffix(".json") for name in names]
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows as they are now, or only those of ``days``. Later writes do not affect the result."""
-        return self._scan(days).drop(_WRITE)
+    def days(self) -> list[date | None]:
+        """The days of a partitioned table; ``None`` stands for the undated rows."""
+        self._current()
+        return list(map(_day_of, self._files.names(self.path)))
 
-    def read_labelled(self) -> DataFrame:
-        """The rows, each with the ``label`` of the write that stored it."""
-        labels = literal_rows(self.spark, (name.split(".")[:2] for name in self._records()), "_n string, label string")
-        return self._scan().withColumn("_n", F.substring_index(_WRITE, "-", 1)).join(labels, "_n").drop("_n", _WRITE)
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The present rows, or only those of ``days``. Read again after a write has replaced any of them."""
+        current = self._current()
+        if days is None:
+            return self._scan(current, [""])
+        wanted = set(days)
+        return self._scan(current, [folder for folder in self._files.names(self.path) if _day_of(folder) in wanted])
 
     def replace(
         self,
@@ -104,98 +124,92 @@ class Table:
         cluster_by: Sequence[str] = (),
         label: str = "",
     ) -> None:
-        """Make ``rows`` the whole table. Within a file, rows are sorted by ``cluster_by``."""
-        layout = _Version(rows.schema.jsonValue(), day_column, list(cluster_by), [])
-        self._commit(rows, layout, label, kept=lambda written: [])
+        """Make ``rows``, which may come from this very table, all of it. Each file is sorted by ``cluster_by``."""
+        layout = _Version(rows.schema.jsonValue(), day_column, list(cluster_by), base=self.version() + 1)
+        self._commit(rows, layout, label, retired=lambda staged: [""] * self._files.exists(self.path))
 
     def append(self, rows: DataFrame, *, day_column: str | None = None, label: str = "") -> None:
         """Add ``rows`` without touching a stored file. ``day_column`` lays out a table that is still to be made."""
-        if not self.exists():
+        if self.exists():
+            self._commit(rows, self._current(), label, retired=lambda staged: [])
+        else:
             self.replace(rows, day_column=day_column, label=label)
-            return
-        current = self._current()
-        self._commit(rows, current, label, kept=lambda written: current.folders)
 
     def replace_days(self, rows: DataFrame, *, label: str = "") -> None:
-        """Replace the days that occur in ``rows`` and leave the files of all other days as they are."""
+        """Replace the days that occur in ``rows``, each in one step, and leave the files of other days as they are."""
         current = self._current()
         if current.day_column is None:
             raise ValueError(f"{self.path} is not partitioned by day")
+        stored = set(self._files.names(self.path))
+        self._commit(rows, current, label, retired=lambda staged: sorted(stored & set(self._files.names(staged))))
 
-        def other_days(written: str) -> list[str]:
-            replaced, kept = set(map(_day_of, self._by_day([written]))), []
-            for folder in current.folders:
-                days = self._by_day([folder])
-                remaining = [day for day in days if _day_of(day) not in replaced]
-                kept += [folder] if remaining == days else remaining
-            return kept
-
-        self._commit(rows, current, label, kept=other_days)
+    def upsert(self, rows: DataFrame, key: str, *, label: str = "") -> None:
+        """Insert or replace ``rows`` of an unpartitioned table, rewriting only the files that hold their keys."""
+        current = self._current()
+        stored = self._scan(current, [""]).select(key, "_metadata.file_name").join(rows, key, "left_semi")
+        touched = [row.file_name for row in stored.select("file_name").distinct().collect()]
+        others = self._scan(current, touched).join(rows, key, "left_anti")
+        self._commit(rows.unionByName(others).hint("rebalance"), current, label, retired=lambda staged: touched)
 
-    def compact(self) -> None:
-        """Rewrite the table into well-sized files, after many small appends."""
+    def compact(self, days: Iterable[date | None] | None = None) -> None:
+        """Rewrite the table, or some of its days, into well-sized files, after many small appends."""
         current = self._current()
-        rows = self.read() if current.day_column else self.read().hint("rebalance")
-        self.replace(rows, day_column=current.day_column, cluster_by=current.cluster_by)
+        if current.day_column:
+            self.replace_days(self.read(days))
+        else:
+            self.replace(self.read().hint("rebalance"), cluster_by=current.cluster_by)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed writes that the table no longer uses, for a retention policy to expire."""
-        live = set(self._current().folders)
-        live_writes = {folder.split("/")[0] for folder in live}
-        running = f"{_WRITE}={self.version() + 1:08d}"
-        unused = []
-        for write in self._files.names(self.path):
-            if write in live or write.startswith(running):
-                continue
-            if write in live_writes:
-                unused += [day for day in self._by_day([write]) if day not in live]
-            else:
-                unused.append(write)
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _records(self) -> list[str]:
-        return self._files.names(f"{self.path}/_versions")
+        """Folders of replaced rows and of earlier or failed writes, which the table no longer uses."""
+        running = f"{self.version() + 1:08d}"
+        parents = [f"{self._history}/{kind}" for kind in ("superseded", "staged")]
+        return [f"{parent}/{write}" for parent in parents for write in self._files.names(parent) if write < running]
+
+    def _record(self, number: int) -> str:
+        return f"{self._history}/_versions/{number:08d}.json"
 
     def _current(self) -> _Version:
-        records = self._records()
-        if not records:
+        if not (number := self.version()):
             raise TableNotPublished(f"No table has been published in {self.path}")
-        return _Version(**self._files.read_record(f"{self.path}/_versions/{records[-1]}"))
-
-    def _by_day(self, folders: Iterable[str]) -> list[str]:
-        """These folders of a partitioned table, with every whole write spelled out as its days."""
-        days = []
-        for folder in folders:
-            if "/" in folder:
-                days.append(folder)
-            else:
-                days += [f"{folder}/{day}" for day in self._files.names(f"{self.path}/{folder}")]
-        return days
-
-    def _scan(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        current = self._current()
-        folders = current.folders
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in self._by_day(folders) if _day_of(folder) in wanted]
-        schema = StructType.fromJson(current.schema).add(_WRITE, "string")
+        return _Version(**self._files.read_record(self._record(number)))
+
+    def _scan(self, layout: _Version, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(layout.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts)).selectExpr(*schema.names)
 
-    def _commit(self, rows: DataFrame, layout: _Version, label: str, kept: Callable[[str], list[str]]) -> None:
-        """Write ``rows`` and publish them, along with the older folders that ``kept`` names given the new one."""
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
-        if label and label in self.labels():
+    def _commit(self, rows: DataFrame, layout: _Version, label: str, retired: Callable[[str], list[str]]) -> None:
+        """Write ``rows`` and publish them in place of the parts that ``retired`` names, given the written folder."""
+        if not re.fullmatch(r"([^\W_][\w-]*)?", label):
+            raise ValueError(f"A label is a letter or digit, followed by more of them, '_' or '-': {label!r}")
+        if label and self.has(label):
             return
         expected = StructType.fromJson(layout.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
             raise ValueError(f"{self.path} holds {expected.simpleString()}, not {rows.schema.simpleString()}")
 
         number = self.version() + 1
-        folder = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
-        _write_files(rows, layout, f"{self.path}/{folder}")
+        write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        staged = f"{self._history}/staged/{write}"
+        _write_files(commented(rows, {field.name: field.metadata.get("comment") for field in expected}), layout, staged)
         if self.version() >= number:
             raise RuntimeError(f"Another run changed {self.path} during this write, which is discarded")
-        record = {**asdict(layout), "folders": [*kept(folder), folder]}
-        self._files.create_record(f"{self.path}/_versions/{number:08d}.{label}.json", record)
+        version = replace(layout, label=label, write=write, retired=retired(staged))
+        self._files.create_record(self._record(number), asdict(version))
+        self._finish(number)
+
+    def _finish(self, number: int) -> None:
+        """Bring the table's folder in line with a committed version. Every step can be taken again."""
+        finished = f"{self._history}/finished/{number:08d}.json"
+        with _renaming[self.path]:
+            if self._files.exists(finished):
+                return
+            version = _Version(**self._files.read_record(self._record(number)))
+            for part in version.retired:
+                if not self._files.exists(archived := f"{self._history}/superseded/{version.write}/{part}"):
+                    self._files.move(f"{self.path}/{part}", archived)
+            if self._files.exists(staged := f"{self._history}/staged/{version.write}"):
+                self._files.move(staged, self.path)
+            if version.label and not self._files.exists(labelled := f"{self._history}/labels/{version.label}.json"):
+                self._files.create_record(labelled, {"version": number})
+            self._files.create_record(finished, {})
