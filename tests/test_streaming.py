@@ -1,12 +1,13 @@
 """Streams give the same tables however events are cut into batches, and wherever they are stopped."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.making import NOON, arrow_table, awkward_tables, event, instant, item
+from tests.making import NOON, arrow_table, awkward_tables, clean_tables, event, instant, item
 from tillhouse.definitions import definition
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.streaming.carts import CartStream
@@ -53,8 +54,9 @@ def test_shuffled_batches_of_which_one_is_processed_twice(spark, awkward, target
 
     warehouse, events = open_warehouse(spark, awkward, target), awkward_tables()["raw_events"]
     with pytest.raises(Exception, match="the cluster went away"):
-        deliver(DiesAfterStoring(warehouse), events[::2])
-    deliver(stream_type(warehouse), events[1::2])
+        deliver(DiesAfterStoring(warehouse), events[::3])
+    deliver(stream_type(warehouse), events[1::3])
+    deliver(stream_type(warehouse), events[2::3])
     assert_same_rows(stream_type(warehouse).result(), run_sql(awkward, definition(defined_by)))
 
 
@@ -66,20 +68,23 @@ def test_a_later_event_joins_two_sessions(warehouse_of, deliver):
     assert_same_rows(stream.result(), [("phone", datetime(2023, 3, 1, 12), datetime(2023, 3, 1, 13), 3, 1)])
 
 
-def test_a_fast_clock_makes_nobody_late_and_old_state_expires(warehouse_of, deliver):
-    stream, first = HourlyRevenueStream(warehouse_of(), landing_delay="1 day"), event()
+def test_a_fast_clock_makes_nobody_late_and_an_old_first_delivery_still_counts(warehouse_of, deliver):
+    stream, first = HourlyRevenueStream(warehouse_of()), event()
     late = event(order_id="late", received_at=instant(NOON + 30 * DAY))
     deliver(stream, [first, event(time_stamp=NOON + 900 * DAY, received_at=instant(NOON))])
+    future = [instant(NOON + 900 * DAY).date()]
+    untouched = stream.table(stream.name).read(future).inputFiles()
     deliver(stream, [event(received_at=instant(NOON + DAY)), late, first])
-    query = deliver(stream, [late])
+    query = deliver(stream, [late, event()])
 
-    assert_same_rows(stream.result().select("checkouts", "revenue_usd"), [(2, 20), (1, 10)])
+    assert_same_rows(stream.result().select("checkouts", "revenue_usd"), [(3, 30), (1, 10)])
     assert_same_rows(stream.table("late_checkouts").read().select("order_id"), [("late",)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert stream.table(stream.name).read(future).inputFiles() == untouched != []
+    assert not query.lastProgress.stateOperators
 
 
-def test_a_delivery_older_than_the_landing_delay_is_no_new_submission(warehouse_of, deliver):
-    stream, first = OrderStream(warehouse_of(), landing_delay="1 day"), event(order_id="same")
+def test_a_delivery_of_any_age_is_no_new_submission(warehouse_of, deliver):
+    stream, first = OrderStream(warehouse_of()), event(order_id="same")
     reloaded = event(order_id="same", time_stamp=NOON + 30 * DAY)
     for delivery in ([first] * 25_000 + [reloaded], [reloaded], [first]):
         deliver(stream, delivery)
@@ -87,6 +92,31 @@ def test_a_delivery_older_than_the_landing_delay_is_no_new_submission(warehouse_
     assert_same_rows(counts, [(first["mongo_id"], 2, 25_003)])
 
 
+def test_a_folder_is_replayed_in_place_in_few_files_and_its_growth_is_taken_in(spark, tmp_path, target):
+    archive = tmp_path / "raw_events.parquet"
+    archive.mkdir()
+    for name, rows in clean_tables().items():
+        if name != "raw_events":
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    stream = SalesFactStream(open_warehouse(spark, str(tmp_path), target))
+    stream.compact_every = 3
+    for total in (3, 6):
+        for number in range(total - 3, total):
+            pq.write_table(arrow_table("raw_events", [event()]), archive / f"{number}.parquet")
+        assert replay(stream).count() == total
+    assert len(stream.table(stream.name).labels()) == 5 and len(stream.result().inputFiles()) < 3
+    assert not Path(stream.folder, "replayed").exists()
+
+
+def test_of_a_single_file_only_what_is_new_and_used_is_landed(warehouse_of):
+    first = event(current_url="https://shop1.gems.example/")
+    for events in ([first, event(collection="view_product")], [first, first, event(time_stamp=NOON - 90 * DAY)]):
+        stream = QualityAlertStream(warehouse_of(raw_events=events))
+        result = replay(stream)
+    assert_same_rows(result.select("cart_items"), [(2,), (1,)])
+    assert pq.read_table(Path(stream.folder, "replayed"))["current_url"].to_pylist() == [None] * 3
+
+
 def test_a_replay_that_died_between_two_tables_is_run_again(warehouse_of, dying_at):
     stream = SalesFactStream(warehouse_of(raw_events=[event(cart_products=[item(), item(price="Free")])]))
     with dying_at(stream.name):

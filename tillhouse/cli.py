@@ -76,7 +76,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of arriving event files."""
-    stream = STREAMS[args.name](open_warehouse(spark, args.source, args.target), args.landing_delay)
+    stream = STREAMS[args.name](open_warehouse(spark, args.source, args.target))
     stream.start(args.inbox, args.every, args.max_files).awaitTermination()
 
 
@@ -155,7 +155,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--inbox", required=True, help="folder in which Parquet files of events land")
     streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="most files in one batch")
-    streaming.add_argument("--landing-delay", help="how far out of order files land at most, such as '2 days'")
 
     running, querying = command(_run, needs_target=False), command(_sql, needs_target=True)
     running.add_argument("job", choices=all_jobs(), metavar="job", help="see the command 'jobs'")

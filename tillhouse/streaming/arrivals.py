@@ -27,15 +27,6 @@ def first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:
     return _thinned_out(rows, keys).dropDuplicates(keys)
 
 
-def first_deliveries(events: DataFrame, landing_delay: str | None) -> DataFrame:
-    """Each event once. Copies agree in ``received_at``, the tracker's own clock, so that can expire the state."""
-    keys = ["mongo_id", "received_at"]
-    events = _thinned_out(events, keys)
-    if landing_delay:
-        events = events.withWatermark("received_at", landing_delay)
-    return events.dropDuplicates(keys)
-
-
 def _thinned_out(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Drop the copies within each Arrow batch, which needs no state and leaves one in ten thousand of a flood.
 

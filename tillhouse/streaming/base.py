@@ -2,9 +2,13 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import utc_date
+from tillhouse.models.staging import is_order
+from tillhouse.operators.frames import days_in
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import scoped_defaults
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
@@ -15,14 +19,14 @@ from tillhouse.storage.table import Table
 
 LIVE_LAYER = "live"
 
+_COMMON_COLUMNS = ("mongo_id", "received_at", "time_stamp", "collection", "order_id", "device_id")
+
 _SETTINGS = {
     # State that grows with the orders belongs on disk, with only its changes uploaded after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here holds results back until a watermark passes, so a batch without events has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -32,20 +36,30 @@ class EventStream(ABC):
     Spark's checkpoint fixes which files make up each batch, and every table takes a batch's label only once. So a
     stream that stops at any point continues without losing or doubling a row.
 
-    ``landing_delay``, such as ``"2 days"``, is a promise that no event lands that much later than one which the
-    tracker received after it. Streams that look out for repeated events can then forget older ones. Without the
-    promise they remember all, and files may land in any order.
+    Files may land in any order and at any time. No stream has a watermark, which would drop what lands behind it.
     """
 
     name: str
+    columns: tuple[str, ...]
+    """The columns of an event that the stream needs, apart from those that all streams do."""
     output_mode = "append"
+    compact_every = 100
 
-    def __init__(self, warehouse: Warehouse, landing_delay: str | None = None):
+    def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.landing_delay = landing_delay
         self.folder = f"{warehouse.target}/_streams/{self.name}"
 
+    def wanted(self) -> Column:
+        """Which events the stream needs."""
+        return is_order()
+
+    def used(self, events: DataFrame) -> DataFrame:
+        """The wanted events, with null in every column that the stream does not need, so that it is never read."""
+        unused = [field for field in events.schema if field.name not in (*_COMMON_COLUMNS, *self.columns)]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in unused}
+        return events.where(self.wanted()).withColumns(nulls)
+
     @abstractmethod
     def transform(self, events: DataFrame) -> DataFrame:
         """The streaming part of the job, which holds any state that spans batches."""
@@ -68,7 +82,7 @@ class EventStream(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         with scoped_defaults(self.spark, _SETTINGS):
             return (
-                self.transform(reader.parquet(inbox))
+                self.transform(self.used(reader.parquet(inbox)))
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -82,6 +96,27 @@ class EventStream(ABC):
     def keyed_table(self, *key: str) -> KeyedTable:
         return KeyedTable(self.table(self.name), key)
 
+    def append(self, name: str, rows: DataFrame, day_column: str, label: str) -> None:
+        """Add rows to a table by day. Now and then the days being written are compacted; no other day is opened."""
+        table = self.table(name)
+        table.append(rows, day_column=day_column, label=label)
+        if table.version() % self.compact_every == 0:
+            table.compact(days_in(rows, day_column))
+
+    def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
+        """Once each, the events that no other batch has brought, with their ``received_day``.
+
+        Copies of an event agree in ``received_at``, so only the ids that were seen on the batch's own days are read.
+        """
+        name = f"{self.name}_seen"
+        events = batch.dropDuplicates(["mongo_id"]).withColumn("received_day", utc_date("received_at"))
+        if self.table(name).exists():
+            seen = self.table(name).read(days_in(batch, utc_date("received_at")))
+            events = events.join(seen.where(F.col("batch") != label), "mongo_id", "left_anti")
+        events = materialize(events)
+        self.append(name, events.select("mongo_id", F.lit(label).alias("batch"), "received_day"), "received_day", label)
+        return events
+
     def _handle(self, batch: DataFrame, number: int) -> None:
         # Settling the batch advances the state exactly once. It also hands the rows to the main session: the
         # stream's own has adaptive execution switched off, and so could not split a hot key in a join.

@@ -4,13 +4,15 @@ A stream-to-stream join would pair each of a reseller's carts with all its check
 batch settles, by an as-of join, just the carts whose outcome it can change.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DAY_SECONDS
 from tillhouse.models.staging import identify, is_order
 from tillhouse.operators.asof import asof_join
-from tillhouse.operators.frames import earliest
+from tillhouse.operators.frames import days_in
 from tillhouse.operators.joins import matching
 from tillhouse.operators.picks import first_per_key
 from tillhouse.streaming.arrivals import is_timely
@@ -23,22 +25,37 @@ class CartStream(EventStream):
     """Keeps the outcome of every cart addition. A cart counts as abandoned until its checkout has arrived."""
 
     name = "cart_outcomes"
+    columns = ()
+
+    def wanted(self) -> Column:
+        return _is_cart() | is_order()
 
     def transform(self, events: DataFrame) -> DataFrame:
-        is_cart = F.col("collection") == "add_to_cart"
-        usable = identify(events.where(is_cart | is_order())).where(F.isnotnull("device_id") & is_timely())
-        return usable.select("mongo_id", "device_id", "event_ts", "order_id", is_cart.alias("is_cart"))
+        usable = identify(events).where(F.isnotnull("device_id") & is_timely())
+        return usable.select("mongo_id", "device_id", "event_ts", "order_id", _is_cart().alias("is_cart"), "order_date")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        seen = self.table("cart_events")
-        seen.append(batch.distinct(), label=label)
-        recent = seen.read().where(F.col("event_ts") >= earliest(batch, "event_ts", PATIENCE_SECONDS))
-        self.keyed_table("mongo_id").upsert(_outcomes(matching(recent, batch, "device_id")), label=label)
+        self.append("cart_events", batch.distinct(), "order_date", label)
+        # An event can settle carts of its own day and the day before, whose checkouts may fall on the day after.
+        seen, days = self.table("cart_events"), days_in(batch, "order_date")
+        carts = seen.read(_days_around(days, -1, 0)).where("is_cart")
+        checkouts = seen.read(_days_around(days, -1, 1)).where("NOT is_cart")
+        nearby = matching(carts.union(checkouts), batch, "device_id")
+        self.keyed_table("mongo_id").upsert(_outcomes(nearby), label=label)
 
     def result(self) -> DataFrame:
         return self.keyed_table("mongo_id").read()
 
 
+def _is_cart() -> Column:
+    return F.col("collection") == "add_to_cart"
+
+
+def _days_around(days: list[date], first: int, last: int) -> list[date]:
+    numbers = {day.toordinal() + shift for day in days for shift in range(first, last + 1)}
+    return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]
+
+
 def _outcomes(events: DataFrame) -> DataFrame:
     """Match each cart with its device's first checkout from then on; ties go to the smaller event id."""
     carts = events.where("is_cart").select("mongo_id", "device_id", "event_ts").distinct()

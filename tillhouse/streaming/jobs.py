@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.streaming.carts import CartStream
-from tillhouse.streaming.replay import LANDING_DELAY, replay
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sales import HourlyRevenueStream, QualityAlertStream, SalesFactStream
 from tillhouse.streaming.sessions import SessionStream
 from tillhouse.streaming.upserts import CustomerStream, OrderStream
@@ -33,7 +33,7 @@ def stream_sales_fact(spark: SparkSession, source_dir: str, target: str | None =
 
 def stream_hourly_store_revenue(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Keep revenue per store and hour of event time, setting aside checkouts that come more than a day late."""
-    return replay(HourlyRevenueStream(open_warehouse(spark, source_dir, target), LANDING_DELAY))
+    return replay(HourlyRevenueStream(open_warehouse(spark, source_dir, target)))
 
 
 def stream_quality_alerts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_customer_upsert(spark: SparkSession, source_dir: str, target: str | N
 
 def stream_visit_sessions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Group each device's events into sessions, and count the orders in each."""
-    return replay(SessionStream(open_warehouse(spark, source_dir, target), LANDING_DELAY))
+    return replay(SessionStream(open_warehouse(spark, source_dir, target)))
 
 
 def stream_abandoned_carts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

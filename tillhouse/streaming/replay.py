@@ -12,32 +12,42 @@ from tillhouse.operators.frames import cut_at
 from tillhouse.storage.files import Files
 from tillhouse.streaming.base import EventStream
 
-# Deliveries follow each other strictly in time, so any delay is a promise that a replay keeps.
-LANDING_DELAY = "1 day"
-
-_MIN_DELIVERIES = 3
-_DELIVERY_BYTES = 2**39
+_MIN_BATCHES = 3
+_BATCH_BYTES = 2**39
 
 
 def replay(stream: EventStream) -> DataFrame:
-    """Feed the archived ``raw_events`` through a stream in their order of arrival, and return its result.
+    """Feed the archived ``raw_events`` through a stream in several batches, and return its result.
 
-    The archive is landed in deliveries of similar size. The stream stops after each and is started again from its
-    checkpoint for the next, just as on a schedule. A replay that was interrupted can simply be run again.
+    A folder of Parquet files is read where it lies. Run again, a replay goes on from where it was interrupted, and
+    takes in whatever the archive has gained since.
     """
     sources, files = stream.warehouse.sources, Files(stream.spark)
-    count = max(_MIN_DELIVERIES, math.ceil(files.size(sources.path("raw_events")) / _DELIVERY_BYTES))
-    inbox = f"{stream.folder}/replayed"
-    for number, delivery in enumerate(_cut_by_arrival(sources["raw_events"], count)):
-        folder = f"{inbox}/delivery-{number:05d}"
-        if not files.exists(f"{folder}/_SUCCESS"):
-            delivery.write.parquet(folder, mode="append")
-        stream.start(inbox).awaitTermination()
+    archive, inbox = sources.path("raw_events"), f"{stream.folder}/replayed"
+    batches = max(_MIN_BATCHES, math.ceil(files.size(archive) / _BATCH_BYTES))
+    if archive.endswith(".parquet") and files.is_folder(archive) and not files.exists(inbox):
+        stream.start(archive, max_files=math.ceil(files.count(archive) / batches)).awaitTermination()
+    else:
+        _land_in_deliveries(stream, inbox, batches)
     return stream.result()
 
 
+def _land_in_deliveries(stream: EventStream, inbox: str, count: int) -> None:
+    """Cut a single file, or one that is not Parquet, into deliveries of just the rows and columns that the stream uses.
+
+    The stream stops after each delivery and starts again from its checkpoint, just as on a schedule.
+    """
+    files, events = Files(stream.spark), stream.used(stream.warehouse["raw_events"])
+    if landed := files.names(inbox):
+        reader = stream.spark.read.schema(events.schema).option("recursiveFileLookup", True)
+        events = events.exceptAll(reader.parquet(inbox))
+    for number, delivery in enumerate(_cut_by_arrival(events, count), start=len(landed)):
+        delivery.write.parquet(f"{inbox}/delivery-{number:05d}")
+        stream.start(inbox).awaitTermination()
+
+
 def _cut_by_arrival(events: DataFrame, count: int) -> list[DataFrame]:
-    """Cut at whole days, from exact counts, so that every run over the same archive cuts at the same instants."""
+    """Cut at whole days into parts of similar size."""
     days = events.groupBy(period_number("received_at", DAY_SECONDS).alias("day")).count().collect()
     days.sort()
     running = list(accumulate(events for _, events in days))

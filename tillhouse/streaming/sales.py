@@ -7,25 +7,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date, utc_hour
 from tillhouse.incremental.fact_loads import LOOKUP_TABLES, fact_rows, stage
-from tillhouse.models.staging import URLS, cart_items, identify, is_order, rejected_items, with_currency_code
+from tillhouse.models.staging import cart_items, identify, rejected_items, with_currency_code
+from tillhouse.operators.frames import days_in
 from tillhouse.reports.measures import paid, revenue, units
-from tillhouse.storage.table import Table
-from tillhouse.streaming.arrivals import first_deliveries, is_timely
+from tillhouse.storage.scratch import materialize
+from tillhouse.streaming.arrivals import is_timely
 from tillhouse.streaming.base import EventStream
 
+_SALE = ("user_id_db", "ip", "store_id", "cart_products")
+
 
 class SalesFactStream(EventStream):
     """Appends the fact rows of arriving checkouts, however late, and quarantines the cart items it cannot use."""
 
     name = "sales_fact"
+    columns = _SALE
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.where(is_order()).withColumns({url: F.lit(None).cast("string") for url in URLS})
+        return events.withColumn("received_day", utc_date("received_at"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.warehouse.ensure(*LOOKUP_TABLES)
-        self.table("rejected_order_lines").append(rejected_items(batch, self.warehouse.options.prices), label=label)
-        self.table(self.name).append(fact_rows(self.warehouse, stage(self.warehouse, batch)), label=label)
+        rejected = rejected_items(batch, self.warehouse.options.prices, "received_day")
+        self.append("rejected_order_lines", rejected, "received_day", label)
+        self.append(self.name, fact_rows(self.warehouse, stage(self.warehouse, batch)), "order_date", label)
 
     def result(self) -> DataFrame:
         return self.table(self.name).read()
@@ -35,28 +40,35 @@ class HourlyRevenueStream(EventStream):
     """Keeps checkouts, units and revenue per store and hour, and sets late checkouts aside in a table of theirs."""
 
     name = "hourly_store_revenue"
+    columns = _SALE
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return identify(first_deliveries(events.where(is_order()), self.landing_delay))
+        return identify(events)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.warehouse.ensure(*LOOKUP_TABLES)
-        self.table("late_checkouts").append(batch.where(~is_timely()), label=label)
+        checkouts = self.first_deliveries(batch, label)
+        self.append("late_checkouts", checkouts.where(~is_timely()), "received_day", label)
 
-        sales = paid(fact_rows(self.warehouse, stage(self.warehouse, batch.where(is_timely())), "mongo_id"))
-        hours = sales.groupBy("store_id", utc_hour("event_ts").alias("hour_start"))
-        increments = hours.agg(F.count_distinct("mongo_id").alias("checkouts"), units(), revenue())
+        sales = paid(fact_rows(self.warehouse, stage(self.warehouse, checkouts.where(is_timely())), "mongo_id"))
+        hours = sales.groupBy("store_id", utc_hour("event_ts").alias("hour_start"), "order_date")
+        increments = materialize(hours.agg(F.count_distinct("mongo_id").alias("checkouts"), units(), revenue()))
         table = self.table(self.name)
-        table.replace(_added_to(table, increments, ["store_id", "hour_start"]), label=label)
+        if table.exists():
+            touched = table.read(days_in(increments, "order_date"))
+            table.replace_days(_added(increments, touched, ["store_id", "hour_start", "order_date"]), label=label)
+        else:
+            table.replace(increments, day_column="order_date", label=label)
 
     def result(self) -> DataFrame:
-        return self.table(self.name).read()
+        return self.table(self.name).read().drop("order_date")
 
 
 class QualityAlertStream(EventStream):
     """Counts dropped items, unknown products and missing rates per day of arrival, and flags days with too many."""
 
     name = "quality_alerts"
+    columns = ("cart_products",)
     tolerated_percent = 5
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -86,17 +98,17 @@ class QualityAlertStream(EventStream):
                 *(F.expr(f"sum(if({condition}, items, 0)) AS {name}") for name, condition in flaws.items()),
             )
         )
+        # With one row per day, the table is smaller than the list of its days' files would be.
         table = self.table(self.name)
+        totals = _added(increments, table.read(), ["received_day"]) if table.exists() else increments
         alert = F.greatest(*flaws) * 100 > F.col("cart_items") * self.tolerated_percent
-        table.replace(_added_to(table, increments, ["received_day"]).withColumn("alert", alert), label=label)
+        table.replace(totals.withColumn("alert", alert), label=label)
 
     def result(self) -> DataFrame:
         return self.table(self.name).read()
 
 
-def _added_to(table: Table, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored sums plus a batch's. These tables grow with the calendar and not with the traffic."""
-    if not table.exists():
-        return increments
+def _added(increments: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored sums plus a batch's."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-    return increments.unionByName(table.read().select(*increments.columns)).groupBy(*keys).agg(*sums)
+    return increments.unionByName(stored.select(*increments.columns)).groupBy(*keys).agg(*sums)

@@ -5,16 +5,17 @@ its never-ending session in one row of state. Here events are first summed up pe
 hour always share a session, so a device has at most 48 such pieces a day to stitch, however busy it is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import period_number
+from tillhouse.functions.times import period_number, utc_date
 from tillhouse.models.staging import identify, is_order
-from tillhouse.operators.frames import earliest, union_all
+from tillhouse.operators.frames import days_in, earliest, union_all
 from tillhouse.operators.joins import matching
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
-from tillhouse.streaming.arrivals import first_deliveries, is_timely
+from tillhouse.storage.table import Table
+from tillhouse.streaming.arrivals import is_timely
 from tillhouse.streaming.base import EventStream
 
 GAP_SECONDS = 1_800
@@ -24,18 +25,21 @@ class SessionStream(EventStream):
     """Keeps all sessions, open ones included. An event that arrives later may join two of them into one."""
 
     name = "visit_sessions"
+    columns = ()
+
+    def wanted(self) -> Column:
+        return F.isnotnull("device_id")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        usable = identify(events).where(F.isnotnull("device_id") & is_timely())
         order_id = F.when(is_order(), F.col("order_id")).alias("order_id")
-        narrow = usable.select("mongo_id", "received_at", "device_id", "event_ts", order_id)
-        return first_deliveries(narrow, self.landing_delay).select(
-            "device_id", "event_ts", "order_id", period_number("event_ts", GAP_SECONDS).alias("slot")
-        )
+        slot = period_number("event_ts", GAP_SECONDS).alias("slot")
+        usable = identify(events).where(is_timely())
+        return usable.select("mongo_id", "received_at", "device_id", "event_ts", order_id, slot)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        checkouts, stored = self.table("session_checkouts"), self._sessions()
-        checkouts.append(batch.select("device_id", "slot", "order_id").dropna().distinct(), label=label)
+        batch, stored = self.first_deliveries(batch, label), self._sessions()
+        ordered = batch.select("device_id", "slot", "order_id", _day_of_slot()).dropna().distinct()
+        self.append("session_checkouts", ordered, "day", label)
 
         pieces = batch.groupBy("device_id", "slot").agg(
             F.min("event_ts").alias("session_start"),
@@ -47,7 +51,8 @@ class SessionStream(EventStream):
             recent = stored.read().where(F.col("session_end") >= earliest(batch, "event_ts", GAP_SECONDS))
             reopened = materialize(matching(recent, batch, "device_id"))
             pieces = union_all([pieces, reopened])
-        stored.upsert(_with_orders(materialize(_stitch(pieces)), checkouts.read()), delete=reopened, label=label)
+        sessions = _with_orders(materialize(_stitch(pieces)), self.table("session_checkouts"))
+        stored.upsert(sessions, delete=reopened, label=label)
 
     def result(self) -> DataFrame:
         return self._sessions().read()
@@ -57,6 +62,10 @@ class SessionStream(EventStream):
         return self.keyed_table("session_end", "device_id")
 
 
+def _day_of_slot() -> Column:
+    return utc_date(F.timestamp_seconds(F.col("slot") * GAP_SECONDS)).alias("day")
+
+
 def _stitch(pieces: DataFrame) -> DataFrame:
     """Merge the stretches of a device that overlap or lie at most the gap apart."""
     timeline = Window.partitionBy("device_id").orderBy("session_start", "session_end")
@@ -74,13 +83,12 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_orders(sessions: DataFrame, checkouts: DataFrame) -> DataFrame:
+def _with_orders(sessions: DataFrame, checkouts: Table) -> DataFrame:
     """Count each session's distinct orders. Every half hour that a session touches belongs to it alone."""
     first_slot, last_slot = (period_number(name, GAP_SECONDS) for name in ("session_start", "session_end"))
-    recent = checkouts.where(F.col("slot") >= period_number(earliest(sessions, "session_start"), GAP_SECONDS))
+    slots = sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
     return (
-        sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-        .join(recent, ["device_id", "slot"])
+        slots.join(checkouts.read(days_in(slots, _day_of_slot())), ["device_id", "slot"])
         .unionByName(sessions, allowMissingColumns=True)
         .groupBy(*sessions.columns)
         .agg(F.count_distinct("order_id").alias("orders"))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.dimensions import summarize_customers
-from tillhouse.models.staging import cart_items, identify, is_order
+from tillhouse.models.staging import cart_items, identify
 from tillhouse.operators.frames import union_all
-from tillhouse.streaming.arrivals import first_deliveries, first_of_each
+from tillhouse.streaming.arrivals import first_of_each
 from tillhouse.streaming.base import EventStream
 
 
@@ -19,15 +19,14 @@ class OrderStream(EventStream):
     """Keeps each order's first event, and counts how often the order was submitted and how often delivered."""
 
     name = "orders"
+    columns = ("user_id_db", "store_id", "cart_products")
     output_mode = "update"
 
     def transform(self, events: DataFrame) -> DataFrame:
-        checkouts = events.where(is_order())
         cart_size = F.zeroifnull(F.array_size("cart_products")).alias("cart_items")
         event = F.struct("received_at", "mongo_id", "event_ts", "user_id", "store_id", cart_size)
-        deliveries = identify(checkouts).select("order_id", event.alias("event"))
-        ids = checkouts.select("order_id", "mongo_id", "received_at")
-        submissions = first_deliveries(ids, self.landing_delay).drop("received_at")
+        deliveries = identify(events).select("order_id", event.alias("event"))
+        submissions = first_of_each(events.select("order_id", "mongo_id"), ["mongo_id"])
         return (
             union_all([deliveries, submissions])
             .groupBy("order_id")
@@ -61,6 +60,7 @@ class CustomerStream(EventStream):
     """Keeps the customer dimension. A late event never overwrites newer contact details."""
 
     name = "customers"
+    columns = ("user_id_db", "email_address", "user_agent", "cart_products")
     output_mode = "update"
 
     def transform(self, events: DataFrame) -> DataFrame:
