@@ -78,7 +78,8 @@ def test_the_sample_is_scanned_without_python_or_shuffle(spark, sample):
 
 
 def test_odd_rows_ties_and_an_empty_table(spark):
-    scanned = scan_licenses(with_clashing_columns(documents(spark, odd_rows())), [("B", "two words"), ("A", "Two words")])
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    scanned = scan_licenses(docs, [("B", "two words"), ("A", "Two words")])
     expected = [(key, *(("A", 1.0) if key == 5 else (None, None))) for key, _, _ in odd_rows()]
     assert_same_rows(scanned.select("doc_id", "license", "dice"), expected)
     assert_columns_untouched(scanned)

@@ -79,7 +79,8 @@ def test_one_of_each_group_of_odd_rows_stays(spark, many_partitions):
     kept = drop_near_duplicates(docs)
     values = {int(digits, 16) for _, digits, _ in expected}
     component_of = {int(digits, 16): component for _, digits, component in expected}
-    assert_same_rows(kept.select("doc_id"), [(component_of[min(each)],) for each in groups(values, all_links(values, 2))])
+    smallest_ids = [(component_of[min(each)],) for each in groups(values, all_links(values, 2))]
+    assert_same_rows(kept.select("doc_id"), smallest_ids)
     assert kept.columns == docs.columns
     assert_columns_untouched(kept)
 

@@ -1,7 +1,7 @@
 """Bit-sliced Hamming comparison of 64-bit fingerprints, inside a task.
 
-A block of 64 fingerprints is stored vertically, as 64 words: word ``b`` holds bit ``b`` of each. One XOR then compares a
-bit of a probe with the whole block, and carry-save adders keep all 64 distances in a few more words.
+A block of 64 fingerprints is stored vertically, as 64 words: word ``b`` holds bit ``b`` of each. One XOR then compares
+a bit of a probe with the whole block, and carry-save adders keep all 64 distances in a few more words.
 """
 
 import numpy as np
@@ -26,7 +26,7 @@ def to_planes(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def close_pairs(fingerprints: np.ndarray, stops: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions ``i < j`` of fingerprints within ``radius`` bits: all with ``j < stops[i]``, and perhaps some beyond."""
+    """Positions ``i < j`` of fingerprints within ``radius`` bits: all with ``j < stops[i]``, and perhaps others."""
     planes, positions = to_planes(fingerprints), np.arange(len(fingerprints))
     spanned = (stops - 1) // LANES - positions // LANES + 1
     spanned[stops == positions + 1] = 0

@@ -100,7 +100,9 @@ def nearest_embeddings(spark: SparkSession, corpus: str, k: int = 20, query_step
     return top_k(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
-def token_counts(spark: SparkSession, corpus: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024) -> DataFrame:
+def token_counts(
+    spark: SparkSession, corpus: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
+) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more tokens than ``limit``."""
     counted = count_tokens(read_table(spark, corpus, "documents"), Vocabulary(spark, tokenizer))
     return counted.select(doc_id(), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -25,7 +25,7 @@ _MATCHES = "array<struct<license: string, dice: double>>"
 def scan_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] = COMMON_TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Add ``matches``, each licence that a text states with its ``dice``, best first, and the best ``license`` and ``dice``.
+    """Add ``matches``, all licences that a text states, best first, and the first one's ``license`` and ``dice``.
 
     ``templates`` pairs a licence's name with a wording of at least two words; a name may have several. They are held
     against the whole text and each of its paragraphs, lines and sentences, ignoring case, punctuation, comment marks,

@@ -81,7 +81,7 @@ class Mixture:
         return whole.union(at_cut.withColumn("text", shortened)).drop(name, copy)
 
     def _in_order(self) -> DataFrame:
-        """Each document with its source's ``budget``, and the words of the last epoch that are ``unspent`` before it."""
+        """Each document with its source's ``budget``, and the last epoch's words still ``unspent`` before it."""
         summed = scan_in_order(self._sized, ["source"], ["key", "doc_id", "row"], totals={"reach": F.col("size")})
         budgeted = attach(summed, self._budgets, "budget", source=F.col("source"))
         return budgeted.withColumn("unspent", F.expr("budget.remainder - (reach - size)"))

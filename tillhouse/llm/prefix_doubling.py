@@ -15,9 +15,9 @@ from tillhouse.storage.scratch import materialize, release
 def tied_suffixes(suffixes: DataFrame, seed: int, depth: int) -> DataFrame:
     """The suffixes that share their first ``depth`` bytes with another, which is ``seed`` times a power of two.
 
-    ``suffixes`` has a unique number ``suffix``, its first bytes as ``prefix``, and the ``copies`` that it stands for; two
-    copies tie with each other. The result has ``suffix``, a ``rank`` that orders and equates suffixes just as those bytes
-    do, and the number of ``members`` with that rank.
+    ``suffixes`` has a unique number ``suffix``, its first bytes as ``prefix``, and the ``copies`` that it stands for;
+    two copies tie with each other. The result has ``suffix``, a ``rank`` that orders and equates suffixes just as those
+    bytes do, and the number of ``members`` with that rank.
     """
     offsets = F.explode(F.sequence(F.lit(0), F.lit(depth - seed), F.lit(seed))).alias("offset")
     positions = suffixes.select("suffix", "copies", "prefix", offsets)

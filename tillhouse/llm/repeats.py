@@ -125,7 +125,8 @@ def _tied_stretches(places: DataFrame, texts: DataFrame, shape: Geometry) -> Dat
     """The stretches whose core is not unique, with its ``rank`` and the bytes to its ``left`` and ``right``."""
 
     def compute() -> DataFrame:
-        stretches = materialize(_distinct_stretches(places, texts).withColumn("suffix", F.monotonically_increasing_id()))
+        numbered = _distinct_stretches(places, texts).withColumn("suffix", F.monotonically_increasing_id())
+        stretches = materialize(numbered)
         suffixes = stretches.selectExpr("suffix", "copies", f"substring(bytes, int(lead) + 1, {shape.core}) AS prefix")
         flanks = stretches.select(
             "suffix",

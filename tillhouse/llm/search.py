@@ -20,8 +20,8 @@ _MATCHES = pa.schema(dict.fromkeys(["query", "query_id", "vec_id", "score"], pa.
 def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
-    Rows take no part if their id, their vector or a component is null, if a component is not finite, or if the vector is
-    so long that its inner products might not fit in 64 bits: a norm of three billion, after scaling.
+    Rows take no part if their id, their vector or a component is null, if a component is not finite, or if the vector
+    is so long that its inner products might not fit in 64 bits: a norm of three billion, after scaling.
     """
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vector"))
@@ -34,7 +34,7 @@ def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
 def top_k(
     queries: DataFrame, candidates: DataFrame, k: int, *, tile_queries: int = 2048, tile_candidates: int = 16_384
 ) -> DataFrame:
-    """Each query's ``k`` highest scores, or all if there are fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+    """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both inputs are as :func:`quantize` returns them. Ties go to the smaller id, and a candidate with the query's own id
     is skipped. A shorter vector counts as padded with zeros. Repeated candidate rows each take a rank; a repeated query

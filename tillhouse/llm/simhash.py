@@ -103,7 +103,8 @@ def spanning_links(prints: DataFrame, max_distance: int, bucket_size: int = 2048
         raise ValueError("max_distance must lie between 0 and 62, and bucket_size must be at least 2 to that power")
 
     def bucketed(rows: DataFrame, masks: Column) -> DataFrame:
-        return rows.select("fingerprint", F.explode(masks).alias("mask")).selectExpr("*", "fingerprint & mask AS bucket")
+        masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return masked.selectExpr("*", "fingerprint & mask AS bucket")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, *_BUCKET):
