@@ -2,10 +2,12 @@
 
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.making import with_clashing_columns
@@ -16,20 +18,28 @@ from tillhouse.llm.search import quantize, top_k
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 
-def search(spark, rows: list[tuple], k: int, **tiles):
+def vectors_of(spark, rows: list[tuple]):
     table = pa.Table.from_pylist([dict(zip(EMBEDDINGS.names, row)) for row in rows], EMBEDDINGS)
-    vectors = quantize(with_clashing_columns(spark.createDataFrame(table)))
-    return top_k(vectors.where("vec_id % 5 = 0"), vectors, k, **tiles)
+    return quantize(with_clashing_columns(spark.createDataFrame(table)))
+
+
+def search(spark, rows: list[tuple], k: int, **tiles):
+    return top_k(vectors_of(spark, rows), F.expr("vec_id % 5 = 0"), k, **tiles)
 
 
 def scored_in_full(rows: list[tuple], k: int) -> list[tuple]:
-    vectors, expected = [(key, tuple(math.floor(64 * x) for x in vector)) for key, vector in rows], []
-    for query_id, query in {row for row in vectors if row[0] % 5 == 0}:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in vectors if key != query_id)
+    vectors, expected = [(key, [math.floor(64 * x) for x in vector]) for key, vector in rows], []
+    for query_id, query in (row for row in vectors if row[0] % 5 == 0):
+        scores = sorted((-sum(map(mul, query, vector)), key) for key, vector in vectors if vector is not query)
         expected += [(query_id, rank, key, -negated) for rank, (negated, key) in enumerate(scores[:k], 1)]
     return expected
 
 
+def test_queries_from_another_table_meet_every_row(spark):
+    found = top_k(vectors_of(spark, [(1, [1.0]), (2, [2.0])]), vectors_of(spark, [(1, [1.0])]), 5)
+    assert_same_rows(found, [(1, 1, 2, 8192), (1, 2, 1, 4096)])
+
+
 @pytest.mark.parametrize("spread", [0.02, 1, 3e6])
 def test_many_tiles_with_ties_and_with_scores_beyond_a_double(spark, spread):
     chance = random.Random(5)
@@ -58,7 +68,7 @@ def test_few_pairs_survive_the_bounds(monkeypatch):
         return found
 
     monkeypatch.setattr(branch_and_bound, "survivors", counted)
-    _, _, scores = branch_and_bound.best_matches(np.full(10, -1), vectors[:10], np.arange(10_000), vectors, 5)
+    _, _, scores = branch_and_bound.best_matches(vectors[:10], np.full(10, -1), vectors, 5)
     assert scores.tolist() == (-np.sort(-vectors[:10] @ vectors.T)[:, :5]).ravel().tolist()
     assert sum(counts) < 0.02 * 10 * 10_000
 

@@ -20,24 +20,27 @@ _SPARSE = 1 / 32
 class Columns(NamedTuple):
     """Vectors in the vertical layout."""
 
-    ids: np.ndarray
+    places: np.ndarray
+    """Each vector's position among the candidates; -1 for a query that is none of them."""
     blocks: np.ndarray
     """Indexed by block, dimension within the block, and vector."""
     remaining: np.ndarray
     """Indexed by block and vector: an upper bound on the norm of the dimensions after that block."""
 
     def strip(self, start: int, stop: int) -> "Columns":
-        return Columns(self.ids[start:stop], self.blocks[:, :, start:stop], self.remaining[:, start:stop])
+        return Columns(self.places[start:stop], self.blocks[:, :, start:stop], self.remaining[:, start:stop])
 
 
 def best_matches(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    queries: np.ndarray, own_places: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The position of the query, the id and the score of each query's ``k`` best vectors with an id not its own."""
-    by_id = np.argsort(ids, kind="stable")
-    probes, candidates = _lay_out((query_ids, queries), (ids[by_id], vectors[by_id]))
+    """The positions of query and vector, and the score, of each query's ``k`` best vectors outside its own place.
+
+    Of vectors with equal scores, the earlier one wins.
+    """
+    probes, candidates = _lay_out((own_places, queries), (np.arange(len(vectors)), vectors))
     results = []
-    for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
         rows, matches, scores = _scan(probes.strip(first, first + _QUERIES_AT_ONCE), candidates, k)
         results.append((first + rows, matches, scores))
     return tuple(map(np.concatenate, zip(*results)))
@@ -53,44 +56,46 @@ def _lay_out(*sides: tuple[np.ndarray, np.ndarray]) -> list[Columns]:
     dtype = float if max(side.sum(axis=0).max() for side in squares) < 2.0**52 else np.int64
 
     laid_out = []
-    for (ids, _), values, square in zip(sides, columns, squares):
-        mass = square[order].reshape(-1, _BLOCK_DIMENSIONS, len(ids)).sum(axis=1)
-        norms = np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1])
-        remaining = np.vstack((norms[1:], np.zeros(len(ids)))) + 1e-6 * norms[0]
-        laid_out.append(Columns(ids, values[order].astype(dtype).reshape(-1, _BLOCK_DIMENSIONS, len(ids)), remaining))
+    for (places, _), values, square in zip(sides, columns, squares):
+        shape = -1, _BLOCK_DIMENSIONS, len(places)
+        norms = np.sqrt(np.cumsum(square[order].reshape(shape).sum(axis=1)[::-1], axis=0)[::-1])
+        # The margin covers any rounding in the bounds themselves.
+        remaining = np.vstack((norms[1:], np.zeros(len(places)))) + 1e-6 * norms[0]
+        laid_out.append(Columns(places, values[order].astype(dtype).reshape(shape), remaining))
     return laid_out
 
 
 def _scan(probes: Columns, candidates: Columns, k: int) -> np.ndarray:
     """Go through the candidates in strips, which start narrow so that there soon is a score to beat."""
     best = np.empty((3, 0), np.int64)
-    to_beat = np.full(len(probes.ids), -np.inf)
+    to_beat = np.full(len(probes.places), -np.inf)
     start, width = 0, _FIRST_STRIP
-    while start < len(candidates.ids):
-        rows, ids, scores = best = np.hstack((best, survivors(probes, candidates.strip(start, start + width), to_beat)))
-        rows, _, scores = best = best[:, np.lexsort((ids, -scores, rows))]
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        # Later candidates have no smaller id, so they must score higher than the k-th, not just as high.
-        to_beat[rows[places == k - 1]] = scores[places == k - 1] + 0.5
-        best = best[:, places < k]
+    while start < len(candidates.places):
+        found = survivors(probes, candidates.strip(start, start + width), to_beat)
+        rows, places, scores = best = np.hstack((best, found))
+        rows, _, scores = best = best[:, np.lexsort((places, -scores, rows))]
+        ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+        # Later candidates lose ties, so they must score higher than the k-th, not just as high.
+        to_beat[rows[ranks == k]] = scores[ranks == k] + 0.5
+        best = best[:, ranks <= k]
         start, width = start + width, min(2 * width, _WIDEST_STRIP)
     return best
 
 
 def survivors(probes: Columns, strip: Columns, to_beat: np.ndarray) -> np.ndarray:
-    """The query's position, the candidate's id and the full score of the pairs that no bound rules out."""
+    """The positions of query and candidate, and the full score, of the pairs that no bound rules out."""
     blocks = iter(range(len(probes.blocks)))
-    partial = np.zeros((len(probes.ids), len(strip.ids)), strip.blocks.dtype)
+    partial = np.zeros((len(probes.places), len(strip.places)), strip.blocks.dtype)
     for block in blocks:
         partial += probes.blocks[block].T @ strip.blocks[block]
         alive = partial + np.outer(probes.remaining[block], strip.remaining[block]) >= to_beat[:, None]
         if np.count_nonzero(alive) < _SPARSE * alive.size:
             break
 
-    rows, columns = np.nonzero(alive & (probes.ids[:, None] != strip.ids))
+    rows, columns = np.nonzero(alive & (probes.places[:, None] != strip.places))
     partial = partial[rows, columns]
     for block in blocks:
         partial += np.einsum("dp,dp->p", probes.blocks[block][:, rows], strip.blocks[block][:, columns])
         alive = partial + probes.remaining[block, rows] * strip.remaining[block, columns] >= to_beat[rows]
         rows, columns, partial = rows[alive], columns[alive], partial[alive]
-    return np.array([rows, strip.ids[columns], partial.astype(np.int64)])
+    return np.array([rows, strip.places[columns], partial.astype(np.int64)])

@@ -96,8 +96,7 @@ def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, corpus: str, k: int = 20, query_step: int = 20) -> DataFrame:
     """The exact ``k`` best matches among all embeddings, for each one whose id is a multiple of ``query_step``."""
-    vectors = quantize(read_table(spark, corpus, "embeddings"))
-    return top_k(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+    return top_k(quantize(read_table(spark, corpus, "embeddings")), F.col("vec_id") % query_step == 0, k)
 
 
 def token_counts(

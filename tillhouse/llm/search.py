@@ -8,7 +8,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.branch_and_bound import best_matches
@@ -32,25 +33,36 @@ def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, *, tile_queries: int = 2048, tile_candidates: int = 16_384
+    vectors: DataFrame, queries: Column | DataFrame, k: int, *, tile_queries: int = 2048, tile_candidates: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both inputs are as :func:`quantize` returns them. Ties go to the smaller id, and a candidate with the query's own id
-    is skipped. A shorter vector counts as padded with zeros. Repeated candidate rows each take a rank; a repeated query
-    row is asked once. Without queries or candidates the result is empty.
+    ``vectors`` are as :func:`quantize` returns them. ``queries`` is either another such table, or a condition that
+    picks rows of ``vectors``, each of which is held against all rows but itself. Ties go to the smaller id, and a
+    shorter vector counts as padded with zeros. Repeated rows are each a query and each a candidate. Without queries or
+    candidates the result is empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, query_blocks = _in_blocks(queries.select("vec_id", "vector").distinct(), "query_block", tile_queries)
-    candidates, blocks = _in_blocks(candidates.select("vec_id", "vector"), "block", tile_candidates)
+    is_among_vectors = isinstance(queries, Column)
+    if is_among_vectors:
+        vectors = _numbered(vectors, queries.alias("is_query"))
+        queries = vectors.where("is_query")
+    else:
+        vectors, queries = _numbered(vectors), _numbered(queries)
+    queries, query_blocks = _in_blocks(queries, "query_block", tile_queries)
+    candidates, blocks = _in_blocks(vectors, "block", tile_candidates)
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asked) or not len(offered):
             return _MATCHES.empty_table()
-        query_ids = asked["vec_id"].to_numpy()
-        rows, ids, scores = best_matches(query_ids, _matrix(asked), offered["vec_id"].to_numpy(), _matrix(offered), k)
-        return pa.table([asked["row"].to_numpy()[rows], query_ids[rows], ids, scores], _MATCHES)
+        offered = offered.sort_by("vec_id")
+        own_places = np.full(len(asked), -1)
+        if is_among_vectors:
+            own_places = pc.index_in(asked["row"], offered["row"]).fill_null(-1).to_numpy()
+        rows, places, scores = best_matches(_matrix(asked), own_places, _matrix(offered), k)
+        asking = asked.select(["row", "vec_id"]).take(rows)
+        return pa.table([*asking.columns, offered["vec_id"].take(places), scores], _MATCHES)
 
     def in_tiles(rows: DataFrame, other_block: str, count: int):
         everywhere = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -62,11 +74,15 @@ def top_k(
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Deal rows into blocks by a stored row number, which spreads even a flood of equal rows."""
-    numbered = materialize(vectors.withColumn("row", F.monotonically_increasing_id()))
+def _numbered(vectors: DataFrame, *more: Column) -> DataFrame:
+    return materialize(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row"), *more))
+
+
+def _in_blocks(numbered: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """Deal rows into blocks by their stored number, which spreads even a flood of equal rows."""
     count = max(1, math.ceil(numbered.count() / size))
-    return numbered.withColumn(name, F.pmod(F.hash("row"), F.lit(count))), count
+    columns = ["vec_id", "vector", "row"]
+    return numbered.select(*columns, F.pmod(F.hash("row"), F.lit(count))).toDF(*columns, name), count
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
