@@ -8,7 +8,8 @@ the suffixes, chosen by content as :mod:`stretches` explains:
 2. :mod:`prefix_doubling` ranks the others until they are unique or tied on half a window.
 3. A last doubling, to either side of the anchor, decides every window of the stretches that are still tied.
 
-Hashes never hide a repeat. They could add one only if two stretches agreed in 128 bits of them and yet differed.
+Hashes never hide a repeat. They could add one only if two stretches with the same opening had the same 64-bit digest
+and yet differed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -100,9 +101,9 @@ def _shared_openings(texts: DataFrame, shape: Geometry) -> DataFrame:
 
 
 def _distinct_stretches(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each stretch once, with all its ``copies``, and its ``bytes`` from any one of its places."""
-    anywhere = (F.first(name).alias(name) for name in [*_TEXT, "start", "size", "lead"])
-    distinct = places.groupBy(*_STRETCH).agg(F.sum("copies").alias("copies"), *anywhere)
+    """Each stretch once, with all its ``copies``. Its ``bytes`` come from its first place, in any retry too."""
+    first = F.min(F.struct(*_TEXT, "start", "size", "lead")).alias("first")
+    distinct = places.groupBy(*_STRETCH).agg(F.sum("copies").alias("copies"), first).select("*", "first.*")
     wanted = F.sort_array(F.collect_list(F.struct("start", "size", "lead", "copies", *_STRETCH))).alias("wanted")
     key = F.struct(*_TEXT).alias("key")
     first_copy = F.row_number().over(Window.partitionBy("key").orderBy("key")).alias("copy")
