@@ -47,6 +47,13 @@ def test_the_dashboard_filters_by_days_and_country(spark, source):
     assert_same_rows(panels, [(*label, 2, 2, 60, 30.0) for label in labels])
 
 
+def test_a_period_without_dates_is_the_twelve_months_up_to_the_latest_event(spark, source):
+    trend = jobs.dashboard_revenue_trend(spark, source, first_day=None, last_day=None)
+    assert [row.order_date for row in trend.collect()] == list(map(march, range(1, 7)))
+    later = jobs.dashboard_revenue_trend(spark, source, first_day=None, last_day=date(2024, 3, 4))
+    assert [row.order_date for row in later.collect()] == [march(5), march(6)]
+
+
 def test_a_period_must_not_end_before_it_starts(spark, source):
     with pytest.raises(ValueError, match="before it starts"):
         jobs.dashboard_revenue_trend(spark, source, first_day=march(2), last_day=march(1))

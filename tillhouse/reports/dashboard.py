@@ -26,12 +26,6 @@ class Selection:
         if self.last_day < self.first_day:
             raise ValueError(f"The period ends on {self.last_day}, before it starts on {self.first_day}")
 
-    @classmethod
-    def last_twelve_months(cls, last_day: date) -> "Selection":
-        """From the day after the same date a year earlier; 28 February stands in for the 29th."""
-        day = min(last_day.day, 28) if last_day.month == 2 else last_day.day
-        return cls(last_day.replace(year=last_day.year - 1, day=day) + timedelta(days=1), last_day)
-
     def of(self, mart: DataFrame) -> DataFrame:
         """The paid sales selected. In the stored mart the days prune folders, and the rest skips parts of files."""
         rows = paid(mart).where(F.col("order_date").between(self.first_day, self.last_day))
@@ -41,6 +35,12 @@ class Selection:
         return rows
 
 
+def start_of_twelve_months(last_day: date) -> date:
+    """The day after the same date a year earlier; 28 February stands in for the 29th."""
+    day = min(last_day.day, 28) if last_day.month == 2 else last_day.day
+    return last_day.replace(year=last_day.year - 1, day=day) + timedelta(days=1)
+
+
 def overview(mart: DataFrame, selection: Selection, top_products: int = 10) -> DataFrame:
     """The panels ``total``, ``month``, ``country`` and ``product``, from one pass over the selected days."""
     labels = """

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date
 from tillhouse.models import fact
-from tillhouse.models.registry import MODELS
+from tillhouse.models.registry import MODELS, Models
 from tillhouse.operators.baskets import Baskets
 from tillhouse.plans.warehouse import open_models, open_warehouse
 from tillhouse.reports import baskets, customers, dashboard, estimates, geography, products, revenue, stores, traffic
 from tillhouse.reports.dashboard import Selection
+from tillhouse.storage.scratch import distill
 
 
 def revenue_totals(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def customer_rfm_scores(
 
 def resolve_customer_identities(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The household of each account or guest id, by shared devices and e-mail addresses."""
-    return customers.households(open_models(spark, source_dir, target)["stg_sales_orders"])
+    return distill(lambda: customers.households(open_models(spark, source_dir, target)["stg_sales_orders"]))
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str, target: str | None = None, count: int = 20) -> DataFrame:
@@ -154,7 +155,7 @@ def product_pair_affinity(
 ) -> DataFrame:
     """Pairs of products that are bought together, with support, confidence and lift."""
     lines = open_models(spark, source_dir, target)["stg_sales_orders"]
-    return baskets.pair_affinity(baskets.paid_baskets(lines), min_orders)
+    return distill(lambda: baskets.pair_affinity(baskets.paid_baskets(lines), min_orders))
 
 
 def frequent_product_sets(
@@ -166,8 +167,8 @@ def frequent_product_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Bundles of products, gifts included, that are often ordered together."""
-    lines = open_models(spark, source_dir, target)["stg_sales_orders"]
-    return baskets.frequent_sets(Baskets(lines.select("order_id", "product_id")), min_orders, min_support, max_size)
+    contents = open_models(spark, source_dir, target)["stg_sales_orders"].select("order_id", "product_id")
+    return distill(lambda: baskets.frequent_sets(Baskets(contents), min_orders, min_support, max_size))
 
 
 def product_copurchase_rank(
@@ -175,7 +176,7 @@ def product_copurchase_rank(
 ) -> DataFrame:
     """How central each product is in the network of products bought together."""
     lines = open_models(spark, source_dir, target)["stg_sales_orders"]
-    return baskets.copurchase_rank(baskets.paid_baskets(lines), iterations, damping)
+    return distill(lambda: baskets.copurchase_rank(baskets.paid_baskets(lines), iterations, damping))
 
 
 def checkout_funnel(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -215,64 +216,72 @@ def approx_heavy_addresses(
     return estimates.heavy_addresses(open_models(spark, source_dir, target)["raw_events"], min_share)
 
 
+def _selection(models: Models, first_day: date | None, last_day: date | None, *filters: str | None) -> Selection:
+    """Without a last day, a period ends when the latest event was received. Without a first, it is twelve months."""
+    if last_day is None:
+        last_day = models["raw_events"].agg(utc_date(F.max("received_at"))).first()[0] or models.options.calendar_end
+    return Selection(first_day or dashboard.start_of_twelve_months(last_day), last_day, *filters)
+
+
 def period_scorecards(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2023, 12, 31),
+    first_day: date | None = date(2023, 1, 1),
+    last_day: date | None = date(2023, 12, 31),
     category: str | None = None,
     country: str | None = None,
 ) -> DataFrame:
     """The dashboard's scorecards for a period, each compared with the period before."""
     models = open_models(spark, source_dir, target)
     mart = models.mart() if category is None else models.mart("dim_product")
-    return dashboard.scorecards(mart, Selection(first_day, last_day, category, country))
+    return dashboard.scorecards(mart, _selection(models, first_day, last_day, category, country))
 
 
 def dashboard_revenue_trend(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2023, 12, 31),
+    first_day: date | None = date(2023, 1, 1),
+    last_day: date | None = date(2023, 12, 31),
     category: str | None = None,
     country: str | None = None,
 ) -> DataFrame:
     """The dashboard's time series: orders, units and revenue per day of a period."""
     models = open_models(spark, source_dir, target)
     mart = models.mart() if category is None else models.mart("dim_product")
-    return dashboard.daily_trend(mart, Selection(first_day, last_day, category, country)).orderBy("order_date")
+    return dashboard.daily_trend(mart, _selection(models, first_day, last_day, category, country)).orderBy("order_date")
 
 
 def dashboard_product_table(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2023, 12, 31),
+    first_day: date | None = date(2023, 1, 1),
+    last_day: date | None = date(2023, 12, 31),
     category: str | None = None,
     country: str | None = None,
     count: int = 20,
 ) -> DataFrame:
     """The dashboard's table of the best-selling products of a period."""
-    mart = open_models(spark, source_dir, target).mart("dim_product")
-    return products.top_by_revenue(Selection(first_day, last_day, category, country).of(mart), count)
+    models = open_models(spark, source_dir, target)
+    selection = _selection(models, first_day, last_day, category, country)
+    return products.top_by_revenue(selection.of(models.mart("dim_product")), count)
 
 
 def revenue_dashboard_refresh(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2023, 12, 31),
+    first_day: date | None = date(2023, 1, 1),
+    last_day: date | None = date(2023, 12, 31),
     category: str | None = None,
     country: str | None = None,
 ) -> DataFrame:
     """Replace the dashboard's table of totals, monthly trend, best sellers and countries, from the stored mart."""
     warehouse = open_warehouse(spark, source_dir, target)
     warehouse.ensure("mart_sales")
-    panels = dashboard.overview(warehouse.mart(), Selection(first_day, last_day, category, country))
+    panels = dashboard.overview(warehouse.mart(), _selection(warehouse, first_day, last_day, category, country))
     return warehouse.save("marts", "revenue_dashboard", panels)
 
 
@@ -285,8 +294,7 @@ def rolling_dashboard_cube(
     """
     warehouse = open_warehouse(spark, source_dir, target)
     warehouse.ensure("mart_sales")
-    last_day = last_day or warehouse["raw_events"].agg(utc_date(F.max("received_at"))).first()[0]
-    figures = dashboard.cube(warehouse.mart(), Selection.last_twelve_months(last_day or warehouse.options.calendar_end))
+    figures = dashboard.cube(warehouse.mart(), _selection(warehouse, None, last_day))
     return warehouse.save("marts", "dashboard_cube", figures)
 
 

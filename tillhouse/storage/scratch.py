@@ -81,10 +81,10 @@ def scratch_scope() -> Iterator[None]:
             remove()
 
 
-def distill(compute: Callable[[], DataFrame]) -> DataFrame:
+def distill(compute: Callable[[], DataFrame], compression: str | None = None) -> DataFrame:
     """Store the result of a computation of many steps, and remove the scratch tables of those steps."""
     outer = _scope.get()
     with scratch_scope():
         rows = compute()
         _scope.set(outer)
-        return materialize(rows)
+        return materialize(rows, compression=compression)
