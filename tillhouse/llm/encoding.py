@@ -7,8 +7,7 @@ batch, and a worker remembers a bounded number of them. The ids are exactly thos
 """
 
 import os
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise, product
 from pathlib import Path
 
@@ -18,8 +17,9 @@ from pyspark.sql import SparkSession
 
 from tillhouse.llm.batches import pack_binary, unpack_binary
 
-_BATCH_BYTES = 1 << 21
-_CHUNKS_PER_CALL = 2048
+_BATCH_BYTES = 5_000_000
+_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_INPUT = 32
 _REMEMBERED_CHUNKS = 690_000
 _LONGEST_REMEMBERED = 32
 _ID_BYTES = 4
@@ -27,7 +27,8 @@ _ID_BYTES = 4
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
 # Every kind of boundary in many surroundings, to find out whether a tokenizer respects them.
-_PROBE = "".join(map("".join, product(["The", "it's", "7", "é", "語", "?", " "], [" ", "\n", ".", ", ", "\n\n"], "aB3 ")))
+_SURROUNDINGS = ["The", "it's", "7", "é", "語", "?", " "], [" ", "\n", ".", ", ", "\n\n"], ["a", "B", "3", " "]
+_PROBE = "".join(map("".join, product(*_SURROUNDINGS)))
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -60,8 +61,8 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         probe = self._prefix + _PROBE.encode()
         cuts = safe_boundaries(*unpack_binary(pa.array([probe])))
-        chunked = self._encode([probe[start:stop].decode() for start, stop in pairwise(cuts)])
-        self.splits = list(chain(*chunked)) == self._encode([probe.decode()])[0]
+        chunked = self._encode([probe[start:stop] for start, stop in pairwise(cuts)])
+        self.splits = [b"".join(chunked)] == self._encode([probe])
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -88,7 +89,7 @@ class Encoder:
 
     def _batches(self, data: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """For each batch, the packed ids of its distinct chunks, and which of them each chunk is."""
-        edges = np.searchsorted(cuts, [*range(0, len(data), _BATCH_BYTES), len(data)])
+        edges = np.searchsorted(cuts, np.linspace(0, len(data), len(data) // _BATCH_BYTES + 2, dtype=np.int64))
         for first, last in pairwise(np.unique(edges)):
             chunks = pack_binary(data, cuts[first : last + 1]).dictionary_encode()
             yield self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), chunks.indices.to_numpy()
@@ -101,10 +102,11 @@ class Encoder:
             self._known.popitem()
         for start in range(0, len(missing), _CHUNKS_PER_CALL):
             places = missing[start : start + _CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._encode([chunks[place].decode(errors="replace") for place in places])):
-                encoded[place] = array("I", ids).tobytes()
-                if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                    self._known[chunks[place]] = encoded[place]
+            new = [chunks[place] for place in places]
+            for place, chunk, ids in zip(places, new, self._encode(new)):
+                encoded[place] = ids
+                if len(chunk) <= _LONGEST_REMEMBERED:
+                    self._known[chunk] = ids
         return pa.array(encoded, pa.binary())
 
 
@@ -116,8 +118,12 @@ def _running_total(parts: list[np.ndarray]) -> np.ndarray:
     return np.cumsum(np.concatenate([[0], *parts]))
 
 
-_Loaded = tuple[Callable[[list[str]], list[list[int]]], int, bytes]
-"""A batch encoder, the number of ids, and what must be put in front of a whole text."""
+def _packed(ids: Iterable[list[int]]) -> list[bytes]:
+    return [np.array(each, "<u4").tobytes() for each in ids]
+
+
+_Loaded = tuple[Callable[[list[bytes]], list[bytes]], int, bytes]
+"""A batch encoder from texts to packed ids, the number of ids, and what must be put in front of a whole text."""
 
 
 def _load_json(model: bytes) -> _Loaded:
@@ -128,9 +134,26 @@ def _load_json(model: bytes) -> _Loaded:
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    separators = [
+        (token.content.encode(), number)
+        for number, token in tokenizer.get_added_tokens_decoder().items()
+        if token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+    ]
+
+    def ids_of(texts: Iterable[bytes]) -> Iterator[list[int]]:
+        inputs = [text.decode(errors="replace") for text in texts]
+        return (encoding.ids for encoding in tokenizer.encode_batch_fast(inputs, add_special_tokens=False))
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        """An input costs more than a short text, so several share one, parted by a special string that none holds."""
+        for separator, separator_id in separators[:1]:
+            groups = (texts[start : start + _CHUNKS_PER_INPUT] for start in range(0, len(texts), _CHUNKS_PER_INPUT))
+            ids = np.fromiter(chain.from_iterable(ids_of(separator.join([*group, b""]) for group in groups)), "<u4")
+            ends = np.flatnonzero(ids == separator_id)
+            if len(ends) == len(texts):
+                parts = pack_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+                return parts.to_numpy(zero_copy_only=False).tolist()
+        return _packed(ids_of(texts))
 
     return encode, tokenizer.get_vocab_size(), b""
 
@@ -141,7 +164,7 @@ def _load_sentencepiece(model: bytes) -> _Loaded:
     # Such a model may put a space in front of every input, which only a text's first chunk should get.
     whole, bare = (SentencePieceProcessor(model_proto=model + setting) for setting in (b"", _NO_DUMMY_PREFIX))
     processor, prefix = (bare, b" ") if bare.encode(" " + _PROBE) == whole.encode(_PROBE) else (whole, b"")
-    return lambda texts: processor.encode(texts, num_threads=1), processor.vocab_size(), prefix
+    return lambda texts: _packed(processor.encode(texts, num_threads=1)), processor.vocab_size(), prefix
 
 
 _LOADERS = {".json": _load_json, ".model": _load_sentencepiece}
