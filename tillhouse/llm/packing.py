@@ -92,9 +92,11 @@ def pack(
                 yield _describe(sequences, next_id)
                 next_id += len(sequences)
 
+    # Pools are few and of one size, so taking turns loads the tasks more evenly than a hash would.
+    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         examples.select(_pool_of(examples, pool_size).alias("pool"), "*")
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "doc_id", "ids", "loss_mask")
         .mapInArrow(pack_pools, from_arrow_schema(_PLACED))
     )
