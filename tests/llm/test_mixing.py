@@ -87,6 +87,14 @@ def test_a_very_long_text_is_cut_after_the_right_word(spark):
     assert row.text == " ab" * 150_000
 
 
+def test_budgets_in_another_unit(spark):
+    rows = [(1, "a b c d", "x", 40), (2, "e f", "y", 120), (3, "unsized", "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_tokens int")
+    mixture = Mixture(docs, {"x": 5, "y": 3}, size="n_tokens")
+    assert_same_rows(mixture.plan().select("doc_id", "taken"), [(1, 100), (2, 60), (3, 0)])
+    assert_same_rows(mixture.documents().select("text"), [("a b c d",), ("a b c d",), ("a b",), ("e",)])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = Mixture(documents(spark, []), (1, 2, 3))
     assert mixture.plan().collect() == mixture.documents().collect() == []

@@ -39,16 +39,29 @@ class Mixture:
     its source's size, and the excess goes to the other sources by weight, as far as they can take it. A source's budget
     is its target rounded to whole words. The same rows and ``seed`` give the same mix under any partitioning.
     Repeated rows each count, and documents without words are never taken.
+
+    To budget in another unit, such as a tokenizer's tokens, name as ``size`` the column that counts it; null is 0.
     """
 
-    def __init__(self, docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0):
+    def __init__(
+        self,
+        docs: DataFrame,
+        weights: Weights,
+        *,
+        share: float = 1.0,
+        max_epochs: int = 3,
+        size: str | None = None,
+        seed: int = 0,
+    ):
         values = list(weights.values() if isinstance(weights, Mapping) else weights)
         if not values or min(values) < 0 or share < 0 or max_epochs < 1:
             raise ValueError("Give at least one weight, no negative weight or share, and at least one epoch")
         self._docs = docs
         self._source = F.col("source").cast("string")
         self._key = F.xxhash64(F.lit(seed), doc_id(), whole_text())
-        columns = docs.select(doc_id(), self._source, word_count(), self._key, F.monotonically_increasing_id())
+        counted = F.greatest(F.col(size).cast("long"), F.lit(0)) if size else word_count()
+        self._has_size = counted > 0 if size else whole_text().rlike(_WORD)
+        columns = docs.select(doc_id(), self._source, counted, self._key, F.monotonically_increasing_id())
         self._sized = materialize(columns.toDF("doc_id", "source", "size", "key", "row"))
         sources = self._sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         self._budgets = distill(lambda: _budgets(_weighted(sources, weights), share, max_epochs))
@@ -69,7 +82,7 @@ class Mixture:
         cuts = attach(self._budgets, ends, "cut", source=F.col("source")).select("source", "epochs", "cut.last.*")
         name, copy = spare_name(self._docs, "_cut"), spare_name(self._docs, "_copy")
         cut = F.col(name)
-        docs = attach(self._docs, materialize(cuts), name, source=self._source).where(whole_text().rlike(_WORD))
+        docs = attach(self._docs, materialize(cuts), name, source=self._source).where(self._has_size)
 
         times = cut["epochs"] + F.when(self._key < cut["key"], 1).otherwise(0)
         whole = docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
@@ -77,7 +90,8 @@ class Mixture:
         # Rows with the key of the cut are alike, so one of them stands for all that the budget still reaches.
         at_cut = docs.where(self._key == cut["key"]).dropDuplicates([name])
         at_cut = at_cut.withColumn(copy, F.explode(F.sequence(cut["unspent"], F.lit(1), -cut["size"])))
-        shortened = F.when(F.col(copy) < cut["size"], _first_words(F.col(copy))).otherwise(F.col("text"))
+        words = F.ceil(F.col(copy) * word_count() / cut["size"])
+        shortened = F.when(F.col(copy) < cut["size"], _first_words(words)).otherwise(F.col("text"))
         return whole.union(at_cut.withColumn("text", shortened)).drop(name, copy)
 
     def _in_order(self) -> DataFrame:

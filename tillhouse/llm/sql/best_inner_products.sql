@@ -1,10 +1,11 @@
-WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
     WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
-    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 20 = 0) q JOIN vectors c ON q.vec_id <> c.vec_id
+    FROM vectors q JOIN vectors c ON q.n <> c.n
+    WHERE q.vec_id % 20 = 0
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
 FROM scores
