@@ -80,3 +80,4 @@ def test_audits_follow_the_stored_options(spark, warehouse_of, target, repair):
     assert staged + jobs.rejected_order_lines(spark, source, target).count() == len(cart)
     repeated = jobs.duplicate_fact_keys(spark, source, target).select("fact_rows")
     assert_same_rows(repeated, [(3,)] if repair == "free_as_zero" else [])
+    assert jobs.zero_price_profile(spark, source, target).count() == (repair == "free_as_zero")

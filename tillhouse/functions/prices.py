@@ -28,13 +28,17 @@ def decimal_mark(text: Column) -> Column:
     return F.regexp_extract(text, r"([.,])[0-9]{1,2}\z", 1)
 
 
+def _number_part(text: Column, rules: PriceRules) -> Column:
+    return F.regexp_replace(text, r"[^0-9]+\z", "") if rules.strip_suffix else text
+
+
 def parse_price(text: Column, rules: PriceRules = PriceRules()) -> Column:
     """The number in a price text, or null if it has no ASCII digit or several decimal marks.
 
     Only digits and the decimal mark count. Signs, symbols and thousands separators are ignored, so ``1.480`` is
     1480 and ``-5,00`` is 5.
     """
-    number = F.regexp_replace(text, r"[^0-9]+\z", "") if rules.strip_suffix else text
+    number = _number_part(text, rules)
     mark = decimal_mark(number)
     figures = F.regexp_replace(number, "[^0-9.,]+", "")
     price = (
@@ -51,11 +55,11 @@ def parse_price(text: Column, rules: PriceRules = PriceRules()) -> Column:
     return price
 
 
-def price_format(text: Column) -> Column:
+def price_format(text: Column, rules: PriceRules = PriceRules()) -> Column:
     """How :func:`parse_price` reads the text: ``comma``, ``period``, ``plain`` or ``unreadable``."""
-    mark = decimal_mark(text)
+    mark = decimal_mark(_number_part(text, rules))
     return (
-        F.when(parse_price(text).isNull(), "unreadable")
+        F.when(parse_price(text, rules).isNull(), "unreadable")
         .when(mark == ",", "comma")
         .when(mark == ".", "period")
         .otherwise("plain")

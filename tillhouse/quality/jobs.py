@@ -79,18 +79,21 @@ def source_completeness(spark: SparkSession, source_dir: str, target: str | None
 
 def parse_cart_prices(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Every distinct price text with its format, its number and how often it occurs."""
-    return source_audits.price_texts(open_models(spark, source_dir, target)["raw_events"])
+    models = open_models(spark, source_dir, target)
+    return source_audits.price_texts(models["raw_events"], models.options.prices)
 
 
 def zero_price_profile(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The raw price texts behind the items that cost nothing."""
-    return source_audits.zero_prices(open_models(spark, source_dir, target)["raw_events"])
+    models = open_models(spark, source_dir, target)
+    return source_audits.zero_prices(models["raw_events"], models.options.prices)
 
 
 def currency_label_audit(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """How each currency label is mapped, and which ones silently count as dollars."""
     models = open_models(spark, source_dir, target)
-    return source_audits.currency_labels(models["raw_events"], models["currency_labels"], models["currency_rates"])
+    tables = (models[name] for name in ("raw_events", "currency_labels", "currency_rates"))
+    return source_audits.currency_labels(*tables, models.options)
 
 
 def rejected_order_lines(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

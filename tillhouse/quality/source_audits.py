@@ -7,38 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from tillhouse.functions.money import percentage, ratio
-from tillhouse.functions.prices import parse_price, price_format
+from tillhouse.functions.prices import PriceRules, parse_price, price_format
+from tillhouse.models.options import ModelOptions
 from tillhouse.models.staging import cart_items, raw_cart_items, with_currency_code
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import with_totals
 from tillhouse.reports.measures import orders
 
 
-def price_texts(events: DataFrame) -> DataFrame:
+def price_texts(events: DataFrame, prices: PriceRules) -> DataFrame:
     """Each price text in the carts of orders, how it is read and how often it occurs. Each is parsed only once."""
     text = F.col("price_text")
     texts = raw_cart_items(events).groupBy(F.col("item.price").alias("price_text")).count()
     return texts.select(
         text,
-        price_format(text).alias("price_format"),
-        parse_price(text).alias("parsed_price"),
+        price_format(text, prices).alias("price_format"),
+        parse_price(text, prices).alias("parsed_price"),
         F.col("count").alias("cart_items"),
     )
 
 
-def zero_prices(events: DataFrame) -> DataFrame:
+def zero_prices(events: DataFrame, prices: PriceRules) -> DataFrame:
     """The raw texts behind the items that cost nothing, with each text's share of them."""
-    free = cart_items(events).where("price_original = 0")
+    free = cart_items(events, prices).where("price_original = 0")
     texts = free.groupBy(F.col("item.price").alias("price_text")).agg(F.count("*").alias("cart_items"), orders())
     return with_totals(texts, total=F.sum("cart_items")).withColumn("share", ratio("cart_items", "total")).drop("total")
 
 
-def currency_labels(events: DataFrame, labels: DataFrame, rates: DataFrame) -> DataFrame:
+def currency_labels(events: DataFrame, labels: DataFrame, rates: DataFrame, options: ModelOptions) -> DataFrame:
     """Each currency label in the carts of orders, the code it is given, and whether that code has a rate."""
     used = raw_cart_items(events).groupBy(F.col("item.currency").alias("currency_label"))
     counted = used.agg(F.count("*").alias("cart_items"), F.count_distinct("store_id").alias("stores"))
     return (
-        with_currency_code(counted, F.col("currency_label"), labels)
+        with_currency_code(counted, F.col("currency_label"), labels, options)
         .join(rates.selectExpr("currency_code", "true AS has_rate"), "currency_code", "left")
         .fillna({"has_rate": False})
         .select("currency_label", "is_listed", "currency_code", "has_rate", "cart_items", "stores")
