@@ -43,6 +43,8 @@ def assert_packs(pieces, rows: list[tuple], library_ids) -> None:
         assert zlib.crc32(ids_of[piece.doc_id, piece.doc_tokens][piece.start : stop]) == piece.ids_crc32
         covered.update((piece.doc_id, piece.doc_tokens, place) for place in range(piece.start, stop))
     assert covered == Counter((key, len(ids), place) for key, ids in encoded for place in range(len(ids)))
+    assert len({(piece.example_id, piece.start) for piece in pieces}) == len(pieces)
+    assert len({piece.example_id for piece in pieces}) == len(rows)
     fills = sorted(sum(piece.length for piece in sequence) for sequence in sequences_of(pieces))
     assert fills[1] >= 4088 and fills[-1] <= 4096
 

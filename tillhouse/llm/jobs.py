@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id
     examples = docs.select(doc_id(), token_ids(Vocabulary(docs.sparkSession, tokenizer), end_id=end_id).alias("ids"))
     pieces = pack(examples, Limits(tokens=4096, segments=512, loss_tokens=4096), max_gap=8)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "example_id")
 
 
 def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tillhouse.llm.tokens import token_ids
 
 _ID_BYTES = 4
 _HOT_IDS = 1000
-_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset")
+_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset", "example_id")
 _PLACED = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "loss_mask": pa.binary()})
 
 
@@ -73,7 +73,8 @@ def pack(
     are dropped.
 
     A piece has ``doc_id``, its ``start`` and ``length`` within the example's ``doc_tokens``, its ``loss_tokens``, its
-    ``sequence_id`` and ``offset`` there, and its ``ids`` and ``loss_mask``. Sequence ids are unique, not consecutive.
+    ``sequence_id`` and ``offset`` there, and its ``ids`` and ``loss_mask``. Its ``example_id`` tells apart rows that
+    share a ``doc_id``, as the repeats in a mix do. Both kinds of id are unique, but not consecutive.
 
     Examples are dealt by hash into pools of about ``pool_size``, which are packed independently. That takes one
     shuffle, leaves one unfilled sequence per pool, and gives the same sequences however the input is partitioned.
@@ -85,8 +86,9 @@ def pack(
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for pool, members in groupby(rows, itemgetter(0)):
-            pieces = (piece for _, *example in members for piece in _cut_to_fit(*example, limits))
             next_id = pool << 32
+            whole = (_whole(number, *example) for number, (_, *example) in enumerate(members, next_id))
+            pieces = (piece for example in whole for piece in _cut_to_fit(example, limits))
             for waiting in _bounded_lists(pieces, 2 * pool_size):
                 sequences = list(_fill_sequences(waiting, limits, max_gap))
                 yield _describe(sequences, next_id)
@@ -127,6 +129,7 @@ def _pool_of(examples: DataFrame, pool_size: int) -> Column:
 
 
 class _Piece(NamedTuple):
+    example_id: int
     doc_id: int | None
     doc_tokens: int
     start: int
@@ -147,10 +150,13 @@ class _Piece(NamedTuple):
         return head, self._replace(start=self.start + length, ids=self.ids[at:], mask=self.mask[length:])
 
 
-def _cut_to_fit(identifier: int | None, ids: bytes | None, mask: bytes | None, limits: Limits) -> Iterator[_Piece]:
+def _whole(number: int, identifier: int | None, ids: bytes | None, mask: bytes | None) -> _Piece:
     tokens = len(ids or b"") // _ID_BYTES
     flags = np.frombuffer((mask or b"").ljust(tokens, b"\x01"), np.uint8)[:tokens]
-    rest = _Piece(identifier, tokens, 0, memoryview(ids or b""), flags)
+    return _Piece(number, identifier, tokens, 0, memoryview(ids or b""), flags)
+
+
+def _cut_to_fit(rest: _Piece, limits: Limits) -> Iterator[_Piece]:
     while len(rest.mask):
         head, rest = rest.cut(rest.fitting_length(limits.tokens, limits.loss_tokens))
         yield head
@@ -193,6 +199,6 @@ def _describe(sequences: list[list[_Piece]], first_id: int) -> pa.RecordBatch:
         for piece in sequence:
             length, _, loss_tokens = piece.demand()
             numbers = piece.doc_id, piece.start, length, piece.doc_tokens, loss_tokens, sequence_id, offset
-            rows.append((*numbers, piece.ids.tobytes(), piece.mask.tobytes()))
+            rows.append((*numbers, piece.example_id, piece.ids.tobytes(), piece.mask.tobytes()))
             offset += length
     return pa.record_batch(list(zip(*rows)), _PLACED)
