@@ -47,10 +47,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, *, name: str = "spans",
 
     def spans() -> DataFrame:
         places = _shared_openings(texts, shape)
-        verdicts = distill(lambda: _repeated_parts(_tied_stretches(places, texts, shape), shape, tie_size))
+        parts = distill(lambda: _repeated_parts(_tied_stretches(places, texts, shape), shape, tie_size))
         # In a run of copies, each begins one byte after the last window of the one before.
         stop = f"start + part_stop + (copies - 1) * (size - {min_bytes - 1}) AS stop"
-        return _merged(places.join(verdicts, _STRETCH).selectExpr(*_TEXT, "start + part_start AS start", stop))
+        return _merged(places.join(parts, _STRETCH).selectExpr(*_TEXT, "start + part_start AS start", stop))
 
     found = spare_name(docs, f"_{name.lower()}")
     marked = attach(docs, distill(spans), found, doc_id=F.col("doc_id").cast("long"), text_hash=text_hash())
@@ -127,7 +127,7 @@ def _tied_stretches(places: DataFrame, texts: DataFrame, shape: Geometry) -> Dat
 
     def compute() -> DataFrame:
         numbered = _distinct_stretches(places, texts).withColumn("suffix", F.monotonically_increasing_id())
-        stretches = materialize(numbered)
+        stretches = materialize(numbered, compression="zstd")
         suffixes = stretches.selectExpr("suffix", "copies", f"substring(bytes, int(lead) + 1, {shape.core}) AS prefix")
         flanks = stretches.select(
             "suffix",
@@ -138,7 +138,7 @@ def _tied_stretches(places: DataFrame, texts: DataFrame, shape: Geometry) -> Dat
         )
         return flanks.join(tied_suffixes(suffixes, shape.seed, shape.core), "suffix").drop("suffix")
 
-    return distill(compute)
+    return distill(compute, compression="zstd")
 
 
 def _repeated_parts(tied: DataFrame, shape: Geometry, tie_size: int) -> DataFrame:
