@@ -9,9 +9,18 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.comparing import assert_same_rows
-from tests.llm.making import assert_columns_untouched, documents, odd_rows, prose, stored_rows, with_clashing_columns
+from tests.llm.making import (
+    assert_columns_untouched,
+    documents,
+    executed_plan,
+    odd_rows,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+)
 from tillhouse.llm import jobs
 from tillhouse.llm.bit_planes import close_pairs
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 
 
@@ -85,5 +94,11 @@ def test_one_of_each_group_of_odd_rows_stays(spark, many_partitions):
     assert_columns_untouched(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(drop_near_duplicates(read_table(spark, sample, "documents")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

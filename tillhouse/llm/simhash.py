@@ -75,13 +75,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     keepers = _members(docs, shingle_words, max_distance).groupBy("component").agg(first.alias(key)).select(key)
 
     # Rows that agree in id and text are thinned out before the shuffle, whose partitioning the join then reuses.
+    # A semi join, or a key that Spark still had to cast, would shuffle the texts a second time.
+    identity = F.struct(doc_id(), text_hash()).cast(keepers.schema[key].dataType)
     other_columns = F.struct("*").dropFields("text").cast("string")
     copy = spare_name(docs, "_copy")
     return (
-        docs.withColumns({key: F.struct(doc_id(), text_hash().alias("text_hash")), copy: other_columns})
+        docs.withColumns({key: identity, copy: other_columns})
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
         .where(F.col(copy) == 1)
-        .join(keepers, key, "left_semi")
+        .join(keepers, key)
         .drop(key, copy)
     )
 
