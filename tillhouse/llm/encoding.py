@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.llm.batches import pack_binary, unpack_binary
 
-_BATCH_BYTES = 5_000_000
+_BATCH_BYTES = 2_500_000
 _CHUNKS_PER_CALL = 4096
 _CHUNKS_PER_INPUT = 32
 _REMEMBERED_CHUNKS = 690_000
@@ -93,6 +93,7 @@ class Encoder:
         for first, last in pairwise(np.unique(edges)):
             chunks = pack_binary(data, cuts[first : last + 1]).dictionary_encode()
             yield self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), chunks.indices.to_numpy()
+        pa.default_memory_pool().release_unused()
 
     def _look_up(self, chunks: list[bytes]) -> pa.Array:
         encoded = list(map(self._known.get, chunks))
