@@ -26,9 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import commented
+from tillhouse.session import is_single_machine, scoped_defaults
 from tillhouse.storage.files import Files
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# On a local disk Hadoop would add a checksum file to every file, which slows down tables of many days.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _renaming: defaultdict[str, Lock] = defaultdict(Lock)
 
 
@@ -60,7 +64,9 @@ def _write_files(rows: DataFrame, layout: _Version, path: str) -> None:
         rows = rows.hint("rebalance", *days)
     if layout.cluster_by:
         rows = rows.sortWithinPartitions(*days, *layout.cluster_by)
-    rows.write.partitionBy(*days).parquet(path, mode="errorifexists")
+    # Many small days cost by their files and not by their bytes, so on one machine they keep all cores.
+    with scoped_defaults(rows.sparkSession, _UNMERGED if days and is_single_machine(rows.sparkSession) else {}):
+        rows.write.options(**_NO_CHECKSUM_FILES).partitionBy(*days).parquet(path, mode="errorifexists")
 
 
 class Table:
