@@ -13,7 +13,7 @@ from tillhouse.definitions import definition
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.baskets import Baskets, listed_pairs
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.itemsets import fewest_partners_first, frequent_itemsets, overlapping_sets
 from tillhouse.operators.ordered import scan_in_order
 from tillhouse.operators.versions import versions
 from tillhouse.reports.baskets import copurchase_rank
@@ -130,6 +130,14 @@ def test_frequent_itemsets(baskets, contents):
     assert_same_rows(frequent_itemsets(baskets, min_baskets=3, max_size=4), expected)
 
 
+def test_the_partners_of_a_hub_are_not_paired_up_with_each_other(spark):
+    """Half of them are rarer than the hub and half commoner, so an order by baskets would try a million sets."""
+    pairs = spark.range(1, 2_001).selectExpr("0L AS a", "id AS b", "3L AS baskets")
+    counts = spark.range(2_001).selectExpr("id AS item", "if(id = 0, 6000, id % 2 * 9000 + 3) AS baskets")
+    ordered = fewest_partners_first(pairs.union(frame(spark, [(1, 2, 3)], "a bigint, b bigint, n bigint")), counts)
+    assert_same_rows(overlapping_sets(ordered).select("head", "middle", "tail"), [(2, [1], 0)])
+
+
 def ranks_by_hand(contents, iterations: int) -> list[tuple]:
     links = defaultdict(dict)
     for (a, b), weight in subsets(contents, 2).items():

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import splittable
 from tillhouse.storage.scratch import distill, materialize, release
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """The sorted sets of 2 to ``max_size`` ``items`` that lie in at least ``min_baskets`` ``baskets``."""
     item_counts = baskets.item_counts
-    pairs = distill(lambda: _rarest_first(baskets.frequent_pairs(min_baskets), item_counts))
+    pairs = distill(lambda: fewest_partners_first(materialize(baskets.frequent_pairs(min_baskets)), item_counts))
     levels, stored = [pairs], []
     holders = _holders(pairs, baskets.contents.select("basket", F.array("item").alias("items")), baskets)
     for _ in range(3, max_size + 1):
@@ -28,21 +29,33 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
-def _rarest_first(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
-    """Sets grow only by commoner items, so a gift that comes with everything is tried last and never fans out."""
+def fewest_partners_first(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """Each pair as ``items``, first the one that is in fewer pairs, or else in fewer baskets.
+
+    Sets grow only in this order, so a gift that comes with everything is tried last. An item with ``k`` later partners
+    has ``k`` partners that are each in at least ``k`` pairs. Of ``n`` pairs, no set can thus grow in more than
+    ``sqrt(2 n)`` ways (Chiba and Nishizeki, SIAM Journal on Computing, 1985).
+    """
+    partners = pairs.selectExpr("explode(array(a, b)) AS item").groupBy("item").count()
+    places = splittable(partners.join(item_counts, "item").select("item", F.struct("count", "baskets")))
     return (
-        pairs.join(item_counts.toDF("a", "count_a"), "a")
-        .join(item_counts.toDF("b", "count_b"), "b")
-        .selectExpr("if(count_a <= count_b, array(a, b), array(b, a)) AS items", "baskets")
+        pairs.join(places.toDF("a", "place_a"), "a")
+        .join(places.toDF("b", "place_b"), "b")
+        .selectExpr("if(place_a <= place_b, array(a, b), array(b, a)) AS items", "baskets")
     )
 
 
-def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sets one item longer that are frequent without their first item, without their last, and in these two."""
+def overlapping_sets(frequent: DataFrame) -> DataFrame:
+    """The ``head``, ``middle`` and ``tail`` of every two sets of which one ends as the other begins."""
     heads = frequent.selectExpr("items[0] AS head", "slice(items, 2, size(items)) AS middle")
     tails = frequent.selectExpr("slice(items, 1, size(items) - 1) AS middle", "element_at(items, -1) AS tail")
+    return heads.join(tails, "middle")
+
+
+def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sets one item longer that are frequent without their first item, without their last, and in these two."""
     ends = pairs.selectExpr("items[0] AS head", "items[1] AS tail")
-    joined = heads.join(tails, "middle").join(ends, ["head", "tail"], "left_semi")
+    joined = overlapping_sets(frequent).join(ends, ["head", "tail"], "left_semi")
     return joined.selectExpr("concat(array(head), middle, array(tail)) AS items")
 
 
