@@ -55,6 +55,24 @@ def test_statements_are_found_however_they_are_dressed(spark):
     assert_same_rows(scanned.select("doc_id", "license"), [(number, name) for number, (_, name) in enumerate(cases)])
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_a_longer_text(spark):
+    # This licence is made up for the test.
+    clauses = [prose(seed, 60) for seed in (20, 21, 22, 23)]
+    wording, around = "\n\n".join(clauses), "\n\n".join(prose(seed) for seed in range(30, 60))
+    commented = "\n#\n#\n#\n".join("# " + clause.replace("\n", "\n# ") for clause in clauses)
+    cases = [
+        (f"{around}\n\n{wording}\n\n{around}", 1.0),
+        (f"{commented}\n\n{around}", 1.0),
+        (f"{around}\n\n{wording}".replace("\n", "\r\n"), 1.0),
+        (f"\n\n{around}\n\n".join(clauses), None),
+        ("\n\n\n\n", None),
+        (None, None),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    scanned = scan_licenses(docs, iter([("Made-Up-1.0", wording)]))
+    assert_same_rows(scanned.select("doc_id", "dice"), [(number, dice) for number, (_, dice) in enumerate(cases)])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_the_bounds_lose_no_match(spark, threshold):
     chance = random.Random(4)

@@ -18,7 +18,8 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.license_templates import COMMON_TEMPLATES
 
 # Where paragraphs, lines and sentences end. A sentence may be wrapped over lines, or end with its line.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"[.!?]\s", r"[.!?]\s|\n")
 _MATCHES = "array<struct<license: string, dice: double>>"
 
 
@@ -29,12 +30,14 @@ def scan_licenses(
 
     ``templates`` pairs a licence's name with a wording of at least two words; a name may have several. They are held
     against the whole text and each of its paragraphs, lines and sentences, ignoring case, punctuation, comment marks,
-    web addresses and the spelling "licence". A passage states the licence that it resembles most, if that reaches
-    ``threshold``; ties go to the first name in the alphabet. A text without a match, such as a null or empty one, gets
-    an empty list and nulls. Nothing is shuffled.
+    web addresses and the spelling "licence". A template of several paragraphs, such as a licence in full, adds every
+    run of that many paragraphs, so it is found within a longer text too. A passage states the licence that it resembles
+    most, if that reaches ``threshold``; ties go to the first name in the alphabet. A text without a match, such as a
+    null or empty one, gets an empty list and nulls. Nothing is shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
+    templates = list(templates)
     known = [{"license": name, "bigrams": _template_bigrams(wording)} for name, wording in templates]
     telling = sorted({word for template in known for word in _telling_words(template["bigrams"], threshold)})
     catalog = F.from_json(F.lit(json.dumps(known)), "array<struct<license: string, bigrams: array<string>>>")
@@ -43,7 +46,9 @@ def scan_licenses(
         return F.exists(words, lambda word: word.isin(telling))
 
     text = whole_text()
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
+    lengths = sorted({_template_paragraphs(wording) for _, wording in templates} - {1})
+    runs = (_paragraph_runs(text, length) for length in lengths)
+    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS), *runs))
     candidates = F.transform(F.filter(F.transform(passages, _words), may_match), _bigrams)
     found = F.flatten(F.transform(candidates, lambda bigrams: _best_match(bigrams, catalog, threshold)))
     matches = F.aggregate(F.sort_array(found), F.array().cast(_MATCHES), _add_if_new)
@@ -52,6 +57,21 @@ def scan_licenses(
     return scanned.withColumns({name: F.get("matches", 0)[name] for name in ("license", "dice")})
 
 
+def _paragraph_runs(text: Column, length: int) -> Column:
+    """From each paragraph that has a word, the next ``length`` of them, or as many as are left."""
+
+    def runs(paragraphs: Column) -> Column:
+        return F.transform(paragraphs, lambda _, at: F.array_join(F.slice(paragraphs, at + 1, length), "\n"))
+
+    worded = F.filter(F.split(text, _PARAGRAPH_END), lambda paragraph: paragraph.rlike(r"[\p{L}\p{N}]"))
+    # As the argument of a function, the text is split once, and not again for every run.
+    return F.flatten(F.transform(F.array(worded), runs))
+
+
+def _template_paragraphs(wording: str) -> int:
+    return sum(any(map(str.isalnum, paragraph)) for paragraph in re.split(r"\n(?:[^\w\n]|_)*\n", wording))
+
+
 def _words(text: Column) -> Column:
     plain = F.replace(F.regexp_replace(F.lower(text), r"https?://\S+", " "), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
