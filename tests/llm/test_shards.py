@@ -4,13 +4,15 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.llm.making import documents, odd_rows, prose, stored_rows, with_clashing_columns
 from tillhouse.llm import jobs
 from tillhouse.llm.encoding import Vocabulary
 from tillhouse.llm.permutation import FeistelPermutation
-from tillhouse.llm.shards import read_layout, read_sequences, write_training_shards
+from tillhouse.llm.shards import _whole_file, read_layout, read_sequences, write_training_shards
 
 BYTE_BPE, END = "byte_bpe_50k.json", 50256
 
@@ -70,6 +72,21 @@ def test_files_depend_on_the_key_but_not_on_partitioning(spark, tmp_path, many_p
     assert contents[0] == contents[1] != contents[2]
 
 
+def test_many_shards_share_the_tasks_evenly(spark, tmp_path):
+    write(spark, documents(spark, [(1, prose(1, 2000))]), tmp_path, sequences_per_shard=2, waves=1)
+    by_task = [sorted(set(pq.read_table(path)["shard"].to_pylist())) for path in sorted(tmp_path.rglob("*.parquet"))]
+    assert len(by_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [shard for shards in by_task for shard in shards] == list(range(read_layout(str(tmp_path)).shards))
+    assert 1 < min(map(len, by_task)) >= max(map(len, by_task)) - 1
+
+
+def test_a_shard_that_fails_midway_leaves_no_file(tmp_path):
+    with pytest.raises(ConnectionError), _whole_file(LocalFileSystem(), str(tmp_path), "shard.bin") as file:
+        file.write(b"half")
+        raise ConnectionError
+    assert not any(tmp_path.iterdir())
+
+
 def test_large_ids_take_four_bytes(spark, tmp_path):
     write(spark, documents(spark, [(1, None)]), tmp_path, end_id=70_000)
     assert read_layout(str(tmp_path)).id_bytes == 4 and stream_in(tmp_path).tolist() == [70_000]

@@ -14,6 +14,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
@@ -142,6 +143,20 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+@contextmanager
+def _whole_file(system: FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name once it is complete. An attempt that fails takes its own draft away."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        with system.open_output_stream(draft, buffer_size=1 << 20) as file:
+            yield file
+        system.move(draft, f"{folder}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
+
+
 def _token_runs(docs: DataFrame, vocabulary: Vocabulary, end_id: int, dtype: str) -> DataFrame:
     """The stream in short runs of ids, each with its ``slice`` of the sorted documents and its ``offset`` there."""
 
@@ -183,24 +198,25 @@ def _fragments(runs: DataFrame, slice_starts: dict[int, int], layout: Layout, sh
 
 
 def _write_shards(fragments: DataFrame, folder: str, layout: Layout, shards: range) -> DataFrame:
-    """Send each shard's range of slots to one task, which streams it into the file and returns its index rows."""
+    """Send each task a range of whole shards, which it streams into their files, and return their index rows."""
     filling = np.full(layout.sequence_length, layout.end_id, layout.dtype).tobytes()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _locate(folder)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for shard, members in groupby(rows, lambda row: row[0] // layout.sequences_per_shard):
-            draft, index = f"{path}/_draft-{uuid.uuid4().hex}", []
-            with system.open_output_stream(draft, buffer_size=1 << 20) as file:
+            index = []
+            with _whole_file(system, path, _shard_name(shard)) as file:
                 for (slot, sequence_id), parts in groupby(members, itemgetter(0, 1)):
                     ids = b"".join(part[-1] for part in parts)
                     record = ids + filling[len(ids) :]
                     place = shard, len(index) * layout.stride
                     index.append((slot, sequence_id, *place, len(ids) // layout.id_bytes, zlib.crc32(record)))
                     file.write(record)
-            system.move(draft, f"{path}/{_shard_name(shard)}")
             yield pa.record_batch(list(zip(*index)), _INDEX)
 
-    task = F.expr(f"CAST(slot DIV {layout.sequences_per_shard} - {shards.start} AS INT)")
-    ranges = fragments.repartitionById(len(shards), task).sortWithinPartitions("slot", "position")
+    # Slots are dense, so even ranges need no sampling. A large corpus has millions of shards: too many for a task each.
+    tasks = min(len(shards), int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.expr(f"CAST((slot DIV {layout.sequences_per_shard} - {shards.start}) * {tasks} DIV {len(shards)} AS INT)")
+    ranges = fragments.repartitionById(tasks, task).sortWithinPartitions("slot", "position")
     return ranges.mapInArrow(write, from_arrow_schema(_INDEX))
