@@ -42,7 +42,7 @@ def assert_encodes_like(encoder, texts: list[str], expected: list[list[int]]) ->
     assert encoder.lengths(column).tolist() == list(map(len, expected))
 
 
-@pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"])
 def test_chunks_give_the_ids_of_the_whole_text(spark, library_ids, monkeypatch, name):
     monkeypatch.setattr(encoding, "_BATCH_BYTES", 3000)
     monkeypatch.setattr(encoding, "_REMEMBERED_CHUNKS", 1000)
@@ -52,6 +52,11 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, library_ids, monkeypatch,
     assert len(encoder._known) <= 1000
 
 
+def test_one_vocabulary_counts_alike_as_json_and_as_ranks(spark):
+    docs, names = documents(spark, odd_rows()), (BYTE_BPE, "byte_bpe_50k.tiktoken")
+    assert_same_rows(*(count_tokens(docs, Vocabulary(spark, name)) for name in names))
+
+
 def test_a_tokenizer_that_ignores_the_boundaries_gets_whole_texts(spark, library_ids, tmp_path):
     settings = json.loads(Path(os.environ["TOKENIZER_DIR"], BYTE_BPE).read_text())
     settings["pre_tokenizer"]["add_prefix_space"] = True

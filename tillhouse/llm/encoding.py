@@ -7,6 +7,7 @@ batch, and a worker remembers a bounded number of them. The ids are exactly thos
 """
 
 import os
+from base64 import b64decode
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise, product
 from pathlib import Path
@@ -25,6 +26,8 @@ _LONGEST_REMEMBERED = 32
 _ID_BYTES = 4
 # The protocol buffer "normalizer_spec { add_dummy_prefix: false }". Appended to a model, it overrides that field.
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+# A file of ranks does not say how a text is split before merging. This is the pattern of the 50k byte-level encodings.
+RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Every kind of boundary in many surroundings, to find out whether a tokenizer respects them.
 _SURROUNDINGS = ["The", "it's", "7", "é", "語", "?", " "], [" ", "\n", ".", ", ", "\n\n"], ["a", "B", "3", " "]
@@ -56,8 +59,8 @@ def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes binary columns of UTF-8 texts. A tokenizer that does not respect safe boundaries gets whole texts."""
 
-    def __init__(self, suffix: str, model: bytes):
-        self._encode, self.size, self._prefix = _LOADERS[suffix](model)
+    def __init__(self, suffix: str, model: bytes, *settings: str):
+        self._encode, self.size, self._prefix = _LOADERS[suffix](model, *settings)
         self._known: dict[bytes, bytes] = {}
         probe = self._prefix + _PROBE.encode()
         cuts = safe_boundaries(*unpack_binary(pa.array([probe])))
@@ -168,22 +171,36 @@ def _load_sentencepiece(model: bytes) -> _Loaded:
     return lambda texts: _packed(processor.encode(texts, num_threads=1)), processor.vocab_size(), prefix
 
 
-_LOADERS = {".json": _load_json, ".model": _load_sentencepiece}
+def _load_ranks(model: bytes, pattern: str) -> _Loaded:
+    from tiktoken import Encoding
+
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, model.splitlines()))}
+    ids_of = Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        return _packed(ids_of(text.decode(errors="replace")) for text in texts)
+
+    return encode, max(ranks.values()) + 1, b""
+
+
+_LOADERS = {".json": _load_json, ".model": _load_sentencepiece, ".tiktoken": _load_ranks}
 
 
 class Vocabulary:
-    """A tokenizer file, sent once to every executor: ``.json`` for tokenizers, ``.model`` for sentencepiece.
+    """A tokenizer file, sent once to every executor.
 
+    ``.json`` is read by tokenizers, ``.model`` by sentencepiece, and ``.tiktoken`` by tiktoken with ``split_pattern``.
     A relative ``name`` is looked up in ``folder``, by default the one in the environment variable ``TOKENIZER_DIR``.
     No begin, end or other special token is added; special strings inside a text are left to the library's default.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None, split_pattern: str = RANKS_PATTERN):
         path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), name)
         if path.suffix not in _LOADERS:
-            raise ValueError(f"Expected a .json or .model file, not {path.name}")
+            raise ValueError(f"Expected a .json, .model or .tiktoken file, not {path.name}")
         self.name = path.name
-        self._shared = spark.sparkContext.broadcast({"file": (path.suffix, path.read_bytes())})
+        settings = [split_pattern] if path.suffix == ".tiktoken" else []
+        self._shared = spark.sparkContext.broadcast({"file": (path.suffix, path.read_bytes(), *settings)})
 
     def encoder(self) -> Encoder:
         """This process's encoder. It lives in the broadcast value, which a worker keeps while its tasks use it."""
