@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +13,10 @@ from tests.comparing import assert_same_rows
 from tests.llm.making import documents, odd_rows, stored_rows, with_clashing_columns
 from tillhouse.llm import jobs
 from tillhouse.llm.encoding import Vocabulary
-from tillhouse.llm.packing import Limits, assemble, instruction_examples, pack
+from tillhouse.llm.packing import Limits, assemble, conversation_examples, instruction_examples, pack
 
 WORD_BPE = "word_bpe_49k.json"
+TURNS = "conv_id long, turn long, role string, text string"
 
 
 def examples(spark, shapes: list[tuple[int, int]]):
@@ -106,3 +108,53 @@ def test_instructions_are_assembled_with_loss_on_their_responses(spark, library_
         _, prompt, response = rows[key - 1]
         assert own[~bears].tolist() == library_ids(WORD_BPE, prompt)
         assert own[bears].tolist() == [*library_ids(WORD_BPE, response), 2]
+
+
+def encoded_turns(turns: list[tuple], ids_of) -> tuple[bytes, bytes]:
+    """The ids and loss mask of turns, each a role and a text."""
+    ids = np.array([token for _, text in turns for token in ids_of(text)], "<u4")
+    return ids.tobytes(), bytes(role == "assistant" for role, text in turns for _ in ids_of(text))
+
+
+def test_odd_turns_all_enter_their_conversations(spark, library_ids, many_partitions):
+    # These chat turns are made up for the test.
+    in_order = {
+        1: [(None, "system", "Be brief."), (0, "user", "Hi"), (1, "assistant", "Hello!"), (1, "assistant", "Hello!")],
+        2: [(0, "user", None), (0, "assistant", ""), (5, None, "日本語 " * 3000)],
+        None: [(0, "assistant", "Nobody asked.")],
+    }
+    turns = spark.createDataFrame([(key, *turn) for key, own in in_order.items() for turn in reversed(own)], TURNS)
+    expected = [
+        (key, 0, *encoded_turns([turn[1:] for turn in own], lambda text: [*library_ids(WORD_BPE, text), 2]))
+        for key, own in in_order.items()
+    ]
+    vocabulary = Vocabulary(spark, WORD_BPE)
+    assert_same_rows(conversation_examples(with_clashing_columns(turns), vocabulary, end_id=2), expected)
+    assert conversation_examples(turns.limit(0), vocabulary, end_id=2).collect() == []
+
+
+def test_an_endless_conversation_comes_in_bounded_parts(spark, library_ids, many_partitions):
+    # These chat turns are made up for the test.
+    said = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(2000)]
+    turns = spark.createDataFrame([(7, turn, *each) for turn, each in enumerate(said)], TURNS)
+    parts = sorted(conversation_examples(turns, Vocabulary(spark, WORD_BPE), end_id=2, part_tokens=100).collect())
+    joined = b"".join(part.ids for part in parts), b"".join(part.loss_mask for part in parts)
+    assert joined == encoded_turns(said, lambda text: [*library_ids(WORD_BPE, text), 2])
+    assert max(len(part.loss_mask) for part in parts) < 110
+
+
+def test_the_sample_conversations_are_packed_whole_under_all_three_limits(spark, large, library_ids):
+    said, placed = defaultdict(list), defaultdict(list)
+    for row in pq.read_table(f"{large}/conversations.parquet").sort_by("turn").to_pylist():
+        said[row["conv_id"]].append((row["role"], row["text"]))
+    pieces = jobs.packed_conversations(spark, large).collect()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        placed[piece.doc_id].append((piece.ids, piece.loss_mask))
+    for key, turns in said.items():
+        expected = encoded_turns(turns, lambda text: [*library_ids("byte_bpe_50k.json", text), 50256])
+        assert tuple(map(b"".join, zip(*placed[key]))) == expected
+
+    demands = [[(piece.length, 1, piece.loss_tokens) for piece in sequence] for sequence in sequences_of(pieces)]
+    fills = np.array([np.sum(demand, axis=0) for demand in demands]) / [4096, 8, 3328]
+    assert fills.max(axis=0).tolist() == pytest.approx([1, 1, 1], abs=0.01) and fills.max() <= 1
+    assert fills.mean(axis=0).max() > 0.85

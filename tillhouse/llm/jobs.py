@@ -1,4 +1,4 @@
-"""Entry points that apply one operator to the whole of a corpus folder's ``documents`` or ``embeddings``."""
+"""Entry points that apply one operator to a whole table of a corpus folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from tillhouse.llm.corpus import doc_id, read_table, whole_text
 from tillhouse.llm.encoding import Vocabulary
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import Mixture, Weights
-from tillhouse.llm.packing import Limits, pack
+from tillhouse.llm.packing import Limits, conversation_examples, pack
 from tillhouse.llm.repeats import find_repeats, kept_bytes
 from tillhouse.llm.search import quantize, top_k
 from tillhouse.llm.shards import write_training_shards
@@ -94,6 +94,18 @@ def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:
     return pack_documents(read_table(spark, corpus, "documents"))
 
 
+def packed_conversations(
+    spark: SparkSession,
+    corpus: str,
+    limits: Limits = Limits(tokens=4096, segments=8, loss_tokens=3328),
+    tokenizer: str = "byte_bpe_50k.json",
+    end_id: int = 50256,
+) -> DataFrame:
+    """The pieces of ``conversations`` packed for instruction tuning, with loss on the assistant's turns alone."""
+    examples = conversation_examples(read_table(spark, corpus, "conversations"), Vocabulary(spark, tokenizer), end_id)
+    return pack(examples, limits, loss_mask="loss_mask")
+
+
 def nearest_embeddings(spark: SparkSession, corpus: str, k: int = 20, query_step: int = 20) -> DataFrame:
     """The exact ``k`` best matches among all embeddings, for each one whose id is a multiple of ``query_step``."""
     return top_k(quantize(read_table(spark, corpus, "embeddings")), F.col("vec_id") % query_step == 0, k)

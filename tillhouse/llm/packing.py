@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.llm.corpus import doc_id
 from tillhouse.llm.encoding import Vocabulary
 from tillhouse.llm.tokens import token_ids
+from tillhouse.operators.ordered import scan_in_order
+from tillhouse.storage.scratch import distill, materialize
 
 _ID_BYTES = 4
 _HOT_IDS = 1000
@@ -48,12 +50,50 @@ def instruction_examples(pairs: DataFrame, vocabulary: Vocabulary, end_id: int)
         token_ids(vocabulary, "prompt").alias("prompt"),
         token_ids(vocabulary, "response", end_id).alias("response"),
     )
+    mask = F.concat(_loss_flags("prompt", F.lit(False)), _loss_flags("response", F.lit(True)))
+    return encoded.select("doc_id", F.concat("prompt", "response").alias("ids"), mask.alias("loss_mask"))
 
-    def flags(part: str, flag: str) -> Column:
-        return F.repeat(F.lit(flag), (F.length(part) / _ID_BYTES).cast("int"))
 
-    mask = F.concat(flags("prompt", "\x00"), flags("response", "\x01")).cast("binary")
-    return encoded.select("doc_id", F.concat("prompt", "response").alias("ids"), mask.alias("loss_mask"))
+def conversation_examples(
+    turns: DataFrame, vocabulary: Vocabulary, end_id: int, *, loss_role: str = "assistant", part_tokens: int = 32_768
+) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``ids`` and a ``loss_mask`` per conversation.
+
+    Every turn ends in ``end_id``, which is all that a null or empty text gives, and only those of ``loss_role`` bear
+    loss. Turns go by their number, null first, and ties by content. Repeated rows each count, and a null ``conv_id`` is
+    a conversation like any other.
+
+    A conversation's ``doc_id`` is its ``conv_id``. So that none has to fit in one task, a very long one comes in
+    several rows of whole turns: a turn's ``part`` is the number of tokens before it, divided by ``part_tokens``.
+    """
+    if part_tokens < 1:
+        raise ValueError("part_tokens must be at least 1")
+
+    def examples() -> DataFrame:
+        columns = {
+            "doc_id": F.col("conv_id").cast("long"),
+            "turn": F.col("turn"),
+            "bears_loss": F.col("role").eqNullSafe(loss_role),
+            "ids": token_ids(vocabulary, end_id=end_id),
+            "row": F.monotonically_increasing_id(),
+        }
+        encoded = materialize(turns.select(*columns.values()).toDF(*columns))
+        order = ["turn", "bears_loss", F.xxhash64("ids"), "row"]
+        placed = scan_in_order(encoded, ["doc_id"], order, totals={"reach": _token_count("ids")})
+        part = F.floor((F.col("reach") - _token_count("ids")) / part_tokens).alias("part")
+        segment = F.struct("reach", "ids", _loss_flags("ids", F.col("bears_loss")).alias("loss_mask"))
+        parts = placed.groupBy("doc_id", part).agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+        return parts.select("doc_id", "part", *_joined_segments())
+
+    return distill(examples)
+
+
+def _token_count(ids: str) -> Column:
+    return (F.length(ids) / _ID_BYTES).cast("int")
+
+
+def _loss_flags(ids: str, bears_loss: Column) -> Column:
+    return F.repeat(F.when(bears_loss, "\x01").otherwise("\x00"), _token_count(ids)).cast("binary")
 
 
 def pack(
@@ -107,16 +147,14 @@ def pack(
 def assemble(pieces: DataFrame) -> DataFrame:
     """One row per sequence of :func:`pack`: its ``ids``, ``loss_mask``, and the ``doc_ids`` and ``offsets`` in it."""
     segments = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids", "loss_mask"))).alias("segments")
-    joined = (F.aggregate(f"segments.{name}", F.lit(b""), _append).alias(name) for name in ("ids", "loss_mask"))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(segments)
-        .select("sequence_id", *joined, F.expr("segments.doc_id AS doc_ids"), F.expr("segments.offset AS offsets"))
-    )
+    places = F.expr("segments.doc_id AS doc_ids"), F.expr("segments.offset AS offsets")
+    return pieces.groupBy("sequence_id").agg(segments).select("sequence_id", *_joined_segments(), *places)
 
 
-def _append(head: Column, tail: Column) -> Column:
-    return F.concat(head, tail)
+def _joined_segments() -> list[Column]:
+    """The ``ids`` and ``loss_mask`` of all ``segments`` in a row. Spark joins an array in one pass only as text."""
+    joined = "unhex(array_join(transform(segments.{0}, bytes -> hex(bytes)), '')) AS {0}"
+    return [F.expr(joined.format(name)) for name in ("ids", "loss_mask")]
 
 
 def _pool_of(examples: DataFrame, pool_size: int) -> Column:
