@@ -51,6 +51,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     options = None if args.repair is None else ModelOptions().repairing(*args.repair)
     warehouse = open_warehouse(spark, args.source, args.target, options)
     models = select_models(args.select, upstream=args.upstream, downstream=args.downstream)
+    if args.discard_revisions:
+        warehouse.discard_revisions()
     result = build(warehouse, models, gate=CHECKS if args.gate else (), resume=args.resume)
     for name, model in result.models.items():
         print(f"{name:20}{model.action:10}{model.status if args.gate else ''}")
@@ -144,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--gate", action="store_true", help="check each model, and skip what depends on a bad one")
     building.add_argument("--resume", action="store_true", help="keep the tables that the last build finished")
     building.add_argument("--repair", nargs="*", choices=REPAIRS, help="flaws to repair; default: as in the last build")
+    building.add_argument("--discard-revisions", action="store_true", help="forget merged recrawls and reloaded rates")
     testing.add_argument("--type", nargs="+", default=CHECK_TYPES, choices=CHECK_TYPES, help="types of check")
 
     loading = command(_load, needs_target=True)

@@ -10,9 +10,14 @@ from tillhouse.functions.money import MONEY
 from tillhouse.functions.times import date_key
 from tillhouse.models.options import ModelOptions
 from tillhouse.models.staging import PLACE
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.picks import last_per_key
 
 CONTACT = ("email", "device_id", "user_agent")
 LAST_EVENT = ("last_event_ts", "last_mongo_id")
+CRAWL = ("crawled_at", "crawl_id")
+BOOKKEEPING = (*LAST_EVENT, *CRAWL)
+"""The columns that only serve later loads."""
 
 
 def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
@@ -43,6 +48,11 @@ def products(staged: DataFrame, options: ModelOptions = ModelOptions()) -> DataF
     return staged.select(key.alias("product_key"), "*").withColumnsRenamed(prices)
 
 
+def latest_products(*versions: DataFrame) -> DataFrame:
+    """Of several sets of rows of the product dimension, each product's last crawled. Any crawl beats the catalog."""
+    return last_per_key(union_all(versions), ["product_id"], CRAWL)
+
+
 def customers(lines: DataFrame) -> DataFrame:
     """One row per customer, with the contact details of their latest order line."""
     return summarize_customers(lines, F.count_distinct("order_id"))

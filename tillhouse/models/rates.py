@@ -6,19 +6,32 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.picks import last_per_key
 
+_ENTRY = ("exchange_rate_to_usd", "effective_date")
+
 
 def _usable(history: DataFrame) -> DataFrame:
     return history.where("currency_code IS NOT NULL AND effective_date IS NOT NULL AND exchange_rate_to_usd > 0")
 
 
-def revised_sheet(sheet: DataFrame, history: DataFrame) -> DataFrame:
-    """The rate sheet with the feed's newest rate for each currency. A currency new to the sheet has no name."""
+def newest_rates(sheet: DataFrame, history: DataFrame) -> DataFrame:
+    """Per currency of the feed, its ``newest`` rate and date, and the sheet's entry that they ``replaced``, if any."""
     newest = last_per_key(_usable(history), ["currency_code"], ["effective_date", "rate_id"])
-    revised = ("exchange_rate_to_usd", "effective_date")
+    replaced = sheet.select("currency_code", F.struct(*_ENTRY).alias("replaced"))
+    return newest.select("currency_code", F.struct(*_ENTRY).alias("newest")).join(replaced, "currency_code", "left")
+
+
+def revised_sheet(sheet: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """The sheet with the :func:`newest_rates` that were ``reloaded``. A currency new to the sheet has no name.
+
+    An entry that has been edited, added or struck out since the reload stands as the sheet has it.
+    """
+    still_holds = F.isnotnull("newest") & F.col("replaced").eqNullSafe(F.col("entry"))
     return (
-        sheet.alias("sheet")
-        .join(newest.alias("feed"), "currency_code", "full")
-        .selectExpr("currency_code", "currency_name", *(f"coalesce(feed.{c}, sheet.{c}) AS {c}" for c in revised))
+        sheet.withColumn("entry", F.struct(*_ENTRY))
+        .join(reloaded, "currency_code", "full")
+        .withColumn("entry", F.when(still_holds, F.col("newest")).otherwise(F.col("entry")))
+        .where(F.isnotnull("entry"))
+        .select("currency_code", "currency_name", "entry.*")
     )
 
 

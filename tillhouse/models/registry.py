@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models import dimensions, fact, mart, staging
+from tillhouse.models import dimensions, fact, mart, rates, staging
 from tillhouse.models.options import ModelOptions
 from tillhouse.operators.joins import splittable
 from tillhouse.sources.raw import Sources
@@ -16,7 +16,10 @@ LAYERS = ("staging", "dimensions", "facts", "marts")
 
 @dataclass(frozen=True)
 class Model:
-    """``derive`` takes the :class:`Models` that it runs in, and then the DataFrames named by ``inputs``."""
+    """``derive`` takes the :class:`Models` that it runs in, and then the DataFrames named by ``inputs``.
+
+    ``revise`` takes the derived rows and the revisions that a warehouse has taken in, and lays them on top.
+    """
 
     name: str
     layer: str
@@ -24,6 +27,7 @@ class Model:
     derive: Callable[..., DataFrame]
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
+    revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     @property
     def is_view(self) -> bool:
@@ -60,6 +64,7 @@ _IN_BUILD_ORDER = (
         "dimensions",
         ("stg_products",),
         lambda run, staged: dimensions.products(staged, run.options),
+        revise=lambda products, crawled: splittable(dimensions.latest_products(products, crawled)),
     ),
     Model("dim_customer", "dimensions", ("stg_sales_orders",), lambda run, lines: dimensions.customers(lines)),
     Model(
@@ -74,6 +79,7 @@ _IN_BUILD_ORDER = (
         "dimensions",
         ("currency_rates",),
         lambda run, sheet: dimensions.currency_rates(sheet),
+        revise=rates.revised_sheet,
     ),
     Model(
         "fact_sales_order",
@@ -125,12 +131,21 @@ def sources_of(name: str) -> set[str]:
 
 
 class Models:
-    """All models as lazy DataFrames over the raw sources: ``models["dim_customer"]``. Nothing is stored."""
+    """All models as lazy DataFrames over the raw sources: ``models["dim_customer"]``. Nothing is stored.
+
+    ``revisions_of`` gives the revisions of a model by its name, or ``None`` if there are none.
+    """
 
-    def __init__(self, sources: Sources, options: ModelOptions = ModelOptions()):
+    def __init__(
+        self,
+        sources: Sources,
+        options: ModelOptions = ModelOptions(),
+        revisions_of: Callable[[str], DataFrame | None] = lambda name: None,
+    ):
         self.spark = sources.spark
         self.sources = sources
         self.options = options
+        self._revisions_of = revisions_of
         self._planned: dict[str, DataFrame] = {}
         self._shares_order_lines = False
 
@@ -146,7 +161,13 @@ class Models:
     def derive(self, name: str, **inputs: DataFrame) -> DataFrame:
         """Compute a model from its inputs. Pass some of them by name to compute it for part of the data."""
         model = MODELS[name]
-        return model.derive(self, *(inputs[given] if given in inputs else self[given] for given in model.inputs))
+        rows = model.derive(self, *(inputs[given] if given in inputs else self[given] for given in model.inputs))
+        revisions = self._revisions_of(name) if model.revise else None
+        return rows if revisions is None else model.revise(rows, revisions)
+
+    def unrevised(self, name: str) -> DataFrame:
+        """A model as the sources alone give it."""
+        return Models(self.sources, self.options)[name]
 
     def share_order_lines(self, readers: Iterable[str]) -> None:
         """Flatten and parse the events once, now, if several of the models that a job will read are made from them."""

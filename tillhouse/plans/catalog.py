@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.descriptions import MODEL_DESCRIPTIONS, describe_column
-from tillhouse.models.dimensions import LAST_EVENT
+from tillhouse.models.dimensions import BOOKKEEPING
 from tillhouse.models.registry import MODELS
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.warehouse import Warehouse
@@ -19,7 +19,7 @@ def catalog(warehouse: Warehouse) -> DataFrame:
     """One row per model and column, with its meaning, its table's folder and its rows and nulls, in one pass each."""
     entries, counts = [], []
     for name, model in MODELS.items():
-        rows = warehouse[name].drop(*LAST_EVENT)
+        rows = warehouse[name].drop(*BOOKKEEPING)
         location = None if model.is_view else f"{model.layer}/{name}"
         for position, (column, kind) in enumerate(rows.dtypes, start=1):
             meaning = MODEL_DESCRIPTIONS[name], describe_column(name, column)

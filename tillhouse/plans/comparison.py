@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.dimensions import LAST_EVENT
+from tillhouse.models.dimensions import BOOKKEEPING
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.warehouse import Warehouse
@@ -27,7 +27,7 @@ def build_differences(old: Warehouse, new: Warehouse) -> DataFrame:
     """The :func:`differences` of every stored ``model``, apart from the columns that only serve later loads."""
 
     def compare(model: str) -> DataFrame:
-        tables = (warehouse[model].drop(*LAST_EVENT) for warehouse in (old, new))
+        tables = (warehouse[model].drop(*BOOKKEEPING) for warehouse in (old, new))
         return differences(*tables, KEYS[model]).select(F.lit(model).alias("model"), "*")
 
     return union_all(concurrently(new.spark, compare, KEYS))

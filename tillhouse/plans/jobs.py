@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.rates import revised_sheet
+from tillhouse.models.rates import newest_rates
 from tillhouse.models.registry import MODELS, TABLES, select_models
 from tillhouse.operators.frames import literal_rows, side_by_side
 from tillhouse.plans import quarantine
@@ -113,7 +113,8 @@ def resume_stopped_build(
 def reload_rates_and_rebuild(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Take over the rate feed's newest rates and rebuild only what depends on them.
 
-    An incomplete warehouse is built first, with the rates of the sheet.
+    An incomplete warehouse is built first, with the rates of the sheet. Later builds keep a reloaded rate until its
+    currency's entry in the sheet is edited.
     """
     warehouse = open_warehouse(spark, source_dir, target)
     if not all(warehouse.table(name).exists() for name in TABLES):
@@ -122,8 +123,9 @@ def reload_rates_and_rebuild(spark: SparkSession, source_dir: str, target: str |
     affected = select_models(["dim_currency_rate"], downstream=True)
     before = materialize(measure(warehouse, affected).selectExpr("model", "revenue_usd AS revenue_before_usd"))
 
-    rates = revised_sheet(warehouse["currency_rates"], warehouse["currency_rate_history"])
-    build(warehouse.reading(currency_rates=rates), affected)
+    rates = newest_rates(warehouse["currency_rates"], warehouse["currency_rate_history"])
+    warehouse.revisions("dim_currency_rate").replace(rates)
+    build(warehouse, affected)
 
     rebuilt = [(name, warehouse.table(name).version() > versions[name]) for name in TABLES]
     return (

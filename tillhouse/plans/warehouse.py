@@ -15,11 +15,12 @@ from tillhouse.storage.table import Table
 class Warehouse(Models):
     """Like :class:`Models`, but dimensions, fact and mart are read from their tables in ``target``.
 
-    Staging models are views, and so always show the present state of the sources.
+    Staging models are views, and so always show the present state of the sources. Recrawled products and reloaded
+    rates are kept in the layer ``revisions``, and every build lays them over what the sources give.
     """
 
     def __init__(self, sources: Sources, target: str, options: ModelOptions = ModelOptions()):
-        super().__init__(sources, options)
+        super().__init__(sources, options, self._stored_revisions)
         self.target = str(target).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -44,6 +45,20 @@ class Warehouse(Models):
         """The table of a model or, given a ``layer`` such as ``quarantine``, any other table."""
         return Table(self.spark, f"{self.target}/{layer or MODELS[name].layer}/{name}")
 
+    def revisions(self, name: str) -> Table:
+        """What a model has taken in beside its sources."""
+        return self.table(name, "revisions")
+
+    def discard_revisions(self) -> None:
+        """Let later builds go by the sources alone."""
+        for name, model in MODELS.items():
+            if model.revise and (table := self.revisions(name)).exists():
+                table.replace(table.read().limit(0))
+
+    def _stored_revisions(self, name: str) -> DataFrame | None:
+        table = self.revisions(name)
+        return table.read() if table.exists() else None
+
     def reading(self, **sources: DataFrame) -> "Warehouse":
         """The same warehouse with some of its sources swapped."""
         return Warehouse(self.sources.replacing(**sources), self.target, self.options)
@@ -55,8 +70,8 @@ class Warehouse(Models):
         return warehouse
 
     def from_sources(self) -> Models:
-        """The models as the sources give them now, whatever is stored."""
-        return Models(self.sources, self.options)
+        """The models as the sources and revisions give them now, whatever is published."""
+        return Models(self.sources, self.options, self._stored_revisions)
 
     def publish(self, name: str, rows: DataFrame, label: str = "", origin: Models | None = None) -> None:
         """Replace a model in full, with its column comments, as a table in the folder of its layer or else as a view.
