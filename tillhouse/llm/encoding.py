@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tillhouse.llm.batches import pack_binary, unpack_binary
+from tillhouse.llm.chunk_memory import ChunkMemory
 
 _BATCH_BYTES = 2_500_000
 _CHUNKS_PER_CALL = 4096
 _CHUNKS_PER_INPUT = 32
-_REMEMBERED_CHUNKS = 690_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_CHUNKS = 1_500_000
 _ID_BYTES = 4
 # The protocol buffer "normalizer_spec { add_dummy_prefix: false }". Appended to a model, it overrides that field.
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
@@ -61,7 +61,7 @@ class Encoder:
 
     def __init__(self, suffix: str, model: bytes, *settings: str):
         self._encode, self.size, self._prefix = _LOADERS[suffix](model, *settings)
-        self._known: dict[bytes, bytes] = {}
+        self._known = ChunkMemory(_REMEMBERED_CHUNKS)
         probe = self._prefix + _PROBE.encode()
         cuts = safe_boundaries(*unpack_binary(pa.array([probe])))
         chunked = self._encode([probe[start:stop] for start, stop in pairwise(cuts)])
@@ -95,23 +95,13 @@ class Encoder:
         edges = np.searchsorted(cuts, np.linspace(0, len(data), len(data) // _BATCH_BYTES + 2, dtype=np.int64))
         for first, last in pairwise(np.unique(edges)):
             chunks = pack_binary(data, cuts[first : last + 1]).dictionary_encode()
-            yield self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), chunks.indices.to_numpy()
+            yield self._known.look_up(chunks.dictionary, self._encode_new), chunks.indices.to_numpy()
         pa.default_memory_pool().release_unused()
 
-    def _look_up(self, chunks: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        # Frequent chunks are met early, so the newest ones make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _REMEMBERED_CHUNKS)):
-            self._known.popitem()
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[start : start + _CHUNKS_PER_CALL]
-            new = [chunks[place] for place in places]
-            for place, chunk, ids in zip(places, new, self._encode(new)):
-                encoded[place] = ids
-                if len(chunk) <= _LONGEST_REMEMBERED:
-                    self._known[chunk] = ids
-        return pa.array(encoded, pa.binary())
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.to_numpy(zero_copy_only=False).tolist()
+        calls = (texts[start : start + _CHUNKS_PER_CALL] for start in range(0, len(texts), _CHUNKS_PER_CALL))
+        return pa.array(list(chain.from_iterable(map(self._encode, calls))), pa.binary())
 
 
 def _id_counts(packed: pa.Array) -> np.ndarray:
