@@ -117,7 +117,8 @@ def pack(
     share a ``doc_id``, as the repeats in a mix do. Both kinds of id are unique, but not consecutive.
 
     Examples are dealt by hash into pools of about ``pool_size``, which are packed independently. That takes one
-    shuffle, leaves one unfilled sequence per pool, and gives the same sequences however the input is partitioned.
+    shuffle, leaves one unfilled sequence per pool, and gives the same sequences however the input is partitioned,
+    unless one ``doc_id`` is so frequent that its rows must be spread over pools by their partition.
     """
     examples = examples.select(
         doc_id(), "ids", (F.col(loss_mask) if loss_mask else F.lit(None)).cast("binary").alias("loss_mask")
