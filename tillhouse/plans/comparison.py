@@ -1,6 +1,6 @@
 """Row-by-row differences between two builds of the warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.dimensions import BOOKKEEPING
@@ -22,6 +22,11 @@ KEYS = {
     "mart_sales": "sales_order_item_key",
 }
 
+_SIDES = ("_old", "_new")
+# A bitmap of hashed keys takes 32 MB at most. With more keys it flags more rows by chance, but never misses one.
+_BITS_PER_KEY = 32
+_MOST_BITS = 2**28
+
 
 def build_differences(old: Warehouse, new: Warehouse) -> DataFrame:
     """The :func:`differences` of every stored ``model``, apart from the columns that only serve later loads."""
@@ -37,25 +42,25 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per ``key_value`` whose rows differ, repeats counted: the ``change`` and its old and new number of rows.
 
     ``changed_columns`` names the columns whose sets of values differ under a key that both sides have. Values compare
-    exactly, null and NaN each equal to itself, and a column that one side lacks is null there. Every step is an
-    aggregate, so a key may hold any number of rows; only rows of changed keys are taken apart by column.
+    exactly, null and NaN each equal to itself, and a column that one side lacks is null there. A key may hold any
+    number of rows.
+
+    Whole rows are not shuffled. Two 64-bit checksums over all columns tell whether the rows of a key differ, and one
+    per column tells where to look. The values themselves then travel for just those keys and columns.
     """
     both = union_all([old.withColumn("_old", F.lit(1)), new.withColumn("_new", F.lit(1))])
-    columns = [name for name in both.columns if name not in ("_old", "_new")]
-    counts = [F.zeroifnull(F.sum(side)).alias(side) for side in ("_old", "_new")]
+    columns = [name for name in both.columns if name not in _SIDES]
+    checksums = [_checksum_gap(both, columns, seed).alias(f"_gap_{seed}") for seed in (1, 2)]
     # Inside a struct, a null key joins like any other.
-    rows = materialize(both.groupBy(*columns).agg(*counts).withColumn("_key", F.struct(key)))
-    keys = materialize(rows.groupBy("_key").agg(*counts, F.expr("bool_or(_old != _new) AS differs")).where("differs"))
+    keyed = F.struct(key).alias("_key")
+    summed = both.groupBy(key).agg(*_counts(), *checksums)
+    keys = materialize(summed.where("_old != _new OR _gap_1 != 0 OR _gap_2 != 0").select(keyed, *_SIDES))
 
-    cells = rows.join(keys.where("_old > 0 AND _new > 0"), "_key", "left_semi")
-    column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns)).alias("_column")
-    changed = (
-        cells.groupingSets([["_key", name] for name in columns], "_key", *columns)
-        .agg(column, *counts)
-        .where("_old = 0 OR _new = 0")
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_set("_column")).alias("changed_columns"))
-    )
+    changed = keys.limit(0).select("_key", F.array().cast("array<string>").alias("changed_columns"))
+    if not (shared := keys.where("_old > 0 AND _new > 0")).isEmpty():
+        cells = _cells_to_compare(both.select("*", keyed), keys, key, columns)
+        single, repeated = shared.where("_old + _new = 2"), materialize(shared.where("_old + _new > 2"))
+        changed = _changed_values(cells, single, columns).unionByName(_changed_sets(cells, repeated, columns))
     return keys.join(splittable(changed), "_key", "left").selectExpr(
         f"string(_key.{key}) AS key_value",
         "CASE WHEN _old = 0 THEN 'added' WHEN _new = 0 THEN 'removed' ELSE 'changed' END AS change",
@@ -63,3 +68,59 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         "_new AS new_rows",
         "coalesce(changed_columns, array()) AS changed_columns",
     )
+
+
+def _counts() -> list[Column]:
+    return [F.zeroifnull(F.sum(side)).alias(side) for side in _SIDES]
+
+
+def _checksum_gap(rows: DataFrame, columns: list[str], seed: int = 1) -> Column:
+    """The summed hashes of the old rows less those of the new: zero if both have the same values equally often."""
+    # Spark's hash passes over nulls, so it is told where they are. Within a nested value, the text shows that.
+    nested = {name for name, kind in rows.dtypes if "<" in kind}
+    values = ", ".join(f"{name}, to_json({name})" if name in nested else name for name in columns)
+    nulls = ", ".join(f"{name} IS NULL" for name in columns)
+    hashed = f"cast(xxhash64({seed}, {nulls}, {values}) AS decimal(20, 0))"
+    return F.expr(f"sum(if(_old = 1, {hashed}, -{hashed}))")
+
+
+def _cells_to_compare(rows: DataFrame, keys: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The rows of the changed ``keys``, and a few others, with null in place of columns that none of them changes."""
+    marked = _marked(rows, keys, _changed="_old > 0 AND _new > 0", _uneven="_old != _new").where("_changed")
+    # A key that gained or lost rows would tip the checksum of every column, so such rows are kept whole instead.
+    gaps = marked.where("NOT _uneven").agg(*(_checksum_gap(rows, [key, name]) for name in columns)).first()
+    blanked = {name: F.when(F.col("_uneven"), F.col(name)) for name, gap in zip(columns, gaps, strict=True) if not gap}
+    return marked.withColumns(blanked).select("_key", *_SIDES, *columns)
+
+
+def _marked(rows: DataFrame, keys: DataFrame, **conditions: str) -> DataFrame:
+    """Flag the rows whose key meets a condition in ``keys``, without a shuffle. A few others are flagged by chance."""
+    slot = f"pmod(xxhash64(_key), {min(_BITS_PER_KEY * keys.count(), _MOST_BITS)}) + 1"
+    place = {"_page": F.expr(f"bitmap_bucket_number({slot})"), "_bit": F.expr(f"bitmap_bit_position({slot})")}
+    bitmaps = (F.expr(f"bitmap_construct_agg(_bit) FILTER (WHERE {met}) AS {name}") for name, met in conditions.items())
+    pages = materialize(keys.withColumns(place).repartition("_page").groupBy("_page").agg(*bitmaps))
+    is_set = "getbit(int(conv(hex(substr({}, int(_bit DIV 8) + 1, 1)), 16, 10)), int(_bit % 8)) = 1"
+    flags = {name: F.expr(is_set.format(name)) for name in conditions}
+    return rows.withColumns(place).join(F.broadcast(pages), "_page").withColumns(flags)
+
+
+def _changed_values(cells: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``changed_columns`` of keys with one row on each side."""
+    pairs = keys.select("_key")
+    for side in _SIDES:
+        pairs = pairs.join(cells.where(f"{side} = 1").select("_key", F.struct(*columns).alias(side)), "_key")
+    names = (F.when(F.expr(f"NOT (_old.{name} <=> _new.{name})"), name) for name in sorted(columns))
+    return pairs.select("_key", F.array_compact(F.array(*names)).alias("changed_columns"))
+
+
+def _changed_sets(cells: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``changed_columns`` of keys with any number of rows, which are taken apart by column."""
+    column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns)).alias("_column")
+    return (
+        cells.join(keys, "_key", "left_semi")
+        .groupingSets([["_key", name] for name in columns], "_key", *columns)
+        .agg(column, *_counts())
+        .where("_old = 0 OR _new = 0")
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_set("_column")).alias("changed_columns"))
+    )
