@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.making import frame
+from tests.making import NOON, event, frame, source_frame
+from tillhouse.operators.days import JOIN_WITHIN_SLICES, DaySlices
+from tillhouse.plans.build import build
 from tillhouse.plans.comparison import differences
 
 
@@ -56,3 +58,33 @@ def test_a_comparison_sees_moved_nulls_swapped_values_and_changed_copies(spark):
         differences(frame(spark, old, schema), frame(spark, new, schema), "key").select("key_value", "changed_columns"),
         [("1", ["a", "b"]), ("2", ["a"]), ("3", ["a"]), ("4", ["c"]), ("5", ["d"])],
     )
+
+
+def checkouts(spark, **varied: str):
+    """One order each of many customers, over five days."""
+    columns = {
+        "mongo_id": "string(id)",
+        "order_id": "string(id)",
+        "user_id_db": "string(id)",
+        "time_stamp": f"{NOON} + 86400 * (id % 5)",
+    }
+    template = source_frame(spark, "raw_events", [event()]).selectExpr("*", f"explode(sequence(1L, {ROWS})) AS id")
+    return template.withColumns({name: F.expr(value) for name, value in (columns | varied).items()}).drop("id")
+
+
+def test_the_mart_moves_each_sale_once(spark, warehouse_of, shuffled):
+    warehouse = warehouse_of().reading(raw_events=checkouts(spark, order_id=noise("id")))
+    build(warehouse, ["dimensions", "facts"])
+    assert shuffled(lambda: build(warehouse, ["mart_sales"])) < 1.5 * NOISE_BYTES
+    files = warehouse["mart_sales"].inputFiles()
+    assert len(files) == 5 and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_lookups_in_slices_equal_a_join_and_split_a_busy_day(spark, settings):
+    settings(JOIN_WITHIN_SLICES)
+    rows = spark.range(ROWS).selectExpr("id", "if(id < 50, date'2023-03-01', NULL) AS day", "nullif(id % 4, 0) AS key")
+    table = frame(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key bigint, value string")
+    slices = DaySlices(rows, "day", ["id"], size=100)
+    found = slices.look_up(slices.rows, table, "key").select("key", "id", "day", "value")
+    assert_same_rows(found, rows.join(table, "key", "left"))
+    assert max(count for _, count in slices.rows.groupBy(F.spark_partition_id()).count().collect()) < ROWS / 3

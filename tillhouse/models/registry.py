@@ -19,6 +19,7 @@ class Model:
     """``derive`` takes the :class:`Models` that it runs in, and then the DataFrames named by ``inputs``.
 
     ``revise`` takes the derived rows and the revisions that a warehouse has taken in, and lays them on top.
+    ``derive_by_day`` gives the same rows as ``derive``, gathered by day for writing; it reads its inputs repeatedly.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Model:
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
     revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    derive_by_day: Callable[..., DataFrame] | None = None
 
     @property
     def is_view(self) -> bool:
@@ -39,6 +41,10 @@ class Model:
         return [name for name in self.inputs if name in MODELS]
 
 
+def _by_name(tables: Iterable[DataFrame]) -> dict[str, DataFrame]:
+    return dict(zip(mart.DIMENSIONS, tables, strict=True))
+
+
 _IN_BUILD_ORDER = (
     Model(
         "stg_sales_orders",
@@ -92,9 +98,10 @@ _IN_BUILD_ORDER = (
         "mart_sales",
         "marts",
         ("fact_sales_order", *mart.DIMENSIONS),
-        lambda run, sales, *tables: mart.sales(sales, dict(zip(mart.DIMENSIONS, tables, strict=True))),
+        lambda run, sales, *tables: mart.sales(sales, _by_name(tables)),
         day_column=mart.DAY_COLUMN,
         cluster_by=mart.CLUSTER_COLUMNS,
+        derive_by_day=lambda run, sales, *tables: mart.sales_by_day(sales, _by_name(tables)),
     ),
 )
 
@@ -158,10 +165,14 @@ class Models:
             self._planned[name] = splittable(rows) if name in _GROUPED_BY_JOIN_KEY else rows
         return self._planned[name]
 
-    def derive(self, name: str, **inputs: DataFrame) -> DataFrame:
-        """Compute a model from its inputs. Pass some of them by name to compute it for part of the data."""
+    def derive(self, name: str, *, gathered: bool = False, **inputs: DataFrame) -> DataFrame:
+        """Compute a model from its inputs. Pass some of them by name to compute it for part of the data.
+
+        With ``gathered``, the model's ``derive_by_day`` is used.
+        """
         model = MODELS[name]
-        rows = model.derive(self, *(inputs[given] if given in inputs else self[given] for given in model.inputs))
+        derive = model.derive_by_day if gathered else model.derive
+        rows = derive(self, *(inputs[given] if given in inputs else self[given] for given in model.inputs))
         revisions = self._revisions_of(name) if model.revise else None
         return rows if revisions is None else model.revise(rows, revisions)
 

@@ -22,6 +22,7 @@ from tillhouse.quality.outcomes import Outcome, raise_on_errors, record
 from tillhouse.quality.runner import run_checks
 from tillhouse.session import concurrently
 from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.table import COMPRESSION
 
 BUILT, KEPT = "built", "kept"
 
@@ -89,8 +90,10 @@ def build(
         checks = [check for check in gate if check.model == name]
         if any(results[need].status in (ERROR, SKIPPED) for need in MODELS[name].needs if need in results):
             return ModelResult(SKIPPED, [Outcome(check, None) for check in checks])
-        if name not in kept:
-            sharing.publish(name, warehouse[name] if MODELS[name].is_view else sharing.derive(name), build_id)
+        if MODELS[name].is_view:
+            sharing.publish(name, warehouse[name], build_id)
+        elif name not in kept:
+            sharing.rebuild(name, build_id)
         return ModelResult(KEPT if name in kept else BUILT, run_checks(sharing, checks))
 
     with scratch_scope():
@@ -132,4 +135,4 @@ def _shared_order_lines(warehouse: Warehouse, names: set[str], gate: Sequence[Ch
     if not any("stg_sales_orders" in MODELS[name].inputs for name in names):
         return {}
     unused = set(URLS) - {check.column for check in gate}
-    return {"stg_sales_orders": materialize(warehouse["stg_sales_orders"].drop(*unused))}
+    return {"stg_sales_orders": materialize(warehouse["stg_sales_orders"].drop(*unused), compression=COMPRESSION)}
