@@ -88,3 +88,12 @@ def test_lookups_in_slices_equal_a_join_and_split_a_busy_day(spark, settings):
     found = slices.look_up(slices.rows, table, "key").select("key", "id", "day", "value")
     assert_same_rows(found, rows.join(table, "key", "left"))
     assert max(count for _, count in slices.rows.groupBy(F.spark_partition_id()).count().collect()) < ROWS / 3
+
+
+def test_the_fact_moves_each_line_once(spark, warehouse_of, shuffled):
+    addresses = [{"ip": str(n), "country_long": "Norland", "city": str(n)} for n in range(ROWS)]
+    events = checkouts(spark, ip="string(id)", user_id_db=noise("id"))
+    warehouse = warehouse_of(raw_ip_locations=addresses).reading(raw_events=events)
+    build(warehouse, ["dim_product", "dim_currency_rate"])
+    assert shuffled(lambda: build(warehouse, ["fact_sales_order"])) < 1.5 * NOISE_BYTES
+    assert_same_rows(warehouse["fact_sales_order"], warehouse.from_sources()["fact_sales_order"])

@@ -93,6 +93,7 @@ _IN_BUILD_ORDER = (
         ("stg_sales_orders", "dim_product", "stg_ip_locations", "dim_currency_rate"),
         lambda run, *inputs: fact.sales(*inputs),
         day_column=mart.DAY_COLUMN,
+        derive_by_day=lambda run, *inputs: fact.sales_by_day(*inputs),
     ),
     Model(
         "mart_sales",
