@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.making import NOON, event, frame, source_frame
+from tillhouse.incremental.mart_refresh import refresh_mart
 from tillhouse.operators.days import JOIN_WITHIN_SLICES, DaySlices
 from tillhouse.plans.build import build
 from tillhouse.plans.comparison import differences
@@ -97,3 +98,11 @@ def test_the_fact_moves_each_line_once(spark, warehouse_of, shuffled):
     build(warehouse, ["dim_product", "dim_currency_rate"])
     assert shuffled(lambda: build(warehouse, ["fact_sales_order"])) < 1.5 * NOISE_BYTES
     assert_same_rows(warehouse["fact_sales_order"], warehouse.from_sources()["fact_sales_order"])
+
+
+def test_a_refresh_moves_each_restated_row_once(spark, warehouse_of, shuffled):
+    warehouse = warehouse_of().reading(raw_events=checkouts(spark, ip=noise("id")))
+    build(warehouse)
+    events = source_frame(spark, "raw_events", [event(user_id_db=str(n)) for n in range(1, 6)])
+    assert shuffled(lambda: refresh_mart(warehouse, events, "next")) < 1.5 * NOISE_BYTES
+    assert_same_rows(warehouse["mart_sales"].groupBy("customer_lifetime_orders").count(), [(1, ROWS - 5), (2, 10)])

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.fact_loads import append_facts, fact_rows, stage
 from tillhouse.models import dimensions, mart
 from tillhouse.models.dimensions import CONTACT
+from tillhouse.models.fact import day_slices
 from tillhouse.operators.frames import days_in, union_all
 from tillhouse.operators.joins import matching
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import COMPRESSION, Table
 
 
 def refresh_log(warehouse: Warehouse) -> Table:
@@ -52,8 +53,11 @@ def refresh_mart(warehouse: Warehouse, events: DataFrame, load: str) -> None:
         append_facts(warehouse, lines, facts, load)
 
         days = days_in(log.read().where(F.col("load") == load), "order_date")
-        restated = mart.with_customer(table.read(days), warehouse["dim_customer"])
-        table.replace_days(warehouse.derive("mart_sales", fact_sales_order=facts).unionByName(restated), label=load)
+        others = {name: warehouse[name] for name in mart.DIMENSIONS if name != "dim_customer"}
+        new_rows = materialize(mart.sales(facts, others), compression=COMPRESSION)
+        slices = day_slices(union_all([table.read(days), new_rows]))
+        restated = mart.with_customer(slices.rows, warehouse["dim_customer"], slices.look_up)
+        table.replace_days(restated.select(*mart.COLUMNS), label=load, gathered=True)
 
 
 def _order_days(rows: DataFrame) -> DataFrame:
