@@ -11,6 +11,8 @@ from tillhouse.incremental.mart_refresh import refresh_mart
 from tillhouse.operators.days import JOIN_WITHIN_SLICES, DaySlices
 from tillhouse.plans.build import build
 from tillhouse.plans.comparison import differences
+from tillhouse.quality.checks import relationships, unique
+from tillhouse.quality.runner import with_failed_checks
 
 
 @pytest.fixture
@@ -106,3 +108,14 @@ def test_a_refresh_moves_each_restated_row_once(spark, warehouse_of, shuffled):
     events = source_frame(spark, "raw_events", [event(user_id_db=str(n)) for n in range(1, 6)])
     assert shuffled(lambda: refresh_mart(warehouse, events, "next")) < 1.5 * NOISE_BYTES
     assert_same_rows(warehouse["mart_sales"].groupBy("customer_lifetime_orders").count(), [(1, ROWS - 5), (2, 10)])
+
+
+def test_judging_rows_moves_only_the_checked_values(spark, shuffled):
+    rows = spark.range(ROWS).selectExpr("nullif(greatest(id, 1), 5) AS user_id", f"{noise('id')} AS text")
+    models = {"dim_customer": spark.range(ROWS - 1).toDF("user_id")}
+    checks = [*relationships("fact_sales_order", "user_id", "dim_customer"), *unique("fact_sales_order", "user_id")]
+    judged = []
+    assert shuffled(lambda: judged.extend(with_failed_checks(models, rows, checks).collect())) < NOISE_BYTES / 4
+    failed = sorted((row.user_id, *row.failed_checks) for row in judged if row.failed_checks)
+    assert failed == [(1, "unique:user_id"), (1, "unique:user_id"), (ROWS - 1, "relationships:user_id")]
+    assert len(judged) == ROWS

@@ -12,7 +12,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.checks import ERROR, Check
 from tillhouse.quality.runner import with_failed_checks
 from tillhouse.session import concurrently
-from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.scratch import scratch_scope
 
 QUARANTINE = "quarantine"
 
@@ -27,14 +27,15 @@ def build_from_kept_rows(warehouse: Warehouse, checks: Sequence[Check]) -> Wareh
 
     def build_model(name: str) -> DataFrame:
         errors = [check for check in checks if check.model == name and check.severity == ERROR]
+        # Rows that are judged pass through a scratch table, after which their days have to be gathered anew.
+        gathered = not errors and MODELS[name].derive_by_day is not None
         with scratch_scope():
-            judged = with_failed_checks(warehouse, warehouse.derive(name), errors)
-            judged = materialize(judged) if errors else judged
-            warehouse.save(QUARANTINE, name, judged.where("size(failed_checks) > 0"))
+            judged = with_failed_checks(warehouse, warehouse.derive(name, gathered=gathered), errors)
+            warehouse.save(QUARANTINE, name, judged.where("size(failed_checks) > 0") if errors else judged.limit(0))
             kept = judged.where("size(failed_checks) = 0").drop("failed_checks")
             if MODELS[name].is_view:
                 kept = warehouse.save(MODELS[name].layer, name, kept)
-            warehouse.publish(name, kept)
+            warehouse.publish(name, kept, gathered=gathered)
         return kept
 
     for layer in LAYERS:
