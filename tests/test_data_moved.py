@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.making import NOON, event, frame, source_frame
 from tillhouse.incremental.mart_refresh import refresh_mart
+from tillhouse.learning.recommender import Recommender
 from tillhouse.operators.days import JOIN_WITHIN_SLICES, DaySlices
 from tillhouse.plans.build import build
 from tillhouse.plans.comparison import differences
@@ -119,3 +120,11 @@ def test_judging_rows_moves_only_the_checked_values(spark, shuffled):
     failed = sorted((row.user_id, *row.failed_checks) for row in judged if row.failed_checks)
     assert failed == [(1, "unique:user_id"), (1, "unique:user_id"), (ROWS - 1, "relationships:user_id")]
     assert len(judged) == ROWS
+
+
+def test_offers_are_not_shuffled_and_equal_those_found_far_down(spark, shuffled):
+    history = spark.range(600).selectExpr("string(id DIV 3) AS user_id", "id % 400 AS product_id")
+    recommender = Recommender(history, 20)
+    few, many = (shuffled(lambda count=count: recommender.offers(count).collect()) for count in (1, 300))
+    assert many < 1.5 * few
+    assert_same_rows(recommender.offers(10), recommender.offers(1_000).where("rank <= 10"))

@@ -92,8 +92,10 @@ class Recommender:
         demand = materialize(weighted.groupBy("product_id").agg(_sum_per_group("weights", groups).alias("demand")))
         sizes = [size + 1 for size in demand.agg(_sum_per_group("demand", groups)).first()[0]]
         evidence = F.array(*(_log_likelihood(group, size / sum(sizes)) for group, size in enumerate(sizes)))
+        # Joining the customers last leaves their purchases together for the sums.
         return (
-            weighted.join(demand, "product_id")
+            self._history.join(demand, "product_id")
+            .join(members, "user_id")
             .groupBy("user_id", "products")
             .agg(evidence.alias("evidence"))
             .selectExpr("user_id", "products", "transform(evidence, e -> exp(e - array_max(evidence))) AS odds")
@@ -113,13 +115,34 @@ class Recommender:
 
     def _offers(self, customers: DataFrame, count: int) -> DataFrame:
         """A customer with n products finds their best new ones among the first n + ``count`` of their group."""
+        is_near = F.col("products") + count <= _RANKS_PER_ROW
+        near = self._offers_near_the_top(customers.where(is_near), count)
+        far = materialize(customers.where(~is_near))
+        return near if far.isEmpty() else near.unionByName(self._offers_far_down(far, count))
+
+    def _offers_near_the_top(self, customers: DataFrame, count: int) -> DataFrame:
+        """Every task gets the first places of all groups, and picks a customer's free ones within a single row."""
+        leaders = F.broadcast(self._rankings.where(F.col("place") <= _RANKS_PER_ROW))
+        free = f"slice(array_except(sequence(1L, products + {count}), taken), 1, {max(count, 0)})"
+        return (
+            customers.join(self._history, "user_id")
+            .join(leaders, ["taste", "product_id"], "left")
+            .groupBy("user_id", "taste", "products")
+            .agg(F.collect_list("place").alias("taken"))
+            .selectExpr("user_id", "taste", f"posexplode({free}) AS (index, place)")
+            .join(leaders, ["taste", "place"])
+            .selectExpr("user_id", "index + 1 AS rank", "product_id", "score")
+        )
+
+    def _offers_far_down(self, customers: DataFrame, count: int) -> DataFrame:
         last_place = f"products + {count}"
         # A reseller has to look far down the ranking, so the places are spread over the tasks in blocks.
         blocks = customers.selectExpr("*", f"explode(sequence(1L, {last_place}, {_RANKS_PER_ROW})) AS block")
         places = blocks.repartition("user_id", "block").selectExpr(
             "user_id", "taste", f"explode(sequence(block, least(block + {_RANKS_PER_ROW - 1}, {last_place}))) AS place"
         )
-        new = places.join(self._rankings, ["taste", "place"]).join(self._history, _PURCHASE, "left_anti")
+        bought = self._history.join(customers, "user_id", "left_semi")
+        new = places.join(self._rankings, ["taste", "place"]).join(bought, _PURCHASE, "left_anti")
         # Spark applies the limit of such a window before the shuffle too.
         rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
         return new.select("user_id", rank.alias("rank"), "product_id", "score").where(F.col("rank") <= count)
